@@ -19,7 +19,7 @@ import pyarrow.json as arrow_json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from probewatch.functions.columns import ColumnOrName
+from probewatch.functions.columns import ColumnOrName, as_column
 
 STRING, NUMBER, BOOLEAN, ABSENT = "string", "number", "boolean", "absent"
 
@@ -68,7 +68,7 @@ def read_keys(payload: ColumnOrName, keys: Mapping[str, str]) -> Column:
         place = np.where(is_routine, np.cumsum(is_routine), len(together) + np.cumsum(~is_routine))
         return both.take(place - 1)
 
-    return read_json_keys(payload)
+    return read_json_keys(as_column(payload).cast("binary"))
 
 
 def key_types(payload: ColumnOrName) -> Column:
@@ -87,14 +87,15 @@ def key_types(payload: ColumnOrName) -> Column:
         entry = pa.struct([("key", pa.string()), ("type", pa.string())])
         return pa.array(entries, pa.list_(entry)).take(pa.array(shape_numbers, pa.int32()))
 
-    return json_key_types(payload)
+    return json_key_types(as_column(payload).cast("binary"))
 
 
 def _read_together(payloads: pa.Array, keys: Mapping[str, str]) -> pa.StructArray:
-    size = pc.sum(pc.binary_length(payloads), min_count=0).as_py()
+    all_payloads = pa.ListArray.from_arrays([0, len(payloads)], payloads)
+    lines = pc.binary_join(all_payloads, pa.scalar(b"\n", payloads.type))[0].as_buffer()
     table = arrow_json.read_json(
-        pa.BufferReader(payloads.buffers()[2][:size]),
-        arrow_json.ReadOptions(use_threads=False, block_size=size + 1),
+        pa.BufferReader(lines),
+        arrow_json.ReadOptions(use_threads=False, block_size=lines.size + 1),
         arrow_json.ParseOptions(
             explicit_schema=pa.schema({key: _VALUE_TYPES[kind] for key, kind in keys.items()}),
             unexpected_field_behavior="ignore",

@@ -25,7 +25,9 @@ def store_anomalies(
     """
     found = (
         threshold_anomalies(score_usable(readings), threshold)
-        .select("sensor_id", "event_time", "window_start", "temperature", "mean", "stddev", "z_score")
+        .select(
+            "sensor_id", "event_time", "window_start", "temperature", "mean", "stddev", "z_score"
+        )
         .withColumnsRenamed(TEMPERATURE_NAMES)
     )
     anomalies.create(found.schema)
@@ -43,7 +45,7 @@ def fill_outbox(
 
 
 def dedupe_alerts(alerts: DataFrame, cleaned: ParquetTable) -> None:
-    """Replace ``cleaned`` by the distinct alerts, each under its first id and with its ``copies``."""
+    """Replace ``cleaned`` by the distinct alerts, each with its first id and its ``copies``."""
     distinct = alerts.groupBy(*schemas.ALERT_FIELDS).agg(
         F.min("alert_id").alias("alert_id"), F.count("*").alias("copies")
     )

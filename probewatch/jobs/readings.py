@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.columns import finite_or_null
 from probewatch.functions.times import HOUR, floor_time, utc_date
-from probewatch.operators.messages import parse_readings, rejected_messages, valid_messages, validate_messages
+from probewatch.operators.messages import (
+    parse_readings,
+    rejected_messages,
+    valid_messages,
+    validate_messages,
+)
 from probewatch.operators.scoring import placed_readings
 from probewatch.operators.skew import join_null_safe
 from probewatch.schemas import READING_FIELDS
 from probewatch.sources.scratch import stage
-from probewatch.sources.tables import ParquetTable
+from probewatch.sources.tables import ParquetTable, in_layout_of
 
 DATE = "reading_date"
 EXPIRY = "expiry"
@@ -73,7 +78,7 @@ def merge_replay(messages: DataFrame, readings: ParquetTable) -> DataFrame:
     seconds = replayed.select("event_time").distinct()
     known = stored.join(seconds, "event_time", "semi").distinct()
     missing = stage(join_null_safe(replayed, known, READING_FIELDS, "anti"))
-    readings.append(missing)
+    readings.append(in_layout_of(readings.read(), missing))
     return missing.select("message_id", *READING_FIELDS, "source_copies")
 
 

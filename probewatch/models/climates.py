@@ -26,7 +26,9 @@ def sensor_profiles(readings: DataFrame) -> DataFrame:
     """Each sensor's means over the readings in which both measures are finite."""
     complete = F.col("sensor_id").isNotNull() & is_finite("temperature") & is_finite("humidity")
     sensors = readings.where(complete).groupBy("sensor_id")
-    return sensors.agg(F.avg("temperature").alias("mean_temp"), F.avg("humidity").alias("mean_humidity"))
+    return sensors.agg(
+        F.avg("temperature").alias("mean_temp"), F.avg("humidity").alias("mean_humidity")
+    )
 
 
 def cluster_profiles(
@@ -44,7 +46,9 @@ def cluster_profiles(
     scale = np.array([spread or 1.0 for spread in spreads])
     points = profiles.withColumns({"x": features[0] / scale[0], "y": features[1] / scale[1]})
     sample = points.orderBy(F.xxhash64(F.lit(seed), "sensor_id")).limit(_SEED_SENSORS)
-    centres = _first_centres(np.array(sample.select("x", "y").collect() or [(0.0, 0.0)]), clusters, seed)
+    centres = _first_centres(
+        np.array(sample.select("x", "y").collect() or [(0.0, 0.0)]), clusters, seed
+    )
 
     for _ in range(_MAX_ITERATIONS):
         assigned = points.withColumn("nearest", _nearest(centres))
@@ -64,10 +68,14 @@ def cluster_profiles(
         elif not strays or _moving_share(assigned, groups, centres) <= unsettled_share:
             break
 
-    cluster_id = F.array_position(F.lit([g["cluster"] for g in groups]).cast("array<int>"), F.col("nearest.cluster"))
-    centre = F.lit([g["centre"] for g in groups]).cast("array<array<double>>")[F.col("cluster_id")]
-    return assigned.select(*profiles.columns, (cluster_id - 1).cast("int").alias("cluster_id")).withColumns(
-        {"centre_temp": centre[0], "centre_humidity": centre[1]}
+    occupied = F.lit([group["cluster"] for group in groups]).cast("array<int>")
+    cluster_id = (F.array_position(occupied, F.col("nearest.cluster")) - 1).cast("int")
+    centre = F.lit([group["centre"] for group in groups]).cast("array<array<double>>")[cluster_id]
+    return assigned.select(
+        *profiles.columns,
+        cluster_id.alias("cluster_id"),
+        centre[0].alias("centre_temp"),
+        centre[1].alias("centre_humidity"),
     )
 
 
@@ -80,7 +88,10 @@ def _moving_share(assigned: DataFrame, groups: list[Row], centres: np.ndarray) -
 def _nearest(centres: np.ndarray) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
     choices = [
-        F.struct(((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"), F.lit(n).alias("cluster"))
+        F.struct(
+            ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"),
+            F.lit(n).alias("cluster"),
+        )
         for n, (x, y) in enumerate(centres.tolist())
     ]
     return F.array_min(F.array(*choices))

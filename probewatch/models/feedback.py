@@ -50,12 +50,18 @@ def replay_retraining(
         known = stored.select("alert_id", *FEATURES).union(history.select("alert_id", *FEATURES))
         model, _ = fit_forest(known, settings)
         first_model = first_model or model
-        judged = stage(compare_forests(by_hour.read().where(F.col("hour") == hour), first_model, model))
+        judged = stage(
+            compare_forests(by_hour.read().where(F.col("hour") == hour), first_model, model)
+        )
 
         # Message ids may coincide with stored alert ids, which decide the rows that a tree draws.
         confirmed = judged.where("new_outlier").withColumn("alert_id", F.bitwise_not("message_id"))
         last_sent = latest_sent(history, "arrived_at")
-        sent.append(sent_alerts(confirmed, "arrived_at", cooldown_seconds=cooldown_seconds, last_sent=last_sent))
+        sent.append(
+            sent_alerts(
+                confirmed, "arrived_at", cooldown_seconds=cooldown_seconds, last_sent=last_sent
+            )
+        )
 
         verdicts = judged.agg(
             F.count("*"),
@@ -64,7 +70,9 @@ def replay_retraining(
             F.count_if(F.col("new_outlier") != F.col("deployed_outlier")),
         ).first()
         newly_sent = sent.read().count() - sent_before
-        report.append((hour, number, stored_rows + sent_before, model.cutoff, *verdicts, newly_sent))
+        report.append(
+            (hour, number, stored_rows + sent_before, model.cutoff, *verdicts, newly_sent)
+        )
         sent_before += newly_sent
 
     rows = spark.createDataFrame(report, _REPORT)

@@ -89,7 +89,7 @@ def _prediction(weights: np.ndarray) -> Column:
 
 
 def _fit(examples: DataFrame) -> np.ndarray:
-    """Iteratively reweighted least squares. Each pass sums the normal equations in one aggregate."""
+    """Iteratively reweighted least squares. Each pass aggregates the normal equations."""
     decays = _PRIOR_DECAY ** np.arange(_HISTORY)
     weights = prior = decays[1:] / decays.sum()
     terms = [*map(F.col, _INPUTS), F.col("mean_temp") - F.col("level")]

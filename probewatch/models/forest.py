@@ -41,8 +41,8 @@ class Forest:
     def from_table(cls, nodes: DataFrame) -> Forest:
         """Fetch and check a table in the layout of ``schemas.FOREST_NODES``."""
         fetched = nodes.limit(MAX_NODES + 1).toArrow()
-        if len(fetched) > MAX_NODES:
-            raise ValueError(f"A forest may have at most {MAX_NODES} nodes")
+        if not 0 < len(fetched) <= MAX_NODES:
+            raise ValueError(f"A forest has from 1 to {MAX_NODES} nodes, found {len(fetched)}")
         cutoffs = fetched["score_cutoff"].unique().to_pylist()
         if len(cutoffs) != 1 or cutoffs[0] is None or not math.isfinite(cutoffs[0]):
             raise ValueError("A forest needs nodes that agree on one finite cutoff")

@@ -48,7 +48,10 @@ def summarise_stretches(
         .groupBy("sensor_id", "stretch_start")
         .agg(
             F.count("*").alias("steps"),
-            *(F.avg(F.col(f"change_{i}") * F.col(f"change_{j}")).alias(name) for (i, j), name in _PRODUCTS.items()),
+            *(
+                F.avg(F.col(f"change_{i}") * F.col(f"change_{j}")).alias(name)
+                for (i, j), name in _PRODUCTS.items()
+            ),
         )
         .where((F.col("steps") >= min_steps) & is_finite(_PRODUCTS[0, 0]))
         .withColumn("stretch_end", add_seconds("stretch_start", stretch_seconds))
@@ -61,7 +64,9 @@ def fit_sequence_models(stretches: DataFrame, min_stretches: int = 5) -> DataFra
     Each stretch enters the fit scaled to equal energy, and errors are summarised by quartiles, so
     the anomalies among the training data cannot become the norm.
     """
-    energy = F.col(_PRODUCTS[0, 0]) + F.col(_PRODUCTS[1, 1]) + F.col(_PRODUCTS[2, 2]) + _RESOLUTION**2
+    energy = F.col(
+        _PRODUCTS[0, 0]
+    ) + F.col(_PRODUCTS[1, 1]) + F.col(_PRODUCTS[2, 2]) + _RESOLUTION**2
     c = {pair: F.avg(F.col(name) / energy) for pair, name in _PRODUCTS.items()}
     # The small constant keeps the equations solvable for a sensor that never changes.
     determinant = c[1, 1] * c[2, 2] - c[1, 2] ** 2 + 1e-6
@@ -72,7 +77,9 @@ def fit_sequence_models(stretches: DataFrame, min_stretches: int = 5) -> DataFra
     )
     fitted = weights.where(F.col("training_stretches") >= min_stretches)
     quartiles = F.percentile_approx(_prediction_error(), [0.25, 0.5, 0.75])
-    spread = F.greatest(F.log(quartiles[2] / quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
+    spread = F.greatest(
+        F.log(quartiles[2] / quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD)
+    )
     return (
         join_summary(stretches, fitted, ["sensor_id"], "inner")
         .groupBy(*fitted.columns)
@@ -112,6 +119,8 @@ def _prediction_error() -> Column:
     """The root mean square of ``change_0 - weight_1 * change_1 - weight_2 * change_2``."""
     factor = [F.lit(1.0), -F.col("weight_1"), -F.col("weight_2")]
     square = sum(
-        factor[i] * factor[j] * F.col(name) * (1 if i == j else 2) for (i, j), name in _PRODUCTS.items()
+        factor[i] * factor[j] * F.col(name) * (
+            1 if i == j else 2
+        ) for (i, j), name in _PRODUCTS.items()
     )
     return F.sqrt(F.abs(square) + _RESOLUTION**2)

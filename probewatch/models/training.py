@@ -13,11 +13,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from probewatch import schemas
 from probewatch.functions.columns import is_finite
 from probewatch.models.forest import Forest
-from probewatch.models.trees import FEATURES, Scorer, as_points, grow_trees
+from probewatch.models.trees import (
+    FEATURES,
+    Scorer,
+    as_points,
+    grow_trees,
+    pack_nodes,
+    unpack_nodes,
+)
 from probewatch.operators.quantiles import exact_quantiles, overall_quantiles
 from probewatch.sources.scratch import stage
 
@@ -47,7 +55,9 @@ class Training:
         never holds less than one sample.
         """
         pool_size = max(trees, 2) * self.sample_size + _SPARE_ROWS
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), *salt, "alert_id"), 64 - _DRAW_BITS)
+        draw = F.shiftrightunsigned(
+            F.xxhash64(F.lit(self.seed), *salt, "alert_id"), 64 - _DRAW_BITS
+        )
         return draw / 2**_DRAW_BITS * rows < pool_size
 
 
@@ -59,7 +69,9 @@ def training_rows(alerts: DataFrame) -> DataFrame:
     return alerts.where(is_finite("temperature") & is_finite("z_score"))
 
 
-def fit_forest(alerts: DataFrame, settings: Training = DEFAULT_TRAINING) -> tuple[Forest, DataFrame]:
+def fit_forest(
+    alerts: DataFrame, settings: Training = DEFAULT_TRAINING
+) -> tuple[Forest, DataFrame]:
     """Fit one forest on all alerts.
 
     Returns it with each training row's ``alert_id``, ``anomaly_score`` and ``anomaly``.
@@ -92,8 +104,8 @@ def fit_sensor_forests(
 ) -> tuple[DataFrame, DataFrame]:
     """Fit a forest for each sensor with at least ``min_rows`` training rows.
 
-    Returns the forests, one row of ``sensor_id``, ``nodes`` and ``score_cutoff`` each, and the
-    verdict on every training row. A sensor without a forest gets no score, and all its alerts
+    Returns the forests, one row of ``sensor_id``, packed ``nodes`` and ``score_cutoff`` each, and
+    the verdict on every training row. A sensor without a forest gets no score, and all its alerts
     count as anomalies, so that none is lost.
     """
     named = training_rows(alerts).where(F.col("sensor_id").isNotNull())
@@ -101,18 +113,23 @@ def fit_sensor_forests(
     rows = named.select("alert_id", "sensor_id", *FEATURES).join(sizes, "sensor_id", "left")
 
     def grow(pool: pa.Table) -> pa.Table:
-        nodes = grow_trees(_points(pool), range(settings.trees), settings.sample_size, settings.seed)
-        packed = pa.ListArray.from_arrays([0, len(nodes)], nodes.to_struct_array().combine_chunks())
-        return pa.table({"sensor_id": pool["sensor_id"][:1], "nodes": packed})
+        nodes = grow_trees(
+            _points(pool), range(settings.trees), settings.sample_size, settings.seed
+        )
+        return pa.table({"sensor_id": pool["sensor_id"][:1], "nodes": [pack_nodes(nodes)]})
 
     size = F.col("training_rows")
     forests = stage(
-        _across_all_cores(rows.where((size >= min_rows) & settings.is_drawn(settings.trees, size)), "sensor_id")
+        _across_all_cores(
+            rows.where((size >= min_rows) & settings.is_drawn(settings.trees, size)), "sensor_id"
+        )
         .groupBy("sensor_id")
-        .applyInArrow(grow, f"sensor_id string, nodes array<struct<{schemas.TREE_NODES}>>")
+        .applyInArrow(grow, "sensor_id string, nodes binary")
     )
     scores = stage(_score_by_sensor(rows, forests, sizes.toDF("sensor_id", "alerts")))
-    quantiles = exact_quantiles(scores, ["sensor_id"], "anomaly_score", [1 - settings.contamination])
+    quantiles = exact_quantiles(
+        scores, ["sensor_id"], "anomaly_score", [1 - settings.contamination]
+    )
     cutoffs = stage(quantiles.select("sensor_id", F.col("quantiles")[0].alias("score_cutoff")))
     return forests.join(cutoffs, "sensor_id", "left"), _with_verdicts(scores, cutoffs)
 
@@ -127,7 +144,9 @@ def apply_sensor_forests(alerts: DataFrame, forests: DataFrame) -> DataFrame:
 
 def _score_by_sensor(rows: DataFrame, forests: DataFrame, sizes: DataFrame) -> DataFrame:
     """Deal each sensor's ``alerts`` into shards of bounded size, each with a copy of its forest."""
-    shards = sizes.select("sensor_id", F.ceil(F.col("alerts") / _ROWS_PER_SCORING_TASK).alias("shards"))
+    shards = sizes.select(
+        "sensor_id", F.ceil(F.col("alerts") / _ROWS_PER_SCORING_TASK).alias("shards")
+    )
     dealt = rows.join(shards, "sensor_id", "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), "shards").alias("shard")
     )
@@ -135,16 +154,18 @@ def _score_by_sensor(rows: DataFrame, forests: DataFrame, sizes: DataFrame) -> D
         "sensor_id", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "nodes"
     )
 
+    schema = rows.withColumn("anomaly_score", F.lit(None).cast("double")).schema
+    arrow_schema = to_arrow_schema(schema)
+
     def score(shard: pa.Table, forest: pa.Table) -> pa.Table:
         scores = pa.nulls(len(shard), pa.float64())
         if len(forest):
-            nodes = pa.Table.from_struct_array(forest["nodes"][0].values)
+            nodes = unpack_nodes(forest["nodes"][0].as_py())
             scores = pa.array(Scorer(nodes).score(_points(shard)))
-        return shard.drop_columns("shard").append_column("anomaly_score", scores)
+        return shard.drop_columns("shard").append_column("anomaly_score", scores).cast(arrow_schema)
 
     keys = ("sensor_id", "shard")
     left, right = (_across_all_cores(side, *keys).groupBy(*keys) for side in (dealt, copies))
-    schema = rows.withColumn("anomaly_score", F.lit(None).cast("double")).schema
     return left.cogroup(right).applyInArrow(score, schema)
 
 

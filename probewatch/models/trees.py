@@ -22,7 +22,9 @@ _POINTS_WORTH_A_GRID = 1_500
 _MAX_GRID_ENTRIES = 8_000_000
 
 
-def as_points(temperature: pa.Array | pa.ChunkedArray, z_score: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def as_points(
+    temperature: pa.Array | pa.ChunkedArray, z_score: pa.Array | pa.ChunkedArray
+) -> np.ndarray:
     """The two feature columns side by side, null as NaN."""
     return np.column_stack([c.to_numpy(zero_copy_only=False) for c in (temperature, z_score)])
 
@@ -42,11 +44,15 @@ def grow_trees(points: np.ndarray, tree_ids: range, sample_size: int, seed: int)
     size = min(sample_size, len(points))
     depth_limit = math.ceil(math.log2(size))
     points = points[np.lexsort(points.T)]
-    points = points[np.concatenate([random.choice(len(points), size, replace=False) for _ in tree_ids])]
+    points = points[
+        np.concatenate([random.choice(len(points), size, replace=False) for _ in tree_ids])
+    ]
 
     # The points of a level's nodes lie one node after another. Within a tree, the children of the
     # node at heap position p are at 2p and 2p + 1.
-    tree, heap, count = np.array(tree_ids), np.ones(len(tree_ids), int), np.full(len(tree_ids), size)
+    tree, heap, count = np.array(tree_ids), np.ones(len(tree_ids), int), np.full(
+        len(tree_ids), size
+    )
     levels = []
     while len(tree):
         node, starts = np.arange(len(tree)), np.cumsum(count) - count
@@ -61,7 +67,9 @@ def grow_trees(points: np.ndarray, tree_ids: range, sample_size: int, seed: int)
                 "node_id": node_id,
                 "tree_id": tree,
                 "node_depth": np.full(len(node), len(levels), np.int32),
-                "feature": pa.array([*FEATURES, LEAF]).take(np.where(splits, feature, len(FEATURES))),
+                "feature": pa.array([*FEATURES, LEAF]).take(
+                    np.where(splits, feature, len(FEATURES))
+                ),
                 "split_value": np.where(splits, cut, 0.0),
                 "left_id": node_id + splits * heap,
                 "right_id": node_id + splits * (heap + 1),
@@ -79,6 +87,20 @@ def grow_trees(points: np.ndarray, tree_ids: range, sample_size: int, seed: int)
     return pa.concat_tables(map(pa.table, levels)).combine_chunks()
 
 
+def pack_nodes(nodes: pa.Table) -> bytes:
+    """A node table as one value, in Arrow's IPC format, for tables that hold many forests."""
+    packed = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, nodes.schema, options=options) as writer:
+        writer.write_table(nodes)
+    return packed.getvalue().to_pybytes()
+
+
+def unpack_nodes(packed: bytes) -> pa.Table:
+    """The inverse of ``pack_nodes``."""
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
 class Scorer:
     """A node table, checked and indexed for scoring. Raises ``ValueError`` if it is no forest."""
 
@@ -141,11 +163,16 @@ class Scorer:
         """
 
         def cuts_of(nodes: np.ndarray) -> list[np.ndarray]:
-            return [np.append(np.unique(self._cut[nodes & (self._feature == f)]), np.inf) for f in (0, 1)]
+            return [
+                np.append(np.unique(self._cut[nodes & (self._feature == f)]), np.inf)
+                for f in (0, 1)
+            ]
 
         cuts = cuts_of(self._is_split)
         own_cuts = [cuts_of(self._is_split & (self._tree == t)) for t in self._tree[self._roots]]
-        if sum(len(x) * len(y) + len(cuts[0]) + len(cuts[1]) for x, y in own_cuts) > _MAX_GRID_ENTRIES:
+        if sum(
+            len(x) * len(y) + len(cuts[0]) + len(cuts[1]) for x, y in own_cuts
+        ) > _MAX_GRID_ENTRIES:
             return None
         rows, columns, paths, offset = [], [], [], 0
         for root, (x, y) in zip(self._roots, own_cuts):

@@ -147,7 +147,9 @@ def _clip_in_memory(histogram: pa.Table, deviations: float) -> pa.Table:
 def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
     """What remains of a sensor is always an interval, so only its two ends pass between jobs."""
     value = F.col("temperature")
-    parts = histogram.withColumns({"mean": value, "stddev": F.lit(0.0), "low": value, "high": value})
+    parts = histogram.withColumns(
+        {"mean": value, "stddev": F.lit(0.0), "low": value, "high": value}
+    )
     state = stage(
         histogram.groupBy("sensor_id")
         .agg(F.sum("reading_count").alias("total"))

@@ -78,7 +78,9 @@ def sent_alerts(
     sent = _in_blocks(seeded).mapInArrow(
         _walk_blocks, StructType(list(seeded.schema)).add("decision", "string")
     )
-    restored = sent.select("sensor_id", "alert.*", severity_name("rank").alias("severity"), "decision")
+    restored = sent.select(
+        "sensor_id", "alert.*", severity_name("rank").alias("severity"), "decision"
+    )
     return restored.select(*alerts.columns, "decision")
 
 

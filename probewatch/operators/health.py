@@ -101,14 +101,18 @@ def health_report(readings: DataFrame, outage_seconds: int = 60) -> DataFrame:
         .agg(*totals, F.count("*").alias("times"), F.max("event_time").alias("latest"))
     )
     # The one instant of an hour that has no gap yet is its first: it follows the earlier hours.
-    earlier = Window.partitionBy("sensor_id").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("sensor_id").orderBy("hour").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
     across_hours = seconds_between(F.max("latest").over(earlier), "latest")
     return (
         gaps_by_hour.withColumn("gap", F.coalesce("gap", across_hours))
         .groupBy("sensor_id")
         .agg(
             *totals,
-            F.sum(F.when(F.col("gap") > outage_seconds, F.col("times")).otherwise(0)).alias("outages"),
+            F.sum(
+                F.when(F.col("gap") > outage_seconds, F.col("times")).otherwise(0)
+            ).alias("outages"),
             F.max("gap").alias("longest_gap"),
             F.percentile("gap", 0.5, F.col("times")).alias("median_gap"),
         )
@@ -120,10 +124,34 @@ def daily_drift(readings: DataFrame) -> DataFrame:
     hour_of_day = seconds_between(floor_time("event_time", DAY), "event_time") / HOUR
     covered = seconds_between(F.min("event_time"), F.max("event_time")) / HOUR
     slope = F.when(covered > 0, snap_to_zero(F.regr_slope("temperature", hour_of_day)))
-    days = usable_readings(readings).groupBy("sensor_id", utc_date("event_time").alias("reading_date"))
+    days = usable_readings(readings).groupBy(
+        "sensor_id", utc_date("event_time").alias("reading_date")
+    )
     return days.agg(
         F.count("*").alias("reading_count"),
         covered.alias("hours_covered"),
         F.avg("temperature").alias("mean_temp"),
         slope.alias("degrees_per_hour"),
     )
+
+
+def clock_faults(readings: DataFrame, tolerance_seconds: int = HOUR) -> DataFrame:
+    """The sensors with messages whose own time is missing, or far from their ``arrived_at``.
+
+    Live detection never scores a reading dated far behind, and holds one dated far ahead in its
+    state until that day comes.
+    """
+    offset = seconds_between("arrived_at", "event_time")
+    is_faulty = offset.isNull() | (F.abs(offset) > tolerance_seconds)
+    return (
+        readings.where(F.col("sensor_id").isNotNull())
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(offset.isNull()).alias("untimed"),
+            F.count_if(offset < -tolerance_seconds).alias("far_behind"),
+            F.count_if(offset > tolerance_seconds).alias("far_ahead"),
+            F.max(F.when(is_faulty, F.col("arrived_at"))).alias("last_fault_at"),
+        )
+        .where(F.col("last_fault_at").isNotNull())
+    )

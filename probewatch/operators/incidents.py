@@ -70,7 +70,11 @@ def surroundings(alerts: DataFrame, readings: DataFrame, seconds: int = 60) -> D
         measured.join(alerted.hint("shuffle_hash"), ["sensor_id", "span"])
         .where(F.abs(offset) <= seconds)
         .groupBy(*_INSTANT)
-        .agg(*side("before", offset < 0), *side("after", offset > 0), F.max("peak").alias("peak_temp"))
+        .agg(
+            *side("before", offset < 0),
+            *side("after", offset > 0),
+            F.max("peak").alias("peak_temp"),
+        )
     )
     per_alert = join_summary(alerts.select("alert_id", *_INSTANT), context, _INSTANT)
     return per_alert.drop(*_INSTANT).fillna({"before_count": 0, "after_count": 0})

@@ -32,7 +32,9 @@ def overall_quantiles(
     rows: DataFrame, value: str, fractions: Sequence[float]
 ) -> list[float] | None:
     """The exact quantiles of a whole column, or None if it holds no value."""
-    found = exact_quantiles(rows.withColumn("_all", F.lit(True)), ["_all"], value, fractions).first()
+    found = exact_quantiles(
+        rows.withColumn("_all", F.lit(True)), ["_all"], value, fractions
+    ).first()
     return found["quantiles"] if found else None
 
 

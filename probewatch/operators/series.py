@@ -37,7 +37,7 @@ def window_means(readings: DataFrame, window_seconds: int = WINDOW_SECONDS) -> D
 def chart_series(
     readings: DataFrame, sensor_id: str | None = None, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """Numbered window means of one sensor or all. A new segment starts after each missing window."""
+    """Numbered window means of one sensor or all. Each gap starts a new segment."""
     if sensor_id is not None:
         readings = readings.where(F.col("sensor_id") == sensor_id)
     step = seconds_between(F.lag("window_start").over(along_series()), "window_start")

@@ -18,7 +18,7 @@ _MERGE_GROUPS = 256
 
 
 def temperature_bands(readings: DataFrame, accuracy: int = 400) -> DataFrame:
-    """Per sensor and UTC hour, ``p05``, ``p50`` and ``p95``, each rank off by up to n / accuracy."""
+    """Per sensor and UTC hour, ``p05``, ``p50`` and ``p95``, ranks off by up to n / accuracy."""
     hour = floor_time("event_time", HOUR).alias("hour_start")
     bands = _quantiles("temperature", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, accuracy)
     hours = usable_readings(readings).groupBy("sensor_id", hour)
@@ -62,7 +62,7 @@ def active_sensors(readings: DataFrame, log_sketch_size: int = 14) -> DataFrame:
 
 
 def flooding_sensors(readings: DataFrame, share: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Every sensor with over ``share`` of the messages; counts are off by ``error`` of the total."""
+    """Every sensor with over ``share`` of the messages, counted to within ``error`` of all."""
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most_reported = math.ceil(1 / (share - 2 * error))
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"

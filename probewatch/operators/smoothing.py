@@ -86,7 +86,9 @@ def _compose(maps: DataFrame) -> DataFrame:
 
     ``decay_before`` and ``gain_before`` are the same without the row itself.
     """
-    schema = StructType(list(maps.schema)).add("decay_before", "double").add("gain_before", "double")
+    schema = StructType(list(maps.schema)).add("decay_before", "double").add(
+        "gain_before", "double"
+    )
     return maps.mapInArrow(_compose_batches, schema)
 
 
@@ -94,7 +96,9 @@ def _compose_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     last_sensor, last_decay, last_gain = None, 1.0, 0.0
     for batch in filter(len, batches):
         sensors = batch["sensor_id"]
-        is_first = np.append(sensors[0].as_py() != last_sensor, pc.not_equal(sensors[1:], sensors[:-1]))
+        is_first = np.append(
+            sensors[0].as_py() != last_sensor, pc.not_equal(sensors[1:], sensors[:-1])
+        )
         # Position 0 holds the map that the previous batch ended on.
         group = np.append(0, np.cumsum(is_first))
         decay, gain = np.append(last_decay, batch["decay"]), np.append(last_gain, batch["gain"])

@@ -40,7 +40,9 @@ def throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates that the deployed model confirms as outliers, with their scores."""
-    return gate(candidate_alerts(spark, data_dir), deployed_model(spark, data_dir)).drop("arrived_at")
+    return gate(
+        candidate_alerts(spark, data_dir), deployed_model(spark, data_dir)
+    ).drop("arrived_at")
 
 
 def triage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +59,11 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backtest: the alerts that detection, model and cooldown would send on the stored readings."""
+    """A backtest: the alerts that detection, model and cooldown would send on stored readings."""
     sent = triage.backtest(stored_readings(spark, data_dir), deployed_model(spark, data_dir))
-    return sent.select("sensor_id", "event_time", "severity", "window_start", "temperature", "z_score")
+    return sent.select(
+        "sensor_id", "event_time", "severity", "window_start", "temperature", "z_score"
+    )
 
 
 def alert_funnel_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.plans import alerting, dashboard, detection, fleet, modelling, streams, tuning, upkeep
+from probewatch.plans import (
+    alerting,
+    dashboard,
+    detection,
+    fleet,
+    modelling,
+    streams,
+    tuning,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

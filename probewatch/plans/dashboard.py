@@ -19,7 +19,9 @@ def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_alert_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's page of the 20 newest critical alerts, formatted for display."""
-    page = pages.alert_page(stored_alerts(spark, data_dir), "CRITICAL", "", pages.DASHBOARD_PAGE_LENGTH)
+    page = pages.alert_page(
+        stored_alerts(spark, data_dir), "CRITICAL", "", pages.DASHBOARD_PAGE_LENGTH
+    )
     shown = [z_text("z_score").alias("z_text"), time_text("event_time").alias("time_text")]
     return page.select("page_position", "alert_id", "sensor_id", "temperature", *shown)
 
@@ -54,6 +56,11 @@ def answer_alert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.withColumn("time_text", time_text("event_time")).drop("event_time")
 
 
+def refused_alert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that get an error instead of a page, and why."""
+    return page_requests.refused_requests(read_table(spark, data_dir, "alert_requests"))
+
+
 def replay_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard showed at each past call, and whether its critical alarm sounded."""
     requests = read_table(spark, data_dir, "alert_requests")

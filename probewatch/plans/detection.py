@@ -57,7 +57,7 @@ def store_threshold_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that came too late for live detection, scored by their window's final figures."""
+    """The readings too late for live detection, scored by their window's final figures."""
     scored = scoring.score_late(topic_readings(spark, data_dir))
     on_time = F.col("reading_count").alias("on_time_readings")
     return scored.select("message_id", "sensor_id", "event_time", "temperature", on_time, *_VERDICT)

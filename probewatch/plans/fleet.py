@@ -39,6 +39,11 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.daily_drift(stored_readings(spark, data_dir))
 
 
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose clocks are missing or over an hour off, which hides them from detection."""
+    return health.clock_faults(topic_readings(spark, data_dir))
+
+
 def rejects_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that send invalid messages, and what is wrong with those."""
     return payload_audit.rejects_per_sensor(read_table(spark, data_dir, "device_messages"))

@@ -13,6 +13,7 @@ from probewatch.models.feedback import replay_retraining
 from probewatch.models.forecast import forecast_windows
 from probewatch.models.forest import compare_forests, load_forest, require_model, with_scores
 from probewatch.models.sequences import unusual_stretches
+from probewatch.models.training import apply_sensor_forests, fit_sensor_forests
 from probewatch.plans.inputs import (
     candidate_alerts,
     deployed_model,
@@ -21,7 +22,7 @@ from probewatch.plans.inputs import (
     stored_readings,
 )
 from probewatch.sources.datasets import read_table
-from probewatch.sources.scratch import scratch_folder
+from probewatch.sources.scratch import scratch_folder, stage
 
 FORECAST_FROM = datetime(2025, 3, 4, 2, tzinfo=UTC)
 
@@ -64,6 +65,15 @@ def per_sensor_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("alert_id", "sensor_id", "training_rows", *_VERDICT)
 
 
+def compare_sensor_forests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live candidate judged by the deployed forest, and by one of its own sensor's history."""
+    forests, _ = fit_sensor_forests(stored_alerts(spark, data_dir))
+    by_fleet = with_scores(candidate_alerts(spark, data_dir), deployed_model(spark, data_dir))
+    renamed = {"anomaly_score": "deployed_score", "anomaly": "deployed_outlier"}
+    judged = apply_sensor_forests(stage(by_fleet.withColumnsRenamed(renamed)), forests)
+    return judged.select("message_id", "sensor_id", *renamed.values(), *_VERDICT)
+
+
 def retrain_feedback_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the gate drifts, hour by hour, when each model learns from what earlier ones passed."""
     return replay_retraining(stored_alerts(spark, data_dir), candidate_alerts(spark, data_dir))

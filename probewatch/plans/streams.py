@@ -1,4 +1,4 @@
-"""The streaming jobs, run over the archived topics of a data folder until every window has closed."""
+"""The streaming jobs, run over a data folder's archived topics until every window has closed."""
 
 from __future__ import annotations
 
@@ -25,16 +25,16 @@ from probewatch.sources.datasets import read_table, table_path
 from probewatch.sources.scratch import scratch_folder
 from probewatch.sources.topics import FileTopic
 from probewatch.streaming import consumer, detection, enrichment, ingest, upserts, watchers
-from probewatch.streaming.replay import Job, replay
+from probewatch.streaming.replay import Job, replay, replay_unordered
 from probewatch.streaming.runner import Runner
 
-_DEVICES, _READINGS, _ALERTS = ["device_messages"], ["reading_messages"], ["alert_messages"]
+_DEVICES, _READINGS, _ALERTS = "device_messages", "reading_messages", "alert_messages"
 
 
 def validate_and_forward_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw device message as forwarded to the reading topic, or rejected and why."""
     topic, rejects = _scratch_topic(spark), scratch_table(spark, "rejects")
-    _run(spark, data_dir, _DEVICES, ingest.start_forwarding, topic=topic, rejects=rejects)
+    _run_unordered(spark, data_dir, _DEVICES, ingest.start_forwarding, topic=topic, rejects=rejects)
     forwarded = topic.read().select("message_id", F.lit(True).alias("forwarded"))
     rejected = rejects.read().select("message_id", F.lit(False).alias("forwarded"), "reject_reason")
     return forwarded.unionByName(rejected, allowMissingColumns=True)
@@ -43,14 +43,14 @@ def validate_and_forward_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def ingest_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after storing every message of the reading topic, late ones included."""
     readings = scratch_readings(spark)
-    _run(spark, data_dir, _READINGS, ingest.start_storing, readings=readings)
+    _run_unordered(spark, data_dir, _READINGS, ingest.start_storing, readings=readings)
     return readings.read().drop(DATE)
 
 
 def preview_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the first readings of each arriving batch; all readings that went by."""
     copy = scratch_table(spark, "preview")
-    _run(spark, data_dir, _READINGS, ingest.start_preview, copy=copy)
+    _run_unordered(spark, data_dir, _READINGS, ingest.start_preview, copy=copy)
     return copy.read()
 
 
@@ -71,7 +71,9 @@ def publish_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, what one job stores and publishes when it is stopped halfway and restarted."""
     readings, topic = scratch_readings(spark), _scratch_topic(spark)
-    _run(spark, data_dir, _READINGS, detection.start_monitor, parts=2, readings=readings, topic=topic)
+    _run(
+        spark, data_dir, _READINGS, detection.start_monitor, parts=2, readings=readings, topic=topic
+    )
     stored = readings.read().select("sensor_id")
     published = decode_alerts(topic.read()).select("sensor_id", "severity", "event_time")
     return (
@@ -135,14 +137,16 @@ def upsert_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest reading, started from history and updated from the topic."""
     table, history = scratch_table(spark, "status"), stored_readings(spark, data_dir)
-    _run(spark, data_dir, _READINGS, upserts.start_status_upserts, table=table, history=history)
+    _run_unordered(
+        spark, data_dir, _READINGS, upserts.start_status_upserts, table=table, history=history
+    )
     return table.read()
 
 
 def live_severity_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of candidate alerts per sensor and severity."""
     table = scratch_table(spark, "counts")
-    _run(spark, data_dir, _ALERTS, upserts.start_severity_counts, table=table)
+    _run_unordered(spark, data_dir, _ALERTS, upserts.start_severity_counts, table=table)
     return table.read()
 
 
@@ -164,17 +168,28 @@ def alert_humidity_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live alert with the humidity of the reading that caused it, if that can be found."""
     enriched = scratch_table(spark, "enriched")
     has_readings = not read_table(spark, data_dir, "reading_messages").isEmpty()
-    job = enrichment.start_humidity_join
-    _run(spark, data_dir, _ALERTS + _READINGS, job, enriched=enriched, wait_for_readings=has_readings)
+    job = _bound(
+        spark, enrichment.start_humidity_join, enriched=enriched, wait_for_readings=has_readings
+    )
+    replay(spark, [table_path(data_dir, _ALERTS), table_path(data_dir, _READINGS)], job)
     return enriched.read()
 
 
 def _run(
-    spark: SparkSession, data_dir: str, topics: list[str], job: Job, parts: int = 1, **arguments: Any
+    spark: SparkSession, data_dir: str, source: str, job: Job, parts: int = 1, **arguments: Any
+) -> None:
+    replay(spark, [table_path(data_dir, source)], _bound(spark, job, **arguments), parts)
+
+
+def _run_unordered(
+    spark: SparkSession, data_dir: str, source: str, job: Job, **arguments: Any
 ) -> None:
-    runner = Runner(scratch_folder(spark, "progress"))
-    archives = [table_path(data_dir, topic) for topic in topics]
-    replay(spark, archives, partial(job, runner=runner, **arguments), parts)
+    replay_unordered(spark, table_path(data_dir, source), _bound(spark, job, **arguments))
+
+
+def _bound(spark: SparkSession, job: Job, **arguments: Any) -> Job:
+    """The job with its outputs and a fresh checkpoint, lacking only its streams."""
+    return partial(job, runner=Runner(scratch_folder(spark, "progress")), **arguments)
 
 
 def _consume(spark: SparkSession, data_dir: str, model: Forest | None) -> DataFrame:

@@ -18,7 +18,7 @@ RETENTION_CUTOFF = datetime(2025, 3, 4, tzinfo=UTC)
 
 
 def backfill_device_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings table after loading the archived device messages, and then loading them again."""
+    """The readings table after loading the archived device messages twice over."""
     messages = read_table(spark, data_dir, "device_messages")
     readings, quarantine = scratch_readings(spark), scratch_table(spark, "quarantine")
     reading_jobs.backfill(messages, readings, quarantine)
@@ -35,14 +35,16 @@ def merge_replayed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table rewritten by date, without repeats and rows that lack sensor or time."""
     compacted = scratch_readings(spark)
-    reading_jobs.compact(stored_readings(spark, data_dir), compacted, scratch_table(spark, "quarantine"))
+    reading_jobs.compact(
+        stored_readings(spark, data_dir), compacted, scratch_table(spark, "quarantine")
+    )
     return compacted.read().select(*READING_FIELDS, reading_jobs.DATE, "copies")
 
 
 def expire_old_readings(
     spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF
 ) -> DataFrame:
-    """What each sensor keeps, raw and as hourly summaries, after readings before ``cutoff`` expire."""
+    """What each sensor keeps, raw and as hourly summaries, once its older readings expire."""
     raw = _copy_of_readings(spark, data_dir)
     hourly = reading_jobs.hourly_table(spark, scratch_folder(spark, "hourly"))
     reading_jobs.expire(raw, hourly, cutoff)

@@ -7,35 +7,48 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from probewatch.sources.tables import Table
+from probewatch.sources.tables import Table, no_rows
 
 
 class JdbcTable(Table):
     """A database table that jobs can use wherever they append to or read a ``ParquetTable``.
 
-    ``options`` are Spark's JDBC options: credentials, ``numPartitions`` to bound the connections,
-    ``partitionColumn`` with its bounds for parallel reads. Delivery is at least once: a batch that
-    is retried is inserted again, which the compaction jobs undo.
+    Delivery is at least once: a batch that is retried is inserted again.
+
+    Args:
+        options: Spark's JDBC options: credentials, ``numPartitions`` to bound the connections,
+            ``partitionColumn`` with its bounds for parallel reads.
+        column_names: What an existing table calls our columns, such as ``{"event_time": "time"}``.
     """
 
     def __init__(
-        self, spark: SparkSession, url: str, table: str, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        url: str,
+        table: str,
+        options: Mapping[str, str] | None = None,
+        column_names: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         defaults = {"batchsize": "10000", "fetchsize": "10000"}
         self._options = {**defaults, **(options or {}), "url": url, "dbtable": table}
+        self._stored_names = dict(column_names or {})
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, if it is absent."""
-        self._write(self.spark.createDataFrame([], schema), "ignore")
+        self._write(no_rows(self.spark, schema), "ignore")
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Insert the rows."""
-        self._write(rows, "append")
+        """Insert the rows, leaving out the columns that the table does not have."""
+        self.create(rows.schema)
+        stored = self.read().columns
+        self._write(rows.select(*(name for name in rows.columns if name in stored)), "append")
 
     def read(self) -> DataFrame:
-        """The table, with filters, columns and top-n queries pushed to the database."""
-        return self.spark.read.load(format="jdbc", **self._options)
+        """The table; Spark pushes filters and the choice of columns to the database."""
+        our_names = {stored: ours for ours, stored in self._stored_names.items()}
+        return self.spark.read.load(format="jdbc", **self._options).withColumnsRenamed(our_names)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        rows.write.save(format="jdbc", mode=mode, **self._options)
+        renamed = rows.withColumnsRenamed(self._stored_names)
+        renamed.write.save(format="jdbc", mode=mode, **self._options)

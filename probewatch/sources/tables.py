@@ -87,8 +87,10 @@ class ParquetTable(Table):
         """The table's rows as of now."""
         if not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         live, _ = self._live_and_hidden()
+        if not live:
+            return no_rows(self.spark, self._schema)
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder.child, live)).select(*self._schema.names)
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
@@ -102,7 +104,7 @@ class ParquetTable(Table):
     def replace_partitions(
         self, rows: DataFrame, token: str | None = None, also_empty: Iterable[str] = ()
     ) -> None:
-        """Replace the partitions that the rows fall in, and those with a value in ``also_empty``."""
+        """Replace the partitions that the rows fall in, and those named in ``also_empty``."""
         if self.partition_by is None:
             raise ValueError(f"The table at {self.path} is not partitioned")
         self._commit(rows, _PATCH, token, also_empty)
@@ -135,7 +137,7 @@ class ParquetTable(Table):
             return
         self.create(rows.schema)
         draft = f"_draft-{uuid.uuid4().hex}"
-        writer = rows.select(*self._schema.names).write
+        writer = rows.select(*self._schema.names).to(self._schema).write
         writer.parquet(self._folder.child(draft), partitionBy=self._partition_by)
         for value in also_empty:
             self._folder.make(f"{draft}/{self._partition_by}={value}")
@@ -170,6 +172,14 @@ class ParquetTable(Table):
         return live, hidden
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it drops joins against it."""
+    columns = [
+        f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema
+    ]
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of a ``ParquetTable``, or of plain Parquet files."""
     table = ParquetTable(spark, path)

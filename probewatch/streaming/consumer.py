@@ -5,14 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from probewatch import schemas
 from probewatch.models.forest import Forest, gate
 from probewatch.operators.cooldown import COOLDOWN_SECONDS, latest_sent, sent_alerts
-from probewatch.operators.messages import notifications, valid_messages, validate_messages, well_formed_alerts
+from probewatch.operators.messages import (
+    notifications,
+    valid_messages,
+    validate_messages,
+    well_formed_alerts,
+)
 from probewatch.operators.scoring import DEFAULT_DETECTION, Detection
 from probewatch.operators.triage import highest_alert_id, with_alert_ids
 from probewatch.sources.scratch import stage
@@ -103,7 +107,9 @@ class _Sender:
         delivery = self._delivery
         if not self._latest.holds(token):
             confirmed = gate(candidates, delivery.model).drop("anomaly_score")
-            passed = sent_alerts(confirmed, self._clock, self._ties, delivery.cooldown_seconds, last_sent)
+            passed = sent_alerts(
+                confirmed, self._clock, self._ties, delivery.cooldown_seconds, last_sent
+            )
             numbered = with_alert_ids(passed, [self._clock, *self._ties], self._last_used_id())
             self._latest.replace(numbered, token)
         sent = self._latest.read()

@@ -86,5 +86,7 @@ def _with_first_match(rows: DataFrame, lookback_seconds: int) -> DataFrame:
     is_alert, arrival = F.col("is_alert"), F.col("arrived_at")
     place = F.when(is_alert, add_seconds(arrival, -lookback_seconds)).otherwise(arrival)
     reading = F.when(~is_alert, F.struct("arrived_at", "message_id", "humidity"))
-    nearest = with_running(rows, _MATCH, [place.desc(), "is_alert", "message_id"], match=running_min(reading))
+    nearest = with_running(
+        rows, _MATCH, [place.desc(), "is_alert", "message_id"], match=running_min(reading)
+    )
     return nearest.withColumn("match", F.when(F.col("match.arrived_at") <= arrival, F.col("match")))

@@ -8,7 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.functions.times import HOUR, add_seconds, floor_time, seconds_between
 from probewatch.jobs.readings import as_stored
-from probewatch.operators.messages import parse_readings, rejected_messages, valid_messages, validate_messages
+from probewatch.operators.messages import (
+    parse_readings,
+    rejected_messages,
+    valid_messages,
+    validate_messages,
+)
 from probewatch.operators.scoring import placed_readings
 from probewatch.schemas import READING_FIELDS
 from probewatch.sources.tables import Sink
@@ -16,9 +21,13 @@ from probewatch.streaming.runner import Runner
 from probewatch.streaming.windows import with_deadline, with_watermark
 
 
-def start_forwarding(messages: DataFrame, topic: Sink, rejects: Sink, runner: Runner) -> StreamingQuery:
+def start_forwarding(
+    messages: DataFrame, topic: Sink, rejects: Sink, runner: Runner
+) -> StreamingQuery:
     """Publish valid messages byte for byte, without a key, and record why the others failed."""
-    validated = validate_messages(messages).select("message_id", "arrived_at", "payload", "reject_reason")
+    validated = validate_messages(messages).select(
+        "message_id", "arrived_at", "payload", "reject_reason"
+    )
 
     def unkeyed(batch: DataFrame) -> DataFrame:
         return valid_messages(batch).withColumn("message_key", F.lit(None).cast("string"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +14,13 @@ from probewatch.sources.scratch import scratch_folder
 from probewatch.sources.topics import FileTopic
 from probewatch.streaming.runner import await_all
 
-# Later than the closing time of any window, in epoch seconds: device clocks end with the year 9999.
-END_OF_TIME = 300_000_000_000
+# How much of an archive one batch takes. By default it is one full scan task for every core.
+BATCH_BYTES_SETTING = "spark.probewatch.replayBatchBytes"
+_BATCH_BYTES_PER_CORE = 128 << 20
 
-_BYTES_PER_CORE_AND_PART = 128 << 20
+# Later than the closing time of any window, in epoch seconds: device clocks end with the year 9999.
+_END_OF_TIME = 300_000_000_000
+_PARTS_WORTH_A_SHUFFLE = 8
 
 Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
@@ -31,36 +33,42 @@ def replay(spark: SparkSession, archives: Sequence[str], job: Job, min_parts: in
     its checkpoint with the next. The last message sets the clock to the end of time, which closes
     every window.
     """
-    part_bytes = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_PART
-    parts = max(min_parts, math.ceil(sum(Folder(spark, a).size() for a in archives) / part_bytes))
+    size = sum(Folder(spark, archive).size() for archive in archives)
+    parts = max(min_parts, math.ceil(size / _batch_bytes(spark)))
     for streams in zip(*(deliver(spark, archive, parts) for archive in archives)):
-        started = job(*streams)
-        await_all([started] if isinstance(started, StreamingQuery) else started)
+        await_all(job(*streams))
+
+
+def replay_unordered(spark: SparkSession, archive: str, job: Job) -> None:
+    """``replay`` for a job that needs neither order nor clock: files are streamed as they lie."""
+    topic = FileTopic(spark, archive, {"maxBytesPerTrigger": str(_batch_bytes(spark))})
+    await_all(job(topic.stream()))
 
 
 def deliver(spark: SparkSession, archive: str, parts: int) -> Iterator[DataFrame]:
     """Yield the archive's stream ``parts`` times, each time with one more part having arrived."""
     source = FileTopic(spark, archive)
-    messages = source.read()
-    last_arrival = messages.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-    is_last = F.unix_micros("arrived_at") == last_arrival
-    clock = F.when(is_last, F.timestamp_seconds(F.lit(END_OF_TIME))).otherwise(F.col("clock"))
+    messages, arrival = source.read(), F.unix_micros("arrived_at")
+    is_last = arrival == messages.agg(F.max(arrival)).first()[0]
+    clock = F.when(is_last, F.timestamp_seconds(F.lit(_END_OF_TIME))).otherwise(F.col("clock"))
     if parts == 1:
         yield source.stream().withColumn("clock", clock)
         return
 
-    folder = Folder(spark, scratch_folder(spark, "replay"))
     fractions = [part / parts for part in range(1, parts)]
-    cuts = messages.agg(F.percentile_approx(F.unix_millis("arrived_at"), fractions)).first()[0]
-    splitter = Bucketizer(
-        splits=[-math.inf, *sorted(set(cuts or [0])), math.inf], inputCol="millis", outputCol="part"
-    )
-    split = splitter.transform(messages.withColumn("millis", F.unix_millis("arrived_at")))
-    split.select(*messages.columns, F.col("part").cast("int")).write.parquet(
-        folder.child("waiting"), partitionBy="part"
-    )
+    cuts = messages.agg(F.percentile_approx(arrival, fractions)).first()[0] or [0]
+    split = messages.withColumn("part", F.size(F.filter(F.lit(cuts), lambda cut: cut < arrival)))
+    if parts >= _PARTS_WORTH_A_SHUFFLE:
+        split = split.hint("rebalance", "part")
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    split.write.parquet(folder.child("waiting"), partitionBy="part")
     folder.make("arrived")
     for part in range(parts):
         if folder.exists(f"waiting/part={part}"):
             folder.rename(f"waiting/part={part}", f"arrived/{part}")
         yield FileTopic(spark, folder.child("arrived")).stream().withColumn("clock", clock)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))

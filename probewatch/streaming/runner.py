@@ -25,7 +25,9 @@ class Runner:
     checkpoint: str
     interval: str | None = None
 
-    def append(self, name: str, rows: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
+    def append(
+        self, name: str, rows: DataFrame, sink: Sink, mode: str = "append"
+    ) -> StreamingQuery:
         """Add the stream's rows to a sink, which is created if absent."""
         sink.create(rows.schema)
 
@@ -121,8 +123,9 @@ def start_all(*starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
     return queries
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_all(job: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    queries = [job] if isinstance(job, StreamingQuery) else job
     try:
         running = list(queries)
         while running:

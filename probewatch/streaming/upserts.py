@@ -21,7 +21,8 @@ from probewatch.streaming.runner import Runner
 _HOUR = "epoch_hour"
 _WINDOWS = (
     "sensor_id string, window_start timestamp, reading_count bigint, mean_temp double, "
-    f"stddev_temp double, min_temp double, max_temp double, last_arrived_at timestamp, {_HOUR} bigint"
+    "stddev_temp double, min_temp double, max_temp double, last_arrived_at timestamp, "
+    f"{_HOUR} bigint"
 )
 _STATUS = (
     "sensor_id string, first_time timestamp, last_time timestamp, temperature double, "
@@ -80,7 +81,9 @@ def start_status_upserts(
     return runner.each_batch("status_upserts", _as_status(parse_readings(messages)), upsert)
 
 
-def start_severity_counts(messages: DataFrame, table: ParquetTable, runner: Runner) -> StreamingQuery:
+def start_severity_counts(
+    messages: DataFrame, table: ParquetTable, runner: Runner
+) -> StreamingQuery:
     """Keep running counts of an alert topic per sensor and severity."""
     table.create(_COUNTS)
     alerts = well_formed_alerts(messages).select(

@@ -78,5 +78,7 @@ def start_spike_watch(
         verdicts.append(judged, token)
         return new_baselines
 
-    readings = parse_readings(messages).select("sensor_id", "arrived_at", "message_id", "temperature")
+    readings = parse_readings(messages).select(
+        "sensor_id", "arrived_at", "message_id", "temperature"
+    )
     return runner.fold("spikes", readings, _BASELINES, step)

@@ -37,8 +37,10 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     """The result holds just these rows, timestamps given as epoch seconds."""
     found, wanted = sorted(as_tuples(result), key=_sort_key), sorted(expected, key=_sort_key)
     differing = [pair for pair in zip(found, wanted) if not _same_row(*pair)]
-    assert not differing, f"{len(found)} rows for {len(wanted)}; found and expected: {differing[:3]}"
-    assert len(found) == len(wanted), f"unpaired: {(found[len(wanted):] or wanted[len(found):])[:3]}"
+    assert not differing, f"{len(found)} rows for {len(wanted)}; found, wanted: {differing[:3]}"
+    assert len(found) == len(
+        wanted
+    ), f"unpaired: {(found[len(wanted):] or wanted[len(found):])[:3]}"
 
 
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:

@@ -61,7 +61,9 @@ def small_pieces(configure: Callable[[str, object], None]) -> None:
 
 
 @pytest.fixture(params=["ordinary", "crowded"])
-def either_group_size(request: pytest.FixtureRequest, configure: Callable[[str, object], None]) -> None:
+def either_group_size(
+    request: pytest.FixtureRequest, configure: Callable[[str, object], None]
+) -> None:
     """Run the test as usual, and again with all but tiny groups treated as crowded."""
     if request.param == "crowded":
         configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
