@@ -48,8 +48,13 @@ def as_stored(parsed: DataFrame) -> DataFrame:
 def backfill(messages: DataFrame, readings: ParquetTable, quarantine: ParquetTable) -> None:
     """Validate archived device messages, store their readings and quarantine the rejected ones.
 
-    A message whose id is stored already is left out, so archives may repeat or overlap.
+    A message whose id is stored already is left out, so archives may overlap. An archive that has
+    been loaded as a whole is recognised by its ids, without parsing it again.
     """
+    count, checksum = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("message_id")))).first()
+    token = f"backfill_{count}_{checksum}"
+    if readings.holds(token) and quarantine.holds(token):
+        return
     rejected_payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
     validated = stage(validate_messages(messages).withColumn("payload", rejected_payload))
     accepted, rejected = as_stored(valid_messages(validated)), rejected_messages(validated)
@@ -57,8 +62,8 @@ def backfill(messages: DataFrame, readings: ParquetTable, quarantine: ParquetTab
         accepted = accepted.join(_on_dates_of(accepted, readings.read()), "message_id", "anti")
     if quarantine.exists():
         rejected = rejected.join(quarantine.read(), "message_id", "anti")
-    readings.append(accepted)
-    quarantine.append(rejected)
+    readings.append(accepted, token)
+    quarantine.append(rejected, token)
 
 
 def merge_replay(messages: DataFrame, readings: ParquetTable) -> DataFrame:

@@ -7,6 +7,8 @@ over all sensors, one aggregate each, finish the fit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ _SEED_TRIALS = 10
 _MAX_ITERATIONS = 100
 # Means that differ only further down are one profile, summed in a different order.
 _DECIMALS = 9
+# Absurd means count as this large, so that their squares stay finite.
+_LARGEST = 1e100
 
 
 def sensor_profiles(readings: DataFrame) -> DataFrame:
@@ -41,36 +45,34 @@ def cluster_profiles(
     sensors would change cluster in the next iteration.
     """
     profiles = stage(profiles)
-    features = [F.round(name, _DECIMALS) for name in _PROFILE]
-    spreads = profiles.agg(*(F.round(F.stddev(f), _DECIMALS) for f in features)).first()
-    scale = np.array([spread or 1.0 for spread in spreads])
-    points = profiles.withColumns({"x": features[0] / scale[0], "y": features[1] / scale[1]})
+    points = _scaled(profiles)
     sample = points.orderBy(F.xxhash64(F.lit(seed), "sensor_id")).limit(_SEED_SENSORS)
-    centres = _first_centres(
-        np.array(sample.select("x", "y").collect() or [(0.0, 0.0)]), clusters, seed
-    )
+    seeds = sample.select("x", "y").collect() or [(0.0, 0.0)]
+    centres = _first_centres(np.array(seeds), clusters, seed).tolist()
 
+    position = F.struct("x", "y")
     for _ in range(_MAX_ITERATIONS):
         assigned = points.withColumn("nearest", _nearest(centres))
         groups = sorted(
             assigned.groupBy("nearest.cluster")
             .agg(
-                F.array(*map(F.avg, _PROFILE)).alias("centre"),
+                F.array(F.avg("x"), F.avg("y")).alias("centre"),
+                F.array(*map(F.avg, _PROFILE)).alias("profile"),
                 F.max(F.struct("nearest.distance", "x", "y")).alias("farthest"),
-                (F.min(F.struct("x", "y")) != F.max(F.struct("x", "y"))).alias("can_split"),
+                (F.min(position) != F.max(position)).alias("can_split"),
             )
             .collect()
         )
-        centres = np.array([group["centre"] for group in groups]).reshape(-1, 2) / scale
+        centres = [group["centre"] for group in groups]
         strays = [group["farthest"] for group in groups if group["can_split"]]
         if len(groups) < clusters and strays:
-            centres = np.vstack([centres, max(strays)[1:]])
-        elif not strays or _moving_share(assigned, groups, centres) <= unsettled_share:
+            centres.append(max(strays)[1:])
+        elif not strays or _moving_share(assigned, groups) <= unsettled_share:
             break
 
     occupied = F.lit([group["cluster"] for group in groups]).cast("array<int>")
     cluster_id = (F.array_position(occupied, F.col("nearest.cluster")) - 1).cast("int")
-    centre = F.lit([group["centre"] for group in groups]).cast("array<array<double>>")[cluster_id]
+    centre = F.lit([group["profile"] for group in groups]).cast("array<array<double>>")[cluster_id]
     return assigned.select(
         *profiles.columns,
         cluster_id.alias("cluster_id"),
@@ -79,20 +81,32 @@ def cluster_profiles(
     )
 
 
-def _moving_share(assigned: DataFrame, groups: list[Row], centres: np.ndarray) -> float:
+def _scaled(profiles: DataFrame) -> DataFrame:
+    """Add the two features as ``x`` and ``y``, each in its standard deviations."""
+    features = [
+        F.greatest(F.lit(-_LARGEST), F.least(F.lit(_LARGEST), F.round(name, _DECIMALS)))
+        for name in _PROFILE
+    ]
+    spreads = profiles.agg(*(F.round(F.stddev(feature), _DECIMALS) for feature in features)).first()
+    x, y = (feature / (spread or 1.0) for feature, spread in zip(features, spreads))
+    return profiles.withColumns({"x": x, "y": y})
+
+
+def _moving_share(assigned: DataFrame, groups: list[Row]) -> float:
     """The share of sensors that lie nearer to another group's new centre than to their own."""
-    nearest_group = F.lit([group["cluster"] for group in groups])[_nearest(centres)["cluster"]]
-    return assigned.agg(F.avg((nearest_group != F.col("nearest.cluster")).cast("int"))).first()[0]
+    nearest = _nearest([group["centre"] for group in groups])["cluster"]
+    moves = F.lit([group["cluster"] for group in groups])[nearest] != F.col("nearest.cluster")
+    return assigned.agg(F.avg(moves.cast("int"))).first()[0]
 
 
-def _nearest(centres: np.ndarray) -> Column:
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
     choices = [
         F.struct(
             ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"),
             F.lit(n).alias("cluster"),
         )
-        for n, (x, y) in enumerate(centres.tolist())
+        for n, (x, y) in enumerate(centres)
     ]
     return F.array_min(F.array(*choices))
 

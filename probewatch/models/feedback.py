@@ -54,25 +54,24 @@ def replay_retraining(
             compare_forests(by_hour.read().where(F.col("hour") == hour), first_model, model)
         )
 
-        # Message ids may coincide with stored alert ids, which decide the rows that a tree draws.
-        confirmed = judged.where("new_outlier").withColumn("alert_id", F.bitwise_not("message_id"))
-        last_sent = latest_sent(history, "arrived_at")
-        sent.append(
-            sent_alerts(
-                confirmed, "arrived_at", cooldown_seconds=cooldown_seconds, last_sent=last_sent
-            )
-        )
-
-        verdicts = judged.agg(
+        counts = judged.agg(
             F.count("*"),
-            F.count_if("new_outlier"),
+            F.count_if("new_outlier").alias("confirmed"),
             F.count_if("deployed_outlier"),
             F.count_if(F.col("new_outlier") != F.col("deployed_outlier")),
         ).first()
-        newly_sent = sent.read().count() - sent_before
-        report.append(
-            (hour, number, stored_rows + sent_before, model.cutoff, *verdicts, newly_sent)
+
+        # Message ids may coincide with stored alert ids, which decide the rows that a tree draws.
+        passed = sent_alerts(
+            judged.where("new_outlier").withColumn("alert_id", F.bitwise_not("message_id")),
+            "arrived_at",
+            cooldown_seconds=cooldown_seconds,
+            last_sent=latest_sent(history, "arrived_at"),
+            at_most=counts["confirmed"],
         )
+        sent.append(passed)
+        newly_sent = sent.read().count() - sent_before
+        report.append((hour, number, stored_rows + sent_before, model.cutoff, *counts, newly_sent))
         sent_before += newly_sent
 
     rows = spark.createDataFrame(report, _REPORT)

@@ -119,8 +119,7 @@ def _prediction_error() -> Column:
     """The root mean square of ``change_0 - weight_1 * change_1 - weight_2 * change_2``."""
     factor = [F.lit(1.0), -F.col("weight_1"), -F.col("weight_2")]
     square = sum(
-        factor[i] * factor[j] * F.col(name) * (
-            1 if i == j else 2
-        ) for (i, j), name in _PRODUCTS.items()
+        factor[i] * factor[j] * F.col(name) * (1 if i == j else 2)
+        for (i, j), name in _PRODUCTS.items()
     )
     return F.sqrt(F.abs(square) + _RESOLUTION**2)

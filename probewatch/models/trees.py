@@ -18,7 +18,7 @@ LEAF = "leaf"
 
 _EULER_GAMMA = 0.5772156649
 _POINTS_PER_STEP = 512
-_POINTS_WORTH_A_GRID = 1_500
+_POINTS_WORTH_A_GRID = 2_000
 _MAX_GRID_ENTRIES = 8_000_000
 
 
@@ -43,48 +43,59 @@ def grow_trees(points: np.ndarray, tree_ids: range, sample_size: int, seed: int)
     random = np.random.default_rng([seed, tree_ids.start])
     size = min(sample_size, len(points))
     depth_limit = math.ceil(math.log2(size))
-    points = points[np.lexsort(points.T)]
-    points = points[
-        np.concatenate([random.choice(len(points), size, replace=False) for _ in tree_ids])
-    ]
+    samples = [random.choice(len(points), size, replace=False, shuffle=False) for _ in tree_ids]
+    values = points[np.lexsort(points.T)].T.take(np.concatenate(samples), axis=1)
 
     # The points of a level's nodes lie one node after another. Within a tree, the children of the
     # node at heap position p are at 2p and 2p + 1.
-    tree, heap, count = np.array(tree_ids), np.ones(len(tree_ids), int), np.full(
-        len(tree_ids), size
-    )
+    tree = np.array(tree_ids)
+    heap, count = np.ones_like(tree), np.full_like(tree, size)
     levels = []
     while len(tree):
-        node, starts = np.arange(len(tree)), np.cumsum(count) - count
-        lows, highs = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
-        feature = np.argmax((lows < highs) + random.random(lows.shape), axis=1)
-        low, high, share = lows[node, feature], highs[node, feature], random.random(len(node))
-        splits = (low < high) & (len(levels) < depth_limit)
-        cut = np.clip(low * (1 - share) + high * share, low, np.nextafter(high, low))
-        node_id = (tree << (depth_limit + 1)) + heap
-        levels.append(
-            {
-                "node_id": node_id,
-                "tree_id": tree,
-                "node_depth": np.full(len(node), len(levels), np.int32),
-                "feature": pa.array([*FEATURES, LEAF]).take(
-                    np.where(splits, feature, len(FEATURES))
-                ),
-                "split_value": np.where(splits, cut, 0.0),
-                "left_id": node_id + splits * heap,
-                "right_id": node_id + splits * (heap + 1),
-                "sample_count": count.astype(np.int32),
-            }
-        )
-        owner = np.repeat(node, count)
-        points, owner = points[splits[owner]], owner[splits[owner]]
-        goes_right = points[np.arange(len(points)), feature[owner]] > cut[owner]
-        right_count = np.bincount(owner[goes_right], minlength=len(node))[splits]
-        points = np.concatenate([points[~goes_right], points[goes_right]])
-        count = np.concatenate([count[splits] - right_count, right_count])
+        feature, cut = _choose_cuts(values, count, random)
+        splits = ~np.isnan(cut) & (len(levels) < depth_limit)
+        levels.append((tree, heap, np.full_like(tree, len(levels)), splits, feature, cut, count))
+
+        owner = np.repeat(np.arange(len(tree)), count)
+        value = np.where(feature.take(owner), values[1], values[0])
+        own_cut = np.where(splits, cut, np.nan).take(owner)
+        left, right = np.flatnonzero(value <= own_cut), np.flatnonzero(value > own_cut)
+        values = values.take(np.concatenate([left, right]), axis=1)
+        left_count = np.bincount(owner.take(left), minlength=len(tree))[splits]
+        count = np.concatenate([left_count, count[splits] - left_count])
         heap = np.concatenate([2 * heap[splits], 2 * heap[splits] + 1])
         tree = np.tile(tree[splits], 2)
-    return pa.concat_tables(map(pa.table, levels)).combine_chunks()
+
+    tree, heap, depth, splits, feature, cut, count = map(np.concatenate, zip(*levels))
+    node_id = (tree << (depth_limit + 1)) + heap
+    return pa.table(
+        {
+            "node_id": node_id,
+            "tree_id": tree,
+            "node_depth": depth.astype(np.int32),
+            "feature": pa.array([*FEATURES, LEAF]).take(np.where(splits, feature, len(FEATURES))),
+            "split_value": np.where(splits, cut, 0.0),
+            "left_id": node_id + splits * heap,
+            "right_id": node_id + splits * (heap + 1),
+            "sample_count": count.astype(np.int32),
+        }
+    )
+
+
+def _choose_cuts(
+    values: np.ndarray, count: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, a random feature that varies in it and a random cut; NaN if none varies."""
+    starts = np.cumsum(count) - count
+    lows = [np.minimum.reduceat(column, starts) for column in values]
+    highs = [np.maximum.reduceat(column, starts) for column in values]
+    toss, share = random.random((2, len(count)))
+    feature = (lows[1] < highs[1]) & ((toss < 0.5) | (lows[0] == highs[0]))
+    low, high = np.where(feature, lows[1], lows[0]), np.where(feature, highs[1], highs[0])
+    cut = low * (1 - share) + high * share
+    # Rounding must not leave either side of the cut empty.
+    cut = np.where((low <= cut) & (cut < high), cut, low)
+    return feature, np.where(low < high, cut, np.nan)
 
 
 def pack_nodes(nodes: pa.Table) -> bytes:

@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 
 from probewatch.functions.severity import SEVERITIES, severity_name, severity_rank
 from probewatch.functions.times import MICROS, add_seconds, floor_time, micros
-from probewatch.operators.skew import join_summary
+from probewatch.operators.skew import crowded_rows, join_summary
+from probewatch.sources.scratch import stage
 
 COOLDOWN_SECONDS = 60
 THROTTLED = "throttled"
@@ -37,7 +38,7 @@ _REASONS = ("first", "cooled_down", "escalated")
 
 _LANE = ("sensor_id", "cooldown")
 _BLOCK = (*_LANE, "block")
-_POSITION = "sensor_id string, cooldown bigint, block bigint, at bigint, rank int"
+_POSITION = "at bigint, rank int, sensor_id string, cooldown bigint, block bigint"
 
 
 def sent_alerts(
@@ -46,6 +47,7 @@ def sent_alerts(
     ties: Sequence[str] = ("message_id",),
     cooldown_seconds: Column | int = COOLDOWN_SECONDS,
     last_sent: DataFrame | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """The alerts that pass the cooldown, with a ``decision``: first, cooled_down or escalated.
 
@@ -55,29 +57,24 @@ def sent_alerts(
         ties: Columns that order a sensor's alerts of one instant.
         cooldown_seconds: The cooldown. Given as a column, each value is replayed on its own.
         last_sent: Each sensor's last alert sent before all of ``alerts``; see ``latest_sent``.
+        at_most: A bound on any one sensor's number of alerts, where one is cheap to know. If it is
+            too low to crowd a task, each sensor is a single block, which saves two stages.
     """
     if isinstance(cooldown_seconds, int) and cooldown_seconds < 0:
         raise ValueError(f"The cooldown must not be negative, got {cooldown_seconds}")
-    position = _position(clock, cooldown_seconds)
+    in_blocks = at_most is None or at_most > crowded_rows(alerts.sparkSession)
+    position = _position(clock, cooldown_seconds, in_blocks)
     carried = [name for name in alerts.columns if name not in ("sensor_id", "severity", *ties)]
     contenders = alerts.groupBy(*position).agg(F.min(F.struct(*ties, *carried)).alias("alert"))
     if last_sent is not None:
         contenders = contenders.unionByName(last_sent.select(*position), allowMissingColumns=True)
+    if in_blocks:
+        contenders = contenders.unionByName(
+            _sent_before_blocks(contenders), allowMissingColumns=True
+        )
 
-    entrances = (
-        _in_blocks(contenders)
-        .drop("alert")
-        .mapInArrow(_find_entrances, f"{_POSITION}, exit_at bigint, exit_rank int")
-    )
-    sent_before_block = (
-        entrances.repartition(*_LANE)
-        .sortWithinPartitions(*_LANE, "at", "rank")
-        .mapInArrow(_link_blocks, _POSITION)
-    )
-    seeded = contenders.unionByName(sent_before_block, allowMissingColumns=True)
-    sent = _in_blocks(seeded).mapInArrow(
-        _walk_blocks, StructType(list(seeded.schema)).add("decision", "string")
-    )
+    decided = StructType(list(contenders.schema)).add("decision", "string")
+    sent = _sorted_blocks(contenders).mapInArrow(_walk_blocks, decided)
     restored = sent.select(
         "sensor_id", "alert.*", severity_name("rank").alias("severity"), "decision"
     )
@@ -103,9 +100,10 @@ def explain_cooldown(
     """
     seconds = max(cooldown_seconds, 1)
     period = floor_time(clock, seconds)
+    alerts = stage(alerts)
     essentials = alerts.select("sensor_id", clock, "severity", "message_id")
     nearby = (
-        sent_alerts(essentials, clock, cooldown_seconds=cooldown_seconds)
+        sent_alerts(essentials, clock, cooldown_seconds=cooldown_seconds, at_most=alerts.count())
         .withColumn("_period", F.explode(F.array(period, add_seconds(period, seconds))))
         .groupBy("sensor_id", "_period")
         .agg(F.collect_list(F.struct(clock, "message_id", "decision")).alias("_sent"))
@@ -127,21 +125,37 @@ def explain_cooldown(
     )
 
 
-def _position(clock: str, cooldown_seconds: Column | int) -> list[Column]:
+def _position(clock: str, cooldown_seconds: Column | int, in_blocks: bool) -> list[Column]:
     at, cooldown = F.unix_micros(clock), micros(cooldown_seconds)
     block_length = F.greatest(cooldown * _COOLDOWNS_PER_BLOCK, F.lit(_SHORTEST_BLOCK))
+    block = at - F.pmod(at, block_length) if in_blocks else F.lit(0).cast("long")
     return [
-        F.col("sensor_id"),
-        cooldown.alias("cooldown"),
-        (at - F.pmod(at, block_length)).alias("block"),
         at.alias("at"),
         severity_rank().alias("rank"),
+        F.col("sensor_id"),
+        cooldown.alias("cooldown"),
+        block.alias("block"),
     ]
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
+def _sorted_blocks(rows: DataFrame) -> DataFrame:
     """Sort each block. A row without ``alert`` stands for one sent earlier and so comes first."""
-    return rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "at", "alert")
+    # Sensor ids share long prefixes, so the hash settles most comparisons much sooner.
+    return rows.repartition(*_BLOCK).sortWithinPartitions(
+        F.xxhash64(*_BLOCK), *_BLOCK, "at", "alert"
+    )
+
+
+def _sent_before_blocks(contenders: DataFrame) -> DataFrame:
+    """For each block but a sensor's first, the time and rank of the last alert sent before it."""
+    return (
+        _sorted_blocks(contenders)
+        .drop("alert")
+        .mapInArrow(_find_entrances, f"{_POSITION}, exit_at bigint, exit_rank int")
+        .repartition(*_LANE)
+        .sortWithinPartitions(*_LANE, "at", "rank")
+        .mapInArrow(_link_blocks, _POSITION)
+    )
 
 
 class _Blocks:
@@ -212,7 +226,7 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         links = []
         entrances = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch))
-        for row, (sensor, cooldown, row_block, at, rank, *block_exit) in enumerate(entrances):
+        for row, (at, rank, sensor, cooldown, row_block, *block_exit) in enumerate(entrances):
             if (sensor, cooldown) != lane:
                 lane, block, last, entered = (sensor, cooldown), row_block, block_exit, True
             elif row_block != block:
@@ -225,8 +239,8 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield (
                 batch.select(_BLOCK)
                 .take(list(rows))
-                .append_column("at", pa.array(times, pa.int64()))
-                .append_column("rank", pa.array(ranks, pa.int32()))
+                .add_column(0, "at", pa.array(times, pa.int64()))
+                .add_column(1, "rank", pa.array(ranks, pa.int32()))
             )
 
 

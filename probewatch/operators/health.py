@@ -101,9 +101,8 @@ def health_report(readings: DataFrame, outage_seconds: int = 60) -> DataFrame:
         .agg(*totals, F.count("*").alias("times"), F.max("event_time").alias("latest"))
     )
     # The one instant of an hour that has no gap yet is its first: it follows the earlier hours.
-    earlier = Window.partitionBy("sensor_id").orderBy("hour").rangeBetween(
-        Window.unboundedPreceding, -1
-    )
+    by_hour = Window.partitionBy("sensor_id").orderBy("hour")
+    earlier = by_hour.rangeBetween(Window.unboundedPreceding, -1)
     across_hours = seconds_between(F.max("latest").over(earlier), "latest")
     return (
         gaps_by_hour.withColumn("gap", F.coalesce("gap", across_hours))

@@ -1,7 +1,7 @@
 """Whole tables of calls for alert pages, answered together.
 
 Calls are never compared with alerts pair by pair. An alert can match only four filters (any or its
-own severity, any or its own sensor), so it is copied to those of the four that somebody asked for.
+own severity, any or its own sensor), so it is copied to those and meets calls by equality.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.severity import is_critical
 from probewatch.operators.pages import PAGE_LENGTH, newest_first
-from probewatch.operators.skew import running_max, running_sum, top_k, with_running
+from probewatch.operators.skew import join_null_safe, running_max, running_sum, top_k, with_running
 from probewatch.sources.tables import Sink
 
 log = logging.getLogger(__name__)
@@ -92,15 +92,18 @@ def _accepted(requests: DataFrame) -> DataFrame:
 
 
 def _by_filter(alerts: DataFrame, asked: DataFrame) -> DataFrame:
-    def matching(name: str) -> Column:
+    """A copy of each alert for every filter it matches, save for sensors that nobody asked for."""
+
+    def any_or_own(name: str) -> Column:
         unfiltered = F.lit(_NO_FILTER)
         both = F.when(F.col(name) != _NO_FILTER, F.array(unfiltered, F.col(name)))
         return F.explode(both.otherwise(F.array(unfiltered)))
 
+    sensors = asked.select("sensor_filter", F.col("sensor_filter").alias("sensor_id")).distinct()
     return (
-        alerts.withColumn("severity_filter", matching("severity"))
-        .withColumn("sensor_filter", matching("sensor_id"))
-        .join(asked.select(*_FILTER).distinct(), _FILTER, "semi")
+        join_null_safe(alerts, sensors, ["sensor_id"], "left")
+        .withColumn("severity_filter", any_or_own("severity"))
+        .withColumn("sensor_filter", any_or_own("sensor_filter"))
     )
 
 

@@ -54,10 +54,10 @@ def active_sensors(readings: DataFrame, log_sketch_size: int = 14) -> DataFrame:
         .groupBy("grain", "bucket_start")
         .agg(
             F.sum("rows").alias("row_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("sensors", log_sketch_size)).alias(
-                "active_sensors"
-            ),
+            F.theta_union_agg("sensors", log_sketch_size).alias("sensors"),
         )
+        .withColumn("active_sensors", F.theta_sketch_estimate("sensors"))
+        .drop("sensors")
     )
 
 

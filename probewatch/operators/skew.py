@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from probewatch.functions.columns import ColumnOrName
@@ -22,7 +22,12 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equally named columns, of which the left ones are kept. Null matches null."""
+    """Join on equally named columns, of which the left ones are kept. Null matches null.
+
+    This condition also gives each side a shuffle of its own, which matters: adaptive execution
+    splits a skewed partition only between two plain shuffles, not when a side is an aggregate
+    that is already partitioned by the keys.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
@@ -34,13 +39,16 @@ def join_summary(
     """Attach to each row the one summary row of its group.
 
     A summary grows with the data, so it is never broadcast. Having one row per key it spreads
-    evenly, and the rows stream past its hashed partitions unsorted. The null-safe condition gives
-    it a shuffle of its own, which matters: adaptive execution splits a skewed partition of rows
-    only between two plain shuffles, not when the join sits directly on an aggregate.
+    evenly, and the rows stream past its hashed partitions without being sorted.
     """
     return join_null_safe(rows, summary.hint("shuffle_hash"), keys, how)
 
 
+def crowded_rows(spark: SparkSession) -> int:
+    """The most rows that one group may bring to a single task."""
+    return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+
+
 def by_group_size(
     rows: DataFrame, keys: Sequence[str], ordinary: Transform, crowded: Transform
 ) -> DataFrame:
@@ -49,7 +57,7 @@ def by_group_size(
     Both must compute the same thing, and every row goes through one of them. Group sizes are
     estimated at once, in one pass that shuffles only a few probe rows.
     """
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
+    limit = crowded_rows(rows.sparkSession)
     share = min(1.0, _PROBES_PER_CROWDED_GROUP / limit)
     probes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
     large = probes.where(F.col("count") > limit * share).select(*keys)
@@ -127,9 +135,9 @@ def with_running_in_slices(
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     for name, running in columns.items():
         totals = rows.groupBy(*piece).agg(running.aggregate(running.value).alias("_carry"))
-        carries = totals.withColumn("_carry", running.aggregate("_carry").over(before))
+        carries = stage(totals.withColumn("_carry", running.aggregate("_carry").over(before)))
         rows = (
-            join_summary(rows, carries, piece)
+            join_null_safe(rows, carries, piece, "left")
             .withColumn(name, running.combine(F.col("_carry"), running.over(within)))
             .drop("_carry")
         )

@@ -86,9 +86,8 @@ def _compose(maps: DataFrame) -> DataFrame:
 
     ``decay_before`` and ``gain_before`` are the same without the row itself.
     """
-    schema = StructType(list(maps.schema)).add("decay_before", "double").add(
-        "gain_before", "double"
-    )
+    added = StructType.fromDDL("decay_before double, gain_before double")
+    schema = StructType([*maps.schema, *added])
     return maps.mapInArrow(_compose_batches, schema)
 
 

@@ -35,7 +35,9 @@ def message_outcomes(
         with_confirmation(decode_alerts(messages), model).select(*alert, "well_formed", "confirmed")
     )
     confirmed = checked.where(F.col("well_formed") & F.col("confirmed")).select(*alert)
-    sent = sent_alerts(confirmed, "arrived_at", cooldown_seconds=cooldown_seconds)
+    sent = sent_alerts(
+        confirmed, "arrived_at", cooldown_seconds=cooldown_seconds, at_most=checked.count()
+    )
     outcome = (
         F.when(~F.col("well_formed"), "malformed")
         .when(~F.col("confirmed"), "ml_filtered")
@@ -81,7 +83,9 @@ def funnel(
         F.sum(F.when(is_confirmed, F.col("count"))).alias("confirmed"),
     )
     sent = (
-        sent_alerts(confirmed, "event_time", HISTORY_TIES, cooldown_seconds)
+        sent_alerts(
+            confirmed, "event_time", HISTORY_TIES, cooldown_seconds, at_most=tallies.count()
+        )
         .groupBy("sensor_id")
         .agg(F.count("*").alias("sent"))
     )

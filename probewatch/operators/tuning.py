@@ -144,9 +144,9 @@ def sweep_cooldowns(alerts: DataFrame, cooldowns: Sequence[int]) -> DataFrame:
     sent = _sent_under_each(arrivals, cooldowns).groupBy(*keys).count()
     sent_count = F.coalesce("count", F.lit(0))
     return totals.join(sent, keys, "left").select(
-        *keys, sent_count.alias("sent_count"), (F.col("alerts") - sent_count).alias(
-            "throttled_count"
-        )
+        *keys,
+        sent_count.alias("sent_count"),
+        (F.col("alerts") - sent_count).alias("throttled_count"),
     )
 
 
@@ -191,7 +191,9 @@ def _sent_under_each(arrivals: DataFrame, cooldowns: Sequence[int]) -> DataFrame
     copies = arrivals.drop("alerts").withColumn(
         "cooldown_seconds", F.explode(F.lit(list(cooldowns)))
     )
-    return sent_alerts(copies, "arrived_at", cooldown_seconds=F.col("cooldown_seconds"))
+    return sent_alerts(
+        copies, "arrived_at", cooldown_seconds=F.col("cooldown_seconds"), at_most=arrivals.count()
+    )
 
 
 def _one_row_each(rows: DataFrame, reports: Iterable[Mapping[str, Column]]) -> DataFrame:

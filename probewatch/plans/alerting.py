@@ -34,8 +34,8 @@ def decode_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each candidate passes the cooldown on event time, or which alert suppresses it."""
-    alerts = candidate_alerts(spark, data_dir)
-    return explain_cooldown(alerts.select("message_id", "sensor_id", "event_time", "severity"))
+    columns = ("message_id", "sensor_id", "event_time", "severity")
+    return explain_cooldown(candidate_alerts(spark, data_dir).select(*columns))
 
 
 def gate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,13 @@ TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These can only be chosen before the session starts.
+_AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of the longer streams compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
@@ -26,6 +32,10 @@ TUNING = {
 def build_session(
     app_name: str = "probewatch", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session with ``TUNING``; ``settings`` take precedence over it."""
-    options = {**TUNING, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """Start or reuse a session. ``TUNING`` fills in what ``settings`` and the cluster omit."""
+    options = {**_AT_START, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

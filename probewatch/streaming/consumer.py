@@ -50,7 +50,12 @@ class Delivery:
 def start_consumer(messages: DataFrame, delivery: Delivery, runner: Runner) -> StreamingQuery:
     """Consume an alert topic, skipping ill-formed messages. Cooldowns run on arrival time."""
     sender = _Sender(delivery, runner, "arrived_at", ["message_id"])
-    return runner.fold("consumer", well_formed_alerts(messages), sender.state_schema, sender.send)
+
+    def send(batch: DataFrame, last_sent: DataFrame, token: str) -> DataFrame:
+        return sender.send(batch, batch.count(), last_sent, token)
+
+    confirmed = gate(well_formed_alerts(messages), delivery.model)
+    return runner.fold("consumer", confirmed, sender.state_schema, send)
 
 
 def start_system(
@@ -73,7 +78,7 @@ def start_system(
         alerts = alerts_of_closed_windows(released, rules)
         alerts = stage(alerts.select("message_id", "window_start", *schemas.ALERT_FIELDS))
         candidates.append(as_alert_messages(alerts, rules), token)
-        return sender.send(alerts, last_sent, token)
+        return sender.send(gate(alerts, delivery.model), alerts.count(), last_sent, token)
 
     held = held_until_closed(valid_messages(validate_messages(with_watermark(messages))), rules)
     return start_all(
@@ -83,7 +88,7 @@ def start_system(
 
 
 class _Sender:
-    """Sends batch after batch of candidates, in order of ``clock`` and the columns of ``ties``.
+    """Sends batch after batch of alerts, in order of ``clock`` and the columns of ``ties``.
 
     A batch's sent alerts are recorded, ids and all, before any output gets them. A restart midway
     therefore completes the outputs with the very same rows, even under a new model.
@@ -97,29 +102,32 @@ class _Sender:
         delivery.alerts.create(sent_schema)
         if delivery.outbox is not None:
             delivery.outbox.create(StructType.fromDDL(schemas.NOTIFICATIONS))
-        self._stored_at_start = delivery.alerts.read()
-        self._latest = ParquetTable(self._stored_at_start.sparkSession, f"{runner.checkpoint}/sent")
+        self._layout = delivery.alerts.read().limit(0)
+        self._latest = ParquetTable(self._layout.sparkSession, f"{runner.checkpoint}/sent")
         self._latest.create(sent_schema)
         self._highest_id: int | None = None
 
-    def send(self, candidates: DataFrame, last_sent: DataFrame, token: str) -> DataFrame:
-        """Store and notify the candidates that pass, and return each sensor's last sent alert."""
+    def send(
+        self, confirmed: DataFrame, at_most: int, last_sent: DataFrame, token: str
+    ) -> DataFrame:
+        """Store and notify the alerts that pass the cooldown; return each sensor's last sent."""
         delivery = self._delivery
         if not self._latest.holds(token):
-            confirmed = gate(candidates, delivery.model).drop("anomaly_score")
             passed = sent_alerts(
-                confirmed, self._clock, self._ties, delivery.cooldown_seconds, last_sent
+                confirmed, self._clock, self._ties, delivery.cooldown_seconds, last_sent, at_most
             )
             numbered = with_alert_ids(passed, [self._clock, *self._ties], self._last_used_id())
             self._latest.replace(numbered, token)
         sent = self._latest.read()
-        delivery.alerts.append(in_layout_of(self._stored_at_start, sent), token)
+        delivery.alerts.append(in_layout_of(self._layout, sent), token)
         if delivery.outbox is not None and delivery.chat_id:
             delivery.outbox.append(notifications(sent, delivery.chat_id), token)
         return latest_sent(sent.select(*last_sent.columns).union(last_sent), self._clock)
 
     def _last_used_id(self) -> int:
-        """The alert table is searched once; after that the latest batch holds the highest id."""
-        newest = self._stored_at_start if self._highest_id is None else self._latest.read()
-        self._highest_id = max(self._highest_id or 0, highest_alert_id(newest))
+        """The alert table is searched once; after that, new ids can only be in the latest batch."""
+        if self._highest_id is None:
+            self._highest_id = highest_alert_id(self._delivery.alerts.read())
+        else:
+            self._highest_id = max(self._highest_id, highest_alert_id(self._latest.read()))
         return self._highest_id

@@ -14,9 +14,9 @@ from probewatch.sources.scratch import scratch_folder
 from probewatch.sources.topics import FileTopic
 from probewatch.streaming.runner import await_all
 
-# How much of an archive one batch takes. By default it is one full scan task for every core.
+# How much of an archive one batch takes. The default is about a million messages per core.
 BATCH_BYTES_SETTING = "spark.probewatch.replayBatchBytes"
-_BATCH_BYTES_PER_CORE = 128 << 20
+_BATCH_BYTES_PER_CORE = 32 << 20
 
 # Later than the closing time of any window, in epoch seconds: device clocks end with the year 9999.
 _END_OF_TIME = 300_000_000_000

@@ -38,9 +38,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     found, wanted = sorted(as_tuples(result), key=_sort_key), sorted(expected, key=_sort_key)
     differing = [pair for pair in zip(found, wanted) if not _same_row(*pair)]
     assert not differing, f"{len(found)} rows for {len(wanted)}; found, wanted: {differing[:3]}"
-    assert len(found) == len(
-        wanted
-    ), f"unpaired: {(found[len(wanted):] or wanted[len(found):])[:3]}"
+    unpaired = found[len(wanted) :] + wanted[len(found) :]
+    assert not unpaired, f"{len(found)} rows for {len(wanted)}; unpaired: {unpaired[:3]}"
 
 
 def assert_same_table(result: DataFrame, expected: pa.Table) -> None:

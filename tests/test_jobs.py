@@ -86,11 +86,8 @@ def test_resuming_twice_sends_once(spark, other):
     topic = messages(spark, [alert_payload("a", *step) for step in story])
     assert_rows(alert_jobs.resume_from_store(topic, other).select("message_id"), [(2,), (3,)])
     assert alert_jobs.resume_from_store(topic, other).isEmpty()
-    assert [row["severity"] for row in other.read().orderBy("alert_id").collect()] == [
-        "HIGH",
-        "LOW",
-        "MEDIUM",
-    ]
+    stored = other.read().orderBy("alert_id").collect()
+    assert [row["severity"] for row in stored] == ["HIGH", "LOW", "MEDIUM"]
 
 
 def test_the_outbox_stays_empty_without_a_chat(spark, other):

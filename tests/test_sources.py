@@ -62,11 +62,8 @@ def test_only_versions_of_the_same_run_are_ever_deleted(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path))
     for number in range(4):
         table.replace(spark.range(number), f"own{number}")
-    assert sorted(p.name.split("-")[-1] for p in tmp_path.glob("commit=*")) == [
-        "earlier",
-        "own2",
-        "own3",
-    ]
+    on_disk = sorted(path.name.split("-")[-1] for path in tmp_path.glob("commit=*"))
+    assert on_disk == ["earlier", "own2", "own3"]
     assert [path.split("-")[-1] for path in table.hidden_folders()] == ["earlier", "own2"]
 
 

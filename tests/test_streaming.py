@@ -136,6 +136,18 @@ def test_the_consumer_sends_once_and_keeps_cooldowns_through_a_failure(
     assert_rows(failing.read().select("alert_id"), [(row["alert_id"],) for row in stored[1:]])
 
 
+def test_ids_stay_unique_when_a_batch_failed_before_it_was_stored(
+    topic, table, runner, monkeypatch
+):
+    topic.receive((0, alert_payload("a", 0)))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(table, "append", None)
+        await_all(consumer.start_consumer(topic.stream(), consumer.Delivery(table), runner))
+    topic.receive((100, alert_payload("a", 100)))
+    await_all(consumer.start_consumer(topic.stream(), consumer.Delivery(table), runner))
+    assert_rows(table.read().dropDuplicates(["alert_id"]).select("message_id"), [(0,), (1,)])
+
+
 def test_ids_stay_unique_over_many_batches_of_one_run(spark, tmp_path, topic, table, runner):
     for time in (0, 10, 100, 200):
         topic.receive((time, alert_payload("a", time)))
