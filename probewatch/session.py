@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +21,13 @@ TUNING = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# An isolated session compiles its own code and starts its own Python workers, which then linger.
+# Every start of a stream makes a new session, and would pay seconds and gigabytes for that.
+SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # These can only be chosen before the session starts.
 _AT_START = {
+    **SHARED_WORKERS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A batch of the longer streams compiles more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -35,7 +41,23 @@ def build_session(
     """Start or reuse a session. ``TUNING`` fills in what ``settings`` and the cluster omit."""
     options = {**_AT_START, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _fill_in(spark, TUNING)
     return spark
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session's owner has not chosen."""
+    filled = _fill_in(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

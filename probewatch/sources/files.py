@@ -27,6 +27,10 @@ class Folder:
         """Whether the path names a single file."""
         return self._fs.isFile(self._at(""))
 
+    def is_local(self) -> bool:
+        """Whether the path is on this machine's own file system."""
+        return self._fs.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """Bytes in all files at or below the path."""
         return self._fs.getContentSummary(self._at("")).getLength()

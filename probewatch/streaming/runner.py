@@ -9,11 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from probewatch.session import SHARED_WORKERS, temporary_defaults
+from probewatch.sources.files import Folder
 from probewatch.sources.scratch import released_stages
 from probewatch.sources.tables import ParquetTable, Sink
 
 _POLL_SECONDS = 1
 
+# On a local disk, the default way of renaming checkpoint files starts several processes for each.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -109,7 +119,10 @@ class Runner:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(run)
-        return writer.start(checkpointLocation=f"{self.checkpoint}/{name}")
+        location = Folder(rows.sparkSession, f"{self.checkpoint}/{name}")
+        defaults = SHARED_WORKERS | (_LOCAL_CHECKPOINTS if location.is_local() else {})
+        with temporary_defaults(rows.sparkSession, defaults):
+            return writer.start(checkpointLocation=location.path)
 
 
 def start_all(*starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:

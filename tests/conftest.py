@@ -20,6 +20,10 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # Short queries never earn back the optimising compiler's time.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
