@@ -39,6 +39,11 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) <= TOLERANCE, 0.0).otherwise(value)
 
 
+def one_or_both(first: Column, second: Column) -> Column:
+    """Generator of both values, or of the first alone if the second is the same or null."""
+    return F.explode(F.when(first != second, F.array(first, second)).otherwise(F.array(first)))
+
+
 def evaluated_once(value: Column) -> Column:
     """The value, computed once per row however later steps use it.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from probewatch.functions.columns import is_finite
 from probewatch.functions.times import add_seconds, floor_time
 from probewatch.operators.scoring import usable_readings
-from probewatch.operators.skew import join_summary
+from probewatch.operators.skew import join_summary, within_groups
 from probewatch.sources.scratch import stage
 
 STRETCH_SECONDS = 300
@@ -36,23 +36,27 @@ def summarise_stretches(
     These six numbers are all that fitting and scoring need, so the readings are read only once.
     Stretches with fewer than ``min_steps`` such triples say too little to be judged.
     """
-    in_stretch = Window.partitionBy("sensor_id", "stretch_start").orderBy("event_time")
-    past = [F.lag("temperature", lag).over(in_stretch) for lag in range(len(_LAGS) + 1)]
-    return (
-        usable_readings(readings)
-        .groupBy("sensor_id", "event_time")
-        .agg(F.avg("temperature").alias("temperature"))
-        .withColumn("stretch_start", floor_time("event_time", stretch_seconds))
-        .withColumns({f"change_{lag}": past[lag] - past[lag + 1] for lag in _LAGS})
-        .where(F.col(f"change_{_LAGS[-1]}").isNotNull())
-        .groupBy("sensor_id", "stretch_start")
-        .agg(
-            F.count("*").alias("steps"),
-            *(
-                F.avg(F.col(f"change_{i}") * F.col(f"change_{j}")).alias(name)
-                for (i, j), name in _PRODUCTS.items()
-            ),
+    keys = ["sensor_id", "stretch_start"]
+    in_stretch = Window.partitionBy(*keys).orderBy("event_time")
+    past = [F.col("temperature"), *(F.lag("temperature", n + 1).over(in_stretch) for n in _LAGS)]
+    products = [
+        F.avg(F.col(f"change_{i}") * F.col(f"change_{j}")).alias(name)
+        for (i, j), name in _PRODUCTS.items()
+    ]
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*keys, "event_time")
+            .agg(F.avg("temperature").alias("temperature"))
+            .withColumns({f"change_{lag}": past[lag] - past[lag + 1] for lag in _LAGS})
+            .where(F.col(f"change_{_LAGS[-1]}").isNotNull())
+            .groupBy(*keys)
+            .agg(F.count("*").alias("steps"), *products)
         )
+
+    start = floor_time("event_time", stretch_seconds)
+    return (
+        within_groups(usable_readings(readings).withColumn("stretch_start", start), keys, summarise)
         .where((F.col("steps") >= min_steps) & is_finite(_PRODUCTS[0, 0]))
         .withColumn("stretch_end", add_seconds("stretch_start", stretch_seconds))
     )

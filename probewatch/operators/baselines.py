@@ -7,10 +7,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.functions.columns import TOLERANCE, exceeds, is_finite
+from probewatch.functions.columns import TOLERANCE, exceeds, is_finite, one_or_both
 from probewatch.functions.moments import merged_moments, moments
 from probewatch.functions.times import MICROS, add_seconds, floor_time
 from probewatch.operators.quantiles import crowded_quantiles
@@ -19,15 +19,15 @@ from probewatch.operators.scoring import (
     WINDOW_KEYS,
     Detection,
     only_alerts,
-    score_against,
     usable_readings,
+    with_severity,
 )
-from probewatch.operators.skew import by_group_size, join_null_safe
+from probewatch.operators.skew import by_group_size, join_null_safe, join_summary
 from probewatch.sources.scratch import stage
 
 # The median absolute deviation of a standard normal variable (Iglewicz and Hoaglin, 1993).
 _NORMAL_MAD = 0.6745
-_LOOKBACKS_PER_BLOCK = 60
+_LOOKBACKS_PER_BLOCK = 20
 
 _CLIPPED = (
     "sensor_id string, rounds bigint, kept_count bigint, removed_count bigint, mean_temp double, "
@@ -38,27 +38,33 @@ _CLIPPED = (
 def detect_rolling(readings: DataFrame, rules: Detection = DEFAULT_DETECTION) -> DataFrame:
     """Alerts against each reading's own past: its sensor's readings in ``[t - window, t)``.
 
-    The frame slides over one row of moments per instant, not over readings, and in blocks of time
-    that each get a copy of the previous block's last instants.
+    The frame slides within blocks of time, each of which also gets the end of the one before. In
+    a crowded block it slides over one row of moments per instant instead of over the readings.
     """
-    usable = usable_readings(readings, rules.measure)
     block_seconds = rules.window_seconds * _LOOKBACKS_PER_BLOCK
     own_block = floor_time("event_time", block_seconds)
     reached_block = floor_time(add_seconds("event_time", rules.window_seconds), block_seconds)
-    past = (
-        Window.partitionBy("sensor_id", "block")
-        .orderBy("at")
-        .rangeBetween(-rules.window_seconds * MICROS, -1)
-    )
-    baselines = (
-        usable.groupBy("sensor_id", "event_time")
-        .agg(*moments(rules.measure))
+    keys = ["sensor_id", "block"]
+    past = Window.partitionBy(*keys).orderBy("at").rangeBetween(-rules.window_seconds * MICROS, -1)
+
+    def over_readings(rows: DataFrame) -> DataFrame:
+        # A frame is added up value by value, which leaves equal values a deviation of exactly 0.
+        aggregates = {"reading_count": F.count, "mean": F.avg, "stddev": F.stddev_samp}
+        return rows.withColumns({n: of(rules.measure).over(past) for n, of in aggregates.items()})
+
+    def over_instants(rows: DataFrame) -> DataFrame:
+        instants = rows.groupBy(*keys, "at").agg(*moments(rules.measure))
+        baselines = instants.select(*keys, "at", *merged_moments(past)).drop("low", "high")
+        return join_summary(rows, baselines, [*keys, "at"])
+
+    blocks = (
+        usable_readings(readings, rules.measure)
         .withColumn("at", F.unix_micros("event_time"))
-        .withColumn("block", F.explode(F.array_distinct(F.array(own_block, reached_block))))
-        .select("sensor_id", "event_time", "block", *merged_moments(past))
-        .where((F.col("block") == own_block) & (F.col("stddev") > 0))
+        .withColumn("block", one_or_both(own_block, reached_block))
     )
-    return only_alerts(score_against(usable, baselines, rules, ["sensor_id", "event_time"]))
+    compared = by_group_size(blocks, keys, over_readings, over_instants)
+    own = compared.where(F.col("block") == own_block).drop("at", "block")
+    return only_alerts(with_severity(own, rules))
 
 
 def detect_robust(
@@ -72,12 +78,16 @@ def detect_robust(
         centred = rows.withColumn("median_temp", F.median("temperature").over(window))
         return centred.withColumn("mad", F.median(distance).over(window))
 
+    def median_of(rows: DataFrame, value: Column, name: str, *more_keys: str) -> DataFrame:
+        keys = [*WINDOW_KEYS, *more_keys]
+        found = crowded_quantiles(rows.withColumn(name, value), keys, name, [0.5])
+        return stage(found.select(*keys, F.col("quantiles")[0].alias(name)))
+
     def across_tasks(rows: DataFrame) -> DataFrame:
-        for name, value in (("median_temp", F.col("temperature")), ("mad", distance)):
-            found = crowded_quantiles(rows.withColumn(name, value), WINDOW_KEYS, name, [0.5])
-            medians = stage(found.select(*WINDOW_KEYS, F.col("quantiles")[0].alias(name)))
-            rows = join_null_safe(rows, medians, WINDOW_KEYS, "left")
-        return rows
+        centres = median_of(rows, F.col("temperature"), "median_temp")
+        centred = join_null_safe(rows, centres, WINDOW_KEYS, "left")
+        both = median_of(centred, distance, "mad", "median_temp")
+        return join_null_safe(rows, both, WINDOW_KEYS, "left")
 
     windowed = usable_readings(readings).select(
         "sensor_id",
@@ -161,7 +171,7 @@ def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
     removes = is_finite(reach) & ((F.col("low") < floor) | (F.col("high") > ceiling))
     while True:
         state = stage(
-            parts.join(state.select(*carried), "sensor_id")
+            join_null_safe(parts, state.select(*carried), ["sensor_id"], "inner")
             .where(value.between(F.col("floor"), F.col("ceiling")))
             .groupBy(*carried)
             .agg(*merged_moments())

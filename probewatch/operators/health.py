@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.functions.columns import is_finite, snap_to_zero
+from probewatch.functions.columns import is_finite, one_or_both, snap_to_zero
 from probewatch.functions.times import DAY, HOUR, floor_time, seconds_between, utc_date
 from probewatch.operators.scoring import usable_readings
-from probewatch.schemas import READING_FIELDS
+from probewatch.operators.skew import within_groups
+
+_SENSOR_HOUR = ("sensor_id", "hour")
 
 
 def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
@@ -19,28 +21,32 @@ def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """
     if min_readings < 2:
         raise ValueError("A run needs at least two readings")
+    is_long = F.col("reading_count") >= min_readings
+    by_hour = within_groups(_with_hour(usable_readings(readings)), _SENSOR_HOUR, _runs_of_hours)
+    may_matter = by_hour.where(is_long | F.col("open_before") | F.col("open_after"))
+    runs = _join_runs(may_matter, "sensor_id").where(is_long)
+    return runs.select("sensor_id", "run_start", "run_end", "temperature", "reading_count")
+
+
+def _with_hour(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("hour", F.unix_seconds(floor_time("event_time", HOUR)))
+
+
+def _runs_of_hours(readings: DataFrame) -> DataFrame:
     # Of an instant's temperatures only the lowest can continue a run and the highest begin one.
-    extremes = F.array_distinct(F.array(F.min("temperature"), F.max("temperature")))
     points = (
-        usable_readings(readings)
-        .groupBy("sensor_id", "event_time")
-        .agg(extremes.alias("extremes"))
+        readings.groupBy(*_SENSOR_HOUR, "event_time")
+        .agg(F.min("temperature").alias("low"), F.max("temperature").alias("high"))
         .select(
-            "sensor_id",
-            floor_time("event_time", HOUR).alias("hour"),
+            *_SENSOR_HOUR,
             F.col("event_time").alias("run_start"),
             F.col("event_time").alias("run_end"),
-            F.explode("extremes").alias("temperature"),
+            one_or_both(F.col("low"), F.col("high")).alias("temperature"),
             F.lit(1).alias("reading_count"),
             F.lit(True).alias("open_before"),
-            F.lit(True).alias("open_after"),
         )
     )
-    is_long = F.col("reading_count") >= min_readings
-    by_hour = _join_runs(points, "sensor_id", "hour")
-    may_matter = by_hour.where(is_long | F.col("open_before") | F.col("open_after"))
-    runs = _join_runs(may_matter, "sensor_id").where(is_long)
-    return runs.select("sensor_id", "run_start", "run_end", "temperature", "reading_count")
+    return _join_runs(points, *_SENSOR_HOUR)
 
 
 def _join_runs(runs: DataFrame, *keys: str) -> DataFrame:
@@ -86,20 +92,20 @@ def health_report(readings: DataFrame, outage_seconds: int = 60) -> DataFrame:
         "repeated_rows": copies - 1,
     }
     totals = [F.sum(name).alias(name) for name in faults]
-    instants = (
-        readings.groupBy(*READING_FIELDS)
-        .count()
-        .groupBy("sensor_id", "event_time")
-        .agg(*(F.sum(count).alias(name) for name, count in faults.items()))
-    )
 
-    in_hour = Window.partitionBy("sensor_id", "hour").orderBy("event_time")
-    gaps_by_hour = (
-        instants.withColumn("hour", F.unix_seconds(floor_time("event_time", HOUR)))
-        .withColumn("gap", seconds_between(F.lag("event_time").over(in_hour), "event_time"))
-        .groupBy("sensor_id", "hour", "gap")
-        .agg(*totals, F.count("*").alias("times"), F.max("event_time").alias("latest"))
-    )
+    def count_gaps(rows: DataFrame) -> DataFrame:
+        in_hour = Window.partitionBy(*_SENSOR_HOUR).orderBy("event_time")
+        return (
+            rows.groupBy(*_SENSOR_HOUR, "event_time", "temperature", "humidity")
+            .count()
+            .groupBy(*_SENSOR_HOUR, "event_time")
+            .agg(*(F.sum(count).alias(name) for name, count in faults.items()))
+            .withColumn("gap", seconds_between(F.lag("event_time").over(in_hour), "event_time"))
+            .groupBy(*_SENSOR_HOUR, "gap")
+            .agg(*totals, F.count("*").alias("times"), F.max("event_time").alias("latest"))
+        )
+
+    gaps_by_hour = within_groups(_with_hour(readings), _SENSOR_HOUR, count_gaps)
     # The one instant of an hour that has no gap yet is its first: it follows the earlier hours.
     by_hour = Window.partitionBy("sensor_id").orderBy("hour")
     earlier = by_hour.rangeBetween(Window.unboundedPreceding, -1)

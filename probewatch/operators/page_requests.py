@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probewatch.functions.columns import one_or_both
 from probewatch.functions.severity import is_critical
 from probewatch.operators.pages import PAGE_LENGTH, newest_first
 from probewatch.operators.skew import join_null_safe, running_max, running_sum, top_k, with_running
@@ -93,17 +94,11 @@ def _accepted(requests: DataFrame) -> DataFrame:
 
 def _by_filter(alerts: DataFrame, asked: DataFrame) -> DataFrame:
     """A copy of each alert for every filter it matches, save for sensors that nobody asked for."""
-
-    def any_or_own(name: str) -> Column:
-        unfiltered = F.lit(_NO_FILTER)
-        both = F.when(F.col(name) != _NO_FILTER, F.array(unfiltered, F.col(name)))
-        return F.explode(both.otherwise(F.array(unfiltered)))
-
     sensors = asked.select("sensor_filter", F.col("sensor_filter").alias("sensor_id")).distinct()
     return (
         join_null_safe(alerts, sensors, ["sensor_id"], "left")
-        .withColumn("severity_filter", any_or_own("severity"))
-        .withColumn("sensor_filter", any_or_own("sensor_filter"))
+        .withColumn("severity_filter", one_or_both(F.lit(_NO_FILTER), F.col("severity")))
+        .withColumn("sensor_filter", one_or_both(F.lit(_NO_FILTER), F.col("sensor_filter")))
     )
 
 

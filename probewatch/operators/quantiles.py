@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from probewatch.operators.skew import (
     by_group_size,
+    crowded_rows,
     join_summary,
     running_sum,
     with_running_in_slices,
@@ -32,9 +33,11 @@ def overall_quantiles(
     rows: DataFrame, value: str, fractions: Sequence[float]
 ) -> list[float] | None:
     """The exact quantiles of a whole column, or None if it holds no value."""
-    found = exact_quantiles(
-        rows.withColumn("_all", F.lit(True)), ["_all"], value, fractions
-    ).first()
+    values = rows.select(F.lit(True).alias("_all"), value).where(F.col(value).isNotNull())
+    if rows.count() <= crowded_rows(rows.sparkSession):
+        found = _in_memory(values, ["_all"], value, fractions, F.lit(1)).first()
+    else:
+        found = crowded_quantiles(values, ["_all"], value, fractions).first()
     return found["quantiles"] if found else None
 
 

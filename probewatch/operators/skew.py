@@ -69,6 +69,15 @@ def by_group_size(
     )
 
 
+def within_groups(rows: DataFrame, keys: Sequence[str], steps: Transform) -> DataFrame:
+    """Apply ``steps``: aggregates and windows that all group by ``keys`` and perhaps more.
+
+    Ordinary groups are shuffled once for all the steps. Crowded ones are shuffled for each, so
+    that the first aggregate shrinks them before any task receives a whole one.
+    """
+    return by_group_size(rows, keys, lambda part: steps(part.repartition(*keys)), steps)
+
+
 def ordered_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the rows across tasks of even size, and number those tasks in ``_slice``.
 
