@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from probewatch import schemas
 from probewatch.functions.moments import TEMPERATURE_NAMES
-from probewatch.models.training import DEFAULT_TRAINING, Training, fit_forest, fit_sensor_forests
+from probewatch.models.sensor_forests import fit_sensor_forests
+from probewatch.models.training import DEFAULT_TRAINING, Training, fit_forest
 from probewatch.operators.cooldown import COOLDOWN_SECONDS
 from probewatch.operators.messages import notifications, well_formed_alerts
 from probewatch.operators.scoring import score_usable, threshold_anomalies

@@ -102,10 +102,11 @@ def expire(raw: ParquetTable, hourly: ParquetTable, cutoff: datetime) -> None:
 
     Summaries are stored first, in a partition named after the number of expiries that the raw
     table has completed. A run that follows a stop between the two steps thus replaces that
-    partition rather than adding to it. Dates after the cutoff are neither read nor written.
+    partition rather than adding to it. Dates after the cutoff are neither read nor written, and
+    rows that a stream appends meanwhile are left for the next run.
     """
-    completed = raw.count_commits("expiry_*")
-    affected = raw.read().where(F.col(DATE) <= cutoff.astimezone(UTC).date())
+    version, completed = raw.version(), raw.count_commits("expiry_*")
+    affected = raw.read(version).where(F.col(DATE) <= cutoff.astimezone(UTC).date())
     is_expired = F.col("event_time") < cutoff
     temperature = finite_or_null("temperature")
     summaries = (
@@ -126,7 +127,7 @@ def expire(raw: ParquetTable, hourly: ParquetTable, cutoff: datetime) -> None:
     summarised = hourly.read().where(F.col(EXPIRY) == completed)
     if dates := _dates(summarised.select(utc_date("hour_start").alias(DATE))):
         kept = affected.where(F.col(DATE).isin(dates) & ~is_expired)
-        raw.replace_partitions(kept, f"expiry_{completed}", also_empty=map(date.isoformat, dates))
+        raw.replace_partitions(kept, f"expiry_{completed}", map(date.isoformat, dates), version)
 
 
 def retention_report(raw: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from probewatch import schemas
 from probewatch.functions.columns import evaluated_once
-from probewatch.models.trees import FEATURES, Scorer, as_points
+from probewatch.models.trees import FEATURES, Scorer, points_of
 from probewatch.sources.tables import ParquetTable, read_parquet
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,7 @@ class Forest:
         @F.arrow_udf("double")
         def forest_score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for features in batches:
-                points = as_points(*features)
+                points = points_of(pa.table(list(features), names=FEATURES))
                 refused = ~np.isfinite(points).all(axis=1)
                 points[refused] = 0.0
                 yield pa.array(scorer.score(points), mask=refused)

@@ -1,4 +1,4 @@
-"""Training isolation forests: one for the whole fleet, or one for every sensor.
+"""Training the fleet's isolation forest.
 
 A tree needs only a small sample. Rows are drawn by a seeded hash of ``alert_id``, so the same
 alerts give the same forest however they are partitioned, and a retried task draws the same rows.
@@ -9,30 +9,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from probewatch import schemas
 from probewatch.functions.columns import is_finite
 from probewatch.models.forest import Forest
-from probewatch.models.trees import (
-    FEATURES,
-    Scorer,
-    as_points,
-    grow_trees,
-    pack_nodes,
-    unpack_nodes,
-)
-from probewatch.operators.quantiles import exact_quantiles, overall_quantiles
+from probewatch.models.trees import FEATURES, grow_trees, points_of
+from probewatch.operators.quantiles import overall_quantiles
 from probewatch.sources.scratch import stage
 
 _TREES_PER_TASK = 10
-_ROWS_PER_SCORING_TASK = 100_000
 _SPARE_ROWS = 1_000
-_DRAW_BITS = 53
 
 
 @dataclass(frozen=True)
@@ -48,6 +37,11 @@ class Training:
         if self.trees < 1 or self.sample_size < 1 or not 0 <= self.contamination <= 1:
             raise ValueError(f"Not a trainable setting: {self}")
 
+    @property
+    def cutoff_quantile(self) -> float:
+        """The quantile of the training scores above which rows are outliers."""
+        return 1 - self.contamination
+
     def is_drawn(self, trees: int, rows: Column | int, *salt: str) -> Column:
         """Whether an alert is in the pool, out of ``rows``, from which that many trees sample.
 
@@ -55,10 +49,8 @@ class Training:
         never holds less than one sample.
         """
         pool_size = max(trees, 2) * self.sample_size + _SPARE_ROWS
-        draw = F.shiftrightunsigned(
-            F.xxhash64(F.lit(self.seed), *salt, "alert_id"), 64 - _DRAW_BITS
-        )
-        return draw / 2**_DRAW_BITS * rows < pool_size
+        draw = F.xxhash64(F.lit(self.seed), *salt, "alert_id") / 2.0**64 + 0.5
+        return draw * rows <= pool_size
 
 
 DEFAULT_TRAINING = Training()
@@ -81,9 +73,10 @@ def fit_forest(
     if not row_count:
         raise ValueError("Nothing to train on: no alert has a finite temperature and z_score")
 
-    def grow(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        tree_ids = range(settings.trees)[key[0].as_py() :][:_TREES_PER_TASK]
-        return grow_trees(_points(pool), tree_ids, settings.sample_size, settings.seed)
+    def grow(pool: pa.Table) -> pa.Table:
+        first = pool["first_tree"][0].as_py()
+        tree_ids = range(first, min(first + _TREES_PER_TASK, settings.trees))
+        return grow_trees(points_of(pool), tree_ids, settings.sample_size, settings.seed)
 
     first_trees = F.sequence(F.lit(0), F.lit(settings.trees - 1), F.lit(_TREES_PER_TASK))
     nodes = (
@@ -94,91 +87,6 @@ def fit_forest(
     )
     uncalibrated = Forest.from_table(nodes.withColumn("score_cutoff", F.lit(1.0)))
     scores = stage(rows.select("alert_id", uncalibrated.score().alias("anomaly_score")))
-    [cutoff] = overall_quantiles(scores, "anomaly_score", [1 - settings.contamination])
+    [cutoff] = overall_quantiles(scores, "anomaly_score", [settings.cutoff_quantile])
     verdicts = scores.withColumn("anomaly", F.col("anomaly_score") > cutoff)
     return replace(uncalibrated, cutoff=cutoff), verdicts
-
-
-def fit_sensor_forests(
-    alerts: DataFrame, settings: Training = DEFAULT_TRAINING, min_rows: int = 20
-) -> tuple[DataFrame, DataFrame]:
-    """Fit a forest for each sensor with at least ``min_rows`` training rows.
-
-    Returns the forests, one row of ``sensor_id``, packed ``nodes`` and ``score_cutoff`` each, and
-    the verdict on every training row. A sensor without a forest gets no score, and all its alerts
-    count as anomalies, so that none is lost.
-    """
-    named = training_rows(alerts).where(F.col("sensor_id").isNotNull())
-    sizes = stage(named.groupBy("sensor_id").agg(F.count("*").alias("training_rows")))
-    rows = named.select("alert_id", "sensor_id", *FEATURES).join(sizes, "sensor_id", "left")
-
-    def grow(pool: pa.Table) -> pa.Table:
-        nodes = grow_trees(
-            _points(pool), range(settings.trees), settings.sample_size, settings.seed
-        )
-        return pa.table({"sensor_id": pool["sensor_id"][:1], "nodes": [pack_nodes(nodes)]})
-
-    size = F.col("training_rows")
-    forests = stage(
-        _across_all_cores(
-            rows.where((size >= min_rows) & settings.is_drawn(settings.trees, size)), "sensor_id"
-        )
-        .groupBy("sensor_id")
-        .applyInArrow(grow, "sensor_id string, nodes binary")
-    )
-    scores = stage(_score_by_sensor(rows, forests, sizes.toDF("sensor_id", "alerts")))
-    quantiles = exact_quantiles(
-        scores, ["sensor_id"], "anomaly_score", [1 - settings.contamination]
-    )
-    cutoffs = stage(quantiles.select("sensor_id", F.col("quantiles")[0].alias("score_cutoff")))
-    return forests.join(cutoffs, "sensor_id", "left"), _with_verdicts(scores, cutoffs)
-
-
-def apply_sensor_forests(alerts: DataFrame, forests: DataFrame) -> DataFrame:
-    """Judge other alerts, those with finite features, by the forests of ``fit_sensor_forests``."""
-    rows = training_rows(alerts).where(F.col("sensor_id").isNotNull())
-    sizes = stage(rows.groupBy("sensor_id").agg(F.count("*").alias("alerts")))
-    scores = _score_by_sensor(rows, forests, sizes)
-    return _with_verdicts(scores, forests.select("sensor_id", "score_cutoff"))
-
-
-def _score_by_sensor(rows: DataFrame, forests: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Deal each sensor's ``alerts`` into shards of bounded size, each with a copy of its forest."""
-    shards = sizes.select(
-        "sensor_id", F.ceil(F.col("alerts") / _ROWS_PER_SCORING_TASK).alias("shards")
-    )
-    dealt = rows.join(shards, "sensor_id", "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), "shards").alias("shard")
-    )
-    copies = forests.join(shards, "sensor_id", "left").select(
-        "sensor_id", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "nodes"
-    )
-
-    schema = rows.withColumn("anomaly_score", F.lit(None).cast("double")).schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def score(shard: pa.Table, forest: pa.Table) -> pa.Table:
-        scores = pa.nulls(len(shard), pa.float64())
-        if len(forest):
-            nodes = unpack_nodes(forest["nodes"][0].as_py())
-            scores = pa.array(Scorer(nodes).score(_points(shard)))
-        return shard.drop_columns("shard").append_column("anomaly_score", scores).cast(arrow_schema)
-
-    keys = ("sensor_id", "shard")
-    left, right = (_across_all_cores(side, *keys).groupBy(*keys) for side in (dealt, copies))
-    return left.cogroup(right).applyInArrow(score, schema)
-
-
-def _with_verdicts(scores: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    anomaly = F.coalesce(F.col("anomaly_score") > F.col("score_cutoff"), F.lit(True))
-    judged = scores.join(cutoffs, "sensor_id", "left")
-    return judged.select(*scores.columns, anomaly.alias("anomaly"))
-
-
-def _across_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Fix the number of tasks: these groups cost far more time than their bytes suggest."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def _points(rows: pa.Table) -> np.ndarray:
-    return as_points(*(rows[name] for name in FEATURES))

@@ -22,11 +22,9 @@ _POINTS_WORTH_A_GRID = 2_000
 _MAX_GRID_ENTRIES = 8_000_000
 
 
-def as_points(
-    temperature: pa.Array | pa.ChunkedArray, z_score: pa.Array | pa.ChunkedArray
-) -> np.ndarray:
+def points_of(rows: pa.Table) -> np.ndarray:
     """The two feature columns side by side, null as NaN."""
-    return np.column_stack([c.to_numpy(zero_copy_only=False) for c in (temperature, z_score)])
+    return np.column_stack([rows[name].to_numpy() for name in FEATURES])
 
 
 def expected_depth(count: np.ndarray) -> np.ndarray:

@@ -12,8 +12,8 @@ from probewatch.models.climates import cluster_profiles, sensor_profiles
 from probewatch.models.feedback import replay_retraining
 from probewatch.models.forecast import forecast_windows
 from probewatch.models.forest import compare_forests, load_forest, require_model, with_scores
+from probewatch.models.sensor_forests import apply_sensor_forests, fit_sensor_forests
 from probewatch.models.sequences import unusual_stretches
-from probewatch.models.training import apply_sensor_forests, fit_sensor_forests
 from probewatch.plans.inputs import (
     candidate_alerts,
     deployed_model,
@@ -61,8 +61,7 @@ def retrain_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_sensor_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a forest per sensor; each stored alert judged by its own sensor's."""
-    verdicts = retrain_per_sensor(stored_alerts(spark, data_dir), scratch_table(spark, "models"))
-    return verdicts.select("alert_id", "sensor_id", "training_rows", *_VERDICT)
+    return retrain_per_sensor(stored_alerts(spark, data_dir), scratch_table(spark, "models"))
 
 
 def compare_sensor_forests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
 Spark writes the files; the finished folder is then renamed into the table as
-``commit=<number>-<kind>-<token>``. Readers see whole writes only, and a job that is run again
+``commit=<version>-<kind>-<token>``. Readers see whole writes only, and a job that is run again
 finds its token there and adds nothing. Replacing never destroys what an earlier run wrote: a newer
-commit merely hides it. A table takes one writer at a time and, like a streaming checkpoint, needs
-a file system with atomic renames.
+commit merely hides it. One job may append while one other rewrites. Like a streaming checkpoint, a
+table needs a file system with atomic renames.
 """
 
 from __future__ import annotations
@@ -83,11 +83,16 @@ class ParquetTable(Table):
         self._folder.write_text(_DEFINITION, json.dumps(definition))
         self._schema = columns
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now."""
+    def version(self) -> str:
+        """Names the table's present state. Later states sort after it."""
+        newest = self._folder.last_match("commit=*")
+        return _version_of(newest) if newest else _version(0, 0)
+
+    def read(self, version: str | None = None) -> DataFrame:
+        """The table's rows as of that ``version``, or as of now."""
         if not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        live, _ = self._live_and_hidden()
+        live, _ = self._live_and_hidden(version)
         if not live:
             return no_rows(self.spark, self._schema)
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
@@ -102,12 +107,19 @@ class ParquetTable(Table):
         self._commit(rows, _REPLACE, token)
 
     def replace_partitions(
-        self, rows: DataFrame, token: str | None = None, also_empty: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        token: str | None = None,
+        also_empty: Iterable[str] = (),
+        version: str | None = None,
     ) -> None:
-        """Replace the partitions that the rows fall in, and those named in ``also_empty``."""
+        """Replace the partitions that the rows fall in, and those named in ``also_empty``.
+
+        Given the ``version`` that the rows were made from, whatever was appended since then stays.
+        """
         if self.partition_by is None:
             raise ValueError(f"The table at {self.path} is not partitioned")
-        self._commit(rows, _PATCH, token, also_empty)
+        self._commit(rows, _PATCH, token, also_empty, version)
 
     def holds(self, token: str) -> bool:
         """Whether a write with this token has been committed."""
@@ -128,7 +140,12 @@ class ParquetTable(Table):
             self._partition_by = definition["partition_by"]
 
     def _commit(
-        self, rows: DataFrame, kind: str, token: str | None, also_empty: Iterable[str] = ()
+        self,
+        rows: DataFrame,
+        kind: str,
+        token: str | None,
+        also_empty: Iterable[str] = (),
+        version: str | None = None,
     ) -> None:
         token = token or uuid.uuid4().hex
         if not re.fullmatch(r"\w+", token, re.ASCII):
@@ -142,9 +159,9 @@ class ParquetTable(Table):
         for value in also_empty:
             self._folder.make(f"{draft}/{self._partition_by}={value}")
 
-        newest = self._folder.last_match("commit=*")
-        number = int(newest.removeprefix("commit=").split("-")[0]) + 1 if newest else 1
-        commit = f"commit={number:012d}-{kind}-{token}"
+        appends, rewrites = map(int, (version or self.version()).split("."))
+        after = _version(appends + 1, 0) if kind == _APPEND else _version(appends, rewrites + 1)
+        commit = f"commit={after}-{kind}-{token}"
         if kind != _APPEND:
             self._drop_own_hidden_folders()
             self._own_commits.add(commit)
@@ -161,10 +178,15 @@ class ParquetTable(Table):
                     self._folder.remove(name)
                     self._own_commits.discard(name)
 
-    def _live_and_hidden(self) -> tuple[list[str], list[str]]:
+    def _live_and_hidden(self, version: str | None = None) -> tuple[list[str], list[str]]:
+        version = version or self.version()
+
+        def committed(pattern: str) -> list[str]:
+            return [name for name in self._folder.glob(pattern) if _version_of(name) <= version]
+
+        base = max(committed(f"commit=*-{_REPLACE}-*"), default="")
         pattern = f"commit=*/{self.partition_by}=*" if self.partition_by else "commit=*"
-        base = self._folder.last_match(f"commit=*-{_REPLACE}-*") or ""
-        folders = {name: name.partition("/")[::2] for name in self._folder.glob(pattern)}
+        folders = {name: name.partition("/")[::2] for name in committed(pattern)}
         patched = {part: commit for commit, part in folders.values() if f"-{_PATCH}-" in commit}
         live, hidden = [], []
         for name, (commit, part) in folders.items():
@@ -172,6 +194,14 @@ class ParquetTable(Table):
         return live, hidden
 
 
+def _version(appends: int, rewrites: int) -> str:
+    return f"{appends:010d}.{rewrites:010d}"
+
+
+def _version_of(folder: str) -> str:
+    return folder.removeprefix("commit=").partition("-")[0]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it drops joins against it."""
     columns = [

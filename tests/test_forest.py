@@ -10,14 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from probewatch import schemas
-from probewatch.models import training
+from probewatch.models import sensor_forests
 from probewatch.models.forest import Forest, ModelNotLoadedError, gate, load_forest, with_scores
-from probewatch.models.training import (
-    Training,
-    apply_sensor_forests,
-    fit_forest,
-    fit_sensor_forests,
-)
+from probewatch.models.sensor_forests import apply_sensor_forests, fit_sensor_forests
+from probewatch.models.training import Training, fit_forest
 from probewatch.models.trees import FEATURES, Scorer, grow_trees, pack_nodes, unpack_nodes
 from probewatch.plans import modelling
 from probewatch.plans.inputs import candidate_alerts, stored_alerts
@@ -131,7 +127,10 @@ def test_a_sensor_is_judged_by_its_own_rows_alone(spark, monkeypatch):
         as_alerts(spark, SPIKES, "new", 6000)
     )
     _, alone = fit_sensor_forests(room, settings)
-    monkeypatch.setattr(training, "_ROWS_PER_SCORING_TASK", 400)
+    scores, flags = (column.to_numpy() for column in alone.toArrow().columns[-2:])
+    assert len(scores) == room.count()
+    assert (flags == (scores > np.quantile(scores, 0.95))).all()
+    monkeypatch.setattr(sensor_forests, "_ROWS_PER_SHARD", 400)
     forests, together = fit_sensor_forests(others.union(room), settings)
     assert sorted(as_tuples(together.where("sensor_id = 'room'"))) == sorted(as_tuples(alone))
     too_few = together.where("sensor_id = 'new'").select(

@@ -80,6 +80,21 @@ def test_expiry_counts_every_reading_once_across_stops_and_repeats(
     )
 
 
+def test_rows_appended_during_an_expiry_are_kept(spark, tmp_path, monkeypatch, raw):
+    hourly = reading_jobs.hourly_table(spark, str(tmp_path / "hourly"))
+    raw.append(reading_jobs.with_date(readings(spark, [("a", 10, 1.0), ("a", 4000, 2.0)])))
+    store_summaries = hourly.replace_partitions
+
+    def store_while_a_stream_appends(summaries):
+        raw.append(reading_jobs.with_date(readings(spark, [("a", 20, 3.0), ("a", 5000, 4.0)])))
+        store_summaries(summaries)
+
+    monkeypatch.setattr(hourly, "replace_partitions", store_while_a_stream_appends)
+    reading_jobs.expire(raw, hourly, at(3600))
+    assert_rows(raw.read().select("temperature"), [(2.0,), (3.0,), (4.0,)])
+    assert_rows(hourly.read().select("reading_count", "mean_temp"), [(1, 1.0)])
+
+
 def test_resuming_twice_sends_once(spark, other):
     other.append(frame(spark, [(90, "a", 20.0, 1.3, "HIGH", 0)], schemas.ALERTS))
     story = [(0, "CRITICAL"), (60, "HIGH"), (61, "LOW"), (61, "MEDIUM"), (62, "MEDIUM")]
