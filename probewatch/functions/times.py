@@ -23,7 +23,7 @@ _ANY_INSTANT = rf"^(\d{{4}})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d
 
 def micros(seconds: Column | int) -> Column:
     """A whole number of seconds in microseconds."""
-    return F.lit(seconds).cast("long") * MICROS
+    return F.lit(seconds * MICROS) if isinstance(seconds, int) else seconds.cast("long") * MICROS
 
 
 def floor_time(time: ColumnOrName, seconds: Column | int) -> Column:

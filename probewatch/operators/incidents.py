@@ -20,7 +20,8 @@ def reconcile(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     ``match_status`` is matched, repeated or orphan, or incomplete if the alert lacks one of these.
     """
     key = [*_INSTANT, "temperature"]
-    matches = usable_readings(readings).groupBy(*key).agg(
+    named = join_summary(usable_readings(readings), alerts.select(*key).distinct(), key, "semi")
+    matches = named.groupBy(*key).agg(
         F.count("*").alias("matching_rows"), F.avg(finite_or_null("humidity")).alias("humidity")
     )
     complete = F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()

@@ -76,7 +76,7 @@ def windows_touching(time: str, seconds: Column | int) -> Column:
 
 def placed_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a sensor and a time."""
-    return readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
+    return readings.where("sensor_id IS NOT NULL AND event_time IS NOT NULL")
 
 
 def usable_readings(readings: DataFrame, measure: str = "temperature") -> DataFrame:

@@ -63,6 +63,8 @@ def active_sensors(readings: DataFrame, log_sketch_size: int = 14) -> DataFrame:
 
 def flooding_sensors(readings: DataFrame, share: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Every sensor with over ``share`` of the messages, counted to within ``error`` of all."""
+    if not 0 < 2 * error < share:
+        raise ValueError("The error must be positive and less than half the share")
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most_reported = math.ceil(1 / (share - 2 * error))
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"

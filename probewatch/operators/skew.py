@@ -15,6 +15,9 @@ from probewatch.sources.scratch import stage
 CROWDED_ROWS_SETTING = "spark.probewatch.crowdedGroupRows"
 DEFAULT_CROWDED_ROWS = 500_000
 
+# Set this to "merge" if a shuffle partition of a summary would not fit a task's memory.
+SUMMARY_JOIN_SETTING = "spark.probewatch.summaryJoin"
+
 _PROBES_PER_CROWDED_GROUP = 200
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -41,7 +44,8 @@ def join_summary(
     A summary grows with the data, so it is never broadcast. Having one row per key it spreads
     evenly, and the rows stream past its hashed partitions without being sorted.
     """
-    return join_null_safe(rows, summary.hint("shuffle_hash"), keys, how)
+    strategy = rows.sparkSession.conf.get(SUMMARY_JOIN_SETTING, "shuffle_hash")
+    return join_null_safe(rows, summary.hint(strategy), keys, how)
 
 
 def crowded_rows(spark: SparkSession) -> int:

@@ -20,8 +20,6 @@ from probewatch.sources.scratch import stage
 # Stored readings have no id. These columns order a sensor's alerts of one instant instead.
 HISTORY_TIES = ("window_start", "temperature")
 
-_ID_LANES = 4096
-
 
 def message_outcomes(
     messages: DataFrame, model: Forest | None, cooldown_seconds: int = COOLDOWN_SECONDS
@@ -111,15 +109,17 @@ def sent_after_restore(
     return sent_alerts(fresh, cooldown_seconds=cooldown_seconds, last_sent=restored)
 
 
-def with_alert_ids(sent: DataFrame, order: Sequence[str], after: int) -> DataFrame:
+def with_alert_ids(
+    sent: DataFrame, order: Sequence[str], after: int, lanes: int = 4096
+) -> DataFrame:
     """Add a unique ``alert_id`` above ``after`` that rises with ``order`` within each sensor.
 
     Sensors are dealt into lanes whose ids interleave, so no task numbers all the alerts. Like a
-    database sequence, this leaves gaps.
+    database sequence, this leaves gaps: the fewer the lanes, the smaller.
     """
-    lane = F.pmod(F.xxhash64("sensor_id"), F.lit(_ID_LANES))
+    lane = F.pmod(F.xxhash64("sensor_id"), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*order)).cast("long") - 1
-    return sent.withColumn("alert_id", turn * _ID_LANES + lane + (after + 1))
+    return sent.withColumn("alert_id", turn * lanes + lane + (after + 1))
 
 
 def highest_alert_id(alerts: DataFrame) -> int:

@@ -28,6 +28,7 @@ from probewatch.streaming.windows import held_until_closed, with_watermark
 
 # Columns that trace a sent alert back to its message. A newly created alert table keeps them.
 _ORIGIN = {"message_id": "bigint", "arrived_at": "timestamp", "window_start": "timestamp"}
+_ALERTS_PER_ID_LANE = 20_000
 
 
 @dataclass(frozen=True)
@@ -116,8 +117,8 @@ class _Sender:
             passed = sent_alerts(
                 confirmed, self._clock, self._ties, delivery.cooldown_seconds, last_sent, at_most
             )
-            numbered = with_alert_ids(passed, [self._clock, *self._ties], self._last_used_id())
-            self._latest.replace(numbered, token)
+            order, lanes = [self._clock, *self._ties], at_most // _ALERTS_PER_ID_LANE + 1
+            self._latest.replace(with_alert_ids(passed, order, self._last_used_id(), lanes), token)
         sent = self._latest.read()
         delivery.alerts.append(in_layout_of(self._layout, sent), token)
         if delivery.outbox is not None and delivery.chat_id:

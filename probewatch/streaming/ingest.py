@@ -77,7 +77,7 @@ def start_deduplicating(
     ``dropDuplicatesWithinWatermark`` keeps an arbitrary copy, and a dropped copy does not renew
     its memory. So arrival time is cut into periods as long as the memory. Only a reading's first
     copy in a period can be new, and it is unless the previous period's last copy is too close.
-    Both are plain aggregates, forgotten when the period ends.
+    Both are plain aggregates, so a reading is forgotten when the period after its last copy ends.
     """
     arrivals = placed_readings(parse_readings(with_watermark(messages))).withColumn(
         "periods_ahead", F.explode(F.lit([0, 1]))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.session import SHARED_WORKERS, temporary_defaults
@@ -15,6 +15,7 @@ from probewatch.sources.scratch import released_stages
 from probewatch.sources.tables import ParquetTable, Sink
 
 _POLL_SECONDS = 1
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # On a local disk, the default way of renaming checkpoint files starts several processes for each.
 _LOCAL_CHECKPOINTS = {
@@ -111,10 +112,8 @@ class Runner:
     ) -> StreamingQuery:
         def run(batch: DataFrame, batch_id: int) -> None:
             session = batch.sparkSession
-            # Stateful queries turn this off in their private session; joins need it to split skew.
-            session.conf.set("spark.sql.adaptive.enabled", "true")
             query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with released_stages():
+            with _adaptive_execution(session), released_stages():
                 write(batch, f"{query_id.replace('-', '')}_{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -122,7 +121,7 @@ class Runner:
         location = Folder(rows.sparkSession, f"{self.checkpoint}/{name}")
         defaults = SHARED_WORKERS | (_LOCAL_CHECKPOINTS if location.is_local() else {})
         with temporary_defaults(rows.sparkSession, defaults):
-            return writer.start(checkpointLocation=location.path)
+            return writer.start(queryName=location.path, checkpointLocation=location.path)
 
 
 def start_all(*starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
@@ -150,3 +149,14 @@ def await_all(job: StreamingQuery | Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _adaptive_execution(session: SparkSession) -> Iterator[None]:
+    """A stateful query turns this off in its private session, but joins need it to split skew."""
+    before = session.conf.get(_ADAPTIVE)
+    session.conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        session.conf.set(_ADAPTIVE, before)

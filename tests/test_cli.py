@@ -11,13 +11,18 @@ from tests.builders import T0, GrowingTopic, reading_payload
 from tests.comparison import assert_rows, assert_same_table, run_sql
 
 
-def test_from_device_bytes_to_a_retrained_model(spark, tmp_path, capsys):
-    def run(line):
-        main(line.replace("@", f"{tmp_path}/").split())
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a command line in which ``@`` stands for the test's folder."""
+    return lambda line: main(line.replace("@", f"{tmp_path}/").split())
 
-    def stored(name):
-        return ParquetTable(spark, str(tmp_path / name)).read()
 
+@pytest.fixture
+def stored(spark, tmp_path):
+    return lambda name: ParquetTable(spark, str(tmp_path / name)).read()
+
+
+def test_from_device_bytes_to_a_retrained_model(spark, tmp_path, run, stored, capsys):
     steps = [(1, 20.0), (10, 22.0), (20, 24.0), (30, 30.0), (40, "warm"), (95, 21.0)]
     GrowingTopic(spark, tmp_path / "raw").receive(
         *((t, reading_payload("a", t, v)) for t, v in steps)
@@ -43,6 +48,46 @@ def test_from_device_bytes_to_a_retrained_model(spark, tmp_path, capsys):
     assert "CRITICAL" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "column"),
+    [
+        ("store --readings @out", "reading_date"),
+        ("store-distinct --readings @out --start latest", "reading_date"),
+        ("run-all --rejects @a --readings @b --topic @c --alerts @out", "alert_id"),
+        ("aggregate --table @out --window 60 --slide 20", "stddev_temp"),
+        ("upsert-windows --folder @out", "last_arrived_at"),
+        ("upsert-status --folder @out", "last_time"),
+        ("count-alerts --folder @out", "alert_count"),
+        ("watch-silence --table @out", "resumed_at"),
+        ("watch-spikes --table @out", "spike"),
+        ("join-humidity --reading-source @quiet --table @out", "humidity"),
+    ],
+)
+def test_a_stream_creates_its_output_before_any_message(tmp_path, run, stored, command, column):
+    (tmp_path / "quiet").mkdir()
+    run(f"{command} --source @quiet --checkpoint @progress")
+    assert column in stored("out").columns
+
+
+def test_batch_commands(data_root, run, stored):
+    data = f"{data_root}/sf0.001"
+    run(f"backfill --source {data}/device_messages.parquet --folder @readings --quarantine @bad")
+    loaded = stored("readings").count()
+    run(f"merge --source {data}/reading_messages.parquet --folder @readings")
+    run("compact --readings @readings --folder @compacted --quarantine @unplaced")
+    copies = stored("compacted").groupBy().sum("copies").first()[0]
+    assert copies + stored("unplaced").count() == stored("readings").count() > loaded > 0
+
+    run(f"dedupe-alerts --alerts {data}/sensor_alerts.parquet --folder @alerts")
+    assert_same_table(stored("alerts"), run_sql(sql.statement("dedupe_stored_alerts"), data))
+    run(
+        f"predict --requests {data}/predict_requests.parquet --output @verdicts "
+        f"--model {data}/forest_nodes.parquet"
+    )
+    expected = run_sql(sql.statement("answer_predict_requests"), data)
+    assert_same_table(stored("verdicts").select(*expected.column_names), expected)
+
+
 def test_a_query_is_written_to_a_table(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     main(["query", "--name", "severity_counts", "--data-dir", data_dir, "--output", str(tmp_path)])
