@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probewatch import schemas
@@ -211,6 +212,18 @@ def show_alerts(
     pages.alert_page(stored, severity, sensor_id, limit).show(limit, truncate=False)
 
 
+def import_readings(spark: SparkSession, readings: str, folder: str) -> None:
+    """Copy readings from a database or plain Parquet into a table that the jobs can maintain."""
+    rows = read_location(spark, readings, schemas.READINGS)
+    unnumbered = rows.withColumn("message_id", F.lit(None).cast("long"))
+    readings_table(spark, folder).append(reading_jobs.as_stored(unnumbered))
+
+
+def import_alerts(spark: SparkSession, alerts: str, folder: str) -> None:
+    """Copy alerts from a database or plain Parquet into a table that the jobs can maintain."""
+    ParquetTable(spark, folder).append(read_location(spark, alerts, schemas.ALERTS))
+
+
 def backfill(spark: SparkSession, source: str, folder: str, quarantine: str) -> None:
     """Load archived device messages into the readings table in a folder."""
     outputs = readings_table(spark, folder), ParquetTable(spark, quarantine)
@@ -279,6 +292,8 @@ BATCH_COMMANDS = (
     retrain,
     predict,
     show_alerts,
+    import_readings,
+    import_alerts,
     backfill,
     merge,
     compact,

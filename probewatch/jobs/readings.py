@@ -49,9 +49,10 @@ def backfill(messages: DataFrame, readings: ParquetTable, quarantine: ParquetTab
     """Validate archived device messages, store their readings and quarantine the rejected ones.
 
     A message whose id is stored already is left out, so archives may overlap. An archive that has
-    been loaded as a whole is recognised by its ids, without parsing it again.
+    been loaded as a whole is recognised by its ids and times, without parsing it again.
     """
-    count, checksum = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("message_id")))).first()
+    receipt = ["message_id", "arrived_at"]
+    count, checksum = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*receipt)))).first()
     token = f"backfill_{count}_{checksum}"
     if readings.holds(token) and quarantine.holds(token):
         return
@@ -61,7 +62,7 @@ def backfill(messages: DataFrame, readings: ParquetTable, quarantine: ParquetTab
     if readings.exists():
         accepted = accepted.join(_on_dates_of(accepted, readings.read()), "message_id", "anti")
     if quarantine.exists():
-        rejected = rejected.join(quarantine.read(), "message_id", "anti")
+        rejected = rejected.join(quarantine.read(), receipt, "anti")
     readings.append(accepted, token)
     quarantine.append(rejected, token)
 

@@ -12,6 +12,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 FEATURES = ("temperature", "z_score")
 LEAF = "leaf"
@@ -97,17 +98,23 @@ def _choose_cuts(
 
 
 def pack_nodes(nodes: pa.Table) -> bytes:
-    """A node table as one value, in Arrow's IPC format, for tables that hold many forests."""
+    """A node table as the bytes of a Parquet file, for tables that hold one forest per row."""
+    ids = ("node_id", "left_id", "right_id")
     packed = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(packed, nodes.schema, options=options) as writer:
-        writer.write_table(nodes)
+    pq.write_table(
+        nodes,
+        packed,
+        compression="zstd",
+        use_dictionary=["tree_id", "node_depth", "feature", "sample_count"],
+        column_encoding=dict.fromkeys(ids, "BYTE_STREAM_SPLIT"),
+        write_statistics=False,
+    )
     return packed.getvalue().to_pybytes()
 
 
 def unpack_nodes(packed: bytes) -> pa.Table:
     """The inverse of ``pack_nodes``."""
-    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    return pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)
 
 
 class Scorer:

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from probewatch.sources.files import Folder
 
@@ -75,13 +75,9 @@ class ParquetTable(Table):
         """Create the table, empty, if it is absent."""
         if self.exists():
             return
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        columns = StructType()
-        for field in schema:
-            columns.add(field.name, field.dataType)
-        definition = {"schema": columns.jsonValue(), "partition_by": self._partition_by}
-        self._folder.write_text(_DEFINITION, json.dumps(definition))
-        self._schema = columns
+        if self._folder.last_match("[!_.]*"):
+            raise FileExistsError(f"{self.path} holds files that a new table there would hide")
+        self._define(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def version(self) -> str:
         """Names the table's present state. Later states sort after it."""
@@ -133,6 +129,12 @@ class ParquetTable(Table):
         """Folders that newer commits have replaced, for the table's owner to archive or delete."""
         return [self._folder.child(name) for name in self._live_and_hidden()[1]]
 
+    def _define(self, schema: StructType) -> None:
+        columns = StructType([StructField(field.name, field.dataType) for field in schema])
+        definition = {"schema": columns.jsonValue(), "partition_by": self._partition_by}
+        self._folder.write_text(_DEFINITION, json.dumps(definition))
+        self._schema = columns
+
     def _load_definition(self) -> None:
         if self._schema is None and self._folder.exists(_DEFINITION):
             definition = json.loads(self._folder.read_text(_DEFINITION))
@@ -152,6 +154,8 @@ class ParquetTable(Table):
             raise ValueError(f"A token holds only letters, digits and underscores, got {token!r}")
         if self.holds(token):
             return
+        if kind == _REPLACE and not self.exists():
+            self._define(rows.schema)
         self.create(rows.schema)
         draft = f"_draft-{uuid.uuid4().hex}"
         writer = rows.select(*self._schema.names).to(self._schema).write

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -83,6 +84,7 @@ class GrowingTopic(FileTopic):
         """Add ``(arrival time, payload)`` messages; their ids go on from 0."""
         rows = [(n, time, None, data) for n, (time, data) in enumerate(arrivals, self._count)]
         self._count += len(rows)
-        pq.write_table(
-            arrow_table(rows, schemas.MESSAGES), self._local_folder / f"{self._count}.parquet"
-        )
+        file = self._local_folder / f"{self._count}.parquet"
+        pq.write_table(arrow_table(rows, schemas.MESSAGES), file)
+        # Spark takes files by modification time, which quick writes would otherwise share.
+        os.utime(file, (T0 + self._count, T0 + self._count))

@@ -71,6 +71,7 @@ def test_a_stream_creates_its_output_before_any_message(tmp_path, run, stored, c
 
 def test_batch_commands(data_root, run, stored):
     data = f"{data_root}/sf0.001"
+    run(f"import-readings --readings {data}/sensor_readings.parquet --folder @readings")
     run(f"backfill --source {data}/device_messages.parquet --folder @readings --quarantine @bad")
     loaded = stored("readings").count()
     run(f"merge --source {data}/reading_messages.parquet --folder @readings")
@@ -78,6 +79,12 @@ def test_batch_commands(data_root, run, stored):
     copies = stored("compacted").groupBy().sum("copies").first()[0]
     assert copies + stored("unplaced").count() == stored("readings").count() > loaded > 0
 
+    run(f"import-alerts --alerts {data}/sensor_alerts.parquet --folder @live")
+    imported = stored("live").count()
+    run(f"resume --source {data}/alert_messages.parquet --alerts @live")
+    sent = run_sql(sql.statement("resume_consumer_from_store"), data)
+    assert stored("live").count() == imported + len(sent)
+
     run(f"dedupe-alerts --alerts {data}/sensor_alerts.parquet --folder @alerts")
     assert_same_table(stored("alerts"), run_sql(sql.statement("dedupe_stored_alerts"), data))
     run(

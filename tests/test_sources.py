@@ -45,6 +45,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(1,)])
 
 
+def test_plain_files_are_hidden_only_on_purpose(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path), mode="append")
+    table = ParquetTable(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        table.append(spark.range(1))
+    table.replace(spark.range(1))
+    assert_rows(read_parquet(spark, table.path, "id bigint"), [(0,)])
+
+
 def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), partition_by="part")
     table.create(SCHEMA)
