@@ -23,6 +23,7 @@ from probewatch.models.trees import (
     unpack_nodes,
 )
 from probewatch.operators.quantiles import exact_quantiles
+from probewatch.operators.skew import shuffle_partitions
 from probewatch.sources.scratch import stage
 
 _ROWS_PER_SHARD = 100_000
@@ -133,5 +134,4 @@ def _score_in_shards(rows: DataFrame, forests: DataFrame) -> DataFrame:
 
 def _over_all_cores(rows: DataFrame, *keys: str) -> GroupedData:
     """Group with a fixed number of tasks: these groups cost far more time than their bytes say."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)

@@ -126,9 +126,9 @@ def health_report(readings: DataFrame, outage_seconds: int = 60) -> DataFrame:
 
 def daily_drift(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC date, the least-squares slope of temperature in ``degrees_per_hour``."""
-    hour_of_day = seconds_between(floor_time("event_time", DAY), "event_time") / HOUR
+    second_of_day = seconds_between(floor_time("event_time", DAY), "event_time")
     covered = seconds_between(F.min("event_time"), F.max("event_time")) / HOUR
-    slope = F.when(covered > 0, snap_to_zero(F.regr_slope("temperature", hour_of_day)))
+    slope = F.when(covered > 0, snap_to_zero(F.regr_slope("temperature", second_of_day) * HOUR))
     days = usable_readings(readings).groupBy(
         "sensor_id", utc_date("event_time").alias("reading_date")
     )

@@ -82,13 +82,21 @@ def within_groups(rows: DataFrame, keys: Sequence[str], steps: Transform) -> Dat
     return by_group_size(rows, keys, lambda part: steps(part.repartition(*keys)), steps)
 
 
-def ordered_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ordered_slices(
+    rows: DataFrame, order: Sequence[ColumnOrName], slices: int | None = None
+) -> DataFrame:
     """Sort the rows across tasks of even size, and number those tasks in ``_slice``.
 
-    The cuts differ from run to run, so stage the result before reading it more than once.
+    Unless their number is given, Spark chooses it by size. The cuts differ from run to run, so
+    stage the result before reading it more than once.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.withColumn("_slice", F.spark_partition_id())
+    ranges = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order).withColumn("_slice", F.spark_partition_id())
 
 
 @dataclass(frozen=True)
@@ -142,7 +150,7 @@ def with_running_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **columns: Running
 ) -> DataFrame:
     """``with_running`` for crowded groups: run each slice alone, then add what came before it."""
-    rows = stage(ordered_slices(rows, [*keys, *order]))
+    rows = stage(ordered_slices(rows, [*keys, *order], shuffle_partitions(rows.sparkSession)))
     piece = [*keys, "_slice"]
     within = Window.partitionBy(*piece).orderBy(*order)
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

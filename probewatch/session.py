@@ -41,23 +41,27 @@ def build_session(
     """Start or reuse a session. ``TUNING`` fills in what ``settings`` and the cluster omit."""
     options = {**_AT_START, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
-    _fill_in(spark, TUNING)
+    for name, value in not_chosen(spark, TUNING).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def not_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session's owner has set no value."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
-def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session's owner has not chosen."""
-    filled = _fill_in(spark, defaults)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings within the block. A stream that is started there keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in filled:
-            spark.conf.unset(name)
-
-
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from probewatch.operators.skew import shuffle_partitions
+from probewatch.session import temporary_settings
 from probewatch.sources.files import Folder
 from probewatch.sources.scratch import scratch_folder
 from probewatch.sources.topics import FileTopic
@@ -17,6 +19,7 @@ from probewatch.streaming.runner import await_all
 # How much of an archive one batch takes. The default is about a million messages per core.
 BATCH_BYTES_SETTING = "spark.probewatch.replayBatchBytes"
 _BATCH_BYTES_PER_CORE = 32 << 20
+_BYTES_PER_PARTITION = 4 << 20
 
 # Later than the closing time of any window, in epoch seconds: device clocks end with the year 9999.
 _END_OF_TIME = 300_000_000_000
@@ -35,8 +38,13 @@ def replay(spark: SparkSession, archives: Sequence[str], job: Job, min_parts: in
     """
     size = sum(Folder(spark, archive).size() for archive in archives)
     parts = max(min_parts, math.ceil(size / _batch_bytes(spark)))
+    # Every partition of a stream's state writes files in every batch, and none is ever merged.
+    enough = max(spark.sparkContext.defaultParallelism, size // parts // _BYTES_PER_PARTITION)
+    partitions = {"spark.sql.shuffle.partitions": str(min(enough, shuffle_partitions(spark)))}
     for streams in zip(*(deliver(spark, archive, parts) for archive in archives)):
-        await_all(job(*streams))
+        with temporary_settings(spark, partitions):
+            started = job(*streams)
+        await_all(started)
 
 
 def replay_unordered(spark: SparkSession, archive: str, job: Job) -> None:

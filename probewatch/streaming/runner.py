@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from probewatch.session import SHARED_WORKERS, temporary_defaults
+from probewatch.session import SHARED_WORKERS, not_chosen, temporary_settings
 from probewatch.sources.files import Folder
 from probewatch.sources.scratch import released_stages
 from probewatch.sources.tables import ParquetTable, Sink
 
 _POLL_SECONDS = 1
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+# A stateful query turns this off in its private session, but joins need it to split skew.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 # On a local disk, the default way of renaming checkpoint files starts several processes for each.
 _LOCAL_CHECKPOINTS = {
@@ -113,14 +115,14 @@ class Runner:
         def run(batch: DataFrame, batch_id: int) -> None:
             session = batch.sparkSession
             query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with _adaptive_execution(session), released_stages():
+            with temporary_settings(session, _ADAPTIVE), released_stages():
                 write(batch, f"{query_id.replace('-', '')}_{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(run)
         location = Folder(rows.sparkSession, f"{self.checkpoint}/{name}")
         defaults = SHARED_WORKERS | (_LOCAL_CHECKPOINTS if location.is_local() else {})
-        with temporary_defaults(rows.sparkSession, defaults):
+        with temporary_settings(rows.sparkSession, not_chosen(rows.sparkSession, defaults)):
             return writer.start(queryName=location.path, checkpointLocation=location.path)
 
 
@@ -149,14 +151,3 @@ def await_all(job: StreamingQuery | Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _adaptive_execution(session: SparkSession) -> Iterator[None]:
-    """A stateful query turns this off in its private session, but joins need it to split skew."""
-    before = session.conf.get(_ADAPTIVE)
-    session.conf.set(_ADAPTIVE, "true")
-    try:
-        yield
-    finally:
-        session.conf.set(_ADAPTIVE, before)

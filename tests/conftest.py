@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from probewatch.operators.skew import CROWDED_ROWS_SETTING
-from probewatch.session import build_session
+from probewatch.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -43,18 +44,8 @@ def data_root() -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before: dict[str, str | None] = {}
-
-    def set_option(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield set_option
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda name, value: stack.enter_context(temporary_settings(spark, {name: str(value)}))
 
 
 @pytest.fixture
