@@ -7,11 +7,46 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from probewatch.commands import BATCH_COMMANDS, STREAM_COMMANDS, LiveJob
+from probewatch.commands import BATCH_COMMANDS, STREAM_COMMANDS, LiveJob, query
+from probewatch.plans.catalog import all_queries
 from probewatch.session import build_session
 from probewatch.sources.topics import NEWEST, OLDEST
 from probewatch.streaming.runner import Runner, await_all
 
+_OPTION_HELP = {
+    "alerts": "the alert table",
+    "chat_id": "the chat to notify; without it no notification is written",
+    "contamination": "share of the training rows to call outliers",
+    "cooldown": "seconds for which a sent alert suppresses those that do not outrank it",
+    "cutoff": "readings before this time expire",
+    "data_dir": "folder with one <table>.parquet for each input table",
+    "folder": "folder of the Parquet table to write",
+    "history": "stored readings from which a new table starts",
+    "lateness": "seconds after its end for which a window accepts messages",
+    "limit": "length of the page",
+    "model": "folder of the isolation forest",
+    "name": "one of the queries below",
+    "outbox": "table that takes the notifications",
+    "output": "table to append the result to",
+    "quarantine": "folder for the rows that are set aside",
+    "reading_source": "the reading topic",
+    "readings": "the readings table",
+    "rejects": "table that takes invalid messages with their reason",
+    "requests": "table of temperature and z-score pairs",
+    "rows": "readings to print per batch",
+    "seconds": "how long a sensor may go unheard",
+    "seed": "seed of the random choices",
+    "sensor_id": "keep only this sensor",
+    "severity": "keep only this severity",
+    "slide": "seconds between the starts of windows",
+    "source": "the topic to read",
+    "summaries": "folder of the hourly summaries",
+    "table": "table to append to",
+    "topic": "the topic to publish to",
+    "trees": "number of trees",
+    "window": "length of a window in seconds",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
@@ -21,17 +56,18 @@ def build_parser() -> argparse.ArgumentParser:
     )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*STREAM_COMMANDS, *BATCH_COMMANDS):
-        summary = inspect.getdoc(command)
-        sub = subcommands.add_parser(_dashed(command.__name__), help=summary, description=summary)
+        sub = subcommands.add_parser(
+            _dashed(command.__name__),
+            help=inspect.getdoc(command),
+            description=inspect.getdoc(command),
+            epilog=_list_of_queries() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             _add_option(sub, parameter)
         if command in STREAM_COMMANDS:
-            sub.add_argument("--checkpoint", required=True, help="shared folder for the progress")
-            sub.add_argument("--start", choices=(OLDEST, NEWEST), default=OLDEST)
-            sub.add_argument(
-                "--interval", help="such as '10 seconds'; without it, catch up and end"
-            )
+            _add_stream_options(sub)
     return parser
 
 
@@ -50,10 +86,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{_dashed(parameter.name)}", parameter.default
+    meaning = _OPTION_HELP[parameter.name]
     if default is parameter.empty or default is None:
-        parser.add_argument(flag, required=default is not None)
+        parser.add_argument(flag, required=default is not None, help=meaning)
     else:
-        parser.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+        meaning = f"{meaning} (default: {default})"
+        parser.add_argument(flag, type=type(default), default=default, help=meaning)
+
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
+    parser.add_argument("--interval", help="such as '10 seconds'; without it, catch up and end")
+    parser.add_argument(
+        "--start", choices=(OLDEST, NEWEST), default=OLDEST, help="where the first run begins"
+    )
+
+
+def _list_of_queries() -> str:
+    entries = (f"  {name}\n      {inspect.getdoc(run)}" for name, run in all_queries().items())
+    return "\n".join(["queries:", *entries])
 
 
 def _dashed(name: str) -> str:

@@ -186,9 +186,8 @@ class Scorer:
 
         cuts = cuts_of(self._is_split)
         own_cuts = [cuts_of(self._is_split & (self._tree == t)) for t in self._tree[self._roots]]
-        if sum(
-            len(x) * len(y) + len(cuts[0]) + len(cuts[1]) for x, y in own_cuts
-        ) > _MAX_GRID_ENTRIES:
+        entries = sum(len(x) * len(y) + len(cuts[0]) + len(cuts[1]) for x, y in own_cuts)
+        if entries > _MAX_GRID_ENTRIES:
             return None
         rows, columns, paths, offset = [], [], [], 0
         for root, (x, y) in zip(self._roots, own_cuts):

@@ -140,7 +140,7 @@ def _clip_in_memory(histogram: pa.Table, deviations: float) -> pa.Table:
         if not is_far.any():
             break
         values, counts, passes = values[~is_far], counts[~is_far], passes + 1
-    else:
+    if len(values) == 1:
         mean, stddev = values[0], 0.0 if counts[0] > 1 else None
     return pa.table(
         {

@@ -69,9 +69,8 @@ def sent_alerts(
     if last_sent is not None:
         contenders = contenders.unionByName(last_sent.select(*position), allowMissingColumns=True)
     if in_blocks:
-        contenders = contenders.unionByName(
-            _sent_before_blocks(contenders), allowMissingColumns=True
-        )
+        earlier = _sent_before_blocks(contenders)
+        contenders = contenders.unionByName(earlier, allowMissingColumns=True)
 
     decided = StructType(list(contenders.schema)).add("decision", "string")
     sent = _sorted_blocks(contenders).mapInArrow(_walk_blocks, decided)

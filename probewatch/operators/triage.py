@@ -80,13 +80,10 @@ def funnel(
         F.sum("count").alias("candidates"),
         F.sum(F.when(is_confirmed, F.col("count"))).alias("confirmed"),
     )
-    sent = (
-        sent_alerts(
-            confirmed, "event_time", HISTORY_TIES, cooldown_seconds, at_most=tallies.count()
-        )
-        .groupBy("sensor_id")
-        .agg(F.count("*").alias("sent"))
+    passed = sent_alerts(
+        confirmed, "event_time", HISTORY_TIES, cooldown_seconds, at_most=tallies.count()
     )
+    sent = passed.groupBy("sensor_id").agg(F.count("*").alias("sent"))
     return stored.join(detected, "sensor_id", "left").join(sent, "sensor_id", "left").fillna(0)
 
 

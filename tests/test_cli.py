@@ -104,6 +104,12 @@ def test_a_query_is_written_to_a_table(spark, data_root, tmp_path):
         main(["query", "--name", "unknown", "--data-dir", data_dir])
 
 
+def test_the_help_says_what_each_query_answers(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["query", "--help"])
+    assert "latest_alerts\n      The 50 newest stored alerts." in capsys.readouterr().out
+
+
 def test_a_stream_needs_a_checkpoint(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["preview", "--source", "somewhere"])
