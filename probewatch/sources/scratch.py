@@ -10,10 +10,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from probewatch.session import not_chosen, temporary_settings
 from probewatch.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are written, nothing reads the shuffles that led to them again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _RUN = f"probewatch-{uuid.uuid4().hex}"
 _stages_to_release: ContextVar[list[Folder] | None] = ContextVar("stages_to_release", default=None)
 
@@ -31,12 +35,20 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts lineage, and each later reader gets column pruning and a true size for its joins.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "stage"))
     if (stages := _stages_to_release.get()) is not None:
-        stages.append(Folder(spark, path))
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        stages.append(folder)
+    return _written(rows, folder)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for a large table that is needed only inside the block."""
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "stage"))
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -52,6 +64,13 @@ def released_stages() -> Iterator[None]:
             folder.remove()
 
 
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    spark = rows.sparkSession
+    with temporary_settings(spark, not_chosen(spark, _FREE_SHUFFLE_FILES)):
+        rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
