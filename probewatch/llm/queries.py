@@ -17,7 +17,7 @@ from probewatch.llm.quality import fit_quality_model, with_quality
 from probewatch.llm.sharding import assign_shards
 from probewatch.llm.tables import read_corpus_table
 from probewatch.llm.text_stats import is_short_or_repetitive, with_text_stats
-from probewatch.llm.toxicity import fit_tagger, weakly_tagged, with_toxicity
+from probewatch.llm.toxicity import fit_toxicity_model, with_toxicity
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,8 @@ QUALITY = Labelling("quality", folds=5, held_out_fold=0, threshold=0.3)
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and where."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    tagger = fit_tagger(weakly_tagged(docs, TOXICITY.training_labels(spark, data_dir)))
-    return TOXICITY.report(with_toxicity(docs, tagger), "toxic_spans")
+    model = fit_toxicity_model(docs, TOXICITY.training_labels(spark, data_dir))
+    return TOXICITY.report(with_toxicity(docs, model), "toxic_spans")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Finding toxic spans with a linear-chain conditional random field over words.
 
-``fit_tagger`` learns from labelled tokens and ``with_toxicity`` applies the result. Where only
-whole documents are labelled, ``weakly_tagged`` derives the token labels from them. A token is a run
-of letters and digits, in lower case.
+``fit_tagger`` learns from labelled tokens. Where only whole documents are labelled,
+``fit_toxicity_model`` derives the token labels from them first. ``with_toxicity`` applies the
+result. A token is a run of letters and digits, in lower case.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,41 +21,69 @@ from probewatch.llm.documents import labelled_sample, with_text_analysis
 from probewatch.llm.kernels.arrays import distinct_pairs, lists_by_owner, mix_pairs, struct_of
 from probewatch.llm.kernels.chain import Chain, fit_chain
 from probewatch.llm.kernels.words import ALPHANUMERIC_RUNS, SPANS, Words, byte_classes, in_pieces
-from probewatch.sources.scratch import stage
+from probewatch.sources.scratch import staged
 
 _FEATURE_BITS = 22
-_STEM_BYTES = (4, 5)
-_N_TEMPLATES = 3 + len(_STEM_BYTES)
-_NOTABLE_MARGINAL = 0.2
+_STEM_BYTES = (4, 5, 6, 7, 8)
+_N_TEMPLATES = 2 + len(_STEM_BYTES)
+_NOTABLE_MARGINAL = 0.1
+_TOKEN_COUNTS = (0, 0.5, 1, 1.5, 2, 3, 100)
 _TOXIC_WINDOW_BOOST = 20
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _UNSPLIT = byte_classes(bytes(range(256)))
 
 
-def with_toxicity(docs: DataFrame, tagger: Chain, span_threshold: float = 0.5) -> DataFrame:
-    """Every row with its ``score`` from 0 to 1 and its ``toxic_spans``, without a shuffle.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A tagger, and the ``scores`` of texts with 0, 0.5, 1, 1.5, 2, 3 and 100 toxic tokens."""
 
-    Forward-backward gives each token's probability of being toxic. Spans are the runs of tokens
-    at or above ``span_threshold``, as half-open ranges of code points. The score is the chance
-    that one of the notable tokens is toxic, or the greatest probability if none is notable; faint
-    ones are not added up, lest length alone make a text toxic. A text without tokens scores 0.
+    tagger: Chain
+    scores: Sequence[float] = (0, 0.5, 0.9, 0.95, 0.99, 0.999, 1)
+
+
+def with_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float = 0.5) -> DataFrame:
+    """Every row with its ``toxic_tokens``, ``score`` and ``toxic_spans``, without a shuffle.
+
+    Forward-backward gives each token's probability of being toxic. Their sum is the expected number
+    of toxic tokens, from which the score between 0 and 1 follows. Faint ones are left out of it,
+    lest length alone make a text toxic; one without tokens has the least score. Spans are the runs
+    of tokens at or above ``span_threshold``, as half-open ranges of code points.
     """
 
     def analyse(texts: pa.Array) -> pa.StructArray:
-        tokens = _tokens(texts)
-        marginals = tagger.marginals(_features(tokens), tokens.positions() == 0)
-        peak, all_clean = np.zeros(len(texts)), np.ones(len(texts))
-        np.maximum.at(peak, tokens.owners, marginals)
+        tokens, expected = _tokens(texts), np.zeros(len(texts))
+        marginals = model.tagger.marginals(_features(tokens), tokens.positions() == 0)
         notable = marginals >= _NOTABLE_MARGINAL
-        np.multiply.at(all_clean, tokens.owners[notable], 1 - marginals[notable])
-        spans = tokens.spans(marginals >= span_threshold)
-        return struct_of(score=np.maximum(peak, 1 - all_clean), toxic_spans=spans)
+        np.add.at(expected, tokens.owners[notable], marginals[notable])
+        return struct_of(
+            toxic_tokens=expected,
+            score=np.interp(expected, _TOKEN_COUNTS, model.scores),
+            toxic_spans=tokens.spans(marginals >= span_threshold),
+        )
 
-    return with_text_analysis(docs, analyse, f"score double, toxic_spans {SPANS}")
+    fields = f"toxic_tokens double, score double, toxic_spans {SPANS}"
+    return with_text_analysis(docs, analyse, fields)
+
+
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000
+) -> ToxicityModel:
+    """Learn from at most ``max_documents`` that have a 0/1 ``label`` for their ``doc_id``.
+
+    The tagger is fitted to their ``weakly_tagged`` tokens. Each score then becomes the share of
+    toxic ones among the documents with about that many toxic tokens, the default counting as one.
+    """
+    with staged(labelled_sample(docs, labels, max_documents)) as sample:
+        model = ToxicityModel(fit_tagger(weakly_tagged(sample)))
+        judged = with_toxicity(sample, model).select("toxic_tokens", "label").toArrow()
+    counts, is_toxic = (column.to_numpy() for column in judged.columns)
+    nearness = np.array([np.interp(counts, _TOKEN_COUNTS, at) for at in np.eye(len(_TOKEN_COUNTS))])
+    shares = (nearness @ is_toxic + model.scores) / (nearness.sum(1) + 1)
+    return ToxicityModel(model.tagger, np.maximum.accumulate(shares).clip(0, 1).tolist())
 
 
 def fit_tagger(
-    tagged: DataFrame, max_windows: int = 30_000, window: int = 16, penalty: float = 0.1
+    tagged: DataFrame, max_windows: int = 30_000, window: int = 8, penalty: float = 0.1
 ) -> Chain:
     """Fit the field to rows of ``tokens``: arrays of structs of a ``token`` and boolean ``toxic``.
 
@@ -80,21 +108,16 @@ def fit_tagger(
 
 
 def weakly_tagged(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 20_000,
-    max_cues: int = 100_000,
-    min_precision: float = 0.9,
+    sample: DataFrame, max_cues: int = 100_000, min_precision: float = 0.7
 ) -> DataFrame:
-    """Labelled ``tokens`` for ``fit_tagger``, from a 0/1 ``label`` per ``doc_id``.
+    """Labelled ``tokens`` for ``fit_tagger``, from a ``labelled_sample`` of whole documents.
 
-    In a sample of at most ``max_documents``, a word or stem is a cue if ``min_precision`` of the
-    documents that have it are toxic, and it occurs too often for that to be chance. Only
-    occurrences between different neighbours count, two per document at most, so copies of one text
-    make no cues. The tokens of toxic documents that match one of the ``max_cues`` best supported
-    cues are toxic; all others are clean.
+    A word or stem is a candidate if ``min_precision`` of the documents that have it are toxic. Of
+    the ``max_cues`` best supported ones, those become cues that are either far too frequent for
+    chance or needed to explain toxic documents that no better one does. Only occurrences between
+    different neighbours are support, so copies of one text make no cues, and each clean document
+    takes one away. The tokens of toxic documents that match a cue are toxic; all others are clean.
     """
-    sample = stage(labelled_sample(docs, labels, max_documents))
     cues = _toxic_cues(sample, max_cues, min_precision)
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,21 +132,46 @@ def weakly_tagged(
 
 
 def _toxic_cues(sample: DataFrame, max_cues: int, min_precision: float) -> pa.Array:
-    n_documents, n_toxic = sample.select(F.count("*"), F.count_if("label")).first()
-    toxic_share = (n_toxic + 1) / (n_documents + 2)
-    # A harmless word meets this many toxic documents in a row once in ten times the sample's size.
-    min_support = math.log(10 * (n_documents + 1)) / -math.log(toxic_share)
-    counts = (
+    cues, support = _candidate_cues(sample, max_cues, min_precision)
+
+    def best_candidate(texts: pa.Array) -> pa.StructArray:
+        tokens, best = _tokens(texts), np.full(len(texts), len(cues), np.int32)
+        for hashes in _cue_hashes(tokens):
+            ranks = pc.index_in(hashes, cues).fill_null(len(cues))
+            np.minimum.at(best, tokens.owners, ranks.to_numpy())
+        return struct_of(rank=best)
+
+    ranks = with_text_analysis(sample.where("label"), best_candidate, "rank int").select("rank")
+    explained = np.bincount(ranks.toArrow()["rank"].to_numpy(), minlength=len(cues) + 1)
+    unexplained = explained[::-1].cumsum()[::-1]
+    n_documents = sample.count()
+    # A harmless word meets so many unexplained toxic documents in a row once per sample size.
+    toxic_share = (unexplained + 1) / (unexplained + n_documents - unexplained[0] + 2)
+    by_chance = np.log(n_documents + 1) / -np.log(toxic_share)
+    needed = np.minimum(explained[:-1], support) >= by_chance[:-1]
+    return cues.filter(needed | (support >= 2 * by_chance[0]))
+
+
+def _candidate_cues(
+    sample: DataFrame, max_cues: int, min_precision: float
+) -> tuple[pa.Array, np.ndarray]:
+    """The hashes and the support of the candidates, best first."""
+    precision = F.col("toxic") / F.col("documents")
+    best = (
         sample.mapInArrow(_count_cues, "cue long, documents long, toxic long, contexts long")
         .groupBy("cue")
         .agg(
-            (F.sum("toxic") / F.sum("documents")).alias("precision"),
-            F.least(2 * F.sum("toxic"), F.bit_count(F.bit_or("contexts"))).alias("support"),
+            F.sum("documents").alias("documents"),
+            F.sum("toxic").alias("toxic"),
+            F.bit_count(F.bit_or("contexts")).alias("contexts"),
         )
+        .withColumn("support", F.least("documents", "contexts") * (2 * precision - 1))
+        .where((precision >= min_precision) & (F.col("support") > 1))
+        .orderBy(F.desc("support"), F.desc("contexts"), "cue")
+        .limit(max_cues)
+        .toArrow()
     )
-    telling = counts.where((F.col("precision") >= min_precision) & (F.col("support") >= min_support))
-    best = telling.orderBy(F.desc("support"), "cue").limit(max_cues)
-    return best.toArrow()["cue"].combine_chunks()
+    return best["cue"].combine_chunks(), best["support"].to_numpy()
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +218,7 @@ def _cue_hashes(tokens: Words) -> list[np.ndarray]:
 
 
 def _features(tokens: Words) -> np.ndarray:
-    """Hashed feature numbers: the word, its stems, and its first and last three bytes."""
+    """Hashed feature numbers: the word, its stems, and its last three bytes."""
     cues = [hashes.view(np.uint64) for hashes in _cue_hashes(tokens)]
-    ends = [mix_pairs(tokens.prefixes(3), 1), mix_pairs(tokens.suffixes(3), 2)]
-    return (np.array(cues + ends) >> (64 - _FEATURE_BITS)).astype(np.int32)
+    endings = mix_pairs(tokens.suffixes(3), 1)
+    return (np.array([*cues, endings]) >> (64 - _FEATURE_BITS)).astype(np.int32)
