@@ -53,11 +53,12 @@ def with_contamination(
     *earlier_blocks, last_block = _blocks(benchmark, block_bytes)
     no_hits = F.array().cast("array<int>"), F.array().cast("array<string>")
     if earlier_blocks:
-        searches = (_search(docs.select("text"), block, window, *no_hits) for block in earlier_blocks)
-        hits = _hits_by_text(searches)
-        joined = docs.join(hits, F.md5(docs["text"]) == hits["digest"], "left")
-        found = _search(joined, last_block, window, hits["words"], hits["items"])
-        found = found.drop(*(hits[name] for name in hits.columns))
+        texts = docs.select("text")
+        hits = _hits_by_text(_search(texts, block, window, *no_hits) for block in earlier_blocks)
+        known = F.col(name := unused_name(docs))
+        hits = hits.select(F.struct("*").alias(name))
+        joined = docs.join(hits, F.md5("text") == known["digest"], "left")
+        found = _search(joined, last_block, window, known["words"], known["items"]).drop(name)
     else:
         found = _search(docs, last_block, window, *no_hits)
     n_hit = F.size("hit_words").cast("long")
@@ -143,7 +144,7 @@ def _search(
 
 
 def _list_owners(lists: pa.Array) -> np.ndarray:
-    return owners_of(pc.list_value_length(lists).to_numpy())
+    return owners_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
 def _hits_by_text(searches: Iterator[DataFrame]) -> DataFrame:

@@ -68,16 +68,21 @@ def with_text_analysis(
     It is called with an array of the texts, and one for each of the ``others``.
     """
 
-    @F.arrow_udf(fields, F.ArrowUDFType.SCALAR)
-    def analysis(*columns):
+    @F.arrow_udf(fields)
+    def analysis(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
         return pa.concat_arrays([analyse(*piece.columns) for piece in in_pieces(batch)])
 
     return with_fields(docs, analysis(valid_text(), *others))
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a passing column that none of the rows' own has."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def _without_shadowed(rows: DataFrame, n_old: int) -> DataFrame:
     old, new = rows.columns[:n_old], rows.columns[n_old:]
-    taken = {name.lower() for name in new}
-    unused = "_" * (1 + max(map(len, rows.columns)))
-    return rows.toDF(*(unused if name.lower() in taken else name for name in old), *new).drop(unused)
+    taken, unused = {name.lower() for name in new}, unused_name(rows)
+    kept = [unused if name.lower() in taken else name for name in old]
+    return rows.toDF(*kept, *new).drop(unused)

@@ -188,7 +188,8 @@ def _merged(runs: list[DataFrame]) -> DataFrame:
 
 def _largest_ids_first(lines: DataFrame, batches: int) -> list[DataFrame]:
     """The lines in ranges of ``doc_id`` of about equal size."""
-    shares = [number / batches for number in range(1, batches)]
-    cuts = sorted({int(cut) for cut in lines.approxQuantile("doc_id", shares, 0.01)}, reverse=True)
-    above = [F.lit(False), *(F.col("doc_id") > min(cut, 2**63 - 1) for cut in cuts), F.lit(True)]
+    shares = [number / batches for number in range(batches + 1)]
+    quantiles = lines.select(F.percentile_approx("doc_id", shares, 100 * batches)).first()[0] or []
+    cuts = sorted(set(quantiles[1:-1]), reverse=True)
+    above = [F.lit(False), *(F.col("doc_id") > cut for cut in cuts), F.lit(True)]
     return [lines.where(wider & ~narrower) for narrower, wider in pairwise(above)]

@@ -89,6 +89,8 @@ def fit_quality_model(
         .mapInArrow(fit, "ngram array<long>, ratio array<double>, weight array<double>, bias double")
         .toArrow()
     )
+    if not len(fitted):
+        return _fitted([], np.zeros(0, bool), training)
     ngrams, ratios, weights = (column[0].values.to_numpy() for column in fitted.columns[:3])
     return QualityModel(ngrams, NbSvm(ratios, weights, fitted["bias"][0].as_py()))
 
