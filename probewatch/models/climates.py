@@ -1,12 +1,13 @@
 """Sensors grouped into climates by k-means on their usual temperature and humidity.
 
 MLlib's k-means draws its first centres per partition, so its clusters change when the input is
-split differently. Here they come from a hashed sample of bounded size, and Lloyd's iterations
-over all sensors, one aggregate each, finish the fit.
+split differently. Here every sensor takes part in hashed draws weighted by distance (k-means||;
+Bahmani et al., 2012), and Lloyd's iterations, one aggregate each, finish the fit.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from probewatch.functions.columns import is_finite
 from probewatch.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 _PROFILE = ("mean_temp", "mean_humidity")
-_SEED_SENSORS = 2_000
+_DRAW_PASSES = 4
+_DRAWS_PER_CLUSTER = 4
 _SEED_TRIALS = 10
 _MAX_ITERATIONS = 100
 # Means that differ only further down are one profile, summed in a different order.
@@ -46,9 +50,7 @@ def cluster_profiles(
     """
     profiles = stage(profiles)
     points = _scaled(profiles)
-    sample = points.orderBy(F.xxhash64(F.lit(seed), "sensor_id")).limit(_SEED_SENSORS)
-    seeds = sample.select("x", "y").collect() or [(0.0, 0.0)]
-    centres = _first_centres(np.array(seeds), clusters, seed).tolist()
+    centres = _first_centres(*_weighted_candidates(points, clusters, seed), clusters, seed).tolist()
 
     position = F.struct("x", "y")
     for _ in range(_MAX_ITERATIONS):
@@ -69,6 +71,8 @@ def cluster_profiles(
             centres.append(max(strays)[1:])
         elif not strays or _moving_share(assigned, groups) <= unsettled_share:
             break
+    else:
+        log.warning("The clusters had not settled after %d iterations", _MAX_ITERATIONS)
 
     occupied = F.lit([group["cluster"] for group in groups]).cast("array<int>")
     cluster_id = (F.array_position(occupied, F.col("nearest.cluster")) - 1).cast("int")
@@ -102,32 +106,52 @@ def _moving_share(assigned: DataFrame, groups: list[Row]) -> float:
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
     choices = [
-        F.struct(
-            ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"),
-            F.lit(n).alias("cluster"),
-        )
+        f"named_struct('distance', pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2), 'cluster', {n})"
         for n, (x, y) in enumerate(centres)
     ]
-    return F.array_min(F.array(*choices))
+    return F.expr(f"array_min(array({', '.join(choices)}))")
+
 
+def _weighted_candidates(points: DataFrame, clusters: int, seed: int) -> tuple[np.ndarray, ...]:
+    """A few points that cover all sensors, and how many sensors are nearest to each.
 
-def _first_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    A pass draws sensors in proportion to their squared distance from the points drawn so far, so
+    even a handful of remote ones is found.
+    """
+    drawn: list[Sequence[float]] = []
+    for number in range(_DRAW_PASSES):
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(number), "sensor_id"), 11)
+        distance = _nearest(drawn)["distance"] if drawn else F.lit(1.0)
+        turn = F.try_divide(-F.log((bits + 0.5) / 2**53), distance)
+        racing = points.select("x", "y", turn.alias("turn")).dropna().orderBy("turn")
+        drawn += [row[:2] for row in racing.take(_DRAWS_PER_CLUSTER * clusters)]
+    if not drawn:
+        return np.zeros((1, 2)), np.ones(1)
+    numbers, weights = zip(*sorted(points.groupBy(_nearest(drawn)["cluster"]).count().collect()))
+    return np.array(drawn)[list(numbers)], np.array(weights, float)
+
+
+def _first_centres(sample: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
     """The best of several k-means++ fits (Arthur and Vassilvitskii, 2007), coldest centre first."""
     random = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((sample[:, None] - centres) ** 2).sum(axis=2)
 
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * distances(centres).min(axis=1)
+
     def fit() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters and (gaps := distances(centres).min(axis=1)).any():
+        centres = random.choice(sample, 1, p=weights / weights.sum())
+        while len(centres) < clusters and (gaps := costs(centres)).any():
             centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
         for _ in range(_MAX_ITERATIONS):
             owner, previous = distances(centres).argmin(axis=1), centres
-            centres = np.array([sample[owner == n].mean(axis=0) for n in np.unique(owner)])
+            shares = [weights * (owner == n) for n in np.unique(owner)]
+            centres = np.array([np.average(sample, 0, share) for share in shares])
             if np.array_equal(centres, previous):
                 break
         return centres
 
-    best = min((fit() for _ in range(_SEED_TRIALS)), key=lambda c: distances(c).min(axis=1).sum())
+    best = min((fit() for _ in range(_SEED_TRIALS)), key=lambda centres: costs(centres).sum())
     return np.unique(best, axis=0)

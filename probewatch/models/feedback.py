@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from probewatch.functions.times import HOUR, floor_time
@@ -10,7 +10,7 @@ from probewatch.models.forest import compare_forests
 from probewatch.models.training import DEFAULT_TRAINING, Training, fit_forest, training_rows
 from probewatch.models.trees import FEATURES
 from probewatch.operators.cooldown import COOLDOWN_SECONDS, latest_sent, sent_alerts
-from probewatch.sources.scratch import scratch_folder, stage
+from probewatch.sources.scratch import released_stages, scratch_folder, stage
 from probewatch.sources.tables import ParquetTable
 
 _SENT = (
@@ -48,31 +48,36 @@ def replay_retraining(
     for number, hour in enumerate(hours, start=1):
         history = sent.read()
         known = stored.select("alert_id", *FEATURES).union(history.select("alert_id", *FEATURES))
-        model, _ = fit_forest(known, settings)
-        first_model = first_model or model
-        judged = stage(
-            compare_forests(by_hour.read().where(F.col("hour") == hour), first_model, model)
-        )
-
-        counts = judged.agg(
-            F.count("*"),
-            F.count_if("new_outlier").alias("confirmed"),
-            F.count_if("deployed_outlier"),
-            F.count_if(F.col("new_outlier") != F.col("deployed_outlier")),
-        ).first()
-
-        # Message ids may coincide with stored alert ids, which decide the rows that a tree draws.
-        passed = sent_alerts(
-            judged.where("new_outlier").withColumn("alert_id", F.bitwise_not("message_id")),
-            "arrived_at",
-            cooldown_seconds=cooldown_seconds,
-            last_sent=latest_sent(history, "arrived_at"),
-            at_most=counts["confirmed"],
-        )
-        sent.append(passed)
+        with released_stages():
+            model, _ = fit_forest(known, settings)
+            first_model = first_model or model
+            arrivals = by_hour.read().where(F.col("hour") == hour)
+            judged = stage(compare_forests(arrivals, first_model, model))
+            counts = _tally(judged)
+            sent.append(_passed(judged, history, cooldown_seconds, counts["confirmed"]))
         newly_sent = sent.read().count() - sent_before
         report.append((hour, number, stored_rows + sent_before, model.cutoff, *counts, newly_sent))
         sent_before += newly_sent
 
     rows = spark.createDataFrame(report, _REPORT)
     return rows.select(F.timestamp_seconds("hour").alias("hour_start"), *rows.columns[1:])
+
+
+def _tally(judged: DataFrame) -> Row:
+    return judged.agg(
+        F.count("*"),
+        F.count_if("new_outlier").alias("confirmed"),
+        F.count_if("deployed_outlier"),
+        F.count_if(F.col("new_outlier") != F.col("deployed_outlier")),
+    ).first()
+
+
+def _passed(judged: DataFrame, history: DataFrame, cooldown_seconds: int, at_most: int) -> DataFrame:
+    # Message ids may coincide with stored alert ids, which decide the rows that a tree draws.
+    return sent_alerts(
+        judged.where("new_outlier").withColumn("alert_id", F.bitwise_not("message_id")),
+        "arrived_at",
+        cooldown_seconds=cooldown_seconds,
+        last_sent=latest_sent(history, "arrived_at"),
+        at_most=at_most,
+    )

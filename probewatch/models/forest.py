@@ -21,9 +21,26 @@ from probewatch.sources.tables import ParquetTable, read_parquet
 
 log = logging.getLogger(__name__)
 
-# A forest goes to every task, so its size is checked whenever one is built or loaded. It does not
-# grow with the data: 100 trees from samples of 256 have at most 51,100 nodes.
-MAX_NODES = 1_000_000
+# A forest goes to every task, so one above this size, about a gigabyte, is refused with an error.
+# It does not grow with the data: 100 trees from samples of 256 have at most 51,100 nodes.
+MAX_NODES_SETTING = "spark.probewatch.maxForestNodes"
+_DEFAULT_MAX_NODES = 20_000_000
+
+# How Spark and Parquet say that files are absent, damaged or of another layout.
+_UNREADABLE = (
+    "PATH_NOT_FOUND",
+    "UNRESOLVED_COLUMN",
+    "CANNOT_READ_FILE_FOOTER",
+    "PARQUET_COLUMN_DATA_TYPE_MISMATCH",
+    "is not a Parquet file",
+    "can not read class org.apache.parquet",
+    "ParquetDecodingException",
+    "FAILED_TO_UNCOMPRESS",
+)
+
+
+class ModelTooLargeError(RuntimeError):
+    """A forest has more nodes than the session allows tasks to hold."""
 
 
 class ModelNotLoadedError(RuntimeError):
@@ -40,9 +57,10 @@ class Forest:
     @classmethod
     def from_table(cls, nodes: DataFrame) -> Forest:
         """Fetch and check a table in the layout of ``schemas.FOREST_NODES``."""
-        fetched = nodes.limit(MAX_NODES + 1).toArrow()
-        if not 0 < len(fetched) <= MAX_NODES:
-            raise ValueError(f"A forest has from 1 to {MAX_NODES} nodes, found {len(fetched)}")
+        limit = int(nodes.sparkSession.conf.get(MAX_NODES_SETTING, str(_DEFAULT_MAX_NODES)))
+        fetched = nodes.limit(limit + 1).toArrow()
+        if len(fetched) > limit:
+            raise ModelTooLargeError(f"The forest has over {limit} nodes; see {MAX_NODES_SETTING}")
         cutoffs = fetched["score_cutoff"].unique().to_pylist()
         if len(cutoffs) != 1 or cutoffs[0] is None or not math.isfinite(cutoffs[0]):
             raise ValueError("A forest needs nodes that agree on one finite cutoff")
@@ -75,10 +93,17 @@ class Forest:
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest | None:
-    """The forest saved at ``path`` or held there as plain Parquet; else None, with a warning."""
+    """The forest saved at ``path`` or held there as plain Parquet.
+
+    Only an absent or damaged one gives None, with a warning. Any other failure is raised, since
+    going on without a sound model would let every alert through.
+    """
     try:
         return Forest.from_table(read_parquet(spark, path, schemas.FOREST_NODES))
-    except (PySparkException, Py4JJavaError, OSError, KeyError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, KeyError, ValueError) as error:
+        from_spark = isinstance(error, PySparkException | Py4JJavaError)
+        if from_spark and not any(sign in str(error) for sign in _UNREADABLE):
+            raise
         log.warning("No readable model at %s: %s", path, str(error).partition("\n")[0])
         return None
 

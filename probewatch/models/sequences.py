@@ -26,38 +26,56 @@ _RESOLUTION = 0.01
 # The spread of a sensor's log errors is taken to be at least this.
 _LEAST_SPREAD = 0.1
 _NORMAL_QUARTILE_RANGE = 1.349
+# The variances that cover the lower and upper tail of one normal error's logarithm.
+_LOW_BY_CHANCE, _HIGH_BY_CHANCE = 2.0, 0.25
 
 
-def summarise_stretches(
-    readings: DataFrame, stretch_seconds: int = STRETCH_SECONDS, min_steps: int = 10
-) -> DataFrame:
+def summarise_stretches(readings: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
     """Per sensor and stretch of time, the mean products of each change with the two before it.
 
     These six numbers are all that fitting and scoring need, so the readings are read only once.
-    Stretches with fewer than ``min_steps`` such triples say too little to be judged.
+    Every stretch with a reading has a row. Its first readings follow on from the last ones of the
+    stretches before, so only a sensor's very first three are no ``steps``.
     """
-    keys = ["sensor_id", "stretch_start"]
+    keys, depth = ["sensor_id", "stretch_start"], len(_LAGS)
     in_stretch = Window.partitionBy(*keys).orderBy("event_time")
-    past = [F.col("temperature"), *(F.lag("temperature", n + 1).over(in_stretch) for n in _LAGS)]
-    products = [
-        F.avg(F.col(f"change_{i}") * F.col(f"change_{j}")).alias(name)
-        for (i, j), name in _PRODUCTS.items()
-    ]
+    inner = _products([F.lag("temperature", n).over(in_stretch) for n in range(depth + 1)])
+
+    def end(name: str) -> Column:
+        timed = F.when(F.col(name), F.struct("event_time", "temperature"))
+        return F.sort_array(F.collect_list(timed))["temperature"].alias(name)
 
     def summarise(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy(*keys, "event_time")
             .agg(F.avg("temperature").alias("temperature"))
-            .withColumns({f"change_{lag}": past[lag] - past[lag + 1] for lag in _LAGS})
-            .where(F.col(f"change_{_LAGS[-1]}").isNotNull())
+            .withColumn("head", F.lag("temperature", depth).over(in_stretch).isNull())
+            .withColumn("tail", F.lead("temperature", depth).over(in_stretch).isNull())
+            .withColumns(inner)
             .groupBy(*keys)
-            .agg(F.count("*").alias("steps"), *products)
+            .agg(
+                F.count_if(~F.col("head")).alias("steps"),
+                *(F.sum(F.when(~F.col("head"), F.col(name))).alias(name) for name in inner),
+                *map(end, ("head", "tail")),
+            )
         )
 
+    def mean_with_openings(name: str) -> Column:
+        def add(total: Column, at: Column) -> Column:
+            return total + _products([F.col("joint")[at - n] for n in range(depth + 1)])[name]
+
+        total = F.aggregate("openings", F.zeroifnull(name), add)
+        return F.try_divide(total, "steps").alias(name)
+
     start = floor_time("event_time", stretch_seconds)
+    before = Window.partitionBy("sensor_id").orderBy("stretch_start").rowsBetween(-depth, -1)
+    places = F.transform("head", lambda _, at: F.size("joint") - F.size("head") + at)
     return (
         within_groups(usable_readings(readings).withColumn("stretch_start", start), keys, summarise)
-        .where((F.col("steps") >= min_steps) & is_finite(_PRODUCTS[0, 0]))
+        .withColumn("joint", F.concat(F.flatten(F.collect_list("tail").over(before)), "head"))
+        .withColumn("openings", F.filter(places, lambda at: at >= depth))
+        .withColumn("steps", F.col("steps") + F.size("openings"))
+        .select(*keys, "steps", *map(mean_with_openings, inner))
         .withColumn("stretch_end", add_seconds("stretch_start", stretch_seconds))
     )
 
@@ -65,13 +83,13 @@ def summarise_stretches(
 def fit_sequence_models(stretches: DataFrame, min_stretches: int = 5) -> DataFrame:
     """Per sensor with enough stretches: two weights, its ``usual_error`` and their ``spread``.
 
-    Each stretch enters the fit scaled to equal energy, and errors are summarised by quartiles, so
-    the anomalies among the training data cannot become the norm.
+    Each step enters the fit scaled by its stretch's energy, and errors are summarised by quartiles,
+    so the anomalies among the training data cannot become the norm.
     """
-    energy = F.col(
-        _PRODUCTS[0, 0]
-    ) + F.col(_PRODUCTS[1, 1]) + F.col(_PRODUCTS[2, 2]) + _RESOLUTION**2
-    c = {pair: F.avg(F.col(name) / energy) for pair, name in _PRODUCTS.items()}
+    energy = sum(F.col(_PRODUCTS[lag, lag]) for lag in _LAGS) + _RESOLUTION**2
+    stretches = stretches.where(is_finite(energy))
+    share = F.col("steps") / energy
+    c = {pair: F.sum(F.col(name) * share) / F.sum("steps") for pair, name in _PRODUCTS.items()}
     # The small constant keeps the equations solvable for a sensor that never changes.
     determinant = c[1, 1] * c[2, 2] - c[1, 2] ** 2 + 1e-6
     weights = stretches.groupBy("sensor_id").agg(
@@ -94,9 +112,12 @@ def fit_sequence_models(stretches: DataFrame, min_stretches: int = 5) -> DataFra
 def score_stretches(stretches: DataFrame, models: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Each stretch's error in degrees, and how many spreads it lies from the usual, either way.
 
-    The stretches of a sensor without a model get nulls.
+    Few steps can all be small by chance, so the spread widens for them, downwards above all. A
+    stretch without steps, or of a sensor without a model, gets nulls.
     """
-    distance = F.abs(F.log(F.col("prediction_error") / F.col("usual_error"))) / F.col("spread")
+    ratio = F.log(F.col("prediction_error") / F.col("usual_error"))
+    chance = F.try_divide(F.when(ratio < 0, _LOW_BY_CHANCE).otherwise(_HIGH_BY_CHANCE), "steps")
+    distance = F.abs(ratio) / F.greatest("spread", F.sqrt(chance))
     return (
         join_summary(stretches, models, ["sensor_id"])
         .withColumn("prediction_error", _prediction_error())
@@ -119,6 +140,11 @@ def unusual_stretches(readings: DataFrame) -> DataFrame:
     return score_stretches(stretches, fit_sequence_models(stretches))
 
 
+def _products(newest_first: list[Column]) -> dict[str, Column]:
+    changes = [newest_first[lag] - newest_first[lag + 1] for lag in _LAGS]
+    return {name: changes[i] * changes[j] for (i, j), name in _PRODUCTS.items()}
+
+
 def _prediction_error() -> Column:
     """The root mean square of ``change_0 - weight_1 * change_1 - weight_2 * change_2``."""
     factor = [F.lit(1.0), -F.col("weight_1"), -F.col("weight_2")]

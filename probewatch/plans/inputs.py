@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from probewatch.jobs.readings import readings_table
-from probewatch.models.forest import Forest, load_forest
+from probewatch.models.forest import Forest, load_forest, require_model
 from probewatch.operators.messages import parse_readings, well_formed_alerts
 from probewatch.sources.datasets import read_table, table_path
 from probewatch.sources.scratch import scratch_folder
@@ -34,9 +34,9 @@ def candidate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_formed_alerts(read_table(spark, data_dir, "alert_messages"))
 
 
-def deployed_model(spark: SparkSession, data_dir: str) -> Forest | None:
-    """The deployed forest, or None if it cannot be read."""
-    return load_forest(spark, table_path(data_dir, "forest_nodes"))
+def deployed_model(spark: SparkSession, data_dir: str) -> Forest:
+    """The deployed forest, which must be readable."""
+    return require_model(load_forest(spark, table_path(data_dir, "forest_nodes")))
 
 
 def scratch_table(spark: SparkSession, name: str) -> ParquetTable:

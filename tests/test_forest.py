@@ -7,10 +7,11 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from probewatch import schemas
-from probewatch.models import sensor_forests
+from probewatch.models import forest, sensor_forests
 from probewatch.models.forest import Forest, ModelNotLoadedError, gate, load_forest, with_scores
 from probewatch.models.sensor_forests import apply_sensor_forests, fit_sensor_forests
 from probewatch.models.training import Training, fit_forest
@@ -113,6 +114,29 @@ def test_a_missing_or_damaged_model_gives_a_warning(spark, tmp_path, caplog):
     assert caplog.text.count("No readable model") == 4
 
 
+def test_a_forest_of_over_a_million_nodes_gates_like_its_trees(spark, tmp_path, configure):
+    small = Forest(NODES, 0.55)
+    copies = small.to_table(spark).withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), F.lit(1_000_000 // len(NODES))))
+    )
+    ids = ("node_id", "tree_id", "left_id", "right_id")
+    renumbered = copies.withColumns({name: F.xxhash64("copy", name) for name in ids})
+    renumbered.drop("copy").write.parquet(path := str(tmp_path / "large"))
+    alerts = as_alerts(spark, np.vstack([USUAL[:40], SPIKES]))
+    assert_rows(gate(alerts, load_forest(spark, path)), as_tuples(gate(alerts, small)))
+
+    configure(forest.MAX_NODES_SETTING, 1000)
+    with pytest.raises(forest.ModelTooLargeError):
+        load_forest(spark, path)
+
+
+def test_a_failure_of_spark_is_not_taken_for_a_missing_model(spark, monkeypatch):
+    failing = Forest(NODES, 0.5).to_table(spark).where(F.raise_error("executor lost").isNull())
+    monkeypatch.setattr(forest, "read_parquet", lambda *_: failing)
+    with pytest.raises(PySparkException, match="executor lost"):
+        load_forest(spark, "anywhere")
+
+
 def test_without_a_model_the_gate_opens_and_prediction_fails(spark):
     alerts = as_alerts(spark, USUAL[:5])
     assert gate(alerts, None).count() == 5
@@ -171,6 +195,12 @@ def test_a_new_forest_broadly_agrees_with_the_deployed_one(spark, data_root):
     compared = modelling.retrain_and_compare(spark, f"{data_root}/sf0.01")
     means = dict(compared.groupBy("deployed_outlier").avg("new_score").collect())
     assert means[True] > means[False]
+    model, _ = fit_forest(stored_alerts(spark, f"{data_root}/sf0.01"))
+    retrained = with_scores(candidate_alerts(spark, f"{data_root}/sf0.01"), model)
+    assert_rows(
+        compared.select("message_id", "new_score", "new_outlier"),
+        as_tuples(retrained.select("message_id", "anomaly_score", "anomaly")),
+    )
 
 
 def test_every_candidate_gets_both_the_fleet_and_the_sensor_verdict(spark, data_root):
@@ -180,6 +210,16 @@ def test_every_candidate_gets_both_the_fleet_and_the_sensor_verdict(spark, data_
     assert_rows(complete, as_tuples(candidate_alerts(spark, data_dir).select("message_id")))
     assert compared.where(F.col("anomaly_score").isNull() & ~F.col("anomaly")).isEmpty()
 
+    rows = compared.join(candidate_alerts(spark, data_dir).drop("sensor_id"), "message_id")
+    by_sensor = dict(list(rows.toArrow().to_pandas().groupby("sensor_id")))
+    forests = fit_sensor_forests(stored_alerts(spark, data_dir))[0].collect()
+    judging = [own for own in forests if own["sensor_id"] in by_sensor]
+    assert judging
+    for own in judging:
+        alerts = by_sensor[own["sensor_id"]]
+        expected = Scorer(unpack_nodes(own["nodes"])).score(alerts[list(FEATURES)].to_numpy())
+        assert np.allclose(alerts["anomaly_score"], expected)
+
 
 def test_each_hour_trains_on_what_the_earlier_ones_sent(spark, data_root):
     data_dir = f"{data_root}/sf0.001"

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from probewatch.models import climates
 from probewatch.models.forecast import forecast_windows
-from probewatch.models.sequences import fit_sequence_models, score_stretches, summarise_stretches
+from probewatch.models.sequences import (
+    fit_sequence_models,
+    score_stretches,
+    summarise_stretches,
+    unusual_stretches,
+)
 from probewatch.plans import modelling
 from tests.builders import T0, at, frame, readings
 from tests.comparison import as_tuples, assert_rows
@@ -33,7 +38,7 @@ def test_climates_of_the_sample_fleet(spark, data_root):
 
 
 def test_iterations_over_all_sensors_repair_a_poor_start(spark, monkeypatch):
-    monkeypatch.setattr(climates, "_SEED_SENSORS", 2)
+    monkeypatch.setattr(climates, "_DRAW_PASSES", 0)
     sites = np.repeat([[-18, 60], [4, 85], [21, 40], [30, 70], [65, 15]], 40, axis=0)
     points = sites + np.random.default_rng(0).normal(0, 2, sites.shape)
     profiles = frame(spark, [(str(n), *point) for n, point in enumerate(points)], PROFILES)
@@ -42,6 +47,13 @@ def test_iterations_over_all_sensors_repair_a_poor_start(spark, monkeypatch):
     assert_rows(climates.cluster_profiles(profiles.repartition(7)), as_tuples(clustered))
 
 
+def test_ten_remote_sensors_among_a_hundred_thousand_are_not_overlooked(spark):
+    sites = np.repeat([[-18, 60], [4, 85], [21, 40], [30, 70], [65, 15]], 20_000, axis=0)
+    points = [*(sites + np.random.default_rng(0).normal(0, 2, sites.shape)), *[(6553.5, 50.0)] * 10]
+    profiles = frame(spark, [(str(n), *point) for n, point in enumerate(points)], PROFILES)
+    assert_good_clusters(climates.cluster_profiles(profiles))
+
+
 @pytest.mark.parametrize("temperatures", [[], [20.0], [20.0, 4.0, 20.0, 65.0]])
 def test_few_profiles_get_a_cluster_each(spark, temperatures):
     profiles = frame(spark, [(str(n), t, 40.0) for n, t in enumerate(temperatures)], PROFILES)
@@ -91,6 +103,20 @@ def test_planted_stretches_stand_out_among_held_out_ones(spark):
     assert_rows(unusual, [("calm", T0 + 300 * n) for n in (45, 50, 55)])
 
 
+def test_every_stretch_has_a_row_and_a_jump_between_two_is_found(spark):
+    noise = np.random.default_rng(3).normal(20, 0.2, 3000)
+    rows = [("usual", 3 * n, value + 30 * (n >= 2000)) for n, value in enumerate(noise)]
+    rows += [("slow", 30 * n, value) for n, value in enumerate(noise[:300])]
+    rows += [("rare", 400 * n, value + 30 * (n == 21)) for n, value in enumerate(noise[:22])]
+    scored = unusual_stretches(readings(spark, [*rows, ("once", 0, 1.0)]))
+    assert_rows(
+        scored.groupBy("sensor_id").agg(F.count("*"), F.sum("steps")),
+        [("usual", 30, 2997), ("slow", 30, 297), ("rare", 22, 19), ("once", 1, 0)],
+    )
+    unusual = scored.where("anomaly").select("sensor_id", "stretch_start")
+    assert_rows(unusual, [("usual", T0 + 6000), ("rare", T0 + 8400)])
+
+
 def test_few_stretches_of_the_sample_fleet_are_unusual(spark, data_root):
     scored = modelling.sequence_anomaly_model(spark, f"{data_root}/sf0.01")
     assert 0 < scored.agg(F.avg(F.col("anomaly").cast("int"))).first()[0] < 0.2
