@@ -22,16 +22,33 @@ TEMPERATURE_NAMES = {
 }
 
 
-def moments(value: ColumnOrName) -> list[Column]:
-    """Aggregates named ``MOMENTS`` of the non-null values.
+def moments(value: ColumnOrName, frame: WindowSpec | None = None) -> list[Column]:
+    """Aggregates named ``MOMENTS`` of the non-null values, per group or over a window frame.
 
     ``stddev`` is the sample standard deviation, null for fewer than two values.
     """
-    return _named(F.count(value), F.avg(value), F.stddev_samp(value), F.min(value), F.max(value))
+    aggregates = [of(value) for of in (F.count, F.avg, F.stddev_samp, F.min, F.max)]
+    return _named(*(each if frame is None else each.over(frame) for each in aggregates))
 
 
-def merged_moments(frame: WindowSpec | None = None) -> list[Column]:
-    """Aggregates that merge rows of ``MOMENTS``, per group or over a window frame.
+def joint_moments(first: Column, second: Column) -> list[Column]:
+    """The ``MOMENTS`` of two sets together, each given as a struct of its own and perhaps empty."""
+    parts = (first, second)
+    n = [F.zeroifnull(part["reading_count"]) for part in parts]
+    count, gap = n[0] + n[1], F.zeroifnull(second["mean"] - first["mean"])
+    share = F.try_divide(n[1], count)
+    within = sum(F.zeroifnull(p["stddev"] * p["stddev"] * (p["reading_count"] - 1)) for p in parts)
+    return _named(
+        count,
+        F.coalesce(first["mean"] + gap * share, second["mean"]),
+        F.when(count > 1, F.sqrt((within + gap * gap * n[0] * share) / (count - 1))),
+        F.least(first["low"], second["low"]),
+        F.greatest(first["high"], second["high"]),
+    )
+
+
+def merged_moments(frame: WindowSpec | None = None, counts: Column | None = None) -> list[Column]:
+    """Aggregates that merge rows of ``MOMENTS``, per group or frame; only where ``counts`` holds.
 
     The spread between the parts, sum(n * (m - mean)^2), is taken from covariances. Unlike a
     difference of squares, these keep their precision when the spread is tiny beside the mean.
@@ -40,13 +57,13 @@ def merged_moments(frame: WindowSpec | None = None) -> list[Column]:
     def over(aggregate: Column) -> Column:
         return aggregate if frame is None else aggregate.over(frame)
 
-    n, m = F.col("reading_count"), F.col("mean")
+    n, m, s, low, high = (F.col(c) if counts is None else F.when(counts, F.col(c)) for c in MOMENTS)
     count = over(F.sum(n))
     mean = F.try_divide(over(F.sum(n * m)), count)
-    within = over(F.sum(F.coalesce(F.col("stddev") * F.col("stddev") * (n - 1), F.lit(0.0))))
+    within = over(F.sum(F.coalesce(s * s * (n - 1), F.lit(0.0))))
     between = over(F.count(m)) * (over(F.covar_pop(n * m, m)) - mean * over(F.covar_pop(n, m)))
     stddev = F.when(count > 1, F.sqrt(F.greatest(within + between, F.lit(0.0)) / (count - 1)))
-    return _named(count, mean, stddev, over(F.min("low")), over(F.max("high")))
+    return _named(count, mean, stddev, over(F.min(low)), over(F.max(high)))
 
 
 def _named(count: Column, mean: Column, stddev: Column, low: Column, high: Column) -> list[Column]:

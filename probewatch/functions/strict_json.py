@@ -45,6 +45,9 @@ _STRING = f'"(?:{_ASCII}|{_MULTIBYTE}|{_ESCAPE})*"'
 _EXTRA_SCALAR = f'"{_ASCII}*"|{_NUMBER}|true|false|null'
 _EXTRA_DEPTH = 2
 
+_FLAT_MEMBER = rf'{_SPACE}"\w*+"{_SPACE}:{_SPACE}(?:"{_ASCII}*+"|{_NUMBER}|true|false|null){_SPACE}'
+_FLAT_OBJECT = rf"\A{_SPACE}\{{{_FLAT_MEMBER}(?:,{_FLAT_MEMBER}){{0,63}}\}}{_SPACE}\z"
+
 
 def read_keys(payload: ColumnOrName, keys: Mapping[str, str]) -> Column:
     """Read top-level keys, each expected to be a ``STRING`` or a ``NUMBER``.
@@ -71,21 +74,27 @@ def read_keys(payload: ColumnOrName, keys: Mapping[str, str]) -> Column:
     return read_json_keys(as_column(payload).cast("binary"))
 
 
+def blanked(payload: ColumnOrName) -> Column:
+    """A flat ASCII object with its strings emptied and its numbers zeroed; others unchanged.
+
+    The result has the same ``key_types``, and is the same for nearly all messages of a fleet.
+    """
+    text = as_column(payload).cast("string")
+    no_strings = F.regexp_replace(text, rf'("\w*+"){_SPACE}:{_SPACE}"[^"]*+"', '$1:""')
+    no_numbers = F.regexp_replace(no_strings, rf":{_SPACE}-?\d[\d.eE+-]*+", ":0")
+    return F.when(text.rlike(_FLAT_OBJECT), no_numbers.cast("binary")).otherwise(as_column(payload))
+
+
 def key_types(payload: ColumnOrName) -> Column:
     """The ``(key, type)`` of every top-level key; empty unless the payload is one object."""
 
     @F.arrow_udf("array<struct<key string, type string>>")
     def json_key_types(payloads: pa.Array) -> pa.Array:
-        shapes: dict[tuple, int] = {}
-        shape_numbers = [
-            shapes.setdefault((tuple(members), tuple(map(type, members.values()))), len(shapes))
-            for members in (found or {} for found in _objects(payloads))
-        ]
         entries = [
-            [(_utf8(key), _TYPE_NAMES[kind]) for key, kind in zip(*shape)] for shape in shapes
+            [(_utf8(key), _TYPE_NAMES[type(value)]) for key, value in (members or {}).items()]
+            for members in _objects(payloads)
         ]
-        entry = pa.struct([("key", pa.string()), ("type", pa.string())])
-        return pa.array(entries, pa.list_(entry)).take(pa.array(shape_numbers, pa.int32()))
+        return pa.array(entries, pa.list_(pa.struct({"key": pa.string(), "type": pa.string()})))
 
     return json_key_types(as_column(payload).cast("binary"))
 

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from probewatch.functions.columns import TOLERANCE, exceeds, is_finite, one_or_both
-from probewatch.functions.moments import merged_moments, moments
+from probewatch.functions.columns import TOLERANCE, evaluated_once, exceeds, is_finite, one_or_both
+from probewatch.functions.moments import MOMENTS, joint_moments, merged_moments, moments
 from probewatch.functions.times import MICROS, add_seconds, floor_time
 from probewatch.operators.quantiles import crowded_quantiles
 from probewatch.operators.scoring import (
@@ -29,6 +30,7 @@ from probewatch.sources.scratch import stage
 _NORMAL_MAD = 0.6745
 _LOOKBACKS_PER_BLOCK = 20
 
+_FrameMoments = Callable[[Column, WindowSpec], list[Column]]
 _CLIPPED = (
     "sensor_id string, rounds bigint, kept_count bigint, removed_count bigint, mean_temp double, "
     "stddev_temp double"
@@ -38,23 +40,43 @@ _CLIPPED = (
 def detect_rolling(readings: DataFrame, rules: Detection = DEFAULT_DETECTION) -> DataFrame:
     """Alerts against each reading's own past: its sensor's readings in ``[t - window, t)``.
 
-    The frame slides within blocks of time, each of which also gets the end of the one before. In
-    a crowded block it slides over one row of moments per instant instead of over the readings.
+    Such a past is the end of one tumbling window and the start of the next. Running moments give
+    both in linear time, however dense the readings. They run within blocks of time, each of which
+    also gets the end of the one before; in a crowded block over one row per instant.
     """
     block_seconds = rules.window_seconds * _LOOKBACKS_PER_BLOCK
     own_block = floor_time("event_time", block_seconds)
     reached_block = floor_time(add_seconds("event_time", rules.window_seconds), block_seconds)
     keys = ["sensor_id", "block"]
-    past = Window.partitionBy(*keys).orderBy("at").rangeBetween(-rules.window_seconds * MICROS, -1)
+    length = rules.window_seconds * MICROS
+
+    def with_past(rows: DataFrame, summarise: _FrameMoments) -> DataFrame:
+        # A row's echo comes one window later, and is in the past of the rows up to itself there.
+        timeline = rows.repartition(*keys).withColumn("echo", F.explode(F.lit([False, True])))
+        place = F.col("at") + F.when(F.col("echo"), length).otherwise(0)
+        placed = timeline.withColumns({"place": place, "window": place - F.pmod(place, length)})
+        window = Window.partitionBy(*keys, "window")
+        earlier = window.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+        sides = F.struct(
+            F.struct(*summarise(~F.col("echo"), earlier)).alias("start"),
+            F.struct(*summarise(F.col("echo"), window.orderBy(F.desc("place")))).alias("end"),
+        )
+        past = F.struct(*joint_moments(F.col("sides.start"), F.col("sides.end")))
+        return (
+            placed.withColumn("sides", sides)
+            .where(~F.col("echo"))
+            .withColumn("sides", evaluated_once(F.col("sides")))
+            .withColumn("past", evaluated_once(past))
+            .select(*rows.drop(*MOMENTS).columns, "past.*")
+        )
 
     def over_readings(rows: DataFrame) -> DataFrame:
-        # A frame is added up value by value, which leaves equal values a deviation of exactly 0.
-        aggregates = {"reading_count": F.count, "mean": F.avg, "stddev": F.stddev_samp}
-        return rows.withColumns({n: of(rules.measure).over(past) for n, of in aggregates.items()})
+        measure = F.col(rules.measure)
+        return with_past(rows, lambda counts, frame: moments(F.when(counts, measure), frame))
 
     def over_instants(rows: DataFrame) -> DataFrame:
         instants = rows.groupBy(*keys, "at").agg(*moments(rules.measure))
-        baselines = instants.select(*keys, "at", *merged_moments(past)).drop("low", "high")
+        baselines = with_past(instants, lambda counts, frame: merged_moments(frame, counts))
         return join_summary(rows, baselines, [*keys, "at"])
 
     blocks = (

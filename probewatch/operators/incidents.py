@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probewatch.functions.columns import finite_or_null, is_finite
 from probewatch.functions.severity import is_critical, severity_name, severity_rank
-from probewatch.functions.times import HOUR, add_seconds, floor_time, seconds_between
+from probewatch.functions.times import HOUR, MICROS, floor_time, seconds_between
 from probewatch.operators.scoring import placed_readings, usable_readings
 from probewatch.operators.skew import join_summary, running_max, top_k, with_running
 
@@ -40,42 +40,55 @@ def reconcile(alerts: DataFrame, readings: DataFrame) -> DataFrame:
 def surroundings(alerts: DataFrame, readings: DataFrame, seconds: int = 60) -> DataFrame:
     """Per alert: its sensor's temperatures in the ``seconds`` before and after it, and their peak.
 
-    Both sides shrink to one row per sensor and instant, and meet only within spans of time that
-    overlap. The work per alert is thus bounded by the clock, however busy the sensor.
+    Time is cut into periods of that length, so either side of an alert is the end of one period
+    and the start of the next. Readings shrink to one row per instant, and the alerts read their
+    parts off running totals in both directions. The work is linear, however busy the sensor.
     """
-    span = 2 * seconds
+    length, at = seconds * MICROS, F.unix_micros("event_time")
+    period = at - F.pmod(at, length)
     measured = (
         usable_readings(readings)
-        .groupBy("sensor_id", F.col("event_time").alias("measured_at"))
+        .groupBy("sensor_id", period.alias("period"), at.alias("at"))
         .agg(
             F.count("*").alias("readings"),
             F.sum("temperature").alias("total"),
             F.max("temperature").alias("peak"),
         )
-        .withColumn("span", floor_time("measured_at", span))
     )
-    ends = [floor_time(add_seconds("event_time", shift), span) for shift in (-seconds, seconds)]
-    alerted = (
-        placed_readings(alerts)
-        .select(*_INSTANT)
-        .distinct()
-        .withColumn("span", F.explode(F.array(*ends)))
+
+    def part(side: str, periods_on: int, offset: int, to_end: bool) -> Column:
+        return F.struct(
+            F.lit(side).alias("side"),
+            (period + periods_on * length).alias("period"),
+            (at + offset).alias("at"),
+            F.lit(to_end).alias("to_end"),
+        )
+
+    parts = F.array(
+        part("before", -1, -length, to_end=True),
+        part("before", 0, -1, to_end=False),
+        part("peak", 0, 0, to_end=False),
+        part("after", 0, 1, to_end=True),
+        part("after", 1, length, to_end=False),
     )
-    offset = seconds_between("event_time", "measured_at")
+    asked = placed_readings(alerts).select(*_INSTANT).distinct().select("*", F.inline(parts))
+    window = Window.partitionBy("sensor_id", "period")
 
-    def side(name: str, condition: Column) -> list[Column]:
-        count, total = (F.sum(F.when(condition, F.col(c))) for c in ("readings", "total"))
+    def running(aggregate: Column) -> Column:
+        backwards = aggregate.over(window.orderBy(F.desc("at")))
+        return F.when(F.col("to_end"), backwards).otherwise(aggregate.over(window.orderBy("at")))
+
+    def side(name: str) -> list[Column]:
+        count, total = (F.sum(F.when(F.col("side") == name, F.col(c))) for c in ("readings", "total"))
         return [count.alias(f"{name}_count"), (total / count).alias(f"{name}_mean")]
 
+    totals = {"readings": F.sum, "total": F.sum, "peak": F.max}
     context = (
-        measured.join(alerted.hint("shuffle_hash"), ["sensor_id", "span"])
-        .where(F.abs(offset) <= seconds)
+        measured.unionByName(asked, allowMissingColumns=True)
+        .select(*_INSTANT, "side", *(running(of(name)).alias(name) for name, of in totals.items()))
+        .where(F.col("side").isNotNull())
         .groupBy(*_INSTANT)
-        .agg(
-            *side("before", offset < 0),
-            *side("after", offset > 0),
-            F.max("peak").alias("peak_temp"),
-        )
+        .agg(*side("before"), *side("after"), F.max("peak").alias("peak_temp"))
     )
     per_alert = join_summary(alerts.select("alert_id", *_INSTANT), context, _INSTANT)
     return per_alert.drop(*_INSTANT).fillna({"before_count": 0, "after_count": 0})

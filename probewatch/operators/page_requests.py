@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from probewatch.functions.columns import one_or_both
 from probewatch.functions.severity import is_critical
 from probewatch.operators.pages import PAGE_LENGTH, newest_first
-from probewatch.operators.skew import join_null_safe, running_max, running_sum, top_k, with_running
+from probewatch.operators.skew import (
+    join_null_safe,
+    map_side_limit,
+    running_max,
+    running_sum,
+    top_k,
+    with_running,
+)
+from probewatch.sources.scratch import stage
 from probewatch.sources.tables import Sink
 
 log = logging.getLogger(__name__)
@@ -44,7 +52,7 @@ def answer_requests(
         refusals.append(refused_requests(requests))
 
     asked = _accepted(requests).where(F.col("page_length") > 0)
-    pages = top_k(_by_filter(alerts, asked), _FILTER, newest_first(), longest or 0, "page_position")
+    pages = _pages(alerts, asked, longest or 0)
     # Joining tier by tier keeps one very long page from being scanned for every short one.
     tiers = asked.withColumn("_tier", F.explode(F.sequence(F.lit(0), _tier("page_length"))))
     return (
@@ -92,6 +100,18 @@ def _accepted(requests: DataFrame) -> DataFrame:
     ).where(F.col("page_length") >= 0)
 
 
+def _pages(alerts: DataFrame, asked: DataFrame, longest: int) -> DataFrame:
+    """Each filter's newest alerts. Only filters with a very long page are sorted in full."""
+    short = min(longest, map_side_limit(alerts.sparkSession))
+    pages = top_k(_by_filter(alerts, asked), _FILTER, newest_first(), short, "page_position")
+    if short == longest:
+        return pages
+    long = stage(asked.where(F.col("page_length") > short).select(*_FILTER).distinct())
+    matching = _by_filter(alerts, long).join(long, _FILTER, "semi")
+    rest = top_k(matching, _FILTER, newest_first(), longest, "page_position")
+    return pages.unionByName(rest.where(F.col("page_position") > short))
+
+
 def _by_filter(alerts: DataFrame, asked: DataFrame) -> DataFrame:
     """A copy of each alert for every filter it matches, save for sensors that nobody asked for."""
     sensors = asked.select("sensor_filter", F.col("sensor_filter").alias("sensor_id")).distinct()

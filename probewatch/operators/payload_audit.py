@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.functions.strict_json import key_types
+from probewatch.functions.strict_json import blanked, key_types
 from probewatch.operators.messages import READING_KEYS, validate_messages
 
 
@@ -26,13 +26,23 @@ def rejects_per_sensor(messages: DataFrame) -> DataFrame:
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """Per top-level key and JSON type: how many messages carry it, and from when to when."""
-    fields = messages.select("arrived_at", F.inline_outer(key_types("payload"))).dropna()
+    """Per top-level key and JSON type: how many messages carry it, and from when to when.
+
+    Messages are counted by shape first, so only the distinct shapes are parsed.
+    """
+    shapes = messages.groupBy(blanked("payload").alias("shape")).agg(
+        F.count("*").alias("messages"), *_first_and_last_arrival()
+    )
+    fields = shapes.select("*", F.inline_outer(key_types("shape"))).dropna(subset=["key"])
     return fields.groupBy(
         F.col("key").alias("field_name"),
         F.col("type").alias("json_type"),
         F.col("key").isin(*READING_KEYS).alias("in_schema"),
-    ).agg(F.count("*").alias("message_count"), *_first_and_last_arrival())
+    ).agg(
+        F.sum("messages").alias("message_count"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
 
 
 def _first_and_last_arrival() -> list[Column]:

@@ -165,6 +165,11 @@ def with_running_in_slices(
     return rows.drop("_slice")
 
 
+def map_side_limit(spark: SparkSession) -> int:
+    """The largest ``k`` for which ``top_k`` cuts groups down before the shuffle."""
+    return int(spark.conf.get(_MAP_SIDE_LIMIT_SETTING))
+
+
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int, position: str
 ) -> DataFrame:
@@ -173,7 +178,7 @@ def top_k(
     For a small ``k`` Spark cuts every group to ``k`` rows per task before the shuffle. For a
     larger one it would not, so the rows are counted off by ``with_running`` instead.
     """
-    if k <= int(rows.sparkSession.conf.get(_MAP_SIDE_LIMIT_SETTING)):
+    if k <= map_side_limit(rows.sparkSession):
         window = Window.partitionBy(*keys).orderBy(*order)
         numbered = rows.withColumn(position, F.row_number().over(window))
     else:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.functions.columns import exceeds
-from probewatch.functions.moments import moments
+from probewatch.functions.columns import exceeds, one_or_both
+from probewatch.functions.moments import merged_moments, moments
 from probewatch.functions.severity import SEVERITIES, is_critical
-from probewatch.functions.times import HOUR, floor_time, seconds_between
+from probewatch.functions.times import HOUR, add_seconds, floor_time, seconds_between
 from probewatch.models.forest import Forest, with_scores
 from probewatch.operators.cooldown import COOLDOWN_SECONDS, sent_alerts
 from probewatch.operators.quantiles import overall_quantiles
@@ -19,12 +19,15 @@ from probewatch.operators.scoring import (
     DEFAULT_DETECTION,
     WINDOW_KEYS,
     Detection,
-    score_against,
     usable_readings,
     windows_touching,
+    with_severity,
 )
+from probewatch.operators.skew import join_summary
 from probewatch.sources.scratch import stage
 
+_MERGE_GROUPS = 32
+
 
 def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Per ``|z|`` threshold: the scores above it, their share and their distinct sensors."""
@@ -50,17 +53,39 @@ def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float]) -> DataFram
 def sweep_window_sizes(
     readings: DataFrame, sizes: Sequence[int], rules: Detection = DEFAULT_DETECTION
 ) -> DataFrame:
-    """Per window length in seconds and severity: the scores and their distinct sensors."""
-    size = F.col("window_seconds")
-    sized = usable_readings(readings, rules.measure).withColumn(
-        "window_seconds", F.explode(F.lit(sorted(set(sizes))))
+    """Per window length in seconds and severity: the scores and their distinct sensors.
+
+    The moments of the lengths' common divisor are merged upwards, and gathered per span of the
+    longest. Each reading is then shuffled once, and looks all its windows up in its span.
+    """
+    size, sizes = F.col("window_seconds"), sorted(set(sizes))
+    each_size = F.explode(F.lit(sizes))
+    window_key = F.unix_seconds("window_start") * (sizes[-1] + 1) + size
+    ends = [floor_time(end, sizes[-1]) for end in ("window_start", add_seconds("window_start", size))]
+    usable = usable_readings(readings, rules.measure)
+    entries = F.collect_list(F.struct(window_key, F.struct("mean", "stddev")))
+    spans = (
+        usable.groupBy("sensor_id", floor_time("event_time", math.gcd(*sizes)).alias("part"))
+        .agg(*moments(rules.measure))
+        .withColumn("window_seconds", each_size)
+        .groupBy("sensor_id", size, floor_time("part", size).alias("window_start"))
+        .agg(*merged_moments())
+        .withColumn("span", one_or_both(*ends))
+        .groupBy("sensor_id", "span")
+        .agg(F.map_from_entries(entries).alias("windows"))
     )
     own = floor_time("event_time", size)
     scoring = windows_touching("event_time", size) if rules.score_boundary_twice else own
-    keys = ["window_seconds", *WINDOW_KEYS]
-    statistics = sized.withColumn("window_start", own).groupBy(*keys).agg(*moments(rules.measure))
+    in_spans = usable.withColumn("span", floor_time("event_time", sizes[-1]))
+    compared = (
+        join_summary(in_spans, spans, ["sensor_id", "span"], "inner")
+        .withColumn("window_seconds", each_size)
+        .withColumn("window_start", scoring)
+        .select("sensor_id", size, rules.measure, F.inline(F.array(F.col("windows")[window_key])))
+        .where(F.col("mean").isNotNull())
+    )
     return (
-        score_against(sized.withColumn("window_start", scoring), statistics, rules, keys)
+        with_severity(compared, rules)
         .groupBy("window_seconds", "severity")
         .agg(F.count("*").alias("score_count"), F.count_distinct("sensor_id").alias("sensor_count"))
     )
@@ -116,18 +141,32 @@ def sweep_contamination(
 def propose_bounds(
     scored: DataFrame, quantiles: Sequence[float], accuracy: int = 20_000
 ) -> DataFrame:
-    """Per severity, a ``z_bound`` at that quantile of all ``|z|``, its rank off by n / accuracy."""
-    bounds = F.percentile_approx(F.abs("z_score"), list(quantiles), accuracy)
+    """Per severity, a ``z_bound`` at that quantile of all ``|z|``, its rank off by 3n / accuracy.
+
+    The tasks' sketches are merged in a few groups. Each of those passes on a grid of its quantiles,
+    so the last step sees a fixed number of weighted points.
+    """
+    points = accuracy // 2
+    shares = " ".join(str(number / points) for number in range(1, points + 1))
+    grid = F.split(F.lit(shares), " ").cast("array<double>")
+    everything = Window.orderBy("z").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = (
+        scored.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("n"), F.percentile_approx(F.abs("z_score"), grid, accuracy).alias("z"))
+        .select("n", F.explode("z").alias("z"))
+        .withColumn("share", F.sum("n").over(Window.orderBy("z")) / F.sum("n").over(everything))
+    )
     return _one_row_each(
-        scored,
+        ranked,
         (
             {
                 "severity": F.lit(severity),
                 "target_quantile": F.lit(quantile),
-                "reading_count": F.count("*"),
-                "z_bound": bounds[number],
+                "reading_count": F.call_function("div", _total("n"), F.lit(points)),
+                "z_bound": F.min(F.when(F.col("share") >= quantile, F.col("z"))),
             }
-            for number, (severity, quantile) in enumerate(zip(SEVERITIES, quantiles, strict=True))
+            for severity, quantile in zip(SEVERITIES, quantiles, strict=True)
         ),
     )
 
