@@ -13,8 +13,16 @@ from probewatch.operators.cooldown import COOLDOWN_SECONDS
 from probewatch.operators.messages import notifications, well_formed_alerts
 from probewatch.operators.scoring import score_usable, threshold_anomalies
 from probewatch.operators.triage import highest_alert_id, sent_after_restore, with_alert_ids
+from probewatch.sources.layouts import in_layout_of
 from probewatch.sources.scratch import stage
-from probewatch.sources.tables import ParquetTable, Sink, Table, in_layout_of
+from probewatch.sources.tables import ParquetTable, Sink, Table
+
+
+def anomaly_rows(scored: DataFrame, threshold: float, *origin: str) -> DataFrame:
+    """The scored readings beyond ``threshold`` deviations, as rows of the anomaly table."""
+    metrics = ("sensor_id", "event_time", "window_start", "temperature", "mean", "stddev", "z_score")
+    found = threshold_anomalies(scored, threshold).select(*origin, *metrics)
+    return found.withColumnsRenamed(TEMPERATURE_NAMES)
 
 
 def store_anomalies(
@@ -24,13 +32,7 @@ def store_anomalies(
 
     Name the run by a ``token``, such as the day it covers, to make repeating it add nothing.
     """
-    found = (
-        threshold_anomalies(score_usable(readings), threshold)
-        .select(
-            "sensor_id", "event_time", "window_start", "temperature", "mean", "stddev", "z_score"
-        )
-        .withColumnsRenamed(TEMPERATURE_NAMES)
-    )
+    found = anomaly_rows(score_usable(readings), threshold)
     anomalies.create(found.schema)
     anomalies.append(found, token)
 

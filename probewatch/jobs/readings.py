@@ -18,12 +18,18 @@ from probewatch.operators.messages import (
 from probewatch.operators.scoring import placed_readings
 from probewatch.operators.skew import join_null_safe
 from probewatch.schemas import READING_FIELDS
+from probewatch.sources.layouts import in_layout_of
 from probewatch.sources.scratch import stage
-from probewatch.sources.tables import ParquetTable, in_layout_of
+from probewatch.sources.tables import ParquetTable
 
 DATE = "reading_date"
 EXPIRY = "expiry"
 
+# A message id means something only together with its source.
+TOPIC, ARCHIVE = "topic", "archive"
+_ORIGIN = ["source", "message_id"]
+_FILE_ORDER = [DATE, "sensor_id", "event_time"]
+
 
 def readings_table(spark: SparkSession, path: str) -> ParquetTable:
     """The table at ``path``, split by date if it has yet to be created."""
@@ -40,31 +46,33 @@ def with_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn(DATE, utc_date("event_time"))
 
 
-def as_stored(parsed: DataFrame) -> DataFrame:
+def as_stored(parsed: DataFrame, source: str = TOPIC) -> DataFrame:
     """Parsed messages as rows of the readings table."""
-    return with_date(parsed.select("message_id", *READING_FIELDS))
+    return with_date(parsed.select(F.lit(source).alias("source"), "message_id", *READING_FIELDS))
 
 
-def backfill(messages: DataFrame, readings: ParquetTable, quarantine: ParquetTable) -> None:
+def backfill(
+    messages: DataFrame, readings: ParquetTable, quarantine: ParquetTable, source: str = ARCHIVE
+) -> None:
     """Validate archived device messages, store their readings and quarantine the rejected ones.
 
-    A message whose id is stored already is left out, so archives may overlap. An archive that has
-    been loaded as a whole is recognised by its ids and times, without parsing it again.
+    Every load validates every message, so one whose payload has been repaired gets in. One that is
+    stored already under this ``source`` is left out: archives that share their ids may overlap, and
+    those that do not need a name each.
     """
-    receipt = ["message_id", "arrived_at"]
-    count, checksum = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*receipt)))).first()
-    token = f"backfill_{count}_{checksum}"
-    if readings.holds(token) and quarantine.holds(token):
-        return
     rejected_payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
     validated = stage(validate_messages(messages).withColumn("payload", rejected_payload))
-    accepted, rejected = as_stored(valid_messages(validated)), rejected_messages(validated)
+    accepted, rejected = as_stored(valid_messages(validated), source), rejected_messages(validated)
     if readings.exists():
-        accepted = accepted.join(_on_dates_of(accepted, readings.read()), "message_id", "anti")
+        stored = _on_dates_of(accepted, readings.read())
+        identity = _ORIGIN if "source" in stored.columns else ["message_id", *READING_FIELDS]
+        new = join_null_safe(accepted, stored.select(*identity), identity, "anti")
+        accepted = in_layout_of(stored, new)
     if quarantine.exists():
+        receipt = ["message_id", "arrived_at", "reject_reason"]
         rejected = rejected.join(quarantine.read(), receipt, "anti")
-    readings.append(accepted, token)
-    quarantine.append(rejected, token)
+    readings.append(accepted)
+    quarantine.append(rejected)
 
 
 def merge_replay(messages: DataFrame, readings: ParquetTable) -> DataFrame:
@@ -84,18 +92,40 @@ def merge_replay(messages: DataFrame, readings: ParquetTable) -> DataFrame:
     seconds = replayed.select("event_time").distinct()
     known = stored.join(seconds, "event_time", "semi").distinct()
     missing = stage(join_null_safe(replayed, known, READING_FIELDS, "anti"))
-    readings.append(in_layout_of(readings.read(), missing))
+    readings.append(in_layout_of(readings.read(), as_stored(missing)))
     return missing.select("message_id", *READING_FIELDS, "source_copies")
 
 
 def compact(readings: DataFrame, compacted: ParquetTable, quarantine: ParquetTable) -> None:
     """Rewrite readings as distinct rows with their ``copies``; set aside those that lack a place.
 
-    Both outputs replace what an earlier run wrote. Files are sorted by sensor and time.
+    Both outputs replace what an earlier run wrote. Files are sorted by sensor and time. If the
+    readings come from ``compacted`` itself, it keeps its columns, and the quarantine its rows.
     """
-    quarantine.replace(readings.where(F.col("sensor_id").isNull() | F.col("event_time").isNull()))
-    distinct = placed_readings(readings).groupBy(*READING_FIELDS).agg(F.count("*").alias("copies"))
-    compacted.replace(with_date(distinct).sortWithinPartitions(DATE, "sensor_id", "event_time"))
+    version, in_place = compacted.version_read_by(readings), compacted.is_read_by(readings)
+    unplaced = readings.where(F.col("sensor_id").isNull() | F.col("event_time").isNull())
+    if in_place:
+        quarantine.append(unplaced, f"compaction_{version.replace('.', '_')}")
+    else:
+        quarantine.replace(unplaced)
+
+    copies = F.coalesce("copies", F.lit(1)) if "copies" in readings.columns else F.lit(1)
+    figures = [F.sum(copies).alias("copies")]
+    if origin := [name for name in _ORIGIN if name in readings.columns]:
+        figures += [F.min(F.struct(*origin))[name].alias(name) for name in origin]
+    distinct = with_date(placed_readings(readings).groupBy(*READING_FIELDS).agg(*figures))
+    if compacted.exists():
+        distinct = in_layout_of(compacted.read(), distinct)
+    compacted.replace(distinct.sortWithinPartitions(*_FILE_ORDER), version=version)
+    compacted.free_hidden()
+
+
+def merge_small_files(readings: ParquetTable) -> None:
+    """Rewrite the table into files of a good size. No row changes, and a stream may append."""
+    version = readings.version()
+    merged = readings.read(version).hint("rebalance", DATE).sortWithinPartitions(*_FILE_ORDER)
+    readings.replace(merged, version=version)
+    readings.free_hidden()
 
 
 def expire(raw: ParquetTable, hourly: ParquetTable, cutoff: datetime) -> None:
@@ -104,7 +134,8 @@ def expire(raw: ParquetTable, hourly: ParquetTable, cutoff: datetime) -> None:
     Summaries are stored first, in a partition named after the number of expiries that the raw
     table has completed. A run that follows a stop between the two steps thus replaces that
     partition rather than adding to it. Dates after the cutoff are neither read nor written, and
-    rows that a stream appends meanwhile are left for the next run.
+    rows that a stream appends meanwhile are left for the next run. Of the expired files, those that
+    ``raw`` itself wrote are deleted; its ``hidden_folders`` are the ones left to their owner.
     """
     version, completed = raw.version(), raw.count_commits("expiry_*")
     affected = raw.read(version).where(F.col(DATE) <= cutoff.astimezone(UTC).date())
@@ -129,6 +160,7 @@ def expire(raw: ParquetTable, hourly: ParquetTable, cutoff: datetime) -> None:
     if dates := _dates(summarised.select(utc_date("hour_start").alias(DATE))):
         kept = affected.where(F.col(DATE).isin(dates) & ~is_expired)
         raw.replace_partitions(kept, f"expiry_{completed}", map(date.isoformat, dates), version)
+        raw.free_hidden()
 
 
 def retention_report(raw: DataFrame, hourly: DataFrame) -> DataFrame:

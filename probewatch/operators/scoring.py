@@ -110,6 +110,12 @@ def score_against(
     return with_severity(join_summary(windowed, summary, keys, "inner"), rules)
 
 
+def score_within_windows(windowed: DataFrame, rules: Detection = DEFAULT_DETECTION) -> DataFrame:
+    """Score usable readings that name a ``window_start`` by those of them inside that window."""
+    inside = windowed.where(F.col("event_time") < rules.window_end())
+    return score_against(windowed, window_statistics(inside, rules), rules)
+
+
 def score(readings: DataFrame, rules: Detection = DEFAULT_DETECTION) -> DataFrame:
     """Every placed reading with its window's statistics, ``z_score`` and ``severity``.
 
@@ -135,6 +141,13 @@ def detect(readings: DataFrame, rules: Detection = DEFAULT_DETECTION) -> DataFra
     return only_alerts(score_usable(readings, rules))
 
 
+def detect_on_time(readings: DataFrame, rules: Detection = DEFAULT_DETECTION) -> DataFrame:
+    """``detect`` as it happens live: a window knows only what had ``arrived_at`` its closing."""
+    windowed = usable_readings(readings, rules.measure).select("*", rules.scoring_window())
+    on_time = windowed.where(F.col("arrived_at") < rules.closing_time())
+    return only_alerts(score_within_windows(on_time, rules))
+
+
 def threshold_anomalies(scored: DataFrame, threshold: float = 2.0) -> DataFrame:
     """The scored readings more than ``threshold`` deviations from their window's mean."""
     return scored.where(exceeds(F.abs("z_score"), threshold))

@@ -11,6 +11,9 @@ ALERTS = (
 )
 ALERT_FIELDS = ("sensor_id", "temperature", "z_score", "severity", "event_time")
 
+OUTCOMES = (
+    "message_id bigint, arrived_at timestamp, sensor_id string, severity string, outcome string"
+)
 NOTIFICATIONS = "alert_id bigint, chat_id string, message_text string"
 
 ALERT_REQUESTS = (

@@ -19,6 +19,10 @@ class Folder:
         """The full path of an entry; the empty name is the folder itself."""
         return f"{self.path}/{name}" if name else self.path
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, quoted as Spark quotes the files it reads."""
+        return self._fs.makeQualified(self._at("")).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._at(name))
@@ -55,6 +59,12 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {self.child(name)} to {self.child(new_name)}")
 
+    def set_time(self, name: str, epoch_millis: int) -> None:
+        """Set when a file was last modified, or fail where the file system keeps no such choice."""
+        self._fs.setTimes(self._at(name), epoch_millis, -1)
+        if self._fs.getFileStatus(self._at(name)).getModificationTime() != epoch_millis:
+            raise OSError(f"Could not set the time of {self.child(name)}")
+
     def remove(self, name: str = "") -> None:
         """Delete an entry that the caller itself has written."""
         self._fs.delete(self._at(name), True)

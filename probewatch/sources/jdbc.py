@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from probewatch.sources.layouts import fitted_to
 from probewatch.sources.tables import Table, no_rows
 
 
@@ -18,7 +19,7 @@ class JdbcTable(Table):
     Args:
         options: Spark's JDBC options: credentials, ``numPartitions`` to bound the connections,
             ``partitionColumn`` with its bounds for parallel reads.
-        column_names: What an existing table calls our columns, such as ``{"event_time": "time"}``.
+        column_names: What an existing table calls our columns, where ``layouts`` cannot tell.
     """
 
     def __init__(
@@ -39,10 +40,9 @@ class JdbcTable(Table):
         self._write(no_rows(self.spark, schema), "ignore")
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Insert the rows, leaving out the columns that the table does not have."""
+        """Insert the rows ``fitted_to`` the table. The database fills its other columns."""
         self.create(rows.schema)
-        stored = self.read().columns
-        self._write(rows.select(*(name for name in rows.columns if name in stored)), "append")
+        self._write(fitted_to(self.read().columns, rows), "append")
 
     def read(self) -> DataFrame:
         """The table; Spark pushes filters and the choice of columns to the database."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from probewatch.sources.jdbc import JdbcTable
+from probewatch.sources.layouts import fitted_to, in_layout_of, stored_names, with_our_names
 from probewatch.sources.tables import ParquetTable, Table, read_parquet
 from probewatch.sources.topics import FileTopic, KafkaTopic
 
@@ -20,6 +21,37 @@ DISORDER_SETTING = "spark.probewatch.disorderSeconds"
 _KAFKA, _JDBC = "kafka://", "jdbc:"
 
 
+class FittedTable(Table):
+    """A table that may predate the job, used under our column names and written in its own layout.
+
+    Columns of the table that new rows lack are left to it if it ``fills_columns``, else null.
+    """
+
+    def __init__(self, table: Table, fills_columns: bool):
+        self._table, self._fills_columns = table, fills_columns
+
+    def create(self, schema: StructType) -> None:
+        """Create the table if it is absent, and fail now if it could not take such rows."""
+        self._table.create(schema)
+        stored_names(self._table.read().columns, schema.names)
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
+        """Add the rows ``fitted_to`` the table."""
+        if not self._fills_columns:
+            self._table.create(rows.schema)
+            stored = self._table.read()
+            rows = in_layout_of(stored, fitted_to(stored.columns, rows))
+        self._table.append(rows, token)
+
+    def holds(self, token: str) -> bool:
+        """Whether the write with this token is known to be complete."""
+        return self._table.holds(token)
+
+    def read(self) -> DataFrame:
+        """The rows stored so far."""
+        return with_our_names(self._table.read())
+
+
 def open_topic(spark: SparkSession, location: str) -> FileTopic | KafkaTopic:
     """The topic at a location."""
     disorder = spark.conf.get(DISORDER_SETTING, None)
@@ -35,11 +67,12 @@ def open_topic(spark: SparkSession, location: str) -> FileTopic | KafkaTopic:
 def open_table(spark: SparkSession, location: str, partition_by: str | None = None) -> Table:
     """The table at a location. ``partition_by`` applies to a Parquet table yet to be created."""
     if not location.startswith(_JDBC):
-        return ParquetTable(spark, location, partition_by)
+        return FittedTable(ParquetTable(spark, location, partition_by), fills_columns=False)
     url, _, name = location.rpartition("#")
     if not (url and name):
         raise ValueError("Expected a JDBC URL followed by #TABLE")
-    return JdbcTable(spark, url, name, _options(spark, "jdbc"), _options(spark, "jdbcColumn"))
+    table = JdbcTable(spark, url, name, _options(spark, "jdbc"), _options(spark, "jdbcColumn"))
+    return FittedTable(table, fills_columns=True)
 
 
 def read_location(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -12,16 +12,19 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Protocol
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from probewatch.sources.files import Folder
+from probewatch.sources.layouts import with_our_names
 
 _DEFINITION = "_table.json"
 _APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
+_MOST_FRAGMENTS = 16
 
 
 class Sink(Protocol):
@@ -84,23 +87,40 @@ class ParquetTable(Table):
         newest = self._folder.last_match("commit=*")
         return _version_of(newest) if newest else _version(0, 0)
 
+    def is_read_by(self, rows: DataFrame) -> bool:
+        """Whether the rows are computed from files of this table."""
+        return bool(self._versions_in(rows))
+
+    def version_read_by(self, rows: DataFrame) -> str:
+        """The newest state whose files the rows are computed from, or else the present one."""
+        return max(self._versions_in(rows), default=None) or self.version()
+
     def read(self, version: str | None = None) -> DataFrame:
         """The table's rows as of that ``version``, or as of now."""
         if not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        live, _ = self._live_and_hidden(version)
-        if not live:
-            return no_rows(self.spark, self._schema)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder.child, live)).select(*self._schema.names)
+        return self._scan(self._live_and_hidden(version)[0])
+
+    def read_commit(self, token: str) -> DataFrame:
+        """The rows that were written with this token."""
+        return self._scan(self._folder.glob(f"commit=*-{token}"))
+
+    def is_fragmented(self) -> bool:
+        """Whether the rows lie in so many folders that rewriting them would pay."""
+        return len(self._live_and_hidden()[0]) > _MOST_FRAGMENTS
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows, unless a write with this token has already been committed."""
         self._commit(rows, _APPEND, token)
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> None:
-        """Make these rows the whole table. They may be computed from the table itself."""
-        self._commit(rows, _REPLACE, token)
+    def replace(
+        self, rows: DataFrame, token: str | None = None, version: str | None = None
+    ) -> None:
+        """Put these rows in place of the table as it was at ``version``; later appends stay.
+
+        That is by default the version which the rows read, or the present one if they read none.
+        """
+        self._commit(rows, _REPLACE, token, (), version or self.version_read_by(rows))
 
     def replace_partitions(
         self,
@@ -111,11 +131,11 @@ class ParquetTable(Table):
     ) -> None:
         """Replace the partitions that the rows fall in, and those named in ``also_empty``.
 
-        Given the ``version`` that the rows were made from, whatever was appended since then stays.
+        Whatever was appended after ``version`` stays, as with ``replace``.
         """
         if self.partition_by is None:
             raise ValueError(f"The table at {self.path} is not partitioned")
-        self._commit(rows, _PATCH, token, also_empty, version)
+        self._commit(rows, _PATCH, token, also_empty, version or self.version_read_by(rows))
 
     def holds(self, token: str) -> bool:
         """Whether a write with this token has been committed."""
@@ -129,8 +149,27 @@ class ParquetTable(Table):
         """Folders that newer commits have replaced, for the table's owner to archive or delete."""
         return [self._folder.child(name) for name in self._live_and_hidden()[1]]
 
+    def free_hidden(self) -> None:
+        """Remove those ``hidden_folders`` that this very object wrote."""
+        for name in self._live_and_hidden()[1]:
+            if name.partition("/")[0] in self._own_commits:
+                self._folder.remove(name)
+                self._own_commits.discard(name)
+
+    def _versions_in(self, rows: DataFrame) -> set[str]:
+        prefix = f"{urlsplit(self._folder.uri()).path}/commit="
+        paths = (urlsplit(file).path for file in rows.inputFiles())
+        return {_version_of(path.removeprefix(prefix)) for path in paths if path.startswith(prefix)}
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._schema)
+        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder.child, folders)).select(*self._schema.names)
+
     def _define(self, schema: StructType) -> None:
-        columns = StructType([StructField(field.name, field.dataType) for field in schema])
+        fields = [StructField(field.name, field.dataType) for field in schema]
+        columns = StructType(fields).toNullable()
         definition = {"schema": columns.jsonValue(), "partition_by": self._partition_by}
         self._folder.write_text(_DEFINITION, json.dumps(definition))
         self._schema = columns
@@ -166,21 +205,11 @@ class ParquetTable(Table):
         appends, rewrites = map(int, (version or self.version()).split("."))
         after = _version(appends + 1, 0) if kind == _APPEND else _version(appends, rewrites + 1)
         commit = f"commit={after}-{kind}-{token}"
-        if kind != _APPEND:
-            self._drop_own_hidden_folders()
-            self._own_commits.add(commit)
+        if kind != _APPEND and len(self._own_commits) > 1:
+            # Freeing comes first, so the version being replaced stays for its readers.
+            self.free_hidden()
         self._folder.rename(draft, commit)
-
-    def _drop_own_hidden_folders(self) -> None:
-        """Keep a stream of replacements from filling the disk.
-
-        This runs before the next commit, so the version being replaced stays for its readers.
-        """
-        if len(self._own_commits) > 1:
-            for name in self._live_and_hidden()[1]:
-                if name.partition("/")[0] in self._own_commits:
-                    self._folder.remove(name)
-                    self._own_commits.discard(name)
+        self._own_commits.add(commit)
 
     def _live_and_hidden(self, version: str | None = None) -> tuple[list[str], list[str]]:
         version = version or self.version()
@@ -198,6 +227,37 @@ class ParquetTable(Table):
         return live, hidden
 
 
+class MergedTable(ParquetTable):
+    """A table with one row per key, to which a writer appends only what changes.
+
+    ``merge`` reduces any number of rows per key to one, whatever their order. Reading applies it,
+    and once enough changes have gathered they are rewritten as one commit.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ):
+        super().__init__(spark, path)
+        self._merge = merge
+        self.create(schema)
+
+    def read(self, version: str | None = None) -> DataFrame:
+        """The current row of each key. A filter on the key reaches the files."""
+        return self._merge(super().read(version))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of just these keys."""
+        return self._merge(super().read().join(keys.distinct(), keys.columns, "semi"))
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
+        """Merge the rows in. Only the latest token is sure to be recognised again."""
+        if token and self.holds(token):
+            return
+        if self.is_fragmented():
+            self.replace(self.read(), version=self.version())
+        super().append(self._merge(rows), token)
+
+
 def _version(appends: int, rewrites: int) -> str:
     return f"{appends:010d}.{rewrites:010d}"
 
@@ -218,10 +278,6 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of a ``ParquetTable``, or of plain Parquet files."""
     table = ParquetTable(spark, path)
     if table.exists():
-        return table.read().select(*StructType.fromDDL(schema).names)
+        names = StructType.fromDDL(schema).names
+        return with_our_names(table.read(), names).select(*names)
     return spark.read.schema(schema).parquet(table.path)
-
-
-def in_layout_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows with just the columns of an existing table; null in those that they lack."""
-    return stored.limit(0).unionByName(rows, allowMissingColumns=True).select(*stored.columns)

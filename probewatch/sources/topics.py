@@ -22,6 +22,7 @@ from probewatch.sources.tables import ParquetTable, Sink
 OLDEST, NEWEST = "earliest", "latest"
 
 _START_MARK = "_start.json"
+_IN_ORDER = "probewatch.inOrder"
 _PARTITION_BITS = 16
 
 
@@ -29,7 +30,8 @@ class FileTopic(Sink):
     """Parquet files of messages, added in order of arrival. Publishing is exactly once.
 
     ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``. If they let a
-    batch end between files that overlap in time, ``disorder_seconds`` must cover the overlap.
+    batch end between files that overlap in time, ``disorder_seconds`` must cover the overlap: jobs
+    that depend on order hold each message back for that long.
     """
 
     def __init__(
@@ -146,8 +148,14 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
 
 
+def comes_in_order(messages: DataFrame) -> bool:
+    """Whether the stream's topic promises that its batches never overlap in arrival time."""
+    return messages.schema["clock"].metadata.get(_IN_ORDER, False)
+
+
 def _with_clock(messages: DataFrame, disorder_seconds: int) -> DataFrame:
-    return messages.withColumn("clock", add_seconds("arrived_at", -disorder_seconds))
+    clock = add_seconds("arrived_at", -disorder_seconds)
+    return messages.select("*", clock.alias("clock", metadata={_IN_ORDER: not disorder_seconds}))
 
 
 def _check_start(start: str) -> None:

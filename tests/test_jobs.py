@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 
 from probewatch import schemas
 from probewatch.jobs import alerts as alert_jobs
 from probewatch.jobs import readings as reading_jobs
+from probewatch.jobs import restatement
+from probewatch.operators.messages import parse_readings
+from probewatch.operators.scoring import detect
 from probewatch.sources.tables import ParquetTable
 from tests.builders import T0, alert_payload, at, frame, messages, reading_payload, readings
-from tests.comparison import assert_rows
+from tests.comparison import as_tuples, assert_rows
 
 
 @pytest.fixture
@@ -36,6 +40,68 @@ def test_overlapping_backfills_store_each_message_once(spark, raw, other):
     assert_rows(other.read(), [(1, T0 + 1, b"junk", "malformed")])
 
 
+def test_a_backfill_adds_to_another_source_and_takes_repaired_payloads(spark, raw, other):
+    good = [reading_payload("a", time, 1.0) for time in range(2)]
+    raw.append(reading_jobs.as_stored(parse_readings(messages(spark, good))))
+    for payloads in ([good[0], b"junk"], good, good):
+        reading_jobs.backfill(messages(spark, payloads), raw, other)
+    expected = [(source, number) for source in ("topic", "archive") for number in range(2)]
+    assert_rows(raw.read().select("source", "message_id"), expected)
+    assert other.read().count() == 1
+
+
+def test_an_alert_appended_during_a_dedupe_in_place_survives(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "the alerts"))
+    table.append(frame(spark, [(n, "a", 20.0, 1.3, "HIGH", 0) for n in (1, 2)], schemas.ALERTS))
+    as_read = table.read()
+    table.append(frame(spark, [(3, "b", 20.0, 1.3, "HIGH", 0)], schemas.ALERTS))
+    alert_jobs.dedupe_alerts(as_read, table)
+    assert_rows(table.read().select("alert_id"), [(1,), (3,)])
+
+
+def test_small_files_merge_and_repeats_go_in_place(spark, raw, other):
+    payloads = [reading_payload("a", 0, 1.0)] * 2 + [b"junk"]
+    stored = reading_jobs.as_stored(parse_readings(messages(spark, payloads)))
+    for number in range(3):
+        raw.append(stored.where(f"message_id = {number}"), f"batch_{number}")
+    reading_jobs.merge_small_files(raw)
+    raw.append(stored, "batch_2")
+    assert_rows(raw.read(), as_tuples(stored))
+    assert len(list(Path(raw.path).rglob("*.parquet"))) == 2
+
+    for _ in range(2):
+        reading_jobs.compact(raw.read(), raw, other)
+    assert_rows(raw.read().select("message_id"), [(0,)])
+    assert_rows(other.read().select("message_id"), [(2,)])
+
+
+def test_expiry_frees_the_files_of_its_own_run(spark, tmp_path, raw):
+    def size():
+        return sum(file.stat().st_size for file in Path(raw.path).rglob("*.parquet"))
+
+    rows = [("a", time, time / 7) for time in range(-5000, 100)]
+    raw.append(reading_jobs.with_date(readings(spark, rows)))
+    before = size()
+    reading_jobs.expire(raw, reading_jobs.hourly_table(spark, str(tmp_path / "hourly")), at(50))
+    assert spark.read.parquet(raw.path).count() == 50
+    assert size() < before / 10
+
+
+def test_restating_twice_corrects_once(spark, tmp_path, other):
+    story = [(1, 1, 20.0), (2, 2, 22.0), (500, 3, 21.0), (501, 4, 30.0)]
+    rows = [(n, arrived, None, reading_payload("a", *r)) for n, (arrived, *r) in enumerate(story)]
+    parsed = parse_readings(frame(spark, rows, schemas.MESSAGES))
+    candidates = restatement.candidates_table(spark, str(tmp_path / "candidates"))
+    restatement.store_live_alerts(parsed, candidates)
+    restatement.restate(parsed, candidates, other)
+    version = candidates.version()
+    restatement.restate(parsed, candidates, other)
+    assert candidates.version() == version
+    assert_rows(other.read().select("message_id", "correction"), [(1, "withdrawn"), (3, "added")])
+    final = detect(parsed).select("message_id", "z_score")
+    assert_rows(candidates.read().select(final.columns), as_tuples(final))
+
+
 def test_merging_adds_only_what_is_missing(spark, raw):
     raw.append(reading_jobs.with_date(readings(spark, [("a", 0, math.nan)] * 2)))
     replayed = messages(spark, [reading_payload("a", 0, value) for value in (math.nan, None, None)])

@@ -117,11 +117,13 @@ def test_kafka_records_become_messages_and_back(spark, configure, monkeypatch, s
 
 
 def test_rows_are_fitted_to_an_existing_database_table(spark, configure, monkeypatch, saved):
-    monkeypatch.setattr(DataFrameReader, "load", lambda _, **o: frame(spark, [], "id int"))
+    existing = frame(spark, [], "id int, reading int, time timestamp")
+    monkeypatch.setattr(DataFrameReader, "load", lambda _, **o: existing)
     # The user name is made up for the test.
     configure("spark.probewatch.jdbc.user", "example")
-    configure("spark.probewatch.jdbcColumn.value", "id")
-    open_table(spark, "jdbc:postgresql://host/db#alerts").append(frame(spark, [(7, "x")], SCHEMA))
+    configure("spark.probewatch.jdbcColumn.value", "reading")
+    table = open_table(spark, "jdbc:postgresql://host/db#alerts")
+    table.append(frame(spark, [(7, 0, 1)], "value int, event_time timestamp, message_id bigint"))
 
     (_, creation), (inserted, insertion) = saved
     assert (creation["mode"], insertion["mode"]) == ("ignore", "append")
@@ -130,4 +132,17 @@ def test_rows_are_fitted_to_an_existing_database_table(spark, configure, monkeyp
         "dbtable": "alerts",
         "user": "example",
     }.items()
-    assert [row.asDict() for row in inserted.collect()] == [{"id": 7}]
+    assert sorted(inserted.columns) == ["reading", "time"]
+    assert_rows(inserted.select("reading", "time"), [(7, T0)])
+    with pytest.raises(ValueError, match="no column for .'part'"):
+        table.append(frame(spark, [(7, "x")], SCHEMA))
+
+
+def test_rows_are_fitted_to_an_existing_parquet_table(spark, tmp_path):
+    existing = frame(spark, [(0, "old")], "time timestamp, note string")
+    ParquetTable(spark, str(tmp_path)).append(existing)
+    table = open_table(spark, str(tmp_path))
+    table.append(frame(spark, [(1, 9)], "event_time timestamp, message_id bigint"))
+    assert_rows(table.read().select("event_time", "note"), [(T0, "old"), (T0 + 1, None)])
+    with pytest.raises(ValueError, match="no column for .'humidity'"):
+        table.create(frame(spark, [], "event_time timestamp, humidity double").schema)
