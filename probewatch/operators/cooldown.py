@@ -141,7 +141,7 @@ def _sorted_blocks(rows: DataFrame) -> DataFrame:
     """Sort each block. A row without ``alert`` stands for one sent earlier and so comes first."""
     # Sensor ids share long prefixes, so the hash settles most comparisons much sooner.
     return rows.repartition(*_BLOCK).sortWithinPartitions(
-        F.xxhash64(*_BLOCK), *_BLOCK, "at", "alert"
+        F.xxhash64(*_BLOCK), *_BLOCK, F.col("alert").isNotNull(), "at", "alert"
     )
 
 
@@ -166,6 +166,8 @@ class _Blocks:
         self.at, self.rank, self.cooldown = (rows[c].to_numpy() for c in ("at", "rank", "cooldown"))
         self.is_first = _opens_block(rows)
         self.block = np.cumsum(self.is_first)
+        # An alert from before the remembered one that opens its block counts as simultaneous.
+        self.at = np.maximum(self.at, self.at[self.is_first][self.block - 1])
 
         # Blocks are laid end to end on one time line, more than a cooldown apart, so that a
         # single search serves them all and a block's last sent row leads to the next's first row.

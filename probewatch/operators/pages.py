@@ -81,17 +81,27 @@ def page_summary(pages: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def dashboard(alerts: DataFrame, limit: int = DASHBOARD_PAGE_LENGTH) -> DataFrame:
-    """The ``page_summary`` and ``critical_total`` under each choice of ``severity_filter``."""
-    _check_limit(limit)
+def filter_choices(spark: SparkSession) -> DataFrame:
+    """One row per value of the dashboard's ``severity_filter``."""
+    return spark.tvf.explode(F.lit([ALL_SEVERITIES, *SEVERITIES])).toDF("severity_filter")
+
+
+def under_each_filter(alerts: DataFrame) -> DataFrame:
+    """A copy of each alert for every ``severity_filter`` that shows it."""
     everything = F.array(F.lit(ALL_SEVERITIES))
     shown_under = F.when(
         F.col("severity").isin(*SEVERITIES), F.array_append(everything, F.col("severity"))
     ).otherwise(everything)
-    filtered = alerts.withColumn("severity_filter", F.explode(shown_under))
+    return alerts.withColumn("severity_filter", F.explode(shown_under))
+
+
+def dashboard(alerts: DataFrame, limit: int = DASHBOARD_PAGE_LENGTH) -> DataFrame:
+    """The ``page_summary`` and ``critical_total`` under each choice of ``severity_filter``."""
+    _check_limit(limit)
+    filtered = under_each_filter(alerts)
     pages = top_k(filtered, ["severity_filter"], newest_first(), limit, "page_position")
-    choices = alerts.sparkSession.tvf.explode(F.lit([ALL_SEVERITIES, *SEVERITIES]))
-    with_empty_pages = pages.unionByName(choices.toDF("severity_filter"), allowMissingColumns=True)
+    choices = filter_choices(alerts.sparkSession)
+    with_empty_pages = pages.unionByName(choices, allowMissingColumns=True)
     summaries = page_summary(with_empty_pages, "severity_filter")
     return summaries.withColumn("critical_total", critical_count(alerts).scalar())
 

@@ -36,14 +36,18 @@ def message_outcomes(
     sent = sent_alerts(
         confirmed, "arrived_at", cooldown_seconds=cooldown_seconds, at_most=checked.count()
     )
+    return with_outcomes(checked, sent).select("message_id", "sensor_id", "severity", "outcome")
+
+
+def with_outcomes(checked: DataFrame, sent: DataFrame) -> DataFrame:
+    """Add the ``outcome`` to messages that are marked ``well_formed`` and ``confirmed`` or not."""
     outcome = (
         F.when(~F.col("well_formed"), "malformed")
         .when(~F.col("confirmed"), "ml_filtered")
-        .when(F.col("decision").isNull(), THROTTLED)
-        .otherwise("sent")
+        .otherwise(F.coalesce("outcome", F.lit(THROTTLED)))
     )
-    decided = checked.join(sent.select("message_id", "decision"), "message_id", "left")
-    return decided.select("message_id", "sensor_id", "severity", outcome.alias("outcome"))
+    marks = sent.select("message_id", F.lit("sent").alias("outcome"))
+    return checked.join(marks, "message_id", "left").withColumn("outcome", outcome)
 
 
 def backtest(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.functions.severity import is_critical
-from probewatch.jobs.readings import DATE
+from probewatch.functions.times import seconds_between
+from probewatch.jobs.readings import DATE, backfill, merge_small_files
 from probewatch.models.forest import Forest, load_forest
 from probewatch.operators.messages import decode_alerts
 from probewatch.operators.scoring import Detection
@@ -25,6 +27,7 @@ from probewatch.sources.datasets import read_table, table_path
 from probewatch.sources.scratch import scratch_folder
 from probewatch.sources.topics import FileTopic
 from probewatch.streaming import consumer, detection, enrichment, ingest, upserts, watchers
+from probewatch.streaming.deduplication import start_deduplicating
 from probewatch.streaming.replay import Job, replay, replay_unordered
 from probewatch.streaming.runner import Runner
 
@@ -44,7 +47,7 @@ def ingest_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after storing every message of the reading topic, late ones included."""
     readings = scratch_readings(spark)
     _run_unordered(spark, data_dir, _READINGS, ingest.start_storing, readings=readings)
-    return readings.read().drop(DATE)
+    return readings.read().drop("source", DATE)
 
 
 def preview_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +60,33 @@ def preview_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the topic without those delivered again within an hour."""
     readings = scratch_readings(spark)
-    _run(spark, data_dir, _READINGS, ingest.start_deduplicating, readings=readings)
+    _run(spark, data_dir, _READINGS, start_deduplicating, readings=readings)
+    return readings.read().drop("source", DATE)
+
+
+def unify_reading_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readings table, fed by the topic and a device archive and compacted in between."""
+    readings, quarantine = scratch_readings(spark), scratch_table(spark, "quarantine")
+    archive = read_table(spark, data_dir, _DEVICES)
+
+    def maintain() -> None:
+        backfill(archive, readings, quarantine)
+        merge_small_files(readings)
+
+    _run(spark, data_dir, _READINGS, ingest.start_storing, pause=maintain, readings=readings)
+    backfill(archive, readings, quarantine)
     return readings.read().drop(DATE)
 
 
+def store_anomalies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live anomaly table: readings over two deviations from the mean of a closed window."""
+    anomalies = scratch_table(spark, "anomalies")
+    _run(spark, data_dir, _READINGS, detection.start_storing_anomalies, anomalies=anomalies)
+    found = anomalies.read()
+    key = ["message_id", "window_start"]
+    return found.select(*key, *found.drop(*key).columns)
+
+
 def publish_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert messages that live detection publishes, allowing one minute of lateness."""
     topic = _scratch_topic(spark)
@@ -71,9 +97,8 @@ def publish_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, what one job stores and publishes when it is stopped halfway and restarted."""
     readings, topic = scratch_readings(spark), _scratch_topic(spark)
-    _run(
-        spark, data_dir, _READINGS, detection.start_monitor, parts=2, readings=readings, topic=topic
-    )
+    outputs = {"readings": readings, "topic": topic}
+    _run(spark, data_dir, _READINGS, detection.start_monitor, pause=lambda: None, **outputs)
     stored = readings.read().select("sensor_id")
     published = decode_alerts(topic.read()).select("sensor_id", "severity", "event_time")
     return (
@@ -113,6 +138,14 @@ def consume_alerts_without_model(spark: SparkSession, data_dir: str) -> DataFram
     return _consume(spark, data_dir, load_forest(spark, scratch_folder(spark, "model")))
 
 
+def record_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live consumer does with each message: malformed, ml_filtered, throttled or sent."""
+    delivery = _scratch_delivery(spark, deployed_model(spark, data_dir))
+    outcomes = scratch_table(spark, "outcomes")
+    _run(spark, data_dir, _ALERTS, consumer.start_consumer, delivery=delivery, outcomes=outcomes)
+    return outcomes.read()
+
+
 def device_to_notification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts sent when the whole system runs from raw device bytes to notifications."""
     delivery = _scratch_delivery(spark, deployed_model(spark, data_dir))
@@ -128,7 +161,7 @@ def device_to_notification_stream(spark: SparkSession, data_dir: str) -> DataFra
 def upsert_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second statistics that are updated, batch by batch, by every reading however late."""
     table = upserts.windows_table(spark, scratch_folder(spark, "windows"))
-    _run(spark, data_dir, _READINGS, upserts.start_window_upserts, parts=3, table=table)
+    _run(spark, data_dir, _READINGS, upserts.start_window_upserts, table=table)
     return table.read().select(
         "sensor_id", "window_start", "reading_count", "mean_temp", "stddev_temp", "last_arrived_at"
     )
@@ -136,7 +169,8 @@ def upsert_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest reading, started from history and updated from the topic."""
-    table, history = scratch_table(spark, "status"), stored_readings(spark, data_dir)
+    table = upserts.status_table(spark, scratch_folder(spark, "status"))
+    history = stored_readings(spark, data_dir)
     _run_unordered(
         spark, data_dir, _READINGS, upserts.start_status_upserts, table=table, history=history
     )
@@ -145,16 +179,19 @@ def upsert_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_severity_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of candidate alerts per sensor and severity."""
-    table = scratch_table(spark, "counts")
+    table = upserts.counts_table(spark, scratch_folder(spark, "counts"))
     _run_unordered(spark, data_dir, _ALERTS, upserts.start_severity_counts, table=table)
     return table.read()
 
 
-def silent_sensors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_sensors_stream(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
     """Every time a sensor went unheard for over a minute, and when it returned."""
     notices = scratch_table(spark, "notices")
-    _run(spark, data_dir, _READINGS, watchers.start_silence_watch, notices=notices)
-    return watchers.silences(notices.read())
+    watch = partial(watchers.start_silence_watch, silence_seconds=seconds)
+    _run(spark, data_dir, _READINGS, watch, notices=notices)
+    # The replay's clock runs on beyond the archive, whose end is no silence.
+    end = read_table(spark, data_dir, _READINGS).select(F.max("arrived_at")).scalar()
+    return watchers.silences(notices.read()).where(seconds_between("last_heard", end) > seconds)
 
 
 def smoothed_baseline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +213,14 @@ def alert_humidity_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(
-    spark: SparkSession, data_dir: str, source: str, job: Job, parts: int = 1, **arguments: Any
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    job: Job,
+    pause: Callable[[], None] | None = None,
+    **arguments: Any,
 ) -> None:
-    replay(spark, [table_path(data_dir, source)], _bound(spark, job, **arguments), parts)
+    replay(spark, [table_path(data_dir, source)], _bound(spark, job, **arguments), pause)
 
 
 def _run_unordered(

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from probewatch import schemas
-from probewatch.models.forest import Forest, gate
+from probewatch.functions.times import add_seconds
+from probewatch.models.forest import Forest, gate, with_confirmation
 from probewatch.operators.cooldown import COOLDOWN_SECONDS, latest_sent, sent_alerts
 from probewatch.operators.messages import (
+    decode_alerts,
     notifications,
     valid_messages,
     validate_messages,
-    well_formed_alerts,
 )
 from probewatch.operators.scoring import DEFAULT_DETECTION, Detection
-from probewatch.operators.triage import highest_alert_id, with_alert_ids
+from probewatch.operators.triage import highest_alert_id, with_alert_ids, with_outcomes
+from probewatch.sources.layouts import in_layout_of, stored_names
 from probewatch.sources.scratch import stage
-from probewatch.sources.tables import ParquetTable, Sink, Table, in_layout_of
+from probewatch.sources.tables import ParquetTable, Sink, Table
+from probewatch.streaming.clock import in_arrival_order, with_watermark
 from probewatch.streaming.detection import alerts_of_closed_windows, as_alert_messages
 from probewatch.streaming.ingest import start_storing_valid
-from probewatch.streaming.runner import Runner, start_all
-from probewatch.streaming.windows import held_until_closed, with_watermark
+from probewatch.streaming.runner import Batch, Runner, start_all
+from probewatch.streaming.windows import held_until_closed, start_closing
 
 # Columns that trace a sent alert back to its message. A newly created alert table keeps them.
 _ORIGIN = {"message_id": "bigint", "arrived_at": "timestamp", "window_start": "timestamp"}
@@ -39,6 +44,7 @@ class Delivery:
         alerts: The alert table, created if absent.
         model: The forest that must confirm an alert. Without one, all go on to the cooldown.
         outbox: Takes one notification per sent alert, if ``chat_id`` is set too.
+        followers: Are given the sent alerts too, once those are stored; see ``LiveDashboard``.
     """
 
     alerts: Table
@@ -46,17 +52,34 @@ class Delivery:
     outbox: Sink | None = None
     chat_id: str | None = None
     cooldown_seconds: int = COOLDOWN_SECONDS
+    followers: Sequence[Sink] = ()
 
 
-def start_consumer(messages: DataFrame, delivery: Delivery, runner: Runner) -> StreamingQuery:
-    """Consume an alert topic, skipping ill-formed messages. Cooldowns run on arrival time."""
+def start_consumer(
+    messages: DataFrame, delivery: Delivery, runner: Runner, outcomes: Sink | None = None
+) -> StreamingQuery:
+    """Consume an alert topic, skipping ill-formed messages. Cooldowns run on arrival time.
+
+    ``outcomes`` takes a row for every message: malformed, ml_filtered, throttled or sent.
+    """
     sender = _Sender(delivery, runner, "arrived_at", ["message_id"])
+    is_confirmed = F.col("well_formed") & F.col("confirmed")
+    checked = with_confirmation(decode_alerts(with_watermark(messages)), delivery.model).select(
+        "message_id", "arrived_at", *schemas.ALERT_FIELDS, "well_formed", "confirmed", "clock"
+    )
+    recorded = StructType.fromDDL(schemas.OUTCOMES)
+    if outcomes is None:
+        checked = checked.where(is_confirmed)
+    else:
+        outcomes.create(recorded)
 
-    def send(batch: DataFrame, last_sent: DataFrame, token: str) -> DataFrame:
-        return sender.send(batch, batch.count(), last_sent, token)
+    def consume(batch: Batch) -> None:
+        if batch.size:
+            sent = sender.send(batch.rows.where(is_confirmed), batch)
+            if outcomes is not None:
+                outcomes.append(with_outcomes(batch.rows, sent).select(*recorded.names), batch.token)
 
-    confirmed = gate(well_formed_alerts(messages), delivery.model)
-    return runner.fold("consumer", confirmed, sender.state_schema, send)
+    return runner.by_clock("consumer", in_arrival_order(checked), consume, messages)
 
 
 def start_system(
@@ -70,65 +93,79 @@ def start_system(
 ) -> list[StreamingQuery]:
     """Run every stage on raw device messages: validate, store, detect, publish, confirm and send.
 
-    Windows close in order of time, so cooldowns can run on the readings' own time.
+    Windows close in order of time, so cooldowns can run on the readings' own time. Storing is a
+    query of its own, so that it neither waits for windows nor shares their checkpoint.
     """
-    sender = _Sender(delivery, runner, "event_time", ["window_start", "message_id"])
+    delay = rules.window_seconds + rules.lateness_seconds
+    sender = _Sender(delivery, runner, "event_time", ["window_start", "message_id"], delay)
     candidates.create(StructType.fromDDL(schemas.MESSAGES))
 
-    def detect_and_send(released: DataFrame, last_sent: DataFrame, token: str) -> DataFrame:
-        alerts = alerts_of_closed_windows(released, rules)
+    def detect_and_send(closed: Batch) -> None:
+        alerts = alerts_of_closed_windows(closed.rows, rules)
         alerts = stage(alerts.select("message_id", "window_start", *schemas.ALERT_FIELDS))
-        candidates.append(as_alert_messages(alerts, rules), token)
-        return sender.send(gate(alerts, delivery.model), alerts.count(), last_sent, token)
+        candidates.append(as_alert_messages(alerts, rules), closed.token)
+        sender.send(gate(alerts, delivery.model), closed)
 
     held = held_until_closed(valid_messages(validate_messages(with_watermark(messages))), rules)
     return start_all(
         lambda: start_storing_valid(messages, readings, rejects, runner),
-        lambda: runner.fold("detect_and_send", held, sender.state_schema, detect_and_send),
+        lambda: start_closing("detect_and_send", messages, held, detect_and_send, runner, rules),
     )
 
 
 class _Sender:
     """Sends batch after batch of alerts, in order of ``clock`` and the columns of ``ties``.
 
-    A batch's sent alerts are recorded, ids and all, before any output gets them. A restart midway
-    therefore completes the outputs with the very same rows, even under a new model.
+    A batch's sent alerts go into a journal, ids and all, before any output gets them. A restart
+    midway therefore completes the outputs with the very same rows, even under a new model. The
+    journal is also all that the cooldown must remember, and is cut back to that now and then.
+    ``clock`` runs at most ``delay_seconds`` behind the topic's.
     """
 
-    def __init__(self, delivery: Delivery, runner: Runner, clock: str, ties: list[str]):
+    def __init__(
+        self, delivery: Delivery, runner: Runner, clock: str, ties: list[str], delay_seconds: int = 0
+    ):
         self._delivery, self._clock, self._ties = delivery, clock, ties
-        self.state_schema = f"sensor_id string, {clock} timestamp, severity string"
+        self._memory_seconds = delivery.cooldown_seconds + delay_seconds
         origin = [f"{name} {_ORIGIN[name]}" for name in (clock, *ties) if name in _ORIGIN]
         sent_schema = StructType.fromDDL(", ".join([schemas.ALERTS, *origin]))
-        delivery.alerts.create(sent_schema)
+        for sink in (delivery.alerts, *delivery.followers):
+            sink.create(sent_schema)
         if delivery.outbox is not None:
             delivery.outbox.create(StructType.fromDDL(schemas.NOTIFICATIONS))
         self._layout = delivery.alerts.read().limit(0)
-        self._latest = ParquetTable(self._layout.sparkSession, f"{runner.checkpoint}/sent")
-        self._latest.create(sent_schema)
+        stored_names(self._layout.columns, schemas.ALERT_FIELDS)
+        self._journal = ParquetTable(self._layout.sparkSession, f"{runner.checkpoint}/sent")
+        self._journal.create(sent_schema)
         self._highest_id: int | None = None
 
-    def send(
-        self, confirmed: DataFrame, at_most: int, last_sent: DataFrame, token: str
-    ) -> DataFrame:
-        """Store and notify the alerts that pass the cooldown; return each sensor's last sent."""
-        delivery = self._delivery
-        if not self._latest.holds(token):
-            passed = sent_alerts(
-                confirmed, self._clock, self._ties, delivery.cooldown_seconds, last_sent, at_most
-            )
-            order, lanes = [self._clock, *self._ties], at_most // _ALERTS_PER_ID_LANE + 1
-            self._latest.replace(with_alert_ids(passed, order, self._last_used_id(), lanes), token)
-        sent = self._latest.read()
+    def send(self, confirmed: DataFrame, batch: Batch) -> DataFrame:
+        """Store and notify those of a batch's alerts that pass the cooldown, and return them."""
+        delivery, token = self._delivery, batch.token
+        if not self._journal.holds(token):
+            self._journal.append(self._decide(confirmed, batch), token)
+        sent = self._journal.read_commit(token)
         delivery.alerts.append(in_layout_of(self._layout, sent), token)
         if delivery.outbox is not None and delivery.chat_id:
             delivery.outbox.append(notifications(sent, delivery.chat_id), token)
-        return latest_sent(sent.select(*last_sent.columns).union(last_sent), self._clock)
+        for follower in delivery.followers:
+            follower.append(sent, token)
+        return sent
+
+    def _decide(self, confirmed: DataFrame, batch: Batch) -> DataFrame:
+        last_id = self._last_used_id()
+        ends = F.unix_millis(add_seconds(self._clock, self._memory_seconds))
+        is_cooling = ends >= batch.since_millis
+        if self._journal.is_fragmented():
+            self._journal.replace(self._journal.read().where(is_cooling))
+        cooling = self._journal.read().where(is_cooling)
+        last_sent = latest_sent(cooling.join(confirmed, "sensor_id", "semi"), self._clock)
+        cooldown, lanes = self._delivery.cooldown_seconds, batch.size // _ALERTS_PER_ID_LANE + 1
+        passed = sent_alerts(confirmed, self._clock, self._ties, cooldown, last_sent, batch.size)
+        return with_alert_ids(passed, [self._clock, *self._ties], last_id, lanes)
 
     def _last_used_id(self) -> int:
-        """The alert table is searched once; after that, new ids can only be in the latest batch."""
-        if self._highest_id is None:
-            self._highest_id = highest_alert_id(self._delivery.alerts.read())
-        else:
-            self._highest_id = max(self._highest_id, highest_alert_id(self._latest.read()))
+        """The alert table is searched once; after that, new ids can only be in the journal."""
+        searched = self._delivery.alerts if self._highest_id is None else self._journal
+        self._highest_id = max(self._highest_id or 0, highest_alert_id(searched.read()))
         return self._highest_id

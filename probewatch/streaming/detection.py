@@ -8,25 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from probewatch import schemas
-from probewatch.functions.moments import TEMPERATURE_NAMES
+from probewatch.functions.moments import TEMPERATURE_NAMES, merged_moments
+from probewatch.jobs.alerts import anomaly_rows
 from probewatch.operators.messages import encode_alerts, parse_readings
 from probewatch.operators.scoring import (
     DEFAULT_DETECTION,
+    WINDOW_KEYS,
     Detection,
     only_alerts,
-    score_against,
-    window_statistics,
+    score_within_windows,
 )
-from probewatch.sources.tables import Sink
+from probewatch.sources.tables import Sink, no_rows
+from probewatch.streaming.clock import with_watermark
 from probewatch.streaming.ingest import start_storing
-from probewatch.streaming.runner import Runner, start_all
-from probewatch.streaming.windows import final_statistics, held_until_closed, with_watermark
+from probewatch.streaming.runner import Batch, Runner, start_all
+from probewatch.streaming.windows import final_statistics, held_until_closed, start_closing
 
 
 def alerts_of_closed_windows(released: DataFrame, rules: Detection) -> DataFrame:
     """The candidate alerts in a batch of ``held_until_closed``, which holds whole windows."""
-    inside = released.where(F.col("event_time") < rules.window_end())
-    return only_alerts(score_against(released, window_statistics(inside, rules), rules))
+    return only_alerts(score_within_windows(released, rules))
 
 
 def as_alert_messages(alerts: DataFrame, rules: Detection) -> DataFrame:
@@ -50,11 +51,32 @@ def start_publishing(
     """Score the reading topic, and publish each window's alerts once, after it closes."""
     topic.create(StructType.fromDDL(schemas.MESSAGES))
 
-    def publish(released: DataFrame, token: str) -> None:
-        topic.append(as_alert_messages(alerts_of_closed_windows(released, rules), rules), token)
+    def publish(closed: Batch) -> None:
+        alerts = alerts_of_closed_windows(closed.rows, rules)
+        topic.append(as_alert_messages(alerts, rules), closed.token)
 
     held = held_until_closed(parse_readings(with_watermark(messages)), rules)
-    return runner.each_batch("alerts", held, publish)
+    return start_closing("alerts", messages, held, publish, runner, rules)
+
+
+def start_storing_anomalies(
+    messages: DataFrame,
+    anomalies: Sink,
+    runner: Runner,
+    rules: Detection = DEFAULT_DETECTION,
+    threshold: float = 2.0,
+) -> StreamingQuery:
+    """Append each window's readings beyond ``threshold`` deviations once, after it closes."""
+
+    def found_in(released: DataFrame) -> DataFrame:
+        return anomaly_rows(score_within_windows(released, rules), threshold, "message_id")
+
+    def store(closed: Batch) -> None:
+        anomalies.append(found_in(closed.rows), closed.token)
+
+    held = held_until_closed(parse_readings(with_watermark(messages)), rules)
+    anomalies.create(found_in(no_rows(messages.sparkSession, held.schema)).schema)
+    return start_closing("anomalies", messages, held, store, runner, rules)
 
 
 def start_monitor(
@@ -79,5 +101,14 @@ def start_aggregating(
     slide_seconds: int | None = None,
 ) -> StreamingQuery:
     """Append the final temperature statistics of each sensor's tumbling or sliding windows."""
+
+    def whole(parts: DataFrame) -> DataFrame:
+        merged = parts.groupBy(*WINDOW_KEYS, "window_end").agg(*merged_moments())
+        return merged.withColumnsRenamed(TEMPERATURE_NAMES)
+
+    def store(closed: Batch) -> None:
+        aggregates.append(whole(closed.rows), closed.token)
+
     statistics = final_statistics(parse_readings(with_watermark(messages)), rules, slide_seconds)
-    return runner.append("aggregates", statistics.withColumnsRenamed(TEMPERATURE_NAMES), aggregates)
+    aggregates.create(whole(statistics).schema)
+    return start_closing("aggregates", messages, statistics, store, runner, rules)

@@ -1,34 +1,25 @@
-"""Live alerts joined to the readings that caused them, to recover the humidity that alerts drop.
-
-A stream-stream join would pair every copy of an alert with every copy of its reading. Only the
-first copy in range is wanted, so both topics share one time line and each alert looks it up there.
-"""
+"""Live alerts joined to the readings that caused them, to recover the humidity that alerts drop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from probewatch.functions.columns import finite_or_null
-from probewatch.functions.times import add_seconds
 from probewatch.operators.messages import decode_alerts, parse_readings
 from probewatch.operators.scoring import usable_readings
-from probewatch.operators.skew import running_min, with_running
-from probewatch.sources.scratch import stage
+from probewatch.session import temporary_settings
 from probewatch.sources.tables import Sink
+from probewatch.streaming.clock import (
+    held_until_passed,
+    just_after_arrival,
+    with_deadline,
+    with_watermark,
+)
 from probewatch.streaming.runner import Runner
 
 _MATCH = ["sensor_id", "event_time", "temperature"]
-_WAITING = (
-    "is_alert boolean, message_id bigint, arrived_at timestamp, clock timestamp, sensor_id string, "
-    "event_time timestamp, temperature double, humidity double"
-)
-_ENRICHED = (
-    "message_id bigint, sensor_id string, event_time timestamp, reading_message_id bigint, "
-    "humidity double"
-)
 
 
 def start_humidity_join(
@@ -41,52 +32,38 @@ def start_humidity_join(
 ) -> StreamingQuery:
     """Append each alert with the first equal reading that arrived in the lookback before it.
 
-    An alert without one waits until the reading topic's clock has passed it, and is then emitted
-    unmatched; turn off ``wait_for_readings`` if that topic has no more to give. A reading is
-    forgotten once the alert topic's clock is a lookback beyond it.
+    An alert waits until the clocks of both topics have passed it, and so meets all its readings in
+    one batch of a stream-stream join. A reading is forgotten once both clocks are a lookback beyond
+    it. After a restart, time moves on once both topics have had a message. Without
+    ``wait_for_readings`` the faster clock counts alone, which suits topics that may fall quiet but
+    never lag.
     """
-    enriched.create(StructType.fromDDL(_ENRICHED))
-    columns = StructType.fromDDL(_WAITING).names
-    alerts = decode_alerts(alert_messages).withColumn("is_alert", F.lit(True))
-    readings = parse_readings(reading_messages).withColumn("is_alert", F.lit(False))
-    is_alert = F.col("is_alert")
+    alerts = decode_alerts(with_watermark(alert_messages)).where("well_formed")
+    alerts = held_until_passed(alerts.select("message_id", "arrived_at", *_MATCH, "clock"))
+    readings = usable_readings(parse_readings(with_watermark(reading_messages)))
+    readings = with_deadline(readings, just_after_arrival(), "read_by").select(
+        *(F.col(name).alias(f"read_{name}") for name in _MATCH),
+        F.struct("arrived_at", "message_id", "humidity").alias("reading"),
+        "read_by",
+    )
+    same = " AND ".join(f"{name} = read_{name}" for name in _MATCH)
+    in_range = f"read_by <= deadline AND read_by >= deadline - INTERVAL {lookback_seconds} SECONDS"
+    matches = alerts.join(readings, F.expr(f"{same} AND {in_range}"), "left")
 
-    def step(batch: DataFrame, waiting: DataFrame, token: str) -> DataFrame:
-        rows = batch.unionByName(waiting)
-        clocks = rows.groupBy("is_alert").agg(F.max("clock").alias("clock"))
-        times = dict(clocks.select("is_alert", F.unix_micros("clock")).collect())
-        alert_clock, reading_clock = (
-            F.timestamp_micros(F.lit(times.get(side)).cast("long")) for side in (True, False)
-        )
-        gave_up = (F.col("arrived_at") < reading_clock) | F.lit(not wait_for_readings)
-        done = F.when(is_alert, F.col("match").isNotNull() | gave_up).otherwise(
-            add_seconds("arrived_at", lookback_seconds) < alert_clock
+    def first_matches(pairs: DataFrame) -> DataFrame:
+        first = F.min("reading")
+        return pairs.groupBy("message_id", "sensor_id", "event_time").agg(
+            first["message_id"].alias("reading_message_id"),
+            finite_or_null(first["humidity"]).alias("humidity"),
         )
-        matched = stage(
-            _with_first_match(usable_readings(rows), lookback_seconds)
-            .withColumn("done", F.coalesce(done, F.lit(False)))
-            .where(is_alert | ~F.col("done"))
-        )
-        answers = matched.where("done").select(
-            "message_id",
-            "sensor_id",
-            "event_time",
-            F.col("match.message_id").alias("reading_message_id"),
-            finite_or_null("match.humidity").alias("humidity"),
-        )
-        enriched.append(answers, token)
-        return matched.where(~F.col("done")).unionByName(clocks, allowMissingColumns=True)
-
-    both = alerts.unionByName(readings, allowMissingColumns=True).select(*columns)
-    return runner.fold("humidity_join", both, _WAITING, step)
 
-
-def _with_first_match(rows: DataFrame, lookback_seconds: int) -> DataFrame:
-    """Walk back in time, placing each alert where its lookback begins."""
-    is_alert, arrival = F.col("is_alert"), F.col("arrived_at")
-    place = F.when(is_alert, add_seconds(arrival, -lookback_seconds)).otherwise(arrival)
-    reading = F.when(~is_alert, F.struct("arrived_at", "message_id", "humidity"))
-    nearest = with_running(
-        rows, _MATCH, [place.desc(), "is_alert", "message_id"], match=running_min(reading)
-    )
-    return nearest.withColumn("match", F.when(F.col("match.arrived_at") <= arrival, F.col("match")))
+    policy = {"spark.sql.streaming.multipleWatermarkPolicy": "min" if wait_for_readings else "max"}
+    with temporary_settings(alert_messages.sparkSession, policy):
+        return runner.append_by_clock(
+            "humidity_join",
+            matches.select("message_id", "sensor_id", "event_time", "reading"),
+            enriched,
+            alert_messages,
+            reading_messages,
+            finish=first_matches,
+        )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from probewatch.functions.times import HOUR, add_seconds, floor_time, seconds_between
 from probewatch.jobs.readings import as_stored
 from probewatch.operators.messages import (
     parse_readings,
@@ -14,11 +13,9 @@ from probewatch.operators.messages import (
     valid_messages,
     validate_messages,
 )
-from probewatch.operators.scoring import placed_readings
 from probewatch.schemas import READING_FIELDS
 from probewatch.sources.tables import Sink
 from probewatch.streaming.runner import Runner
-from probewatch.streaming.windows import with_deadline, with_watermark
 
 
 def start_forwarding(
@@ -67,39 +64,3 @@ def start_preview(
             copy.append(batch, token)
 
     return runner.each_batch("preview", readings, show)
-
-
-def start_deduplicating(
-    messages: DataFrame, readings: Sink, runner: Runner, memory_seconds: int = HOUR
-) -> StreamingQuery:
-    """Append readings as they arrive, except those that came within ``memory_seconds`` before.
-
-    ``dropDuplicatesWithinWatermark`` keeps an arbitrary copy, and a dropped copy does not renew
-    its memory. So arrival time is cut into periods as long as the memory. Only a reading's first
-    copy in a period can be new, and it is unless the previous period's last copy is too close.
-    Both are plain aggregates, so a reading is forgotten when the period after its last copy ends.
-    """
-    arrivals = placed_readings(parse_readings(with_watermark(messages))).withColumn(
-        "periods_ahead", F.explode(F.lit([0, 1]))
-    )
-    period_end = add_seconds(
-        floor_time("arrived_at", memory_seconds), (F.col("periods_ahead") + 1) * memory_seconds
-    )
-    in_own_period = F.col("periods_ahead") == 0
-    # In a stream, current_timestamp() is the logged start of the batch, the same after a restart.
-    periods = (
-        with_deadline(arrivals, period_end)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*READING_FIELDS, "deadline")
-        .agg(
-            F.min(F.when(in_own_period, F.struct("arrived_at", "message_id"))).alias("first"),
-            F.min(F.when(in_own_period, F.col("batch_time"))).alias("first_batch"),
-            F.max(F.when(~in_own_period, F.col("arrived_at"))).alias("seen_before"),
-        )
-    )
-    pause = seconds_between("seen_before", "first.arrived_at")
-    new = periods.where(F.col("first_batch") == F.current_timestamp()).where(
-        pause.isNull() | (pause > memory_seconds)
-    )
-    kept = as_stored(new.withColumn("message_id", F.col("first.message_id")))
-    return runner.append("deduplicate", kept, readings, mode="update")

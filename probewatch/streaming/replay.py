@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,36 +16,44 @@ from probewatch.sources.scratch import scratch_folder
 from probewatch.sources.topics import FileTopic
 from probewatch.streaming.runner import await_all
 
-# How much of an archive one batch takes. The default is about a million messages per core.
+# The most of an archive that one batch takes. The default is about a million messages per core.
 BATCH_BYTES_SETTING = "spark.probewatch.replayBatchBytes"
 _BATCH_BYTES_PER_CORE = 32 << 20
 _BYTES_PER_PARTITION = 4 << 20
+_FEWEST_BATCHES = 2
 
 # Later than the closing time of any window, in epoch seconds: device clocks end with the year 9999.
 _END_OF_TIME = 300_000_000_000
-_PARTS_WORTH_A_SHUFFLE = 8
 
 Job = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 
 
-def replay(spark: SparkSession, archives: Sequence[str], job: Job, min_parts: int = 1) -> None:
+def replay(
+    spark: SparkSession, archives: Sequence[str], job: Job, pause: Callable[[], None] | None = None
+) -> None:
     """Call ``job`` with one stream per archive of Parquet messages, and run it to the end.
 
-    The files of an archive may be in any order. Unless it is small enough for one batch, it is cut
-    into parts by arrival time; the job is started on each part in turn, stops, and resumes from
-    its checkpoint with the next. The last message sets the clock to the end of time, which closes
-    every window.
+    The job gets the messages in order of arrival, in several batches. The last message sets the
+    clock to the end of time, which closes every window. With a ``pause``, the job first stops after
+    one batch, and resumes from its checkpoint once that function has returned.
     """
     size = sum(Folder(spark, archive).size() for archive in archives)
-    parts = max(min_parts, math.ceil(size / _batch_bytes(spark)))
+    batches = max(_FEWEST_BATCHES, math.ceil(size / _batch_bytes(spark)))
     # Every partition of a stream's state writes files in every batch, and none is ever merged.
-    enough = max(spark.sparkContext.defaultParallelism, size // parts // _BYTES_PER_PARTITION)
-    partitions = {"spark.sql.shuffle.partitions": str(min(enough, shuffle_partitions(spark)))}
-    for streams in zip(*(deliver(spark, archive, parts) for archive in archives)):
-        with temporary_settings(spark, partitions):
-            started = job(*streams)
+    enough = max(spark.sparkContext.defaultParallelism, size // batches // _BYTES_PER_PARTITION)
+    partitions = min(enough, shuffle_partitions(spark))
+    topics = [_SortedArchive(spark, archive, batches, partitions) for archive in archives]
+
+    def run(n_batches: int) -> None:
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            started = job(*(topic.stream(n_batches) for topic in topics))
         await_all(started)
 
+    if pause is not None:
+        run(1)
+        pause()
+    run(batches)
+
 
 def replay_unordered(spark: SparkSession, archive: str, job: Job) -> None:
     """``replay`` for a job that needs neither order nor clock: files are streamed as they lie."""
@@ -53,28 +61,35 @@ def replay_unordered(spark: SparkSession, archive: str, job: Job) -> None:
     await_all(job(topic.stream()))
 
 
-def deliver(spark: SparkSession, archive: str, parts: int) -> Iterator[DataFrame]:
-    """Yield the archive's stream ``parts`` times, each time with one more part having arrived."""
-    source = FileTopic(spark, archive)
-    messages, arrival = source.read(), F.unix_micros("arrived_at")
-    is_last = arrival == messages.agg(F.max(arrival)).first()[0]
-    clock = F.when(is_last, F.timestamp_seconds(F.lit(_END_OF_TIME))).otherwise(F.col("clock"))
-    if parts == 1:
-        yield source.stream().withColumn("clock", clock)
-        return
-
-    fractions = [part / parts for part in range(1, parts)]
-    cuts = messages.agg(F.percentile_approx(arrival, fractions)).first()[0] or [0]
-    split = messages.withColumn("part", F.size(F.filter(F.lit(cuts), lambda cut: cut < arrival)))
-    if parts >= _PARTS_WORTH_A_SHUFFLE:
-        split = split.hint("rebalance", "part")
-    folder = Folder(spark, scratch_folder(spark, "replay"))
-    split.write.parquet(folder.child("waiting"), partitionBy="part")
-    folder.make("arrived")
-    for part in range(parts):
-        if folder.exists(f"waiting/part={part}"):
-            folder.rename(f"waiting/part={part}", f"arrived/{part}")
-        yield FileTopic(spark, folder.child("arrived")).stream().withColumn("clock", clock)
+class _SortedArchive:
+    """An archive, whose files may be in any order, sorted into files that follow in time."""
+
+    def __init__(self, spark: SparkSession, archive: str, batches: int, files_per_batch: int):
+        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        self._files_per_batch, self._published = files_per_batch, 0
+        options = {"maxFilesPerTrigger": str(files_per_batch)}
+        self._topic = FileTopic(spark, self._folder.child("topic"), options)
+
+        latest = Observation()
+        messages = FileTopic(spark, archive).read()
+        ordered = messages.repartitionByRange(batches * files_per_batch, "arrived_at")
+        observed = ordered.observe(latest, F.max(F.unix_micros("arrived_at")).alias("micros"))
+        observed.write.parquet(self._folder.child("sorted"))
+        self._last_arrival = latest.get["micros"]
+        self._files = sorted(self._folder.glob("sorted/part-*"), key=lambda n: int(n.split("-")[1]))
+        self._folder.make("topic")
+
+    def stream(self, n_batches: int) -> DataFrame:
+        """The topic up to that batch. Spark reads a folder's files in order of their times."""
+        for name in self._files[self._published : n_batches * self._files_per_batch]:
+            self._published += 1
+            self._folder.set_time(name, 1000 * self._published)
+            self._folder.rename(name, f"topic/{self._published}.parquet")
+        messages = self._topic.stream()
+        is_last = F.unix_micros("arrived_at") == self._last_arrival
+        clock = F.when(is_last, F.timestamp_seconds(F.lit(_END_OF_TIME))).otherwise(F.col("clock"))
+        promise = messages.schema["clock"].metadata
+        return messages.withColumn("clock", clock).withMetadata("clock", promise)
 
 
 def _batch_bytes(spark: SparkSession) -> int:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.session import SHARED_WORKERS, not_chosen, temporary_settings
@@ -14,6 +17,8 @@ from probewatch.sources.files import Folder
 from probewatch.sources.scratch import released_stages
 from probewatch.sources.tables import ParquetTable, Sink
 
+log = logging.getLogger(__name__)
+
 _POLL_SECONDS = 1
 
 # A stateful query turns this off in its private session, but joins need it to split skew.
@@ -28,6 +33,25 @@ _LOCAL_CHECKPOINTS = {
 }
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The ``size`` rows that a stream emits while its topic's clock moves on between two times.
+
+    They may be read repeatedly. A batch that is run again after a stop is the same in all this.
+    """
+
+    rows: DataFrame
+    size: int
+    token: str
+    since_millis: int
+    until_millis: int
+
+    @property
+    def until(self) -> Column:
+        """The time that the topic's clock had reached before the batch's messages were read."""
+        return F.timestamp_millis(F.lit(self.until_millis))
+
+
 @dataclass(frozen=True)
 class Runner:
     """Where a job keeps its progress, and how often it looks for messages.
@@ -38,20 +62,10 @@ class Runner:
     checkpoint: str
     interval: str | None = None
 
-    def append(
-        self, name: str, rows: DataFrame, sink: Sink, mode: str = "append"
-    ) -> StreamingQuery:
-        """Add the stream's rows to a sink, which is created if absent."""
+    def append(self, name: str, rows: DataFrame, sink: Sink) -> StreamingQuery:
+        """Add the rows of a stream without state to a sink, which is created if absent."""
         sink.create(rows.schema)
-
-        def write(batch: DataFrame, token: str) -> None:
-            if sink.holds(token):
-                # Spark saves a batch's state only if the batch is computed.
-                batch.write.save(format="noop", mode="append")
-            else:
-                sink.append(batch, token)
-
-        return self._start(name, rows, write, mode)
+        return self._start(name, rows, lambda batch, token, _: sink.append(batch, token))
 
     def each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, str], None]
@@ -61,7 +75,7 @@ class Runner:
         A batch that is run again after a stop has the same rows and token.
         """
 
-        def write(batch: DataFrame, token: str) -> None:
+        def write(batch: DataFrame, token: str, _: int) -> None:
             batch.persist()
             try:
                 if batch.count():
@@ -69,7 +83,7 @@ class Runner:
             finally:
                 batch.unpersist()
 
-        return self._start(name, rows, write, "append")
+        return self._start(name, rows, write)
 
     def fan_out(
         self,
@@ -87,39 +101,75 @@ class Runner:
 
         return self.each_batch(name, rows, handle)
 
-    def fold(
+    def by_clock(
+        self, name: str, rows: DataFrame, handle: Callable[[Batch], None], *topics: DataFrame
+    ) -> StreamingQuery:
+        """Call ``handle`` for every batch of rows that depend on the clock of these topics.
+
+        A message that turns up after that clock has passed its arrival may miss its window or its
+        turn. It is recorded among the ``stragglers``, with a warning.
+        """
+        receipt = F.struct("message_id", "arrived_at").alias("_receipt")
+        both = rows
+        for messages in topics:
+            both = both.unionByName(messages.select(receipt), allowMissingColumns=True)
+
+        def write(batch: DataFrame, token: str, number: int) -> None:
+            spark = batch.sparkSession
+            since, until = (self._watermark(spark, name, n) for n in (number - 1, number))
+            is_result = F.col("_receipt").isNull()
+            kept = batch.where(is_result | (F.unix_millis("_receipt.arrived_at") < until)).persist()
+            try:
+                size, behind = kept.select(F.count_if(is_result), F.count("_receipt")).first()
+                if behind:
+                    log.warning("%s: %d messages came later than the topic allows", name, behind)
+                    late = kept.where(~is_result).select("_receipt.*")
+                    self.stragglers(spark, name).append(late, token)
+                handle(Batch(kept.where(is_result).drop("_receipt"), size, token, since, until))
+            finally:
+                kept.unpersist()
+
+        return self._start(name, both, write)
+
+    def append_by_clock(
         self,
         name: str,
         rows: DataFrame,
-        state_schema: str,
-        step: Callable[[DataFrame, DataFrame, str], DataFrame],
+        sink: Sink,
+        *topics: DataFrame,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> StreamingQuery:
-        """``each_batch`` with a memory: ``step(batch, state, token)`` returns the next state.
+        """``by_clock``, adding what ``finish`` makes of each batch to a sink, created if absent."""
+        sink.create(finish(rows).schema)
 
-        Spark's keyed state sends all of a key's rows through one task. Here the state is a table,
-        so a step can use the batch operators, which split a hot key. It is saved after the step's
-        outputs: a batch that finds its state saved is done, and any other starts from the old one.
-        """
-        state = ParquetTable(rows.sparkSession, f"{self.checkpoint}/{name}_state")
-        state.create(state_schema)
+        def handle(batch: Batch) -> None:
+            if batch.size:
+                sink.append(finish(batch.rows), batch.token)
 
-        def handle(batch: DataFrame, token: str) -> None:
-            if not state.holds(token):
-                state.replace(step(batch, state.read(), token), token)
+        return self.by_clock(name, rows, handle, *topics)
 
-        return self.each_batch(name, rows, handle)
+    def stragglers(self, spark: SparkSession, name: str) -> ParquetTable:
+        """Id and arrival of the messages that lagged too far for a query; absent if none has."""
+        return ParquetTable(spark, f"{self.checkpoint}/{name}_stragglers")
+
+    def _watermark(self, spark: SparkSession, name: str, number: int) -> int:
+        """Spark tells a batch its watermark only through the second line of its offset log."""
+        if number <= 0:
+            return 0
+        entry = Folder(spark, f"{self.checkpoint}/{name}/offsets").read_text(str(number))
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
 
     def _start(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None], mode: str
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, str, int], None]
     ) -> StreamingQuery:
         def run(batch: DataFrame, batch_id: int) -> None:
             session = batch.sparkSession
             query_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
             with temporary_settings(session, _ADAPTIVE), released_stages():
-                write(batch, f"{query_id.replace('-', '')}_{batch_id}")
+                write(batch, f"{query_id.replace('-', '')}_{batch_id}", batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(run)
+        writer = rows.writeStream.trigger(**trigger).foreachBatch(run)
         location = Folder(rows.sparkSession, f"{self.checkpoint}/{name}")
         defaults = SHARED_WORKERS | (_LOCAL_CHECKPOINTS if location.is_local() else {})
         with temporary_settings(rows.sparkSession, not_chosen(rows.sparkSession, defaults)):

@@ -1,7 +1,7 @@
 """Tables that are kept current by merging each batch's aggregates into their stored rows.
 
-Nothing is ever too late for them, since the table itself is the only state. A batch's token is
-committed together with its rows, so a batch that is run again counts once.
+Nothing is ever too late for them, since the table itself is the only state. A batch writes just the
+keys that it touches, together with its token, so a batch that is run again counts once.
 """
 
 from __future__ import annotations
@@ -11,18 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.functions.columns import finite_or_null
-from probewatch.functions.moments import TEMPERATURE_NAMES, merged_moments, moments
-from probewatch.functions.times import HOUR
+from probewatch.functions.moments import TEMPERATURE_NAMES, merged_moments
 from probewatch.operators.messages import parse_readings, well_formed_alerts
 from probewatch.operators.scoring import DEFAULT_DETECTION, WINDOW_KEYS, Detection, usable_readings
-from probewatch.sources.tables import ParquetTable
+from probewatch.sources.tables import MergedTable
 from probewatch.streaming.runner import Runner
 
-_HOUR = "epoch_hour"
 _WINDOWS = (
     "sensor_id string, window_start timestamp, reading_count bigint, mean_temp double, "
-    "stddev_temp double, min_temp double, max_temp double, last_arrived_at timestamp, "
-    f"{_HOUR} bigint"
+    "stddev_temp double, min_temp double, max_temp double, last_arrived_at timestamp"
 )
 _STATUS = (
     "sensor_id string, first_time timestamp, last_time timestamp, temperature double, "
@@ -34,58 +31,49 @@ _COUNTS = (
 )
 
 
-def windows_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table at ``path`` that ``start_window_upserts`` maintains, split by hour."""
-    return ParquetTable(spark, path, partition_by=_HOUR)
+def windows_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table at ``path`` that ``start_window_upserts`` maintains, created if absent."""
+    return MergedTable(spark, path, _WINDOWS, _merge_windows)
+
+
+def status_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table at ``path`` that ``start_status_upserts`` maintains, created if absent."""
+    return MergedTable(spark, path, _STATUS, _merge_status)
+
+
+def counts_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table at ``path`` that ``start_severity_counts`` maintains, created if absent."""
+    return MergedTable(spark, path, _COUNTS, _merge_counts)
 
 
 def start_window_upserts(
-    messages: DataFrame, table: ParquetTable, runner: Runner, rules: Detection = DEFAULT_DETECTION
+    messages: DataFrame, table: MergedTable, runner: Runner, rules: Detection = DEFAULT_DETECTION
 ) -> StreamingQuery:
-    """Keep each window's temperature statistics. A batch rewrites only the hours it touches."""
-    table.create(_WINDOWS)
-    keys = [_HOUR, *WINDOW_KEYS]
-    generic_names = {stored: generic for generic, stored in TEMPERATURE_NAMES.items()}
-    windowed = (
-        usable_readings(parse_readings(messages))
-        .select("sensor_id", rules.own_window(), "temperature", "arrived_at")
-        .withColumn(_HOUR, F.floor(F.unix_seconds("window_start") / HOUR))
+    """Keep each window's temperature statistics."""
+    singles = usable_readings(parse_readings(messages)).select(
+        "sensor_id",
+        rules.own_window(),
+        F.lit(1).alias("reading_count"),
+        F.lit(0.0).alias("stddev_temp"),
+        *(F.col("temperature").alias(name) for name in ("mean_temp", "min_temp", "max_temp")),
+        F.col("arrived_at").alias("last_arrived_at"),
     )
-
-    def upsert(batch: DataFrame, token: str) -> None:
-        hours = [row[_HOUR] for row in batch.select(_HOUR).distinct().collect()]
-        stored = table.read().where(F.col(_HOUR).isin(hours)).withColumnsRenamed(generic_names)
-        merged = (
-            batch.groupBy(*keys)
-            .agg(*moments("temperature"), F.max("arrived_at").alias("last_arrived_at"))
-            .unionByName(stored)
-            .groupBy(*keys)
-            .agg(*merged_moments(), F.max("last_arrived_at").alias("last_arrived_at"))
-        )
-        table.replace_partitions(merged.withColumnsRenamed(TEMPERATURE_NAMES), token)
-
-    return runner.each_batch("window_upserts", windowed, upsert)
+    return runner.append("window_upserts", singles, table)
 
 
 def start_status_upserts(
-    messages: DataFrame, table: ParquetTable, runner: Runner, history: DataFrame | None = None
+    messages: DataFrame, table: MergedTable, runner: Runner, history: DataFrame | None = None
 ) -> StreamingQuery:
     """Keep each sensor's first time and latest reading. A new table starts from ``history``."""
-    table.create(_STATUS)
     if history is not None and not table.count_commits("*"):
-        table.replace(_merge_status(_as_status(history)))
-
-    def upsert(batch: DataFrame, token: str) -> None:
-        table.replace(_merge_status(batch.unionByName(table.read())), token)
-
-    return runner.each_batch("status_upserts", _as_status(parse_readings(messages)), upsert)
+        table.append(_as_status(history))
+    return runner.append("status_upserts", _as_status(parse_readings(messages)), table)
 
 
 def start_severity_counts(
-    messages: DataFrame, table: ParquetTable, runner: Runner
+    messages: DataFrame, table: MergedTable, runner: Runner
 ) -> StreamingQuery:
     """Keep running counts of an alert topic per sensor and severity."""
-    table.create(_COUNTS)
     alerts = well_formed_alerts(messages).select(
         "sensor_id",
         "severity",
@@ -93,13 +81,7 @@ def start_severity_counts(
         F.col("event_time").alias("last_alert_time"),
         F.abs("z_score").alias("max_abs_z"),
     )
-
-    def upsert(batch: DataFrame, token: str) -> None:
-        groups = batch.unionByName(table.read()).groupBy("sensor_id", "severity")
-        greatest = [F.max(name).alias(name) for name in ("last_alert_time", "max_abs_z")]
-        table.replace(groups.agg(F.sum("alert_count").alias("alert_count"), *greatest), token)
-
-    return runner.each_batch("severity_counts", alerts, upsert)
+    return runner.append("severity_counts", alerts, table)
 
 
 def _as_status(readings: DataFrame) -> DataFrame:
@@ -112,6 +94,13 @@ def _as_status(readings: DataFrame) -> DataFrame:
     )
 
 
+def _merge_windows(rows: DataFrame) -> DataFrame:
+    generic_names = {stored: generic for generic, stored in TEMPERATURE_NAMES.items()}
+    windows = rows.withColumnsRenamed(generic_names).groupBy(*WINDOW_KEYS)
+    merged = windows.agg(*merged_moments(), F.max("last_arrived_at").alias("last_arrived_at"))
+    return merged.withColumnsRenamed(TEMPERATURE_NAMES)
+
+
 def _merge_status(rows: DataFrame) -> DataFrame:
     """Of equally new readings the warmer counts, then the more humid, so order never matters."""
     merged = rows.groupBy("sensor_id").agg(
@@ -119,3 +108,9 @@ def _merge_status(rows: DataFrame) -> DataFrame:
         F.max(F.struct("last_time", "temperature", "humidity")).alias("latest"),
     )
     return merged.select("sensor_id", "first_time", "latest.*")
+
+
+def _merge_counts(rows: DataFrame) -> DataFrame:
+    greatest = [F.max(name).alias(name) for name in ("last_alert_time", "max_abs_z")]
+    groups = rows.groupBy("sensor_id", "severity")
+    return groups.agg(F.sum("alert_count").alias("alert_count"), *greatest)

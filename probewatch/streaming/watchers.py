@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from itertools import pairwise
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from probewatch.functions.times import floor_time, seconds_between
+from probewatch.functions.times import MICROS
 from probewatch.operators.messages import parse_readings
 from probewatch.operators.smoothing import smooth
-from probewatch.sources.scratch import stage
-from probewatch.sources.tables import Sink
-from probewatch.streaming.runner import Runner
+from probewatch.sources.tables import MergedTable, Sink
+from probewatch.streaming.clock import in_arrival_order, period_ends, wake_after, with_watermark
+from probewatch.streaming.runner import Batch, Runner
 
-_NOTICES = "sensor_id string, last_heard timestamp, resumed_at timestamp"
-_HEARD = "sensor_id string, first_heard timestamp, last_heard timestamp, reported boolean"
 _VERDICTS = (
     "message_id bigint, sensor_id string, temperature double, smoothed_temp double, spike boolean"
 )
-_BASELINES = "sensor_id string, smoothed_temp double"
+_BASELINES = "sensor_id string, smoothed_temp double, version string"
 
 
 def start_silence_watch(
@@ -27,35 +30,52 @@ def start_silence_watch(
 ) -> StreamingQuery:
     """Append a notice when a sensor goes unheard for too long, and another when it returns.
 
-    The first has no ``resumed_at``, and is left out if one batch holds both events. ``silences``
-    folds the notices into one row per silence.
+    The first has no ``resumed_at``, and is left out if both events become certain at once.
+    ``silences`` folds the notices into one row per silence. The state of a sensor is its last
+    settled arrival and the few that the clock has yet to pass.
     """
-    notices.create(StructType.fromDDL(_NOTICES))
-
-    def step(batch: DataFrame, heard: DataFrame, token: str) -> DataFrame:
-        now = batch.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-        # No silence fits inside a period of its own length, so only each period's ends matter.
-        periods = (
-            batch.where(F.col("sensor_id").isNotNull())
-            .groupBy("sensor_id", floor_time("arrived_at", silence_seconds))
-            .agg(F.min("arrived_at").alias("first_heard"), F.max("arrived_at").alias("last_heard"))
-            .select("sensor_id", "first_heard", "last_heard", F.lit(False).alias("reported"))
-        )
-        in_order = Window.partitionBy("sensor_id").orderBy("last_heard", "first_heard")
-        quiet_until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(now)))
-        is_open, is_silent = F.col("resumed_at").isNull(), F.col("silent")
-        pauses = stage(
-            periods.unionByName(heard)
-            .withColumn("resumed_at", F.lead("first_heard").over(in_order))
-            .withColumn("silent", seconds_between("last_heard", quiet_until) > silence_seconds)
-            .where(is_open | is_silent)
-        )
-        news = pauses.where(is_silent & ~(is_open & F.col("reported")))
-        notices.append(news.select("sensor_id", "last_heard", "resumed_at"), token)
-        return pauses.where(is_open).withColumn("reported", is_silent)
-
-    arrivals = parse_readings(messages).select("sensor_id", "arrived_at")
-    return runner.fold("silence", arrivals, _HEARD, step)
+    limit = silence_seconds * MICROS
+
+    def watch(key: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known, reported = state.get if state.exists else ([], None)
+        heard, now = set(known), 1000 * state.getCurrentWatermarkMs()
+        judged_until = min([now, *known])
+        for rows in filter(len, news):
+            heard.update(at for at in rows["at"].tolist() if at >= judged_until or not known)
+            now = max(now, int(rows["passed"].max()))
+        settled = sorted(at for at in heard if at <= now)
+        found = [(last, at, True) for last, at in pairwise(settled) if at - last > limit]
+        waiting = sorted(heard.difference(settled))
+        alarms = waiting[:1]
+        if settled and (last := settled[-1]) != reported:
+            if now - last > limit:
+                reported = last
+                found.append((last, last, False))
+            else:
+                alarms.append(last + limit)
+        state.update((settled[-1:] + waiting, reported))
+        if alarms:
+            wake_after(state, min(alarms))
+        if found:
+            yield pd.DataFrame(found, columns=["last", "next", "returned"]).assign(key=key[0])
+
+    readings = parse_readings(with_watermark(messages)).where(F.col("sensor_id").isNotNull())
+    arrivals = readings.selectExpr(
+        "sensor_id AS key", "unix_micros(arrived_at) AS at", "message_id", "clock"
+    )
+    pauses = period_ends(arrivals, silence_seconds).groupBy("key").applyInPandasWithState(
+        watch,
+        "key string, last bigint, next bigint, returned boolean",
+        "heard array<bigint>, reported bigint",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    found = pauses.select(
+        F.col("key").alias("sensor_id"),
+        F.timestamp_micros("last").alias("last_heard"),
+        F.when(F.col("returned"), F.timestamp_micros("next")).alias("resumed_at"),
+    )
+    return runner.append_by_clock("silence", found, notices, messages)
 
 
 def silences(notices: DataFrame) -> DataFrame:
@@ -70,15 +90,29 @@ def start_spike_watch(
     weight: float = 0.1,
     spike_degrees: float = 8.0,
 ) -> StreamingQuery:
-    """Append each reading with its sensor's smoothed temperature and whether it is a spike."""
+    """Append each reading with its sensor's smoothed temperature and whether it is a spike.
+
+    Every reading needs a verdict, so keyed state would send all of a busy sensor's through one
+    task. Each batch is smoothed by a parallel scan instead, which looks up the baselines of its own
+    sensors in a table and appends their new ones.
+    """
     verdicts.create(StructType.fromDDL(_VERDICTS))
+    path = f"{runner.checkpoint}/baselines"
+    baselines = MergedTable(messages.sparkSession, path, _BASELINES, _latest_baselines)
 
-    def step(batch: DataFrame, baselines: DataFrame, token: str) -> DataFrame:
-        judged, new_baselines = smooth(batch, baselines, weight, spike_degrees)
-        verdicts.append(judged, token)
-        return new_baselines
+    def judge(batch: Batch) -> None:
+        if batch.size and not baselines.holds(batch.token):
+            known = baselines.rows_for(batch.rows.select("sensor_id"))
+            judged, changed = smooth(batch.rows, known, weight, spike_degrees)
+            verdicts.append(judged, batch.token)
+            baselines.append(changed.withColumn("version", F.lit(baselines.version())), batch.token)
 
-    readings = parse_readings(messages).select(
-        "sensor_id", "arrived_at", "message_id", "temperature"
+    readings = parse_readings(with_watermark(messages)).select(
+        "sensor_id", "arrived_at", "message_id", "temperature", "clock"
     )
-    return runner.fold("spikes", readings, _BASELINES, step)
+    return runner.by_clock("spikes", in_arrival_order(readings), judge, messages)
+
+
+def _latest_baselines(rows: DataFrame) -> DataFrame:
+    latest = F.max_by("smoothed_temp", "version").alias("smoothed_temp")
+    return rows.groupBy("sensor_id").agg(latest, F.max("version").alias("version"))

@@ -6,35 +6,67 @@ it came in. The watermark merely tells Spark when a window can get no more, to e
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from probewatch.functions.moments import moments
-from probewatch.functions.times import add_seconds, floor_time
+from probewatch.functions.times import DAY, HOUR, add_seconds, floor_time
 from probewatch.operators.scoring import DEFAULT_DETECTION, WINDOW_KEYS, Detection, usable_readings
-
-
-def with_watermark(messages: DataFrame) -> DataFrame:
-    """Let the topic's clock drive the watermark. Do this first, so that every message counts."""
-    return messages.withWatermark("clock", "0 seconds")
-
-
-def with_deadline(rows: DataFrame, deadline: Column) -> DataFrame:
-    """Replace ``clock`` by ``deadline``. State grouped by it ends when the clock gets there.
-
-    Spark recognises the watermarked column by its metadata, which is handed on here just as the
-    ``window`` function hands it on.
+from probewatch.sources.tables import ParquetTable
+from probewatch.streaming.clock import with_deadline
+from probewatch.streaming.runner import Batch, Runner
+
+# No window stays in the state for much longer than this beyond its own length and lateness.
+_HORIZON_SECONDS = HOUR
+_CLOSING_DAY = "closing_day"
+
+
+def start_closing(
+    name: str,
+    messages: DataFrame,
+    released: DataFrame,
+    handle: Callable[[Batch], None],
+    runner: Runner,
+    rules: Detection,
+) -> StreamingQuery:
+    """Call ``handle`` with the rows of whole windows, in each batch that closes some.
+
+    ``released`` comes from ``final_statistics`` or ``held_until_closed``. Both let go early of a
+    window that a wrong device clock has put far in the future. It waits in a table by closing day,
+    which no batch reads before that day.
     """
-    marked = deadline.alias("deadline", metadata=rows.schema["clock"].metadata)
-    return rows.select(*rows.drop("clock").columns, marked)
+    waiting = ParquetTable(messages.sparkSession, f"{runner.checkpoint}/{name}_future", _CLOSING_DAY)
+    closing = F.unix_millis(rules.closing_time())
+
+    def close(batch: Batch) -> None:
+        rows, size = batch.rows, batch.size
+        early = rows.where(closing > batch.until_millis)
+        if size and (n_early := early.count()):
+            day = F.floor(closing / (1000 * DAY))
+            waiting.append(early.withColumn(_CLOSING_DAY, day), batch.token)
+            rows, size = rows.where(closing <= batch.until_millis), size - n_early
+        if waiting.exists():
+            days = (millis // (1000 * DAY) for millis in (batch.since_millis, batch.until_millis))
+            is_due = closing.between(batch.since_millis + 1, batch.until_millis)
+            due = waiting.read().where(F.col(_CLOSING_DAY).between(*days) & is_due)
+            rows, size = rows.unionByName(due.drop(_CLOSING_DAY)), size + due.count()
+        if size:
+            handle(replace(batch, rows=rows, size=size))
+
+    return runner.by_clock(name, released, close, messages)
 
 
 def final_statistics(
     readings: DataFrame, rules: Detection = DEFAULT_DETECTION, slide_seconds: int | None = None
 ) -> DataFrame:
-    """The ``moments`` of each sensor's windows, each emitted once when it closes.
+    """The ``moments`` of each sensor's windows, each emitted when it closes.
 
-    With ``slide_seconds``, a window starts that often and readings count in several.
+    A window far in the future may come in several parts. With ``slide_seconds``, a window starts
+    that often and readings count in several.
     """
     slide = slide_seconds or rules.window_seconds
     if slide <= 0 or rules.window_seconds % slide:
@@ -63,4 +95,6 @@ def held_until_closed(readings: DataFrame, rules: Detection = DEFAULT_DETECTION)
 def _in_open_windows(readings: DataFrame, window_start: Column, rules: Detection) -> DataFrame:
     windowed = usable_readings(readings, rules.measure).select("*", window_start)
     on_time = windowed.where(F.col("arrived_at") < rules.closing_time())
-    return with_deadline(on_time, rules.closing_time())
+    longest = 2 * _HORIZON_SECONDS + rules.window_seconds + rules.lateness_seconds
+    horizon = add_seconds(floor_time("arrived_at", _HORIZON_SECONDS), longest)
+    return with_deadline(on_time, F.least(rules.closing_time(), horizon))

@@ -80,6 +80,11 @@ class GrowingTopic(FileTopic):
         super().__init__(spark, str(folder))
         self._local_folder, self._count = folder, 0
 
+    def file_by_file(self, disorder_seconds: int = 0) -> DataFrame:
+        """The stream in which each call of ``receive`` is a batch of its own."""
+        options = {"maxFilesPerTrigger": "1"}
+        return FileTopic(self.spark, str(self._local_folder), options, disorder_seconds).stream()
+
     def receive(self, *arrivals: tuple[float, bytes | None]) -> None:
         """Add ``(arrival time, payload)`` messages; their ids go on from 0."""
         rows = [(n, time, None, data) for n, (time, data) in enumerate(arrivals, self._count)]

@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from probewatch import schemas
-from probewatch.operators.messages import decode_alerts
+from probewatch.operators.messages import decode_alerts, parse_readings
+from probewatch.operators.scoring import detect_on_time
+from probewatch.sources import tables
 from probewatch.sources.tables import ParquetTable
 from probewatch.sources.topics import NEWEST, FileTopic
 from probewatch.streaming import consumer, detection, enrichment, ingest, upserts, watchers
+from probewatch.streaming.dashboard import LiveDashboard
+from probewatch.streaming.deduplication import start_deduplicating
+from probewatch.streaming.replay import BATCH_BYTES_SETTING, replay
 from probewatch.streaming.runner import Runner, await_all
 from tests.builders import T0, GrowingTopic, alert_payload, frame, reading_payload
-from tests.comparison import assert_rows
+from tests.comparison import as_tuples, assert_rows
 
 
-class FailingOnce(ParquetTable):
-    """A table whose first write raises, just after it has taken effect."""
+def failing_once(table):
+    """Make the table's first write raise, just after it has taken effect."""
 
-    failed = False
+    def commit_and_fail(*arguments):
+        del table._commit
+        table._commit(*arguments)
+        raise OSError("lost the connection")
 
-    def _commit(self, *arguments):
-        super()._commit(*arguments)
-        if not self.failed:
-            self.failed = True
-            raise OSError("lost the connection")
+    table._commit = commit_and_fail
+    return table
 
 
 @pytest.fixture
@@ -39,7 +47,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def failing(spark, tmp_path):
-    return FailingOnce(spark, str(tmp_path / "failing"))
+    return failing_once(ParquetTable(spark, str(tmp_path / "failing")))
 
 
 @pytest.fixture
@@ -105,11 +113,11 @@ def test_a_disorder_allowance_keeps_windows_open_for_lagging_files(
 
 
 def test_open_windows_survive_a_failed_batch(topic, failing, runner):
-    topic.receive((1, reading_payload("a", 1, 20.0)))
+    topic.receive((-99, reading_payload("a", -99, 5.0)), (1, reading_payload("a", 1, 20.0)))
     fail_then_finish(lambda: detection.start_aggregating(topic.stream(), failing, runner))
     topic.receive((2, reading_payload("a", 2, 22.0)), (90, None))
     assert finish(detection.start_aggregating(topic.stream(), failing, runner)) == 0
-    assert_rows(failing.read().select("reading_count", "mean_temp"), [(2, 21.0)])
+    assert_rows(failing.read().select("reading_count", "mean_temp"), [(1, 5.0), (2, 21.0)])
 
 
 def test_the_monitor_ends_when_either_output_fails(spark, topic, failing, output, tmp_path):
@@ -148,28 +156,112 @@ def test_ids_stay_unique_when_a_batch_failed_before_it_was_stored(
     assert_rows(table.read().dropDuplicates(["alert_id"]).select("message_id"), [(0,), (1,)])
 
 
-def test_ids_stay_unique_over_many_batches_of_one_run(spark, tmp_path, topic, table, runner):
+def test_ids_stay_unique_over_many_batches_of_one_run(monkeypatch, topic, table, runner):
     for time in (0, 10, 100, 200):
         topic.receive((time, alert_payload("a", time)))
-    file_by_file = FileTopic(spark, str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"})
-    await_all(consumer.start_consumer(file_by_file.stream(), consumer.Delivery(table), runner))
+    monkeypatch.setattr(tables, "_MOST_FRAGMENTS", 0)
+    await_all(consumer.start_consumer(topic.file_by_file(), consumer.Delivery(table), runner))
     assert_rows(table.read().dropDuplicates(["alert_id"]).select("message_id"), [(0,), (2,), (3,)])
 
 
-def test_a_replayed_batch_counts_once(topic, failing, runner):
+def test_a_replayed_batch_counts_once(spark, tmp_path, topic, runner):
+    counts = failing_once(upserts.counts_table(spark, str(tmp_path / "counts")))
     topic.receive((0, alert_payload("a", 0)), (1, alert_payload("a", 5, z=-0.7)))
-    fail_then_finish(lambda: upserts.start_severity_counts(topic.stream(), failing, runner))
-    assert_rows(failing.read(), [("a", "LOW", 2, T0 + 5, 0.7)])
+    fail_then_finish(lambda: upserts.start_severity_counts(topic.stream(), counts, runner))
+    assert_rows(counts.read(), [("a", "LOW", 2, T0 + 5, 0.7)])
+
+
+def test_outcomes_and_figures_survive_a_failure(spark, tmp_path, topic, table, failing, runner):
+    table.append(frame(spark, [(7, "earlier", 1.0, 2.0, "CRITICAL", 5)], schemas.ALERTS))
+    figures = ParquetTable(spark, str(tmp_path / "figures"))
+    delivery = consumer.Delivery(table, followers=[LiveDashboard(table, figures, limit=1)])
+    topic.receive((0, alert_payload("a", 5)), (1, b"junk"), (2, alert_payload("a", 6)))
+    fail_then_finish(lambda: consumer.start_consumer(topic.stream(), delivery, runner, failing))
+    outcomes = failing.read().select("message_id", "outcome")
+    assert_rows(outcomes, enumerate(["sent", "malformed", "throttled"]))
+    assert_rows(
+        figures.read().drop("page").where("severity_filter NOT IN ('LOW', 'MEDIUM')"),
+        [
+            ("ALL", 2, 1, 1, T0 + 5, False),
+            ("CRITICAL", 1, 0, 1, T0 + 5, True),
+            ("HIGH", 0, 0, 0, None, False),
+        ],
+    )
+
+
+@pytest.mark.parametrize("job", ["consumer", "spikes", "silence", "status"])
+def test_one_message_writes_only_what_changed(spark, tmp_path, topic, table, runner, job):
+    status = upserts.status_table(spark, str(tmp_path / "status"))
+    start = {
+        "consumer": partial(consumer.start_consumer, delivery=consumer.Delivery(table)),
+        "spikes": partial(watchers.start_spike_watch, verdicts=table),
+        "silence": partial(watchers.start_silence_watch, notices=table),
+        "status": partial(upserts.start_status_upserts, table=status),
+    }[job]
+
+    def rows_written(time, sensors):
+        payload = alert_payload if job == "consumer" else partial(reading_payload, temperature=1.0)
+        topic.receive(*((time, payload(f"sensor {number}", time)) for number in sensors))
+        before = set(tmp_path.rglob("*.parquet"))
+        await_all(query := start(topic.stream(), runner=runner))
+        files = set(tmp_path.rglob("*.parquet")) - before
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        in_state = sum(state.numRowsUpdated for state in states)
+        return in_state + sum(pq.read_metadata(file).num_rows for file in files)
+
+    assert rows_written(0, range(500)) >= 500
+    assert 1 <= rows_written(1, [500]) <= 2
+
+
+def test_a_future_window_waits_outside_the_state_and_is_not_lost(topic, table, runner):
+    def run(arrived, *temperatures):
+        readings = [(arrived, reading_payload("a", 900_000, value)) for value in temperatures]
+        topic.receive(*readings, (arrived + 8000, None))
+        return finish(detection.start_aggregating(topic.stream(), table, runner))
+
+    assert run(0, 10.0) == run(10_000, 20.0, 30.0) == 0
+    assert table.read().isEmpty()
+    run(900_000)
+    assert_rows(table.read().select("reading_count", "mean_temp", "stddev_temp"), [(3, 20.0, 10.0)])
+
+
+def test_a_replay_pauses_with_messages_unread_and_otherwise_never_restarts(
+    spark, configure, tmp_path, topic, table, output, runner
+):
+    topic.receive(*((time, reading_payload("a", time, time % 7)) for time in range(400, 0, -5)))
+    configure(BATCH_BYTES_SETTING, (tmp_path / "topic/80.parquet").stat().st_size // 3 + 1)
+    starts, stored = [], []
+
+    def job(messages):
+        starts.append(messages)
+        return detection.start_monitor(messages, table, output, runner)
+
+    replay(spark, [str(tmp_path / "topic")], job, lambda: stored.append(table.read().count()))
+    assert (len(starts), table.count_commits("*")) == (2, 3)
+    assert 0 < stored[0] < table.read().count() == 80
+    expected = detect_on_time(parse_readings(topic.read())).select("event_time", "z_score")
+    assert_rows(decode_alerts(output.read()).select(expected.columns), as_tuples(expected))
+
+
+def test_the_monitor_resumes_after_a_stop_with_batches_waiting(topic, failing, output, runner):
+    for start in (0, 100, 200):
+        topic.receive(*((t, reading_payload("a", t, t % 7)) for t in range(start, start + 100, 5)))
+    topic.receive((1000, None))
+    fail_then_finish(lambda: detection.start_monitor(topic.file_by_file(), failing, output, runner))
+    assert_rows(failing.read().select("message_id"), as_tuples(topic.read().select("message_id")))
+    expected = detect_on_time(parse_readings(topic.read())).select("event_time", "z_score")
+    assert_rows(decode_alerts(output.read()).select(expected.columns), as_tuples(expected))
 
 
 def test_a_dropped_copy_renews_the_memory_of_a_reading(topic, table, runner):
     copy = reading_payload("a", 0, 1.0)
     for arrivals, kept in (((0, 5), [0]), ((3000,), [0]), ((6600, 10_201), [0, 4])):
         topic.receive(*((arrived, copy) for arrived in arrivals))
-        await_all(ingest.start_deduplicating(topic.stream(), table, runner))
+        await_all(start_deduplicating(topic.stream(), table, runner))
         assert_rows(table.read().select("message_id"), [(number,) for number in kept])
-    topic.receive((14_400, None))
-    assert finish(ingest.start_deduplicating(topic.stream(), table, runner)) == 0
+    for time, remembered in ((13_801, 1), (13_801.001, 0)):
+        topic.receive((time, None))
+        assert finish(start_deduplicating(topic.stream(), table, runner)) == remembered
 
 
 def test_a_silence_is_reported_at_once_and_closed_later(topic, table, runner):
@@ -195,11 +287,15 @@ def test_alerts_wait_for_a_slower_reading_topic(spark, tmp_path, topic, table, r
     alerts.receive((90, alert_payload("a", 0)), (90, alert_payload("orphan", 0)), (5000, None))
     assert_rows(run(), [])
     topic.receive((1, reading_payload("a", 0, 20.0, 55)), (90, reading_payload("a", 0, 20.0, 66)))
-    assert_rows(run(), [(0, 0, 55.0)])
+    # Until the reading topic's clock has passed the alerts, an earlier copy could still turn up.
+    assert_rows(run(), [])
     topic.receive((91, None))
+    alerts.receive((5001, None))
     assert_rows(run(), [(0, 0, 55.0), (1, None, None)])
-    state = ParquetTable(spark, f"{runner.checkpoint}/humidity_join_state").read()
-    assert state.where("message_id IS NOT NULL").isEmpty()
+    topic.receive((700, None))
+    alerts.receive((5002, None))
+    last_run = enrichment.start_humidity_join(alerts.stream(), topic.stream(), table, runner)
+    assert finish(last_run) == 0
 
 
 def test_the_preview_prints_each_batch(topic, runner, capsys):
