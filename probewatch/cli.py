@@ -20,13 +20,16 @@ _OPTION_HELP = {
     "cooldown": "seconds for which a sent alert suppresses those that do not outrank it",
     "cutoff": "readings before this time expire",
     "data_dir": "folder with one <table>.parquet for each input table",
+    "figures": "folder in which to keep the dashboard's figures current",
     "folder": "folder of the Parquet table to write",
     "history": "stored readings from which a new table starts",
     "lateness": "seconds after its end for which a window accepts messages",
     "limit": "length of the page",
     "model": "folder of the isolation forest",
     "name": "one of the queries below",
+    "origin": "name under which the archive's message ids are unique",
     "outbox": "table that takes the notifications",
+    "outcomes": "table that takes what became of every message",
     "output": "table to append the result to",
     "quarantine": "folder for the rows that are set aside",
     "reading_source": "the reading topic",
@@ -42,6 +45,7 @@ _OPTION_HELP = {
     "source": "the topic to read",
     "summaries": "folder of the hourly summaries",
     "table": "table to append to",
+    "threshold": "standard deviations to exceed",
     "topic": "the topic to publish to",
     "trees": "number of trees",
     "window": "length of a window in seconds",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +13,21 @@ from probewatch import schemas
 from probewatch.functions.formats import prediction_label
 from probewatch.jobs import alerts as alert_jobs
 from probewatch.jobs import readings as reading_jobs
-from probewatch.jobs.readings import DATE, hourly_table, readings_table
+from probewatch.jobs import restatement
+from probewatch.jobs.readings import ARCHIVE, DATE, hourly_table, readings_table
 from probewatch.models.forest import load_forest, with_scores
 from probewatch.models.training import DEFAULT_TRAINING, Training
 from probewatch.operators import pages
 from probewatch.operators.cooldown import COOLDOWN_SECONDS
+from probewatch.operators.messages import parse_readings
 from probewatch.operators.scoring import DEFAULT_DETECTION, Detection
 from probewatch.plans.catalog import all_queries
 from probewatch.sources.locations import open_table, open_topic, read_location
+from probewatch.sources.scratch import stage
 from probewatch.sources.tables import ParquetTable, Sink, Table
 from probewatch.streaming import consumer, detection, enrichment, ingest, upserts, watchers
+from probewatch.streaming.dashboard import LiveDashboard
+from probewatch.streaming.deduplication import start_deduplicating
 from probewatch.streaming.runner import Runner
 
 _WINDOW, _LATENESS = DEFAULT_DETECTION.window_seconds, DEFAULT_DETECTION.lateness_seconds
@@ -73,7 +78,7 @@ def store(job: LiveJob, source: str, readings: str) -> StreamingQuery:
 
 def store_distinct(job: LiveJob, source: str, readings: str) -> StreamingQuery:
     """Append the readings of a topic, except those delivered again within an hour."""
-    return ingest.start_deduplicating(job.stream(source), job.table(readings, DATE), job.runner)
+    return start_deduplicating(job.stream(source), job.table(readings, DATE), job.runner)
 
 
 def preview(job: LiveJob, source: str, rows: int = 20) -> StreamingQuery:
@@ -103,10 +108,16 @@ def consume(
     outbox: str | None = None,
     chat_id: str | None = None,
     cooldown: int = COOLDOWN_SECONDS,
+    outcomes: str | None = None,
+    figures: str | None = None,
 ) -> StreamingQuery:
     """Confirm candidate alerts, suppress repeats, then store and notify the rest."""
     delivery = job.delivery(alerts, model, outbox, chat_id, cooldown)
-    return consumer.start_consumer(job.stream(source), delivery, job.runner)
+    if figures:
+        dashboard = LiveDashboard(delivery.alerts, ParquetTable(job.spark, figures))
+        delivery = replace(delivery, followers=[dashboard])
+    record = job.table(outcomes) if outcomes else None
+    return consumer.start_consumer(job.stream(source), delivery, job.runner, record)
 
 
 def run_all(
@@ -142,6 +153,13 @@ def aggregate(
     )
 
 
+def store_anomalies(job: LiveJob, source: str, table: str, threshold: float = 2.0) -> StreamingQuery:
+    """Append the readings that lie far from their window's mean, as windows close."""
+    return detection.start_storing_anomalies(
+        job.stream(source), job.table(table), job.runner, threshold=threshold
+    )
+
+
 def upsert_windows(job: LiveJob, source: str, folder: str) -> StreamingQuery:
     """Keep window statistics up to date however late their readings come."""
     table = upserts.windows_table(job.spark, folder)
@@ -153,13 +171,13 @@ def upsert_status(
 ) -> StreamingQuery:
     """Keep each sensor's latest reading."""
     stored = read_location(job.spark, history, schemas.READINGS) if history else None
-    table = ParquetTable(job.spark, folder)
+    table = upserts.status_table(job.spark, folder)
     return upserts.start_status_upserts(job.stream(source), table, job.runner, stored)
 
 
 def count_alerts(job: LiveJob, source: str, folder: str) -> StreamingQuery:
     """Keep running counts of candidate alerts per sensor and severity."""
-    table = ParquetTable(job.spark, folder)
+    table = upserts.counts_table(job.spark, folder)
     return upserts.start_severity_counts(job.stream(source), table, job.runner)
 
 
@@ -212,11 +230,24 @@ def show_alerts(
     pages.alert_page(stored, severity, sensor_id, limit).show(limit, truncate=False)
 
 
+def show_dashboard(spark: SparkSession, alerts: str) -> None:
+    """Print the counts by severity and the dashboard's figures for an alert table."""
+    stored = read_location(spark, alerts, schemas.ALERTS)
+    pages.counts_as_object(stored).show(truncate=False)
+    pages.dashboard(stored).show(truncate=False)
+
+
+def show_superseded(spark: SparkSession, folder: str) -> None:
+    """Print the folders that a table no longer reads, for its owner to archive or delete."""
+    for path in ParquetTable(spark, folder).hidden_folders():
+        print(path)
+
+
 def import_readings(spark: SparkSession, readings: str, folder: str) -> None:
     """Copy readings from a database or plain Parquet into a table that the jobs can maintain."""
     rows = read_location(spark, readings, schemas.READINGS)
     unnumbered = rows.withColumn("message_id", F.lit(None).cast("long"))
-    readings_table(spark, folder).append(reading_jobs.as_stored(unnumbered))
+    readings_table(spark, folder).append(reading_jobs.as_stored(unnumbered, "import"))
 
 
 def import_alerts(spark: SparkSession, alerts: str, folder: str) -> None:
@@ -224,10 +255,12 @@ def import_alerts(spark: SparkSession, alerts: str, folder: str) -> None:
     ParquetTable(spark, folder).append(read_location(spark, alerts, schemas.ALERTS))
 
 
-def backfill(spark: SparkSession, source: str, folder: str, quarantine: str) -> None:
+def backfill(
+    spark: SparkSession, source: str, folder: str, quarantine: str, origin: str = ARCHIVE
+) -> None:
     """Load archived device messages into the readings table in a folder."""
     outputs = readings_table(spark, folder), ParquetTable(spark, quarantine)
-    reading_jobs.backfill(open_topic(spark, source).read(), *outputs)
+    reading_jobs.backfill(open_topic(spark, source).read(), *outputs, origin)
 
 
 def merge(spark: SparkSession, source: str, folder: str) -> None:
@@ -238,7 +271,22 @@ def merge(spark: SparkSession, source: str, folder: str) -> None:
 def compact(spark: SparkSession, readings: str, folder: str, quarantine: str) -> None:
     """Rewrite readings into a folder, without repeats and unusable rows."""
     outputs = readings_table(spark, folder), ParquetTable(spark, quarantine)
-    reading_jobs.compact(read_location(spark, readings, schemas.READINGS), *outputs)
+    rows = read_location(spark, readings, schemas.READINGS)
+    reading_jobs.compact(outputs[0].read() if outputs[0].is_read_by(rows) else rows, *outputs)
+
+
+def merge_files(spark: SparkSession, folder: str) -> None:
+    """Merge the small files of the readings table in a folder, without changing a row."""
+    reading_jobs.merge_small_files(readings_table(spark, folder))
+
+
+def restate(spark: SparkSession, source: str, folder: str, table: str) -> None:
+    """Correct the candidate alerts in a folder by a topic's late readings, and log the changes."""
+    readings = stage(parse_readings(open_topic(spark, source).read()).drop("payload"))
+    candidates = restatement.candidates_table(spark, folder)
+    if not candidates.exists():
+        restatement.store_live_alerts(readings, candidates)
+    restatement.restate(readings, candidates, open_table(spark, table))
 
 
 def expire(spark: SparkSession, folder: str, summaries: str, cutoff: str) -> None:
@@ -281,6 +329,7 @@ STREAM_COMMANDS = (
     consume,
     run_all,
     aggregate,
+    store_anomalies,
     upsert_windows,
     upsert_status,
     count_alerts,
@@ -292,11 +341,15 @@ BATCH_COMMANDS = (
     retrain,
     predict,
     show_alerts,
+    show_dashboard,
+    show_superseded,
     import_readings,
     import_alerts,
     backfill,
     merge,
     compact,
+    merge_files,
+    restate,
     expire,
     dedupe_alerts,
     resume,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from probewatch.functions.formats import prediction_label
 from probewatch.jobs.alerts import retrain, retrain_per_sensor
 from probewatch.models.climates import cluster_profiles, sensor_profiles
+from probewatch.models.drift import input_drift
 from probewatch.models.feedback import replay_retraining
 from probewatch.models.forecast import forecast_windows
 from probewatch.models.forest import compare_forests, load_forest, require_model, with_scores
@@ -43,14 +44,14 @@ def retrain_alert_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deploy_and_score(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     """Save the deployed model over whatever is at ``model_path``; score the alerts from there."""
-    require_model(deployed_model(spark, data_dir)).save(spark, model_path)
+    deployed_model(spark, data_dir).save(spark, model_path)
     scored = with_scores(stored_alerts(spark, data_dir), load_forest(spark, model_path))
     return scored.select("alert_id", *_VERDICT)
 
 
 def retrain_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of the deployed and of a newly fitted forest on the live candidates."""
-    deployed = require_model(deployed_model(spark, data_dir))
+    deployed = deployed_model(spark, data_dir)
     path = scratch_folder(spark, "candidate-model")
     retrain(stored_alerts(spark, data_dir), path)
     new = require_model(load_forest(spark, path))
@@ -93,3 +94,8 @@ def forecast_window_mean(
 def sequence_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each five-minute stretch is for the way its sensor's readings follow on."""
     return unusual_stretches(stored_readings(spark, data_dir))
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how far the features of live alerts are from the stored ones that training reads."""
+    return input_drift(stored_alerts(spark, data_dir), candidate_alerts(spark, data_dir))

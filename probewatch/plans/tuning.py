@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from probewatch.models.forest import require_model
 from probewatch.operators import tuning
 from probewatch.operators.scoring import Detection, score_usable
+from probewatch.operators.spike_trials import spike_trial, standard_detectors
 from probewatch.plans.inputs import (
     candidate_alerts,
     deployed_model,
@@ -45,7 +48,7 @@ def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's cutoff under several contamination rates, and what each lets through."""
-    model = require_model(deployed_model(spark, data_dir))
+    model = deployed_model(spark, data_dir)
     stored, candidates = stored_alerts(spark, data_dir), candidate_alerts(spark, data_dir)
     return tuning.sweep_contamination(stored, candidates, model, CONTAMINATIONS)
 
@@ -59,3 +62,12 @@ def approx_severity_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_cooldown_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's cooldown, doubled until it sends at most ten notifications in any hour."""
     return tuning.fit_cooldowns(candidate_alerts(spark, data_dir))
+
+
+def injected_spike_backtest(
+    spark: SparkSession, data_dir: str, rates: Sequence[int] = (10_000, 100)
+) -> DataFrame:
+    """Precision and recall of each detector, and of the whole alerting chain, on injected spikes."""
+    readings = stored_readings(spark, data_dir)
+    detectors = standard_detectors(deployed_model(spark, data_dir))
+    return reduce(DataFrame.union, (spike_trial(readings, detectors, one_in) for one_in in rates))

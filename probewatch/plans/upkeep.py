@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probewatch.jobs import alerts as alert_jobs
 from probewatch.jobs import readings as reading_jobs
-from probewatch.plans.inputs import scratch_readings, scratch_table, stored_alerts, stored_readings
+from probewatch.jobs import restatement
+from probewatch.plans.inputs import (
+    scratch_readings,
+    scratch_table,
+    stored_alerts,
+    stored_readings,
+    topic_readings,
+)
 from probewatch.schemas import ALERT_FIELDS, READING_FIELDS
 from probewatch.sources.datasets import read_table
-from probewatch.sources.scratch import scratch_folder
+from probewatch.sources.scratch import scratch_folder, stage
 from probewatch.sources.tables import ParquetTable
 
 RETENTION_CUTOFF = datetime(2025, 3, 4, tzinfo=UTC)
@@ -23,7 +30,7 @@ def backfill_device_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, quarantine = scratch_readings(spark), scratch_table(spark, "quarantine")
     reading_jobs.backfill(messages, readings, quarantine)
     reading_jobs.backfill(messages, readings, quarantine)
-    return readings.read()
+    return readings.read().drop("source")
 
 
 def merge_replayed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +73,16 @@ def resume_consumer_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.select("message_id", *ALERT_FIELDS)
 
 
+def restate_alerts_after_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live alerts that must be added, withdrawn or regraded once all late readings are in."""
+    readings = stage(topic_readings(spark, data_dir).drop("message_key", "payload"))
+    candidates = restatement.candidates_table(spark, scratch_folder(spark, "candidates"))
+    corrections = scratch_table(spark, "corrections")
+    restatement.store_live_alerts(readings, candidates)
+    restatement.restate(readings, candidates, corrections)
+    return corrections.read()
+
+
 def _copy_of_readings(spark: SparkSession, data_dir: str) -> ParquetTable:
     table = scratch_readings(spark)
     table.append(reading_jobs.with_date(stored_readings(spark, data_dir)))

@@ -46,6 +46,12 @@ def test_from_device_bytes_to_a_retrained_model(spark, tmp_path, run, stored, ca
     assert_rows(stored("hourly").select("hour_start", "reading_count"), [(T0, 5)])
     run("show-alerts --alerts @alerts --limit 1")
     assert "CRITICAL" in capsys.readouterr().out
+    run("show-dashboard --alerts @alerts")
+    assert "{CRITICAL -> 1, MEDIUM -> 1}" in capsys.readouterr().out
+    run("show-superseded --folder @readings")
+    assert "reading_date=2025-03-04" in capsys.readouterr().out
+    run("restate --source @valid --folder @final --table @corrections")
+    assert (stored("final").count(), stored("corrections").count()) == (3, 0)
 
 
 @pytest.mark.parametrize(
@@ -55,6 +61,8 @@ def test_from_device_bytes_to_a_retrained_model(spark, tmp_path, run, stored, ca
         ("store-distinct --readings @out --start latest", "reading_date"),
         ("run-all --rejects @a --readings @b --topic @c --alerts @out", "alert_id"),
         ("aggregate --table @out --window 60 --slide 20", "stddev_temp"),
+        ("store-anomalies --table @out --threshold 2.5", "z_score"),
+        ("consume --alerts @a --outcomes @b --figures @out", "page_has_critical"),
         ("upsert-windows --folder @out", "last_arrived_at"),
         ("upsert-status --folder @out", "last_time"),
         ("count-alerts --folder @out", "alert_count"),
@@ -78,6 +86,9 @@ def test_batch_commands(data_root, run, stored):
     run("compact --readings @readings --folder @compacted --quarantine @unplaced")
     copies = stored("compacted").groupBy().sum("copies").first()[0]
     assert copies + stored("unplaced").count() == stored("readings").count() > loaded > 0
+    run("merge-files --folder @readings")
+    run("compact --readings @readings --folder @readings --quarantine @set_aside")
+    assert stored("readings").count() == stored("compacted").count()
 
     run(f"import-alerts --alerts {data}/sensor_alerts.parquet --folder @live")
     imported = stored("live").count()
