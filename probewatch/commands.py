@@ -153,7 +153,9 @@ def aggregate(
     )
 
 
-def store_anomalies(job: LiveJob, source: str, table: str, threshold: float = 2.0) -> StreamingQuery:
+def store_anomalies(
+    job: LiveJob, source: str, table: str, threshold: float = 2.0
+) -> StreamingQuery:
     """Append the readings that lie far from their window's mean, as windows close."""
     return detection.start_storing_anomalies(
         job.stream(source), job.table(table), job.runner, threshold=threshold

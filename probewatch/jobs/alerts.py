@@ -20,8 +20,9 @@ from probewatch.sources.tables import ParquetTable, Sink, Table
 
 def anomaly_rows(scored: DataFrame, threshold: float, *origin: str) -> DataFrame:
     """The scored readings beyond ``threshold`` deviations, as rows of the anomaly table."""
-    metrics = ("sensor_id", "event_time", "window_start", "temperature", "mean", "stddev", "z_score")
-    found = threshold_anomalies(scored, threshold).select(*origin, *metrics)
+    place = (*origin, "sensor_id", "event_time", "window_start")
+    metrics = ("temperature", "mean", "stddev", "z_score")
+    found = threshold_anomalies(scored, threshold).select(*place, *metrics)
     return found.withColumnsRenamed(TEMPERATURE_NAMES)
 
 

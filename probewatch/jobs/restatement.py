@@ -34,7 +34,7 @@ def restate(
 ) -> None:
     """Make the table hold the alerts of all these readings, however late they came.
 
-    Each alert that is thereby added, withdrawn or regraded is logged first, under a token that names
+    Each alert that is added, withdrawn or regraded is logged first, under a token that names
     the table's state, so a run that stops halfway logs nothing twice. Only the dates on which
     something differs are rewritten, and a second run changes nothing.
     """
@@ -47,9 +47,10 @@ def restate(
         .join(_verdicts(final, "final"), _IDENTITY, "full")
         .where(regraded | (F.abs(live_z - final_z) > TOLERANCE * (1 + F.abs(final_z))))
     )
-    kind = F.when(live_z.isNull(), "added").when(final_z.isNull(), "withdrawn").otherwise("regraded")
+    kind = F.when(live_z.isNull(), "added").when(final_z.isNull(), "withdrawn")
+    verdicts = differences.drop(*_IDENTITY).columns
     log = differences.where(regraded).select(
-        *_IDENTITY, kind.alias("correction"), *differences.drop(*_IDENTITY).columns
+        *_IDENTITY, kind.otherwise("regraded").alias("correction"), *verdicts
     )
     corrections.create(log.schema)
     if dates := [row[DATE] for row in with_date(differences).select(DATE).distinct().collect()]:

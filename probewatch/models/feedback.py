@@ -72,12 +72,12 @@ def _tally(judged: DataFrame) -> Row:
     ).first()
 
 
-def _passed(judged: DataFrame, history: DataFrame, cooldown_seconds: int, at_most: int) -> DataFrame:
+def _passed(judged: DataFrame, history: DataFrame, cooldown: int, at_most: int) -> DataFrame:
     # Message ids may coincide with stored alert ids, which decide the rows that a tree draws.
     return sent_alerts(
         judged.where("new_outlier").withColumn("alert_id", F.bitwise_not("message_id")),
         "arrived_at",
-        cooldown_seconds=cooldown_seconds,
+        cooldown_seconds=cooldown,
         last_sent=latest_sent(history, "arrived_at"),
         at_most=at_most,
     )

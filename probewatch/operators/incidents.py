@@ -79,7 +79,8 @@ def surroundings(alerts: DataFrame, readings: DataFrame, seconds: int = 60) -> D
         return F.when(F.col("to_end"), backwards).otherwise(aggregate.over(window.orderBy("at")))
 
     def side(name: str) -> list[Column]:
-        count, total = (F.sum(F.when(F.col("side") == name, F.col(c))) for c in ("readings", "total"))
+        on_side = F.col("side") == name
+        count, total = (F.sum(F.when(on_side, F.col(c))) for c in ("readings", "total"))
         return [count.alias(f"{name}_count"), (total / count).alias(f"{name}_mean")]
 
     totals = {"readings": F.sum, "total": F.sum, "peak": F.max}

@@ -37,10 +37,11 @@ def spike_trial(readings: DataFrame, detectors: Mapping[str, Detector], one_in:
     can be repeated anywhere. A detector flags a slot by returning any of its readings.
     """
     rise = _SMALLEST_SPIKE + F.floor(_slot_hash() / one_in) % _SPIKE_SIZES
+    raised = F.col("temperature") + F.when(F.col("planted"), rise).otherwise(0)
     spiked = stage(
         usable_readings(readings)
         .select("sensor_id", "event_time", "temperature", _is_planted(one_in).alias("planted"))
-        .withColumn("temperature", F.col("temperature") + F.when(F.col("planted"), rise).otherwise(0))
+        .withColumn("temperature", raised)
     )
     planted = F.lit(_slots(spiked.where("planted")).count()).cast("long")
 

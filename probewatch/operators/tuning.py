@@ -61,7 +61,7 @@ def sweep_window_sizes(
     size, sizes = F.col("window_seconds"), sorted(set(sizes))
     each_size = F.explode(F.lit(sizes))
     window_key = F.unix_seconds("window_start") * (sizes[-1] + 1) + size
-    ends = [floor_time(end, sizes[-1]) for end in ("window_start", add_seconds("window_start", size))]
+    ends = [floor_time(add_seconds("window_start", offset), sizes[-1]) for offset in (0, size)]
     usable = usable_readings(readings, rules.measure)
     entries = F.collect_list(F.struct(window_key, F.struct("mean", "stddev")))
     spans = (
@@ -149,13 +149,15 @@ def propose_bounds(
     points = accuracy // 2
     shares = " ".join(str(number / points) for number in range(1, points + 1))
     grid = F.split(F.lit(shares), " ").cast("array<double>")
-    everything = Window.orderBy("z").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sketched = F.percentile_approx(F.abs("z_score"), grid, accuracy)
+    so_far = Window.orderBy("z")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = (
         scored.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.count("*").alias("n"), F.percentile_approx(F.abs("z_score"), grid, accuracy).alias("z"))
+        .agg(F.count("*").alias("n"), sketched.alias("z"))
         .select("n", F.explode("z").alias("z"))
-        .withColumn("share", F.sum("n").over(Window.orderBy("z")) / F.sum("n").over(everything))
+        .withColumn("share", F.sum("n").over(so_far) / F.sum("n").over(everything))
     )
     return _one_row_each(
         ranked,

@@ -97,5 +97,5 @@ def sequence_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, how far the features of live alerts are from the stored ones that training reads."""
+    """Per hour, how far the features of live alerts are from those that training reads."""
     return input_drift(stored_alerts(spark, data_dir), candidate_alerts(spark, data_dir))

@@ -67,7 +67,7 @@ def fit_cooldown_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def injected_spike_backtest(
     spark: SparkSession, data_dir: str, rates: Sequence[int] = (10_000, 100)
 ) -> DataFrame:
-    """Precision and recall of each detector, and of the whole alerting chain, on injected spikes."""
+    """Precision and recall of each detector and of the whole alerting chain on injected spikes."""
     readings = stored_readings(spark, data_dir)
     detectors = standard_detectors(deployed_model(spark, data_dir))
     return reduce(DataFrame.union, (spike_trial(readings, detectors, one_in) for one_in in rates))

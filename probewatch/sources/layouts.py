@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 OTHER_NAMES = {"event_time": "time", "alert_id": "id"}
 
 # Columns that only number, trace or partition a row. A table may do without them.
-OPTIONAL_COLUMNS = ("alert_id", "source", "message_id", "arrived_at", "window_start", "reading_date")
+_OPTIONAL = ("alert_id", "source", "message_id", "arrived_at", "window_start", "reading_date")
 
 
 def stored_names(stored: Sequence[str], ours: Sequence[str]) -> dict[str, str]:
     """The stored column that takes each of ours. Raises rather than lose a field."""
     found = {name: OTHER_NAMES[name] for name in ours if OTHER_NAMES.get(name) in stored}
     found |= {name: name for name in ours if name in stored}
-    if lost := [name for name in ours if name not in found and name not in OPTIONAL_COLUMNS]:
+    if lost := [name for name in ours if name not in found and name not in _OPTIONAL]:
         raise ValueError(f"The table has no column for {lost}; it has {list(stored)}")
     return found
 

@@ -77,7 +77,8 @@ def start_consumer(
         if batch.size:
             sent = sender.send(batch.rows.where(is_confirmed), batch)
             if outcomes is not None:
-                outcomes.append(with_outcomes(batch.rows, sent).select(*recorded.names), batch.token)
+                decided = with_outcomes(batch.rows, sent)
+                outcomes.append(decided.select(*recorded.names), batch.token)
 
     return runner.by_clock("consumer", in_arrival_order(checked), consume, messages)
 
@@ -96,8 +97,8 @@ def start_system(
     Windows close in order of time, so cooldowns can run on the readings' own time. Storing is a
     query of its own, so that it neither waits for windows nor shares their checkpoint.
     """
-    delay = rules.window_seconds + rules.lateness_seconds
-    sender = _Sender(delivery, runner, "event_time", ["window_start", "message_id"], delay)
+    lag = rules.window_seconds + rules.lateness_seconds
+    sender = _Sender(delivery, runner, "event_time", ["window_start", "message_id"], lag)
     candidates.create(StructType.fromDDL(schemas.MESSAGES))
 
     def detect_and_send(closed: Batch) -> None:
@@ -119,14 +120,14 @@ class _Sender:
     A batch's sent alerts go into a journal, ids and all, before any output gets them. A restart
     midway therefore completes the outputs with the very same rows, even under a new model. The
     journal is also all that the cooldown must remember, and is cut back to that now and then.
-    ``clock`` runs at most ``delay_seconds`` behind the topic's.
+    ``clock`` runs at most ``lag_seconds`` behind the topic's.
     """
 
     def __init__(
-        self, delivery: Delivery, runner: Runner, clock: str, ties: list[str], delay_seconds: int = 0
+        self, delivery: Delivery, runner: Runner, clock: str, ties: list[str], lag_seconds: int = 0
     ):
         self._delivery, self._clock, self._ties = delivery, clock, ties
-        self._memory_seconds = delivery.cooldown_seconds + delay_seconds
+        self._memory_seconds = delivery.cooldown_seconds + lag_seconds
         origin = [f"{name} {_ORIGIN[name]}" for name in (clock, *ties) if name in _ORIGIN]
         sent_schema = StructType.fromDDL(", ".join([schemas.ALERTS, *origin]))
         for sink in (delivery.alerts, *delivery.followers):

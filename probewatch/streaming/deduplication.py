@@ -29,6 +29,7 @@ from probewatch.streaming.runner import Runner
 _READING = "micros bigint, sensor_id string, temperature double, humidity double"
 _ENTRIES = {"key": object, "at": "int64", "message_id": "int64", "judged": bool}
 _STATE = "key array<string>, at array<bigint>, message_id array<bigint>, judged array<boolean>"
+_KEPT = "key string, message_id bigint"
 _LANES_FILE = "_deduplication_lanes"
 
 
@@ -73,9 +74,7 @@ def start_deduplicating(
         period_ends(arrivals, memory_seconds)
         .withColumn("lane", F.pmod(F.hash("key"), F.lit(_lanes(messages, runner))))
         .groupBy("minute", "lane")
-        .applyInPandasWithState(
-            judge, "key string, message_id bigint", _STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
+        .applyInPandasWithState(judge, _KEPT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
         .select("message_id", F.inline(F.array(F.from_json("key", _READING))))
         .withColumn("event_time", F.timestamp_micros("micros"))
     )

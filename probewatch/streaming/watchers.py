@@ -36,7 +36,9 @@ def start_silence_watch(
     """
     limit = silence_seconds * MICROS
 
-    def watch(key: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def watch(
+        key: tuple, news: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         known, reported = state.get if state.exists else ([], None)
         heard, now = set(known), 1000 * state.getCurrentWatermarkMs()
         judged_until = min([now, *known])

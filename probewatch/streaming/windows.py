@@ -39,7 +39,8 @@ def start_closing(
     window that a wrong device clock has put far in the future. It waits in a table by closing day,
     which no batch reads before that day.
     """
-    waiting = ParquetTable(messages.sparkSession, f"{runner.checkpoint}/{name}_future", _CLOSING_DAY)
+    path = f"{runner.checkpoint}/{name}_future"
+    waiting = ParquetTable(messages.sparkSession, path, _CLOSING_DAY)
     closing = F.unix_millis(rules.closing_time())
 
     def close(batch: Batch) -> None:

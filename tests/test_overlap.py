@@ -34,7 +34,7 @@ def runner(tmp_path):
 
 
 def jumbled(topic, payload):
-    """Fill the topic in overlapping batches. Returns (arrival, id, sensor, choice) in true order."""
+    """Fill the topic in overlapping batches. Returns (arrival, id, sensor, choice) in order."""
     rng = random.Random(0)
     rows = [(rng.randrange(90) / 2, rng.choice("aab"), rng.randrange(4)) for _ in range(70)]
     rows.sort(key=lambda row: row[0] + rng.uniform(0, ALLOWANCE))
@@ -48,9 +48,13 @@ def reading(sensor, choice):
     return reading_payload(sensor, 0, 7.0 * choice)
 
 
+def alert(sensor, choice):
+    return alert_payload(sensor, 0, SEVERITIES[choice])
+
+
 def test_the_cooldown(topic, table, runner):
     sent, last = [], {}
-    for time, number, sensor, rank in jumbled(topic, lambda s, r: alert_payload(s, 0, SEVERITIES[r])):
+    for time, number, sensor, rank in jumbled(topic, alert):
         if sensor not in last or time - last[sensor][0] > 4 or rank > last[sensor][1]:
             sent.append((number,))
             last[sensor] = time, rank

@@ -37,7 +37,8 @@ def has_only_growing_frames(rows):
 def dense(spark):
     """Two minutes of one sensor, whose times have fractions of seconds."""
     rng = np.random.default_rng(0)
-    micros, values = np.sort(rng.integers(0, 120_000_000, DENSE_ROWS)), rng.normal(20, 1, DENSE_ROWS)
+    micros = np.sort(rng.integers(0, 120_000_000, DENSE_ROWS))
+    values = rng.normal(20, 1, DENSE_ROWS)
     return readings(spark, zip("a" * DENSE_ROWS, micros / 1e6, values)), micros, values
 
 
@@ -65,7 +66,8 @@ def test_the_surroundings_of_dense_alerts(dense):
 
 
 def test_one_long_page_leaves_the_other_filters_their_early_limit(spark):
-    alerts = frame(spark, [(n, "ab"[n % 2], 1.0, 1.0, "LOW", n) for n in range(2100)], schemas.ALERTS)
+    rows = [(n, "ab"[n % 2], 1.0, 1.0, "LOW", n) for n in range(2100)]
+    alerts = frame(spark, rows, schemas.ALERTS)
     calls = frame(spark, [(1, 0, None, "a", 1001), (2, 0, None, None, 3)], schemas.ALERT_REQUESTS)
     answers = answer_requests(calls, alerts)
     assert "row_number(), 1000, Partial" in plan_of(answers)
