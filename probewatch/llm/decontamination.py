@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from probewatch.llm.documents import valid_text, with_text_analysis
+from probewatch.llm.documents import unused_name, valid_text, with_text_analysis
 from probewatch.llm.expressions import or_empty
 from probewatch.llm.kernels.arrays import (
     distinct_pairs,
