@@ -105,11 +105,12 @@ def _moving_share(assigned: DataFrame, groups: list[Row]) -> float:
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
-    choices = [
-        f"named_struct('distance', pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2), 'cluster', {n})"
-        for n, (x, y) in enumerate(centres)
-    ]
-    return F.expr(f"array_min(array({', '.join(choices)}))")
+
+    def choice(centre: Column, number: Column) -> Column:
+        across, up = F.col("x") - centre[0], F.col("y") - centre[1]
+        return F.struct((across * across + up * up).alias("distance"), number.alias("cluster"))
+
+    return F.array_min(F.transform(F.lit([list(centre) for centre in centres]), choice))
 
 
 def _weighted_candidates(points: DataFrame, clusters: int, seed: int) -> tuple[np.ndarray, ...]:

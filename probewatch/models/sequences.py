@@ -99,9 +99,10 @@ def fit_sequence_models(stretches: DataFrame, min_stretches: int = 5) -> DataFra
     )
     fitted = weights.where(F.col("training_stretches") >= min_stretches)
     quartiles = F.percentile_approx(_prediction_error(), [0.25, 0.5, 0.75])
-    spread = F.greatest(
-        F.log(quartiles[2] / quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD)
-    )
+    observed = F.log(quartiles[2] / quartiles[0]) / _NORMAL_QUARTILE_RANGE
+    # The part of it that is owed to few steps is left out here; scoring allows for it by direction.
+    own_variance = observed**2 - F.avg(1 / F.col("steps"))
+    spread = F.sqrt(F.greatest(own_variance, F.lit(_LEAST_SPREAD**2)))
     return (
         join_summary(stretches, fitted, ["sensor_id"], "inner")
         .groupBy(*fitted.columns)
@@ -117,7 +118,7 @@ def score_stretches(stretches: DataFrame, models: DataFrame, threshold: float =
     """
     ratio = F.log(F.col("prediction_error") / F.col("usual_error"))
     chance = F.try_divide(F.when(ratio < 0, _LOW_BY_CHANCE).otherwise(_HIGH_BY_CHANCE), "steps")
-    distance = F.abs(ratio) / F.greatest("spread", F.sqrt(chance))
+    distance = F.abs(ratio) / F.hypot("spread", F.sqrt(chance))
     return (
         join_summary(stretches, models, ["sensor_id"])
         .withColumn("prediction_error", _prediction_error())
