@@ -25,6 +25,15 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join the documents to at most one narrow row each, by ``doc_id``.
+
+    Findings grow with the corpus, so they are never broadcast. The texts stream past their hashed
+    partitions without being sorted.
+    """
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """``text`` and boolean ``label`` of at most ``max_documents`` labelled documents.
 

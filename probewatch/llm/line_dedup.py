@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probewatch.functions.columns import evaluated_once
-from probewatch.llm.documents import unique_documents
+from probewatch.llm.documents import join_findings, unique_documents
 from probewatch.llm.expressions import WHITE_SPACE, ascii_lower, lines_of, without_lines
 from probewatch.llm.sorted_runs import RUN_LAYOUT, read_run, write_run
 from probewatch.operators.skew import shuffle_partitions
@@ -66,8 +66,7 @@ def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     A null or empty text is one line and stays as it is. A text that loses all lines becomes empty.
     """
     return (
-        docs.drop("dropped_lines")
-        .join(repeats, "doc_id", "left")
+        join_findings(docs.drop("dropped_lines"), repeats, "left")
         .withColumn("n_lines", F.size(lines_of("text")).cast("long"))
         .withColumn("dropped_lines", F.coalesce("dropped_lines", F.array()))
         .withColumn("kept_text", without_lines("text", "dropped_lines"))
