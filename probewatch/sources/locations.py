@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from probewatch.sources.jdbc import JdbcTable
 from probewatch.sources.layouts import fitted_to, in_layout_of, stored_names, with_our_names
-from probewatch.sources.tables import ParquetTable, Table, read_parquet
+from probewatch.sources.tables import ParquetTable, Table, no_rows, read_parquet
 from probewatch.sources.topics import FileTopic, KafkaTopic
 
 DISORDER_SETTING = "spark.probewatch.disorderSeconds"
@@ -29,17 +29,20 @@ class FittedTable(Table):
 
     def __init__(self, table: Table, fills_columns: bool):
         self._table, self._fills_columns = table, fills_columns
+        self._layout: StructType | None = None
 
     def create(self, schema: StructType) -> None:
         """Create the table if it is absent, and fail now if it could not take such rows."""
-        self._table.create(schema)
-        stored_names(self._table.read().columns, schema.names)
+        if self._layout is None:
+            self._table.create(schema)
+            self._layout = self._table.read().schema
+        stored_names(self._layout.names, schema.names)
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add the rows ``fitted_to`` the table."""
         if not self._fills_columns:
-            self._table.create(rows.schema)
-            stored = self._table.read()
+            self.create(rows.schema)
+            stored = no_rows(rows.sparkSession, self._layout)
             rows = in_layout_of(stored, fitted_to(stored.columns, rows))
         self._table.append(rows, token)
 
