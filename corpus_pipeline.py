@@ -9,6 +9,7 @@ table stays empty. From the second stage on, rows are reduced to ``unique_docume
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from probewatch.llm.quality import fit_quality_model, with_quality
 from probewatch.llm.queries import QUALITY
 from probewatch.llm.tables import read_corpus_table
 from probewatch.session import build_session
-from probewatch.sources.scratch import stage
+from probewatch.sources.scratch import released_stages, stage, staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,11 +71,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each reading the Parquet that the last wrote."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents, each reading the Parquet that the last wrote.
+
+    A stage's files are removed as soon as the next has written its own.
+    """
+    *filters, last = (step for _, step in STAGES)
+    docs, files = read_corpus_table(spark, sf_dir, "documents"), ExitStack()
+    with files:
+        for step in filters:
+            with files.pop_all(), released_stages():
+                docs = files.enter_context(staged(step(spark, docs, sf_dir)))
+        return stage(last(spark, docs, sf_dir))
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
