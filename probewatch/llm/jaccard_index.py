@@ -109,7 +109,9 @@ def crowded_candidates(opened: DataFrame, texts: DataFrame, width: int, bands: B
     in_bands = crowded.groupBy("doc_id").agg(F.collect_list("band").alias("bands"))
     with staged(_postings(texts.join(in_bands, "doc_id"), width, bands)) as postings:
         sizes = postings.groupBy("signature").agg(
-            F.count("*").alias("n_all"), F.count_if("whole").alias("n_whole")
+            F.count("*").alias("n_all"),
+            F.count_if("whole").alias("n_whole"),
+            F.min("doc_id").alias("anchor"),
         )
         lists = stage(sizes.where("n_all > 1 AND n_whole > 0"))
         shared = stage(postings.join(lists, "signature"))
@@ -119,13 +121,17 @@ def crowded_candidates(opened: DataFrame, texts: DataFrame, width: int, bands: B
     probes = stage(_cheapest_probes(shared, crowded.select(*_ENTRY, spare)))
 
     # All entries rank first probes in one order, so two similar ones choose a common list, and it
-    # need hold only those that chose it. The lists of second probes hold everyone.
-    wanted = probes.where("second").select("signature", "second").distinct()
-    everyone = join_null_safe(shared.select("signature", "doc_id"), wanted, ["signature"], "inner")
-    members = probes.where("NOT second").unionByName(everyone)
-    anchors = members.groupBy("signature", "second").agg(F.min("doc_id").alias("anchor"))
-    anchored = join_null_safe(members, anchors, ["signature", "second"], "inner")
-    return anchored.select("anchor", "doc_id")
+    # need hold only those that chose it.
+    choosers = probes.where("NOT second")
+    anchors = choosers.groupBy("signature").agg(F.min("doc_id").alias("anchor"))
+    equal = join_null_safe(choosers, anchors, ["signature"], "inner")
+
+    # The lists of second probes hold everyone. Those of one anchor and like length are merged first.
+    family = ["anchor", F.floor(F.log2("n_all")).alias("magnitude")]
+    wanted = lists.join(probes.where("second").select("signature").distinct(), "signature")
+    families, chosen = shared.select(*family, "doc_id").distinct(), wanted.select(*family).distinct()
+    one_apart = join_null_safe(families, chosen, chosen.columns, "inner")
+    return equal.select("anchor", "doc_id").union(one_apart.select("anchor", "doc_id"))
 
 
 def _postings(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
