@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probewatch.llm import jaccard_index as index
-from probewatch.llm.documents import unique_documents, valid_text
+from probewatch.llm.documents import join_findings, unique_documents, valid_text
 from probewatch.llm.jaccard_verify import verified_components
 from probewatch.llm.kernels.segments import Bands
 from probewatch.operators.skew import join_null_safe
@@ -36,7 +36,7 @@ def without_near_duplicates(
     """The document with the least id of each of the ``similarity_classes``."""
     docs = unique_documents(docs)
     copies = _classes(docs, width, threshold, block_size).where("doc_id != component_id")
-    return docs.join(stage(copies.select("doc_id")), "doc_id", "anti")
+    return join_findings(docs, copies.select("doc_id"), "anti")
 
 
 def _classes(docs: DataFrame, width: int, threshold: float, block_size: int) -> DataFrame:
@@ -54,7 +54,8 @@ def _classes(docs: DataFrame, width: int, threshold: float, block_size: int) ->
         standing = filled.join(originals.where("doc_id = original"), "doc_id", "semi")
         opened = stage(index.open_entries(standing.drop("signatures", "digest"), short))
 
-    with staged(texts.join(opened.select("doc_id", "n_shingles").distinct(), "doc_id")) as suspects:
+    sizes = opened.select("doc_id", "n_shingles").distinct()
+    with staged(join_findings(texts, sizes, "inner")) as suspects:
         candidates = index.paired_candidates(opened, short).unionByName(
             index.crowded_candidates(opened, suspects, width, bands)
         )
