@@ -26,6 +26,9 @@ from probewatch.operators.skew import join_null_safe
 from probewatch.sources.scratch import stage, staged
 
 _ENTRY = ["doc_id", "band"]
+_SIGNED = (
+    "doc_id long, digest binary, n_shingles long, band long, quota long, signatures array<long>"
+)
 
 
 def signed_entries(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
@@ -48,10 +51,8 @@ def signed_entries(texts: DataFrame, width: int, bands: Bands) -> DataFrame:
                 }
             )
 
-    return texts.select("doc_id", "text", F.unhex(F.md5("text")).alias("digest")).mapInArrow(
-        sign,
-        "doc_id long, digest binary, n_shingles long, band long, quota long, signatures array<long>",
-    )
+    digested = texts.select("doc_id", "text", F.unhex(F.md5("text")).alias("digest"))
+    return digested.mapInArrow(sign, _SIGNED)
 
 
 def short_lists(entries: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def short_lists(entries: DataFrame) -> DataFrame:
     return (
         entries.select("doc_id", F.explode("signatures").alias("signature"))
         .groupBy("signature")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
+        .agg(F.count("*"), F.min("doc_id"), F.max("doc_id"))
+        .toDF("signature", "n", "doc_id", "other")
         .where(F.col("n") <= 2)
         .groupBy("doc_id", "other", F.col("signature").bitwiseAND(BAND_MASK).alias("band"))
         .agg(F.count("*").alias("lists"))
@@ -72,7 +74,7 @@ def short_lists(entries: DataFrame) -> DataFrame:
 def open_entries(entries: DataFrame, short: DataFrame) -> DataFrame:
     """The entries that cannot fill their quota with lists of themselves alone.
 
-    Only these can have a similar set. An entry is ``crowded`` if lists of two do not fill it either.
+    Only these can have a similar set. One is ``crowded`` if lists of two do not fill it either.
     """
     holders = F.explode(F.array_distinct(F.array("doc_id", "other")))
     alone = F.when(F.col("doc_id") == F.col("other"), F.col("lists"))
@@ -126,10 +128,11 @@ def crowded_candidates(opened: DataFrame, texts: DataFrame, width: int, bands: B
     anchors = choosers.groupBy("signature").agg(F.min("doc_id").alias("anchor"))
     equal = join_null_safe(choosers, anchors, ["signature"], "inner")
 
-    # The lists of second probes hold everyone. Those of one anchor and like length are merged first.
+    # The lists of second probes hold everyone. Those of one anchor and like length merge first.
     family = ["anchor", F.floor(F.log2("n_all")).alias("magnitude")]
     wanted = lists.join(probes.where("second").select("signature").distinct(), "signature")
-    families, chosen = shared.select(*family, "doc_id").distinct(), wanted.select(*family).distinct()
+    families = shared.select(*family, "doc_id").distinct()
+    chosen = wanted.select(*family).distinct()
     one_apart = join_null_safe(families, chosen, chosen.columns, "inner")
     return equal.select("anchor", "doc_id").union(one_apart.select("anchor", "doc_id"))
 

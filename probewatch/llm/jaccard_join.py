@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from probewatch.llm import jaccard_index as index
 from probewatch.llm.documents import join_findings, unique_documents, valid_text
-from probewatch.llm.jaccard_verify import verified_components
+from probewatch.llm.jaccard_verify import Verifier
 from probewatch.llm.kernels.segments import Bands
 from probewatch.operators.skew import join_null_safe
 from probewatch.sources.scratch import stage, staged
@@ -39,7 +41,32 @@ def without_near_duplicates(
     return join_findings(docs, copies.select("doc_id"), "anti")
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 500
+) -> tuple[DataFrame, DataFrame]:
+    """The links themselves, as ``doc_id < other_id`` with their ``similarity``, and the members.
+
+    Links join different texts, each under its least id. The second table names that ``original``
+    for every ``doc_id``. Unlike their class, the links of a crowd grow with its square.
+    """
+    with _search(unique_documents(docs), width, threshold, block_size) as found:
+        originals, candidates, verifier = found
+        return stage(verifier.pairs(candidates)), originals
+
+
 def _classes(docs: DataFrame, width: int, threshold: float, block_size: int) -> DataFrame:
+    with _search(docs, width, threshold, block_size) as (originals, candidates, verifier):
+        components = verifier.components(candidates)
+    return originals.join(components.toDF("original", "least"), "original", "left").select(
+        "doc_id", "n_shingles", F.coalesce("least", "original").alias("component_id")
+    )
+
+
+@contextmanager
+def _search(
+    docs: DataFrame, width: int, threshold: float, block_size: int
+) -> Iterator[tuple[DataFrame, DataFrame, Verifier]]:
+    """The documents with their originals, the candidates among those, and their verifier."""
     if not 0.01 <= threshold <= 1 or width < 1:
         raise ValueError("The threshold must be from 0.01 to 1, and a shingle one word at least")
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
@@ -59,11 +86,7 @@ def _classes(docs: DataFrame, width: int, threshold: float, block_size: int) ->
         candidates = index.paired_candidates(opened, short).unionByName(
             index.crowded_candidates(opened, suspects, width, bands)
         )
-        components = verified_components(candidates, suspects, width, exact_threshold, block_size)
-
-    return originals.join(components.toDF("original", "least"), "original", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "original").alias("component_id")
-    )
+        yield originals, candidates, Verifier(suspects, width, exact_threshold, block_size)
 
 
 def _with_originals(entries: DataFrame) -> DataFrame:

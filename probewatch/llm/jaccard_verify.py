@@ -1,13 +1,15 @@
 """Verifying the candidates of the Jaccard join exactly, in blocks of bounded size.
 
-A task compares the texts of a block or two by matrix products, and emits one link per text rather
-than its pairs. A neighbourhood, the documents of one anchor, that is larger than a block is first
+A task compares the texts of a block or two by matrix products. For components it emits only one
+link per text. A neighbourhood, the documents of one anchor, that is larger than a block is first
 dealt into blocks in two different ways, which joins a crowd of near copies in linear time. Whatever
 then lies outside its largest component is compared with every block, so no link is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -16,43 +18,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probewatch.llm.components import connected_components
-from probewatch.llm.kernels.shingles import similar_pairs
+from probewatch.llm.kernels.shingles import similarities
 from probewatch.sources.scratch import stage
 
 # A document counts as one more in its block for every so many shingles.
 _SHINGLES_PER_UNIT = 1000
 
 
-def verified_components(
-    candidates: DataFrame, texts: DataFrame, width: int, threshold: Fraction, block_size: int
-) -> DataFrame:
-    """The ``connected_components`` of the similar documents that share an ``anchor``."""
-
-    def links(tiles: DataFrame) -> DataFrame:
-        def link_to_least(tile: pa.Table) -> pa.Table:
+@dataclass(frozen=True)
+class Verifier:
+    """Compares documents that share an ``anchor``. ``texts`` has their text and ``n_shingles``."""
+
+    texts: DataFrame
+    width: int
+    threshold: Fraction
+    block_size: int
+
+    def components(self, candidates: DataFrame) -> DataFrame:
+        """The ``connected_components`` of the similar documents."""
+
+        def links(tiles: DataFrame) -> DataFrame:
+            return self._compare(tiles, _links_to_least, "doc_id long, component_id long")
+
+        members = self._members(candidates)
+        components = connected_components(links(_dealt_into_blocks(members)))
+        large = members.where("blocks > 1")
+        if large.isEmpty() or (tiles := stage(_unsettled_tiles(large, components))).isEmpty():
+            return components
+        return connected_components(links(tiles).unionByName(components))
+
+    def pairs(self, candidates: DataFrame) -> DataFrame:
+        """Every similar pair, for which all the blocks of a neighbourhood must meet."""
+        block = F.pmod(F.xxhash64("doc_id"), "blocks")
+        tiles = _tiles(self._members(candidates), block, F.col("blocks"))
+        schema = "doc_id long, other_id long, similarity double"
+        return self._compare(tiles, _all_links, schema).distinct()
+
+    def _members(self, candidates: DataFrame) -> DataFrame:
+        """Each candidate with its ``load`` on a block, and the ``blocks`` of its neighbourhood."""
+        load = ((1 + F.col("n_shingles") / _SHINGLES_PER_UNIT) / self.block_size).alias("load")
+        members = stage(candidates.distinct().join(self.texts.select("doc_id", load), "doc_id"))
+        sizes = members.groupBy("anchor").agg(F.count("*"), F.ceil(F.sum("load")))
+        return members.join(stage(sizes.toDF("anchor", "n", "blocks").where("n > 1")), "anchor")
+
+    def _compare(
+        self, tiles: DataFrame, report: Callable[[np.ndarray, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        width, threshold = self.width, self.threshold
+
+        def compare(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("doc_id")
-            least = _least_reachable(similar_pairs(tile["text"].combine_chunks(), width, threshold))
-            linked = np.flatnonzero(least != np.arange(len(least)))
-            ids = tile["doc_id"].to_numpy()
-            return pa.table({"doc_id": ids[linked], "component_id": ids[least[linked]]})
-
-        grouped = tiles.join(texts.select("doc_id", "text"), "doc_id").groupBy("anchor", "x", "y")
-        return grouped.applyInArrow(link_to_least, "doc_id long, component_id long")
-
-    load = ((1 + F.col("n_shingles") / _SHINGLES_PER_UNIT) / block_size).alias("load")
-    members = stage(candidates.distinct().join(texts.select("doc_id", load), "doc_id"))
-    sizes = members.groupBy("anchor").agg(F.count("*").alias("n"), _blocks("load").alias("blocks"))
-    members = members.join(stage(sizes.where("n > 1")), "anchor")
-    components = connected_components(links(_dealt_into_blocks(members)))
-
-    large = members.where("blocks > 1")
-    if large.isEmpty() or (tiles := stage(_unsettled_tiles(large, components))).isEmpty():
-        return components
-    return connected_components(links(tiles).unionByName(components))
-
+            found = similarities(tile["text"].combine_chunks(), width, threshold)
+            return report(tile["doc_id"].to_numpy(), found)
 
-def _blocks(load: str) -> Column:
-    return F.ceil(F.sum(load))
+        filled = tiles.join(self.texts.select("doc_id", "text"), "doc_id")
+        return filled.groupBy("anchor", "x", "y").applyInArrow(compare, schema)
 
 
 def _dealt_into_blocks(members: DataFrame) -> DataFrame:
@@ -82,18 +102,26 @@ def _unsettled_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     draw, inner, outer = F.xxhash64("doc_id"), F.col("inner"), F.col("outer")
     inside = F.col("component") == F.col("largest")
     block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    return (
-        members.join(layouts, "anchor")
-        .select("anchor", "doc_id", block.alias("own"), F.explode(partners).alias("partner"))
-        .selectExpr("anchor", "doc_id", "least(own, partner) AS x", "greatest(own, partner) AS y")
+    partners = F.when(inside, outer).otherwise(outer + inner)
+    return _tiles(members.join(layouts, "anchor"), block, partners)
+
+
+def _tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Each member in the tiles that pair its block with the first ``partners`` blocks."""
+    partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
+    return members.select("anchor", "doc_id", block.alias("own"), partner).selectExpr(
+        "anchor", "doc_id", "least(own, partner) AS x", "greatest(own, partner) AS y"
     )
 
 
-def _least_reachable(adjacent: np.ndarray) -> np.ndarray:
-    least = np.arange(len(adjacent))
-    while True:
-        lower = np.minimum(least, np.where(adjacent, least, len(least)).min(1))
-        if (lower == least).all():
-            return least
+def _links_to_least(ids: np.ndarray, similarity: np.ndarray) -> pa.Table:
+    """From each of the ascending ids to the least that it can reach."""
+    own = least = np.arange(len(ids))
+    while ((lower := np.where(similarity > 0, least, least[:, None]).min(1)) != least).any():
         least = lower[lower]
+    return pa.table({"doc_id": ids[least != own], "component_id": ids[least[least != own]]})
+
+
+def _all_links(ids: np.ndarray, similarity: np.ndarray) -> pa.Table:
+    one, other = pairs = np.nonzero(np.triu(similarity, 1))
+    return pa.table({"doc_id": ids[one], "other_id": ids[other], "similarity": similarity[pairs]})

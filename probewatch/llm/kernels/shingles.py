@@ -27,8 +27,11 @@ def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(owners[first], minlength=len(texts)), hashes[first]
 
 
-def similar_pairs(texts: pa.Array, width: int, threshold: Fraction) -> np.ndarray:
-    """Which of the texts reach the Jaccard threshold, by their very words rather than hashes."""
+def similarities(texts: pa.Array, width: int, threshold: Fraction) -> np.ndarray:
+    """The Jaccard similarity of every two texts, or 0 if it is below the threshold.
+
+    This compares their very words rather than hashes, in whole numbers.
+    """
     words = Words(texts, NON_SPACE_RUNS, ascii_lower=True)
     symbols = words.strings().dictionary_encode().indices.to_numpy() + 1
     owners, shingles = _shingles(words, symbols, width, number_pairs)
@@ -36,7 +39,8 @@ def similar_pairs(texts: pa.Array, width: int, threshold: Fraction) -> np.ndarra
     sizes = np.bincount(owners, minlength=len(texts))
     shared = _overlaps(shingles, owners, len(texts))
     union = sizes[:, None] + sizes - shared
-    return (shared > 0) & (shared * threshold.denominator >= union * threshold.numerator)
+    reached = shared * threshold.denominator >= union * threshold.numerator
+    return np.where(reached, shared / np.maximum(union, 1), 0.0)
 
 
 def _shingles(

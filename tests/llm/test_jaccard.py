@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import itertools
 import random
-from collections import defaultdict
 from fractions import Fraction
 
 import pytest
 
-from probewatch.llm import jaccard_join, jaccard_verify
+from probewatch.llm import jaccard_verify
 from probewatch.llm.components import connected_components
-from probewatch.llm.jaccard_join import similarity_classes, without_near_duplicates
+from probewatch.llm.jaccard_join import similar_pairs, similarity_classes, without_near_duplicates
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, split_words, untidy
@@ -44,7 +43,7 @@ def edited(rng, text, n_edits):
 
 
 def tangled_corpus(rng):
-    """Pairs and crowds around the threshold, a chain, copies, and a passage that many texts have."""
+    """Pairs and crowds around the threshold, a chain, copies, and a very common passage."""
     texts = ODD_TEXTS + [None, "", "ONE", "two  words", f"{ODD_TEXTS[-1]} more"]
     for members, n_words in [(2, n) for n in range(5, 125, 4)] + [(45, 30), (45, 70), (10, 9)]:
         base = prose(rng, n_words)
@@ -56,23 +55,23 @@ def tangled_corpus(rng):
 
 
 @pytest.mark.parametrize(("width", "threshold", "block_size"), [(4, "0.85", 500), (1, "0.8", 8)])
-def test_no_link_is_missed_and_none_is_false(spark, monkeypatch, width, threshold, block_size):
-    anchors = defaultdict(set)
-
-    def recording(candidates, *others):
-        for anchor, doc_id in candidates.collect():
-            anchors[doc_id].add(anchor)
-        return jaccard_verify.verified_components(candidates, *others)
-
-    monkeypatch.setattr(jaccard_join, "verified_components", recording)
+def test_classes_equal_those_of_all_pairs(spark, width, threshold, block_size):
     texts = tangled_corpus(random.Random(width))
     found = similarity_classes(untidy(documents(spark, texts)), width, float(threshold), block_size)
-
     sets = [shingles_of(text, width) for text in texts]
     links = links_by_loop(sets, Fraction(threshold))
     assert_rows(found, zip(itertools.count(), map(len, sets), least_reachable(len(sets), links)))
-    for one, other in ([texts.index(texts[end]) for end in link] for link in links):
-        assert one == other or anchors[one] & anchors[other]
+
+
+@pytest.mark.parametrize(("width", "threshold", "block_size"), [(5, "0.8", 20), (2, "0.6", 500)])
+def test_no_link_is_missed_and_none_is_false(spark, width, threshold, block_size):
+    texts = tangled_corpus(random.Random(width))
+    pairs, members = similar_pairs(documents(spark, texts), width, float(threshold), block_size)
+    sets = [shingles_of(text, width) for text in texts]
+    originals = [texts.index(text) if sets[n] else n for n, text in enumerate(texts)]
+    assert_rows(members.select("doc_id", "original"), enumerate(originals))
+    links = [link for link in links_by_loop(sets, Fraction(threshold)) if {*link} <= {*originals}]
+    assert_rows(pairs, [(i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in links])
 
 
 def test_a_crowd_of_near_copies_is_joined_without_comparing_all_its_blocks(spark, monkeypatch):
