@@ -2,13 +2,12 @@
 
 This is vector bin packing by the dot-product rule (Panigrahy et al., 2011). The few heavy groups
 are placed first. The light ones are hashed into lanes, each of which fills its own share of every
-shard's remaining room, in parallel.
+shard's remaining room, in parallel. Groups far above the average size get lanes of their own, in
+which they can offset each other.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +25,7 @@ _ITEM = ["group_hash", "piece"]
 # An item above this share of a shard is heavy. At most 3 * shards / share items can be.
 _HEAVY_SHARE = 1 / 256
 _MIN_SPLIT_ROWS = 20
+_LANE_SIZE_RATIO = 16.0
 
 
 def assign_shards(
@@ -33,7 +33,7 @@ def assign_shards(
     shards: int,
     group: Column | None = None,
     tokens: Column | None = None,
-    groups_per_lane: int = 20_000,
+    lane_depth: int = 500,
 ) -> DataFrame:
     """The ``shard`` and gapless ``slot`` of each of the ``unique_documents``.
 
@@ -42,7 +42,8 @@ def assign_shards(
 
     Rows of equal ``group``, by default their text, share a shard. The exception is a group of many
     rows that no shard has room for, which is split into pieces of about half a shard. Slots follow
-    a hash of the id. With fewer groups than shards, some shards stay empty.
+    a hash of the id. With fewer groups than shards, some shards stay empty. A task packs about
+    ``lane_depth`` groups per shard at a time.
     """
     text = or_empty("text")
     rows = stage(
@@ -66,7 +67,7 @@ def assign_shards(
     rows = rows.join(F.broadcast(stage(splits)), "group_hash", "left").withColumn(
         "piece", F.zeroifnull(F.pmod(F.hash("doc_id"), "pieces"))
     )
-    places = stage(_places(stage(_loads(rows, _ITEM, capacity)), shards, groups_per_lane))
+    places = stage(_places(stage(_loads(rows, _ITEM, capacity)), shards, lane_depth * shards))
     placed = rows.join(places, _ITEM).select("doc_id", "size", "n_tokens", "text_crc32", "shard")
     return numbered(placed, "shard", [F.xxhash64("doc_id"), "doc_id"], "slot")
 
@@ -117,10 +118,18 @@ def _places(items: DataFrame, shards: int, groups_per_lane: int) -> DataFrame:
         keys, lane_loads = _in_key_order(lane)
         return keys.append_column("shard", [pack(lane_loads, shares * lane_loads.sum(0))[0]])
 
-    lanes = math.ceil(max(items.count(), 1) / groups_per_lane)
-    light = items.where(~is_heavy).withColumn("lane", F.pmod(F.xxhash64(*_ITEM), F.lit(lanes)))
+    light = _with_lanes(items.where(~is_heavy), shards / max(items.count(), 1), groups_per_lane)
     placed_heavy = items.sparkSession.createDataFrame(heavy.append_column("shard", [bins]), schema)
-    return light.groupBy("lane").applyInArrow(fill_lane, schema).unionByName(placed_heavy)
+    return light.groupBy("magnitude", "lane").applyInArrow(fill_lane, schema).union(placed_heavy)
+
+
+def _with_lanes(items: DataFrame, average_load: float, groups_per_lane: int) -> DataFrame:
+    magnitude = F.floor(F.log(_LANE_SIZE_RATIO, F.array_max("load") / average_load))
+    items = items.withColumn("magnitude", F.greatest(magnitude, F.lit(0)))
+    lanes = items.groupBy("magnitude").agg(F.ceil(F.count("*") / groups_per_lane).alias("lanes"))
+    # Sizes below 2^64 have at most 16 magnitudes.
+    with_counts = items.join(F.broadcast(lanes), "magnitude")
+    return with_counts.withColumn("lane", F.pmod(F.xxhash64(*_ITEM), "lanes"))
 
 
 def _in_key_order(items: pa.Table) -> tuple[pa.Table, np.ndarray]:

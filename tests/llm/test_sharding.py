@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 
+from probewatch.llm import sharding
 from probewatch.llm.sharding import assign_shards, write_shards
 from tests.comparison import as_tuples, assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, untidy
@@ -22,7 +23,7 @@ def texts():
 
 @pytest.fixture(scope="module")
 def assignment(spark, texts):
-    return assign_shards(documents(spark, texts), 8, groups_per_lane=500)
+    return assign_shards(documents(spark, texts), 8, lane_depth=60)
 
 
 def test_all_three_loads_are_even_although_a_third_of_the_rows_are_copies(assignment, texts):
@@ -42,10 +43,17 @@ def test_only_the_group_that_fits_no_shard_is_split(assignment, texts):
 
 
 def test_places_do_not_depend_on_partitions(spark, small_pieces, assignment, texts):
-    again = assign_shards(documents(spark, texts).repartition(5), 8, groups_per_lane=500)
+    again = assign_shards(documents(spark, texts).repartition(5), 8, lane_depth=60)
     assert_rows(again, as_tuples(assignment))
 
 
+def test_the_large_groups_of_many_lanes_do_not_pile_up_in_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_HEAVY_SHARE", 1.0)
+    texts = [str(number) + "x" * (20_000 * (number < 40)) for number in range(4000)]
+    sizes = assign_shards(documents(spark, texts), 4, lane_depth=25).groupBy("shard").sum("size")
+    assert [size for _, size in as_tuples(sizes)] == pytest.approx([219_722] * 4, rel=0.01)
+
+
 def test_odd_documents_come_back_from_their_files(spark, tmp_path):
     docs = untidy(documents(spark, ODD_TEXTS))
     assigned = assign_shards(docs, 40)
