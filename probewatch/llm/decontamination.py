@@ -93,10 +93,11 @@ class _WindowIndex:
         examples = np.unique(numbers, return_index=True)[1]
         starts, self._lengths = starts[examples], lengths[examples]
         magnitudes = np.log2(self._lengths).astype(int)
-        families = [np.flatnonzero(magnitudes == value) for value in np.unique(magnitudes)]
-        self._searchers = [
-            (family, WuManber(symbols, starts[family], self._lengths[family])) for family in families
-        ]
+        self._searchers = []
+        for magnitude in np.unique(magnitudes):
+            family = np.flatnonzero(magnitudes == magnitude)
+            searcher = WuManber(symbols, starts[family], self._lengths[family])
+            self._searchers.append((family, searcher))
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which words are hit, and the distinct pairs of a text and an item that it hits."""
@@ -154,7 +155,7 @@ def _hits_by_text(searches: Iterator[DataFrame]) -> DataFrame:
         hits = found.where(F.size("hit_words") > 0).select(F.md5("text"), "hit_words", "item_ids")
         hits = hits.toDF("digest", "words", "items").dropDuplicates(["digest"])
         if merged is not None:
-            unions = [F.array_distinct(F.flatten(F.collect_list(name))) for name in hits.columns[1:]]
+            unions = [F.array_distinct(F.flatten(F.collect_list(c))) for c in ("words", "items")]
             hits = hits.unionByName(merged).groupBy("digest").agg(*unions).toDF(*hits.columns)
         merged = stage(hits)
     return merged

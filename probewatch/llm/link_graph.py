@@ -41,7 +41,8 @@ def propagate(
             F.col("neighbour").alias("host"),
             (damping * F.col("mass") / F.col("degree")).alias("mass"),
         )
-        mass = passed.unionByName(restart).groupBy("signal", "host").agg(F.sum("mass").alias("mass"))
+        arriving = passed.unionByName(restart)
+        mass = arriving.groupBy("signal", "host").agg(F.sum("mass").alias("mass"))
         if step % _STEPS_PER_STAGE == 0 or step == steps:
             mass = stage(mass)
 

@@ -19,6 +19,7 @@ from probewatch.llm.kernels.fitting import sigmoid
 from probewatch.llm.kernels.nbsvm import NbSvm, fit_calibrated
 from probewatch.llm.kernels.words import WORDS_AND_PUNCTUATION, Words
 
+_MODEL = "ngram array<long>, ratio array<double>, weight array<double>, bias double"
 _HASH_BITS = 22
 _TOKEN_ORDER, _SHAPE_ORDER = 2, 3
 
@@ -86,7 +87,7 @@ def fit_quality_model(
         .drop("text")
         .repartition(1)
         .sortWithinPartitions("draw", "ngrams")
-        .mapInArrow(fit, "ngram array<long>, ratio array<double>, weight array<double>, bias double")
+        .mapInArrow(fit, _MODEL)
         .toArrow()
     )
     if not len(fitted):

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from probewatch.functions.columns import evaluated_once
 from probewatch.llm.documents import labelled_sample, with_text_analysis
 from probewatch.llm.kernels.arrays import distinct_pairs, lists_by_owner, mix_pairs, struct_of
 from probewatch.llm.kernels.chain import Chain, fit_chain
@@ -194,7 +195,7 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _drawn_windows(tagged: DataFrame, max_windows: int, window: int) -> DataFrame:
     usable = F.filter("tokens", lambda entry: (entry["token"] != "") & entry["toxic"].isNotNull())
-    sequences = tagged.select(F.explode(F.array(usable)).alias("tokens")).where(F.size("tokens") > 0)
+    sequences = tagged.select(evaluated_once(usable).alias("tokens")).where(F.size("tokens") > 0)
     starts = F.sequence(F.lit(1), F.size("tokens"), F.lit(window))
     windows = F.explode(F.transform(starts, lambda start: F.slice("tokens", start, window)))
     boost = F.when(F.array_max("tokens.toxic"), _TOXIC_WINDOW_BOOST).otherwise(1)

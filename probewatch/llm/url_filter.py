@@ -42,7 +42,7 @@ def judge_urls(
 
     A page without a host takes no part in the graph, and is allowed.
     """
-    located = with_fields(pages, F.struct(host_of("url").alias("host"), path_of("url").alias("path")))
+    located = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
     ruled = with_fields(located, longest_rule(F.col("host"), F.col("path"), rules))
     shares = [
         (F.count_if(F.col("verdict") == verdict) / F.count("*")).alias(signal)

@@ -45,7 +45,8 @@ def test_no_held_out_label_is_trained_on(spark, data_root, labelling):
 def test_spans_cover_phrases_learnt_from_labelled_tokens(spark):
     # The insults are made up for the test. "old" is toxic only after "zorg".
     rude = [("you", False), ("zorg", True), ("old", True), ("blërb", True), ("today", False)]
-    polite = [("the", False), ("old", False), ("house", False), (None, True), ("", True), ("x", None)]
+    polite = [("the", False), ("old", False), ("house", False)]
+    polite += [(None, True), ("", True), ("x", None)]
     rows = [(rude,), (polite,)] * 60 + [(None,), ([],)]
     tagged = spark.createDataFrame(rows, "tokens array<struct<token: string, toxic: boolean>>")
     texts = ["😀 You “ZORG, old BLËRB” today", "the old house"]
@@ -65,7 +66,8 @@ def test_stems_are_learnt_from_document_labels_but_copied_words_are_not(spark):
 
     probes = ["a zorglish word", "a lighthouse", f"{prose(rng, 50_000)} zorgly", *ODD_TEXTS]
     scored = with_toxicity(untidy(documents(spark, probes)), model)
-    assert_rows(scored.where("score >= 0.7").select("doc_id", "`odd.name`"), [(0, "mine"), (2, "mine")])
+    toxic = scored.where("score >= 0.7")
+    assert_rows(toxic.select("doc_id", "`odd.name`"), [(0, "mine"), (2, "mine")])
     assert scored.where("score BETWEEN 0 AND 1").count() == len(probes) + 3
 
 

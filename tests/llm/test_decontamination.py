@@ -37,7 +37,7 @@ def test_hits_equal_a_naive_search(spark, small_pieces, block_bytes):
     rng = random.Random(0)
 
     def babble(n_words):
-        return "".join(rng.choice(["a", "A", "b", "é", "É"]) + rng.choice(" ,\n_") for _ in range(n_words))
+        return "".join(rng.choice("aAbéÉ") + rng.choice(" ,\n_") for _ in range(n_words))
 
     items = [(number, babble(rng.randint(3, 12))) for number in range(15)]
     items += [(20, items[0][1]), items[1], (21, None), (22, "?!"), (None, "one"), (23, "w5 w6")]
@@ -52,7 +52,8 @@ def test_hits_equal_a_naive_search(spark, small_pieces, block_bytes):
 def test_spans_point_into_the_text_and_never_cross_documents(spark):
     texts = ["😀 said: To BE, or… not! Or to be", "or… not", "x " * 76 + "to be or… not"]
     texts.append(f"x {texts[2]}")
-    found = with_contamination(documents(spark, texts).coalesce(1), frame(spark, [(1, "to be or… not")], ITEMS))
+    benchmark = frame(spark, [(1, "to be or… not")], ITEMS)
+    found = with_contamination(documents(spark, texts).coalesce(1), benchmark)
     rows = found.orderBy("doc_id").collect()
     assert [texts[0][start:end] for start, end in rows[0]["hit_spans"]] == ["To BE, or… not"]
     assert [row["contaminated"] for row in rows] == [True, False, True, False]

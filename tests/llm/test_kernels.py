@@ -76,7 +76,8 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
     present = rng.random((120, 10)) < 0.4
     labels = present[:, :3].sum(1) + rng.normal(0, 0.5, 120) > 1
     rows = [np.flatnonzero(row) for row in present]
-    shares = [(present[labels == side].sum(0) + 1) / (present[labels == side].sum() + 10) for side in (0, 1)]
+    counts = [present[labels == side].sum(0) + 1 for side in (False, True)]
+    shares = [count / count.sum() for count in counts]
     assert np.allclose(log_count_ratios(rows, labels, 10), np.log(shares[1] / shares[0]))
 
     model = fit_nbsvm(rows, labels, 10, cost=1.0)
@@ -113,7 +114,7 @@ def test_wu_manber_halts_at_few_positions_of_unrelated_text():
     assert len(searcher.candidates(rng.integers(1, 500, 100_000))) < 200
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 10), Fraction(4, 5), Fraction(17, 20), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(percent, 100) for percent in (30, 80, 85, 100)])
 def test_similar_sets_share_a_band_and_differ_by_less_than_its_quota(threshold):
     bands, sizes = Bands(threshold), np.arange(1, 90)
     sets, in_bands = bands.memberships(sizes)
@@ -147,7 +148,7 @@ def tokenizer():
 def test_encoding_by_chunks_equals_encoding_whole_texts(tokenizer, texts, marker):
     texts = [text + marker + text for text in texts]
     ids, counts = tokenizer.encode(pa.array(texts, pa.string()))
-    expected = [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end_of_text] for text in texts]
+    expected = [[*tokenizer.encoding.encode_ordinary(t), tokenizer.end_of_text] for t in texts]
     assert ids.tolist() == sum(expected, [])
     assert counts.tolist() == [len(each) for each in expected]
 

@@ -34,7 +34,7 @@ def test_statistics_equal_a_plain_count(spark):
         words = split_words(text)
         windows = list(zip(words, words[1:], words[2:]))
         times = Counter(windows)
-        covered = {at + i for at, window in enumerate(windows) if times[window] > 1 for i in range(3)}
+        covered = {at + i for at, each in enumerate(windows) if times[each] > 1 for i in range(3)}
         lines = [line for line in text.split("\n") if split_words(line)]
         symbols = sum(character in "#*$%&|<>" for character in text)
         return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
@@ -92,7 +92,8 @@ def test_deduplication_equals_a_plain_loop(spark, batches):
     pool = [prose(rng, 9) for _ in range(25)] + ["é" * 39, "é" * 40, "É" * 40, ""]
     disguises = [str, str.title, " {}\t\r".format]
     texts = ODD_TEXTS + [pool[0]] * 30
-    texts += ["\n".join(rng.choice(disguises)(line) for line in rng.choices(pool, k=3)) for _ in range(50)]
+    for _ in range(50):
+        texts.append("\n".join(rng.choice(disguises)(line) for line in rng.choices(pool, k=3)))
     deduped = dedupe_lines(untidy(documents(spark, texts)), batches=batches)
     assert not runs_python(deduped)
     assert_rows(deduped.select("doc_id", "n_lines", "kept_text"), deduped_by_loop(texts))

@@ -10,7 +10,13 @@ import numpy as np
 import pytest
 
 from probewatch.llm.kernels.tokenizer import Tokenizer
-from probewatch.llm.packing import DEFAULT_RANK_FILE, Batching, collate, optimal_bounds, pack_documents
+from probewatch.llm.packing import (
+    DEFAULT_RANK_FILE,
+    Batching,
+    collate,
+    optimal_bounds,
+    pack_documents,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, untidy
 
 BATCHING = Batching(max_length=256, buckets=4, token_budget=1000)

@@ -26,7 +26,8 @@ def render(turns):
 
 def test_prompts_completions_and_masks_equal_a_plain_loop(spark):
     rng = random.Random(0)
-    turns = [ASK, YES, NO, ("assistant", "😀\né"), ("assistant", None), (None, ""), ("user", "x" * 9999)]
+    turns = [ASK, YES, NO, ("assistant", "😀\né"), ("assistant", None), (None, "")]
+    turns.append(("user", "x" * 9999))
     pairs = [(None, None), ([], [ASK]), ([ASK, YES], None)]
     for _ in range(80):
         start, *ends = (rng.choices(turns, k=rng.randint(0, 3)) for _ in range(3))

@@ -44,7 +44,8 @@ def test_linking_to_a_blocked_host_blocks_unless_trusted_ones_vouch(spark):
     pages += [page("critic", "spam"), page("victim"), page("island")]
     table, seeds = frame(spark, pages, PAGES), frame(spark, [("listed", 0.0, 1.0)], SEEDS)
     rules = [Rule(ALLOW, "good"), Rule(BLOCK, "spam")]
-    judged = judge_urls(table, host_links(table), rules, seeds, Reputation(steps=4, min_distrust=0.5))
+    reputation = Reputation(steps=4, min_distrust=0.5)
+    judged = judge_urls(table, host_links(table), rules, seeds, reputation)
     assert_rows(judged.where(f"verdict = '{BLOCK}'").select("host"), [("spam",), ("farm",)])
 
 
