@@ -11,6 +11,7 @@ import logging
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -105,12 +106,27 @@ def _moving_share(assigned: DataFrame, groups: list[Row]) -> float:
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
+    choices = [
+        F.struct(
+            ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"),
+            F.lit(n).alias("cluster"),
+        )
+        for n, (x, y) in enumerate(centres)
+    ]
+    return F.array_min(F.array(*choices))
+
+
+def _nearest_of_many(centres: Sequence[Sequence[float]]) -> Column:
+    """``_nearest`` for more centres than are worth compiling."""
+    across, up = np.array(centres).T
 
-    def choice(centre: Column, number: Column) -> Column:
-        across, up = F.col("x") - centre[0], F.col("y") - centre[1]
-        return F.struct((across * across + up * up).alias("distance"), number.alias("cluster"))
+    @F.arrow_udf("distance double, cluster long")
+    def nearest(x: pa.Array, y: pa.Array) -> pa.Array:
+        squares = (x.to_numpy()[:, None] - across) ** 2 + (y.to_numpy()[:, None] - up) ** 2
+        found = {"distance": squares.min(axis=1), "cluster": squares.argmin(axis=1)}
+        return pa.record_batch(found).to_struct_array()
 
-    return F.array_min(F.transform(F.lit([list(centre) for centre in centres]), choice))
+    return nearest("x", "y")
 
 
 def _weighted_candidates(points: DataFrame, clusters: int, seed: int) -> tuple[np.ndarray, ...]:
@@ -122,13 +138,14 @@ def _weighted_candidates(points: DataFrame, clusters: int, seed: int) -> tuple[n
     drawn: list[Sequence[float]] = []
     for number in range(_DRAW_PASSES):
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(number), "sensor_id"), 11)
-        distance = _nearest(drawn)["distance"] if drawn else F.lit(1.0)
+        distance = _nearest_of_many(drawn)["distance"] if drawn else F.lit(1.0)
         turn = F.try_divide(-F.log((bits + 0.5) / 2**53), distance)
-        racing = points.select("x", "y", turn.alias("turn")).dropna().orderBy("turn")
+        racing = points.select("x", "y", turn.alias("turn")).orderBy(F.asc_nulls_last("turn"))
         drawn += [row[:2] for row in racing.take(_DRAWS_PER_CLUSTER * clusters)]
     if not drawn:
         return np.zeros((1, 2)), np.ones(1)
-    numbers, weights = zip(*sorted(points.groupBy(_nearest(drawn)["cluster"]).count().collect()))
+    owners = points.select(_nearest_of_many(drawn)["cluster"].alias("owner"))
+    numbers, weights = zip(*sorted(owners.groupBy("owner").count().collect()))
     return np.array(drawn)[list(numbers)], np.array(weights, float)
 
 

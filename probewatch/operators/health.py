@@ -1,14 +1,15 @@
-"""Sensor faults that z-scores cannot see: frozen values, outages, bad data and slow drift."""
+"""Sensor faults that z-scores cannot see: frozen or swinging values, outages, bad data, drift."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from probewatch.functions.columns import is_finite, one_or_both, snap_to_zero
-from probewatch.functions.times import DAY, HOUR, floor_time, seconds_between, utc_date
+from probewatch.functions.columns import exceeds, is_finite, one_or_both, snap_to_zero
+from probewatch.functions.times import DAY, HOUR, add_seconds, floor_time, seconds_between, utc_date
 from probewatch.operators.scoring import usable_readings
-from probewatch.operators.skew import within_groups
+from probewatch.operators.skew import running_max, with_running, within_groups
+from probewatch.sources.scratch import stage
 
 _SENSOR_HOUR = ("sensor_id", "hour")
 
@@ -28,6 +29,49 @@ def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     return runs.select("sensor_id", "run_start", "run_end", "temperature", "reading_count")
 
 
+def oscillations(
+    readings: DataFrame, min_readings: int = 12, tolerance: float = 0.25, max_gap_seconds: int = 60
+) -> DataFrame:
+    """Spells in which a sensor's temperature swings between two levels at every reading.
+
+    A reading swings back if it misses the last but one by less than ``tolerance`` of its step from
+    the last, and follows both within ``max_gap_seconds``. Noise does so too, but not for
+    ``min_readings`` in a row. Of an instant's readings the coldest counts.
+    """
+    in_hour = Window.partitionBy(*_SENSOR_HOUR).orderBy("event_time")
+    own_hour = floor_time("event_time", HOUR)
+    swing, miss = (F.abs(F.col("value") - F.lag("value", n).over(in_hour)) for n in (1, 2))
+
+    def swinging_back(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*_SENSOR_HOUR, "event_time")
+            .agg(F.min("temperature").alias("value"))
+            .withColumns({"swing": swing, "miss": miss})
+            .withColumns({f"back_{n}": F.lag("event_time", n).over(in_hour) for n in (1, 2)})
+            .where(F.col("hour") == own_hour)
+            .where(seconds_between("back_2", "event_time") <= max_gap_seconds)
+            .where(exceeds(tolerance * F.col("swing"), F.col("miss")))
+        )
+
+    # Each hour also gets the end of the one before.
+    hours = one_or_both(own_hour, floor_time(add_seconds("event_time", max_gap_seconds), HOUR))
+    overlapping = usable_readings(readings).withColumn("hour", hours)
+    begins = ~F.col("previous").eqNullSafe(F.col("back_1"))
+    placed = with_running(
+        stage(within_groups(overlapping, _SENSOR_HOUR, swinging_back)),
+        ["sensor_id"],
+        ["event_time"],
+        previous=running_max("event_time", include_current=False),
+        spell_start=running_max(F.when(begins, F.col("back_2"))),
+    )
+    spells = placed.groupBy("sensor_id", "spell_start").agg(
+        F.max("event_time").alias("spell_end"),
+        (F.count("*") + 2).alias("reading_count"),
+        F.avg("swing").alias("mean_swing"),
+    )
+    return spells.where(F.col("reading_count") >= min_readings)
+
+
 def _with_hour(readings: DataFrame) -> DataFrame:
     return readings.withColumn("hour", F.unix_seconds(floor_time("event_time", HOUR)))
 

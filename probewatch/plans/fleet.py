@@ -29,6 +29,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.stuck_runs(stored_readings(spark, data_dir))
 
 
+def oscillation_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the devices' own logs swing up and down at every reading, as with faulty firmware."""
+    return health.oscillations(read_table(spark, data_dir, "logged_readings"))
+
+
 def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's repeats, missing values, outages and usual reporting interval."""
     return health.health_report(stored_readings(spark, data_dir))

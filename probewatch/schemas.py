@@ -32,6 +32,7 @@ BY_TABLE = {
     "reading_messages": MESSAGES,
     "alert_messages": MESSAGES,
     "sensor_readings": READINGS,
+    "logged_readings": READINGS,
     "sensor_alerts": ALERTS,
     "alert_requests": ALERT_REQUESTS,
     "predict_requests": PREDICT_REQUESTS,

@@ -106,6 +106,10 @@ def write_awkward_tables(folder: Path, seed: int = 0, size: int = 600) -> str:
             )
             for n in range(size // 6)
         ],
+        "logged_readings": [
+            (2000 + 7 * (n // 2) + 60 * (n > 800), "hot", 20.0 + n // 2 % 2 + 0.4 * (n > 200), 40.0)
+            for n in range(900)
+        ],
         "predict_requests": [
             (n, time(), r[2], mostly(z_score(), None)) for n, r in enumerate(live)
         ],
