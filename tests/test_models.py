@@ -14,6 +14,7 @@ from probewatch.models.sequences import (
     summarise_stretches,
     unusual_stretches,
 )
+from probewatch.operators.health import oscillations
 from probewatch.plans import modelling
 from tests.builders import T0, at, frame, readings
 from tests.comparison import as_tuples, assert_rows
@@ -117,6 +118,14 @@ def test_every_stretch_has_a_row_and_a_jump_between_two_is_found(spark):
     assert_rows(unusual, [("usual", T0 + 6000), ("rare", T0 + 8400)])
 
 
+def test_a_planted_spell_of_swings_is_found_across_the_end_of_an_hour(spark):
+    values = np.random.default_rng(4).uniform(19, 21, 5000)
+    values[1180:1220] = 20 + 1.1 * (-1) ** np.arange(40)
+    values[[1179, 1220]] = 20
+    spells = oscillations(readings(spark, [("a", 3 * n, value) for n, value in enumerate(values)]))
+    assert_rows(spells, [("a", T0 + 3540, T0 + 3657, 40, 2.2)])
+
+
 def test_few_stretches_of_the_sample_fleet_are_unusual(spark, data_root):
     scored = modelling.sequence_anomaly_model(spark, f"{data_root}/sf0.01")
     assert 0 < scored.agg(F.avg(F.col("anomaly").cast("int"))).first()[0] < 0.2
