@@ -180,8 +180,9 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in (piece for batch in batches for piece in in_pieces(batch)):
         tokens = _tokens(piece["text"])
         kinds = _cue_hashes(tokens)
-        words = kinds[0].view(np.uint64)
-        context_bits = 1 << (mix_pairs(np.roll(words, 1), np.roll(words, -1)) % 63).view(np.int64)
+        words, is_first = kinds[0].view(np.uint64), tokens.positions() == 0
+        before, after = np.roll(words, 1) * ~is_first, np.roll(words * ~is_first, -1)
+        context_bits = 1 << (mix_pairs(before, after) % 63).view(np.int64)
         codes, cues = pd.factorize(np.concatenate(kinds))
         contexts = np.zeros(len(cues), np.int64)
         np.bitwise_or.at(contexts, codes, np.tile(context_bits, len(kinds)))
