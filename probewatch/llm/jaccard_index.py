@@ -104,8 +104,7 @@ def paired_candidates(opened: DataFrame, short: DataFrame) -> DataFrame:
 def crowded_candidates(opened: DataFrame, texts: DataFrame, width: int, bands: Bands) -> DataFrame:
     """The lists that crowded entries choose in an index of their own, with its neighbourhoods.
 
-    A list's anchor is its least member. Near copies share many lists but few anchors, so they are
-    compared only a few times.
+    A list's anchor is its least member, so near copies share many lists but far fewer anchors.
     """
     crowded = opened.where("crowded")
     in_bands = crowded.groupBy("doc_id").agg(F.collect_list("band").alias("bands"))

@@ -14,11 +14,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probewatch.llm.components import connected_components
 from probewatch.llm.kernels.shingles import similarities
+from probewatch.operators.skew import join_null_safe
 from probewatch.sources.scratch import stage
 
 # A document counts as one more in its block for every so many shingles.
@@ -57,7 +58,8 @@ class Verifier:
     def _members(self, candidates: DataFrame) -> DataFrame:
         """Each candidate with its ``load`` on a block, and the ``blocks`` of its neighbourhood."""
         load = ((1 + F.col("n_shingles") / _SHINGLES_PER_UNIT) / self.block_size).alias("load")
-        members = stage(candidates.distinct().join(self.texts.select("doc_id", load), "doc_id"))
+        merged = _without_overlaps(candidates)
+        members = stage(merged.join(self.texts.select("doc_id", load), "doc_id"))
         sizes = members.groupBy("anchor").agg(F.count("*"), F.ceil(F.sum("load")))
         return members.join(stage(sizes.toDF("anchor", "n", "blocks").where("n > 1")), "anchor")
 
@@ -75,6 +77,23 @@ class Verifier:
         return filled.groupBy("anchor", "x", "y").applyInArrow(compare, schema)
 
 
+def _without_overlaps(candidates: DataFrame) -> DataFrame:
+    """Merge each neighbourhood into the one where most of its members are at home, if there is one.
+
+    A document's home is its least anchor. A crowd has many anchors, and is so compared just once.
+    """
+    home = F.min("anchor").over(Window.partitionBy("doc_id"))
+    members = stage(candidates.repartition("doc_id").distinct().withColumn("home", home))
+    moves = (
+        members.groupBy("anchor", "home")
+        .count()
+        .groupBy("anchor")
+        .agg(F.when(2 * F.max("count") > F.sum("count"), F.max_by("home", "count")).alias("target"))
+    )
+    moved = join_null_safe(members, moves, ["anchor"], "inner")
+    return moved.select(F.coalesce("target", "anchor").alias("anchor"), "doc_id").distinct()
+
+
 def _dealt_into_blocks(members: DataFrame) -> DataFrame:
     deals = F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2))))
     block = F.pmod(F.xxhash64("doc_id", "anchor", "x"), "blocks")
