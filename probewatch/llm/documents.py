@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probewatch.functions.columns import evaluated_once
 from probewatch.llm.kernels.words import in_pieces
 from probewatch.sources.scratch import stage
 
@@ -60,13 +61,11 @@ def valid_text() -> Column:
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """The rows with the fields of a struct as columns, which is computed once per row.
-
-    The optimizer would paste the struct's expression into every filter on one of its fields. It
-    cannot do so across a generator.
-    """
-    fields = F.inline(F.array(record))
-    return rows.select("*", fields).transform(_without_shadowed, len(rows.columns))
+    """The rows with the fields of a struct as columns. It is not computed if none is used."""
+    name = unused_name(rows)
+    widened = rows.withColumn(name, record)
+    fields = widened.schema[name].dataType.names
+    return widened.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
 def with_text_analysis(
@@ -82,16 +81,9 @@ def with_text_analysis(
         batch = pa.record_batch(list(columns), ["text", *map(str, range(1, len(columns)))])
         return pa.concat_arrays([analyse(*piece.columns) for piece in in_pieces(batch)])
 
-    return with_fields(docs, analysis(valid_text(), *others))
+    return with_fields(docs, evaluated_once(analysis(valid_text(), *others)))
 
 
 def unused_name(rows: DataFrame) -> str:
     """A name for a passing column that none of the rows' own has."""
     return "_" * (1 + max(map(len, rows.columns)))
-
-
-def _without_shadowed(rows: DataFrame, n_old: int) -> DataFrame:
-    old, new = rows.columns[:n_old], rows.columns[n_old:]
-    taken, unused = {name.lower() for name in new}, unused_name(rows)
-    kept = [unused if name.lower() in taken else name for name in old]
-    return rows.toDF(*kept, *new).drop(unused)

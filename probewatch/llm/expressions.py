@@ -40,9 +40,27 @@ def words_of(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def squeezed(text: ColumnOrName) -> Column:
+    """The words joined by single spaces. Plain replacements cost far less than a pattern would."""
+    spaced = or_empty(text)
+    for character in WHITE_SPACE[1:]:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+
+    def without_runs(value: Column) -> Column:
+        return F.when(value.contains("  "), F.regexp_replace(value, "  +", " ")).otherwise(value)
+
+    return F.trim(let(spaced, without_runs))
+
+
+def squeezed_word_count(text: Column) -> Column:
+    """How many words a ``squeezed`` text has."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return F.when(text == "", 0).otherwise(spaces + 1).cast("long")
+
+
 def word_count(text: ColumnOrName) -> Column:
     """How many runs of characters lie between white space."""
-    return F.size(words_of(text)).cast("long")
+    return let(squeezed(text), squeezed_word_count)
 
 
 def lines_of(text: ColumnOrName) -> Column:

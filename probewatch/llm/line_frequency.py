@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from probewatch.functions.columns import evaluated_once
 from probewatch.llm.documents import unique_documents
-from probewatch.llm.expressions import WORD, lines_of, without_lines, word_count
+from probewatch.llm.expressions import (
+    lines_of,
+    squeezed,
+    squeezed_word_count,
+    without_lines,
+    word_count,
+)
 from probewatch.sources.scratch import stage, staged
 
 
@@ -67,17 +74,14 @@ def without_frequent_lines(
     )
 
 
-def _normalised(line: Column) -> Column:
-    spaced = F.regexp_replace(line, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    return F.regexp_replace(F.lower(F.trim(spaced)), "[0-9]+", "0")
-
-
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     line = F.col("line")
+    normalised = F.regexp_replace(F.lower(line), "[0-9]+", "0")
     return (
         docs.select("doc_id", "host", F.posexplode(lines_of("text")).alias("number", "line"))
-        .where(line.rlike(WORD))
-        .withColumns({"line_hash": F.xxhash64(_normalised(line)), "n_words": word_count(line)})
+        .withColumn("line", evaluated_once(squeezed(line)))
+        .where(line != "")
+        .withColumns({"line_hash": F.xxhash64(normalised), "n_words": squeezed_word_count(line)})
         .drop("line")
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def with_text_stats(docs: DataFrame) -> DataFrame:
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(or_empty("text"), F.lit(SYMBOL)),
             "n_dup_lines": let(filled_lines, _n_repeats),
-            "n_repeat_words": let(_windows(words), _n_words_in_repeats),
+            "n_repeat_words": _n_words_in_repeats(words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -46,26 +48,38 @@ def _n_repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return F.transform(
-        firsts, lambda _, at: F.concat_ws(" ", *(words[at + i] for i in range(REPEAT_WINDOW)))
-    )
+def _n_words_in_repeats(words: Column) -> Column:
+    """Sorting brings equal windows together: first all by a hash, then the few alike by their words."""
+
+    def keyed_starts(hashes: Column) -> Column:
+        def keyed(first: Column, at: Column) -> Column:
+            key = sum((hashes[at + i] * 1021**i for i in range(1, REPEAT_WINDOW)), first)
+            return F.shiftleft(key, 32) + at
+
+        n_windows = F.greatest(F.size(hashes) - (REPEAT_WINDOW - 1), F.lit(0))
+        return F.transform(F.slice(hashes, 1, n_windows), keyed)
+
+    def spelled_out(keyed: Column) -> Column:
+        at = keyed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.slice(words, at + 1, REPEAT_WINDOW).alias("words"), at.alias("at"))
+
+    def positions(window: Column) -> Column:
+        return F.sequence(window["at"], window["at"] + (REPEAT_WINDOW - 1))
 
+    starts = let(F.transform(words, lambda word: F.hash(word).cast("long")), keyed_starts)
+    alike = _with_twins(starts, lambda keyed: F.shiftright(keyed, 32))
+    equal = _with_twins(F.transform(alike, spelled_out), lambda window: window["words"])
+    return F.size(F.array_distinct(F.flatten(F.transform(equal, positions))))
 
-def _n_words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n rather than n squared."""
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            neighbours = (F.get(ordered, rank + step)["window"] for step in (-1, 1))
-            return entry["window"].isin(*neighbours)
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key, which must lead their order, with another."""
 
-        def positions(entry: Column) -> Column:
-            return F.sequence(entry["at"], entry["at"] + (REPEAT_WINDOW - 1))
+    def twins(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(value) == before) | (key(value) == after)
 
-        twins = F.filter(ordered, has_twin)
-        return F.size(F.array_distinct(F.flatten(F.transform(twins, positions))))
+        return F.filter(ordered, has_twin)
 
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("at")))
-    return F.when(_n_repeats(windows) > 0, let(F.sort_array(placed), covered)).otherwise(0)
+    return let(F.sort_array(values), twins)
