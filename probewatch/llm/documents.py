@@ -39,7 +39,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     """``text`` and boolean ``label`` of at most ``max_documents`` labelled documents.
 
     ``labels`` has ``doc_id`` and a 0/1 ``label``. Null labels are ignored, and of conflicting ones
-    1 wins. Documents are drawn by ``draw``, a hash of their id, so a sample is repeatable.
+    1 wins. Documents are drawn by ``draw``, a hash of their id, so a sample is repeatable. Of
+    rows that share an id, the greatest text is taken.
     """
     known = (
         labels.where(F.col("label").isNotNull())
@@ -51,7 +52,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> D
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(stage(drawn)), "doc_id")
-        .select("draw", "label", valid_text().alias("text"))
+        .groupBy("draw", "label")
+        .agg(F.max(valid_text()).alias("text"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probewatch.functions.columns import evaluated_once
-from probewatch.llm.documents import unique_documents
+from probewatch.llm.documents import join_findings, unique_documents
 from probewatch.llm.expressions import (
     lines_of,
     squeezed,
@@ -61,16 +61,14 @@ def without_frequent_lines(
             )
         )
     kept = F.col("n_words") - F.col("n_removed_words")
+    least = F.greatest(F.lit(limits.min_words), limits.min_kept_share * F.col("n_words"))
+    docs = docs.drop("removed_lines", "n_removed_words").withColumn("n_words", word_count("text"))
     return (
-        docs.drop("removed_lines", "n_removed_words")
-        .withColumn("n_words", word_count("text"))
-        .join(removals, "doc_id", "left")
+        join_findings(docs, removals, "left")
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array()))
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
         .withColumn("kept_text", without_lines("text", "removed_lines"))
-        .withColumn(
-            "depleted", (kept < limits.min_words) | (kept < limits.min_kept_share * F.col("n_words"))
-        )
+        .withColumn("depleted", kept < least)
     )
 
 

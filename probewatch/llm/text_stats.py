@@ -49,7 +49,7 @@ def _n_repeats(values: Column) -> Column:
 
 
 def _n_words_in_repeats(words: Column) -> Column:
-    """Sorting brings equal windows together: first all by a hash, then the few alike by their words."""
+    """Sorting brings equal windows together: all by a hash, then the few alike by their words."""
 
     def keyed_starts(hashes: Column) -> Column:
         def keyed(first: Column, at: Column) -> Column:
