@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probewatch.llm.documents import with_fields
 from probewatch.llm.expressions import let, or_empty
-from probewatch.operators.skew import running_sum, with_running
+from probewatch.operators.skew import by_group_size, running_sum, with_running_in_slices
 
 _TURNS = "array<struct<role: string, text: string>>"
 
@@ -90,13 +90,23 @@ def gather_turns(turns: DataFrame, max_turns: int = 1000) -> DataFrame:
     ordered by role and text. A conversation of over ``max_turns`` continues in further parts,
     counted from 0, so that no row or task has to hold all of a runaway one.
     """
-    order = ["turn", "role", "text"]
-    distinct = turns.select("conv_id", *order).distinct()
-    counted = with_running(distinct, ["conv_id"], order, number=running_sum(F.lit(1)))
-    ordered = F.sort_array(F.collect_list(F.struct("number", "role", "text")))
-    return counted.groupBy("conv_id", F.expr(f"(number - 1) div {max_turns}").alias("part")).agg(
-        F.transform(ordered, lambda turn: turn.dropFields("number")).alias("turns")
-    )
+    key, order = ["conv_id"], ["turn", "role", "text"]
+
+    def gathered(counted: DataFrame) -> DataFrame:
+        ordered = F.sort_array(F.collect_list(F.struct("number", "role", "text")))
+        return counted.groupBy(*key, F.expr(f"(number - 1) div {max_turns}").alias("part")).agg(
+            F.transform(ordered, lambda turn: turn.dropFields("number")).alias("turns")
+        )
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(key).orderBy(order))
+        return gathered(rows.repartition(*key).distinct().withColumn("number", number))
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        number = running_sum(F.lit(1))
+        return gathered(with_running_in_slices(rows.distinct(), key, order, number=number))
+
+    return by_group_size(turns.select(*key, *order), key, in_one_task, in_slices)
 
 
 def _without_nulls(side: str) -> Column:
