@@ -55,6 +55,12 @@ def distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray,
     return keys >> 32, keys & 0xFFFFFFFF
 
 
+def counted_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``distinct_pairs``, and how often each occurs."""
+    keys, counts = np.unique(owners.astype(np.int64) << 32 | values, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, counts
+
+
 def lists_by_owner(owners: np.ndarray, values: pa.Array, n_owners: int) -> pa.ListArray:
     """One list per owner, of values that are sorted by owner."""
     offsets = offsets_of(np.bincount(owners, minlength=n_owners))

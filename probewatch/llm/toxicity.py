@@ -7,6 +7,7 @@ result. A token is a run of letters and digits, in lower case.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from probewatch.functions.columns import evaluated_once
 from probewatch.llm.documents import labelled_sample, with_text_analysis
-from probewatch.llm.kernels.arrays import distinct_pairs, lists_by_owner, mix_pairs, struct_of
+from probewatch.llm.kernels.arrays import counted_pairs, lists_by_owner, mix_pairs, struct_of
 from probewatch.llm.kernels.chain import Chain, fit_chain
 from probewatch.llm.kernels.words import ALPHANUMERIC_RUNS, SPANS, Words, byte_classes, in_pieces
 from probewatch.sources.scratch import staged
@@ -29,6 +30,11 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 _N_TEMPLATES = 2 + len(_STEM_BYTES)
 _NOTABLE_MARGINAL = 0.1
 _TOKEN_COUNTS = (0, 0.5, 1, 1.5, 2, 3, 100)
+_DEFAULT_SCORES = (0, 0.5, 0.9, 0.95, 0.99, 0.999, 1)
+_PASSAGE_LENGTHS = (math.inf, 3200, 1600, 800, 400, 200, 100)
+# A document speaks for a cue with its full weight if it has it once in so many tokens.
+_TOKENS_PER_CUE = 100
+_FULL_WEIGHT = 1000
 _TOXIC_WINDOW_BOOST = 20
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _UNSPLIT = byte_classes(bytes(range(256)))
@@ -36,29 +42,32 @@ _UNSPLIT = byte_classes(bytes(range(256)))
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger, and the ``scores`` of texts with 0, 0.5, 1, 1.5, 2, 3 and 100 toxic tokens."""
+    """A tagger, and the ``scores`` of texts with 0, 0.5, 1, 1.5, 2, 3 and 100 toxic tokens.
+
+    A text of more than ``passage_tokens`` tokens is scored by its worst passage of that length.
+    """
 
     tagger: Chain
-    scores: Sequence[float] = (0, 0.5, 0.9, 0.95, 0.99, 0.999, 1)
+    scores: Sequence[float] = _DEFAULT_SCORES
+    passage_tokens: float = math.inf
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, span_threshold: float = 0.5) -> DataFrame:
     """Every row with its ``toxic_tokens``, ``score`` and ``toxic_spans``, without a shuffle.
 
-    Forward-backward gives each token's probability of being toxic. Their sum is the expected number
-    of toxic tokens, from which the score between 0 and 1 follows. Faint ones are left out of it,
-    lest length alone make a text toxic; one without tokens has the least score. Spans are the runs
-    of tokens at or above ``span_threshold``, as half-open ranges of code points.
+    Forward-backward gives each token's probability of being toxic. Their sum, faint ones aside, is
+    the expected number of toxic tokens. The score between 0 and 1 follows from that number in the
+    worst passage, so clean text neither makes a document toxic nor hides what is. One without
+    tokens has the least score. Spans are the runs of tokens at or above ``span_threshold``, as
+    half-open ranges of code points.
     """
 
     def analyse(texts: pa.Array) -> pa.StructArray:
-        tokens, expected = _tokens(texts), np.zeros(len(texts))
-        marginals = model.tagger.marginals(_features(tokens), tokens.positions() == 0)
-        notable = marginals >= _NOTABLE_MARGINAL
-        np.add.at(expected, tokens.owners[notable], marginals[notable])
+        tokens, marginals = _tagged(texts, model.tagger)
+        worst = _most_in_a_passage(tokens, marginals, model.passage_tokens)
         return struct_of(
-            toxic_tokens=expected,
-            score=np.interp(expected, _TOKEN_COUNTS, model.scores),
+            toxic_tokens=_most_in_a_passage(tokens, marginals, math.inf),
+            score=np.interp(worst, _TOKEN_COUNTS, model.scores),
             toxic_spans=tokens.spans(marginals >= span_threshold),
         )
 
@@ -71,16 +80,37 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` that have a 0/1 ``label`` for their ``doc_id``.
 
-    The tagger is fitted to their ``weakly_tagged`` tokens. Each score then becomes the share of
-    toxic ones among the documents with about that many toxic tokens, the default counting as one.
+    The tagger is fitted to their ``weakly_tagged`` tokens, and its scores are then ``calibrated``.
     """
     with staged(labelled_sample(docs, labels, max_documents)) as sample:
-        model = ToxicityModel(fit_tagger(weakly_tagged(sample)))
-        judged = with_toxicity(sample, model).select("toxic_tokens", "label").toArrow()
-    counts, is_toxic = (column.to_numpy() for column in judged.columns)
-    nearness = np.array([np.interp(counts, _TOKEN_COUNTS, at) for at in np.eye(len(_TOKEN_COUNTS))])
-    shares = (nearness @ is_toxic + model.scores) / (nearness.sum(1) + 1)
-    return ToxicityModel(model.tagger, np.maximum.accumulate(shares).clip(0, 1).tolist())
+        return calibrated(fit_tagger(weakly_tagged(sample)), sample)
+
+
+def calibrated(tagger: Chain, sample: DataFrame) -> ToxicityModel:
+    """The model that best tells the labels of a ``labelled_sample`` from the tagger's marginals.
+
+    Each score is the share of toxic ones among the documents with about that many toxic tokens, the
+    default counting as one. Long clean texts may gather ambiguous words by chance, so shorter
+    passages are tried too. The longest wins that is within one misjudged text of the best.
+    """
+
+    def by_passage_length(texts: pa.Array) -> pa.StructArray:
+        tagged = _tagged(texts, tagger)
+        counts = [_most_in_a_passage(*tagged, length) for length in _PASSAGE_LENGTHS]
+        return struct_of(counts=pa.array(np.transpose(counts).tolist(), pa.list_(pa.float64())))
+
+    judged = with_text_analysis(sample, by_passage_length, "counts array<double>")
+    rows = judged.select("counts", "label").collect()
+    all_counts = np.reshape([row["counts"] for row in rows], (-1, len(_PASSAGE_LENGTHS)))
+    is_toxic = np.array([row["label"] for row in rows], float)
+    models, errors, corners = [], [], np.eye(len(_TOKEN_COUNTS))
+    for passage, counts in zip(_PASSAGE_LENGTHS, all_counts.T, strict=True):
+        nearness = np.array([np.interp(counts, _TOKEN_COUNTS, at) for at in corners])
+        shares = (nearness @ is_toxic + _DEFAULT_SCORES) / (nearness.sum(1) + 1)
+        scores = np.maximum.accumulate(shares).clip(0, 1)
+        models.append(ToxicityModel(tagger, scores.tolist(), passage))
+        errors.append(np.square(scores @ nearness - is_toxic).sum())
+    return models[np.argmax(np.array(errors) <= min(errors) + 1)]
 
 
 def fit_tagger(
@@ -113,11 +143,12 @@ def weakly_tagged(
 ) -> DataFrame:
     """Labelled ``tokens`` for ``fit_tagger``, from a ``labelled_sample`` of whole documents.
 
-    A word or stem is a candidate if ``min_precision`` of the documents that have it are toxic. Of
-    the ``max_cues`` best supported ones, those become cues that are either far too frequent for
-    chance or needed to explain toxic documents that no better one does. Only occurrences between
-    different neighbours are support, so copies of one text make no cues, and each clean document
-    takes one away. The tokens of toxic documents that match a cue are toxic; all others are clean.
+    A word or stem is a candidate if ``min_precision`` of the documents that have it are toxic. A
+    long text that has it only rarely weighs less, since it would meet almost any word by chance. Of
+    the ``max_cues`` best supported candidates, those become cues that are either far too frequent
+    for chance or needed to explain toxic documents that no better one does. Only occurrences
+    between different neighbours are support, so copies of one text make no cues, and clean
+    documents take support away. Just the tokens of toxic documents that match a cue are toxic.
     """
     cues = _toxic_cues(sample, max_cues, min_precision)
 
@@ -132,6 +163,21 @@ def weakly_tagged(
     return sample.mapInArrow(tag, "tokens array<struct<token: string, toxic: boolean>>")
 
 
+def _tagged(texts: pa.Array, tagger: Chain) -> tuple[Words, np.ndarray]:
+    tokens = _tokens(texts)
+    return tokens, tagger.marginals(_features(tokens), tokens.positions() == 0)
+
+
+def _most_in_a_passage(tokens: Words, marginals: np.ndarray, length: float) -> np.ndarray:
+    """Per text, the highest sum of notable marginals over ``length`` consecutive tokens."""
+    notable = np.flatnonzero(marginals >= _NOTABLE_MARGINAL)
+    owners, totals = tokens.owners[notable], np.append(0, marginals[notable].cumsum())
+    ends = np.searchsorted(notable, np.minimum(notable + length, tokens.offsets[owners + 1]))
+    most = np.zeros(len(tokens.counts))
+    np.maximum.at(most, owners, totals[ends] - totals[:-1])
+    return most
+
+
 def _toxic_cues(sample: DataFrame, max_cues: int, min_precision: float) -> pa.Array:
     cues, support = _candidate_cues(sample, max_cues, min_precision)
 
@@ -157,16 +203,18 @@ def _candidate_cues(
     sample: DataFrame, max_cues: int, min_precision: float
 ) -> tuple[pa.Array, np.ndarray]:
     """The hashes and the support of the candidates, best first."""
-    precision = F.col("toxic") / F.col("documents")
+    sums = ("toxic", "toxic_weight", "weight")
+    schema = ", ".join(f"{name} long" for name in ("cue", *sums, "contexts"))
+    precision = F.col("toxic_weight") / F.col("weight")
+    undisputed = 2 - F.try_divide("weight", "toxic_weight")
     best = (
-        sample.mapInArrow(_count_cues, "cue long, documents long, toxic long, contexts long")
+        sample.mapInArrow(_count_cues, schema)
         .groupBy("cue")
         .agg(
-            F.sum("documents").alias("documents"),
-            F.sum("toxic").alias("toxic"),
+            *(F.sum(name).alias(name) for name in sums),
             F.bit_count(F.bit_or("contexts")).alias("contexts"),
         )
-        .withColumn("support", F.least("documents", "contexts") * (2 * precision - 1))
+        .withColumn("support", F.least("toxic", "contexts") * undisputed)
         .where((precision >= min_precision) & (F.col("support") > 1))
         .orderBy(F.desc("support"), F.desc("contexts"), "cue")
         .limit(max_cues)
@@ -176,22 +224,28 @@ def _candidate_cues(
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per cue its documents, its toxic ones, and a bit for each hashed pair of neighbours."""
+    """Per cue its toxic documents, their weight, that of all, and its toxic contexts as bits."""
     for piece in (piece for batch in batches for piece in in_pieces(batch)):
-        tokens = _tokens(piece["text"])
+        tokens, labels = _tokens(piece["text"]), np.asarray(piece["label"])
         kinds = _cue_hashes(tokens)
-        words, is_first = kinds[0].view(np.uint64), tokens.positions() == 0
-        before, after = np.roll(words, 1) * ~is_first, np.roll(words * ~is_first, -1)
-        context_bits = 1 << (mix_pairs(before, after) % 63).view(np.int64)
         codes, cues = pd.factorize(np.concatenate(kinds))
         contexts = np.zeros(len(cues), np.int64)
-        np.bitwise_or.at(contexts, codes, np.tile(context_bits, len(kinds)))
-        holders, held = distinct_pairs(np.tile(tokens.owners, len(kinds)), codes)
-        documents = np.bincount(held, minlength=len(cues))
-        toxic = np.bincount(held[np.asarray(piece["label"])[holders]], minlength=len(cues))
-        yield pa.record_batch(
-            {"cue": cues, "documents": documents, "toxic": toxic, "contexts": contexts}
-        )
+        bits = _context_bits(tokens, kinds[0].view(np.uint64)) * labels[tokens.owners]
+        np.bitwise_or.at(contexts, codes, np.tile(bits, len(kinds)))
+
+        holders, held, times = counted_pairs(np.tile(tokens.owners, len(kinds)), codes)
+        density = np.minimum(_TOKENS_PER_CUE * times / tokens.counts[holders], 1)
+        weights, is_toxic = np.ceil(_FULL_WEIGHT * density), labels[holders]
+        terms = {"toxic": is_toxic, "toxic_weight": weights * is_toxic, "weight": weights}
+        sums = {name: np.bincount(held, term).astype(np.int64) for name, term in terms.items()}
+        yield pa.record_batch({"cue": cues, **sums, "contexts": contexts})
+
+
+def _context_bits(tokens: Words, hashes: np.ndarray) -> np.ndarray:
+    """For each token one of 63 bits, chosen by its two neighbours in the same text."""
+    is_first = tokens.positions() == 0
+    before, after = np.roll(hashes, 1) * ~is_first, np.roll(hashes * ~is_first, -1)
+    return 1 << (mix_pairs(before, after) % 63).view(np.int64)
 
 
 def _drawn_windows(tagged: DataFrame, max_windows: int, window: int) -> DataFrame:

@@ -28,7 +28,7 @@ def held_out_f1(spark, data_dir, report, labelling, rare):
 
 def test_held_out_toxic_documents_are_found(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    assert held_out_f1(spark, data_dir, queries.toxicity_scores, queries.TOXICITY, rare=1) > 0.93
+    assert held_out_f1(spark, data_dir, queries.toxicity_scores, queries.TOXICITY, rare=1) > 0.95
 
 
 def test_held_out_junk_is_found(spark, data_root):
@@ -71,6 +71,22 @@ def test_stems_are_learnt_from_document_labels_but_copied_words_are_not(spark):
     assert scored.where("score BETWEEN 0 AND 1").count() == len(probes) + 3
 
 
+def test_a_word_that_long_clean_texts_meet_by_chance_is_toxic_where_it_is_dense(spark):
+    rng = random.Random(2)
+
+    def text(n_insults, gap):
+        return " ".join(f"{prose(rng, gap + rng.randrange(8))} zorg" for _ in range(n_insults))
+
+    texts = [text(4, 10) for _ in range(40)] + [text(4, 800) for _ in range(40)]
+    texts += [prose(rng, 60) for _ in range(150)]
+    labels = frame(spark, [(n, int(n < 40)) for n in range(len(texts))], LABELS)
+    model = fit_toxicity_model(documents(spark, texts), labels)
+
+    buried = f"{prose(rng, 20_000)} {text(5, 10)} {prose(rng, 20_000)}"
+    scored = with_toxicity(documents(spark, [text(5, 10), buried, text(8, 3500)]), model)
+    assert_rows(scored.where("score >= 0.7").select("doc_id"), [(0,), (1,)])
+
+
 def test_junk_is_recognised_by_its_shape_in_unseen_words(spark):
     rng = random.Random(1)
 
