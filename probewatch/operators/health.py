@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probewatch.functions.columns import exceeds, is_finite, one_or_both, snap_to_zero
-from probewatch.functions.times import DAY, HOUR, add_seconds, floor_time, seconds_between, utc_date
+from probewatch.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    add_seconds,
+    floor_time,
+    seconds_between,
+    utc_date,
+)
 from probewatch.operators.scoring import usable_readings
-from probewatch.operators.skew import running_max, with_running, within_groups
+from probewatch.operators.skew import Transform, running_max, with_running, within_groups
 from probewatch.sources.scratch import stage
 
 _SENSOR_HOUR = ("sensor_id", "hour")
@@ -23,7 +31,7 @@ def stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     if min_readings < 2:
         raise ValueError("A run needs at least two readings")
     is_long = F.col("reading_count") >= min_readings
-    by_hour = within_groups(_with_hour(usable_readings(readings)), _SENSOR_HOUR, _runs_of_hours)
+    by_hour = _hour_by_hour(usable_readings(readings), _runs_of_hours)
     may_matter = by_hour.where(is_long | F.col("open_before") | F.col("open_after"))
     runs = _join_runs(may_matter, "sensor_id").where(is_long)
     return runs.select("sensor_id", "run_start", "run_end", "temperature", "reading_count")
@@ -72,8 +80,17 @@ def oscillations(
     return spells.where(F.col("reading_count") >= min_readings)
 
 
-def _with_hour(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("hour", F.unix_seconds(floor_time("event_time", HOUR)))
+def _hour_by_hour(readings: DataFrame, steps: Transform) -> DataFrame:
+    """Apply ``steps`` per sensor and ``hour``. Each minute of a crowded hour counts as an hour."""
+
+    def by_minute(crowded: DataFrame) -> DataFrame:
+        return within_groups(_with_hour(crowded, MINUTE), _SENSOR_HOUR, steps)
+
+    return within_groups(_with_hour(readings), _SENSOR_HOUR, steps, by_minute)
+
+
+def _with_hour(readings: DataFrame, seconds: int = HOUR) -> DataFrame:
+    return readings.withColumn("hour", F.unix_seconds(floor_time("event_time", seconds)))
 
 
 def _runs_of_hours(readings: DataFrame) -> DataFrame:

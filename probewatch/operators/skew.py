@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,10 @@ from probewatch.sources.scratch import stage
 CROWDED_ROWS_SETTING = "spark.probewatch.crowdedGroupRows"
 DEFAULT_CROWDED_ROWS = 500_000
 
+# Ordinary groups are dealt to so many tasks that these get at most this many rows on average.
+TASK_ROWS_SETTING = "spark.probewatch.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # Set this to "merge" if a shuffle partition of a summary would not fit a task's memory.
 SUMMARY_JOIN_SETTING = "spark.probewatch.summaryJoin"
 
@@ -61,25 +66,57 @@ def by_group_size(
     Both must compute the same thing, and every row goes through one of them. Group sizes are
     estimated at once, in one pass that shuffles only a few probe rows.
     """
+    return _by_group_size(rows, keys, lambda part, _: ordinary(part), crowded)
+
+
+def within_groups(
+    rows: DataFrame, keys: Sequence[str], steps: Transform, crowded: Transform | None = None
+) -> DataFrame:
+    """Apply ``steps``: aggregates and windows that all group by ``keys`` and perhaps more.
+
+    Ordinary groups are shuffled once for all the steps, and more rows make more tasks, not larger
+    ones. Unless ``crowded`` replaces the steps for them, crowded groups are shuffled for each, so
+    that the first aggregate shrinks them before any task receives a whole one.
+    """
+    return _by_group_size(
+        rows, keys, lambda part, size: steps(_in_sized_tasks(part, keys, size)), crowded or steps
+    )
+
+
+def _by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame, float], DataFrame],
+    crowded: Transform,
+) -> DataFrame:
+    """``by_group_size``, which also tells ``ordinary`` about how many rows it gets."""
     limit = crowded_rows(rows.sparkSession)
     share = min(1.0, _PROBES_PER_CROWDED_GROUP / limit)
     probes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    large = probes.where(F.col("count") > limit * share).select(*keys)
-    if large.isEmpty():
-        return ordinary(rows)
-    large = stage(large)
-    return ordinary(join_null_safe(rows, large, keys, "anti")).unionByName(
+    is_large = F.col("count") > limit * share
+    large_groups, ordinary_rows = probes.agg(
+        F.count_if(is_large), F.zeroifnull(F.sum(F.when(~is_large, F.col("count")))) / share
+    ).first()
+    if not large_groups:
+        return ordinary(rows, ordinary_rows)
+    large = stage(probes.where(is_large).select(*keys))
+    return ordinary(join_null_safe(rows, large, keys, "anti"), ordinary_rows).unionByName(
         crowded(join_null_safe(rows, large, keys, "semi"))
     )
 
 
-def within_groups(rows: DataFrame, keys: Sequence[str], steps: Transform) -> DataFrame:
-    """Apply ``steps``: aggregates and windows that all group by ``keys`` and perhaps more.
+def _in_sized_tasks(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
+    """Shuffle by the keys into as many tasks as the rows need, the same number for every core.
 
-    Ordinary groups are shuffled once for all the steps. Crowded ones are shuffled for each, so
-    that the first aggregate shrinks them before any task receives a whole one.
+    Left alone, Spark sizes tasks by their compressed bytes. Readings take tens of times that
+    space in the sorts and hash tables of a few steps.
     """
-    return by_group_size(rows, keys, lambda part: steps(part.repartition(*keys)), steps)
+    spark = rows.sparkSession
+    tasks = row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
