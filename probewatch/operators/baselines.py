@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from probewatch.functions.batches import opens_group, range_moments, whole_groups
 from probewatch.functions.columns import TOLERANCE, evaluated_once, exceeds, is_finite, one_or_both
-from probewatch.functions.moments import MOMENTS, joint_moments, merged_moments, moments
+from probewatch.functions.moments import joint_moments, merged_moments, moments
 from probewatch.functions.times import MICROS, add_seconds, floor_time
 from probewatch.operators.quantiles import crowded_quantiles
 from probewatch.operators.scoring import (
@@ -23,14 +25,15 @@ from probewatch.operators.scoring import (
     usable_readings,
     with_severity,
 )
-from probewatch.operators.skew import by_group_size, join_null_safe, join_summary
+from probewatch.operators.skew import by_group_size, join_null_safe, join_summary, within_groups
 from probewatch.sources.scratch import stage
 
 # The median absolute deviation of a standard normal variable (Iglewicz and Hoaglin, 1993).
 _NORMAL_MAD = 0.6745
 _LOOKBACKS_PER_BLOCK = 20
 
-_FrameMoments = Callable[[Column, WindowSpec], list[Column]]
+_BLOCK = ("sensor_id", "block")
+_INSTANT = (*_BLOCK, "at")
 _CLIPPED = (
     "sensor_id string, rounds bigint, kept_count bigint, removed_count bigint, mean_temp double, "
     "stddev_temp double"
@@ -40,53 +43,78 @@ _CLIPPED = (
 def detect_rolling(readings: DataFrame, rules: Detection = DEFAULT_DETECTION) -> DataFrame:
     """Alerts against each reading's own past: its sensor's readings in ``[t - window, t)``.
 
-    Such a past is the end of one tumbling window and the start of the next. Running moments give
-    both in linear time, however dense the readings. They run within blocks of time, each of which
-    also gets the end of the one before; in a crowded block over one row per instant.
+    Pasts are found within blocks of time, each of which also gets the end of the one before. No
+    past is added up reading by reading, so dense readings cost little more each than sparse ones.
     """
     block_seconds = rules.window_seconds * _LOOKBACKS_PER_BLOCK
     own_block = floor_time("event_time", block_seconds)
     reached_block = floor_time(add_seconds("event_time", rules.window_seconds), block_seconds)
-    keys = ["sensor_id", "block"]
-    length = rules.window_seconds * MICROS
-
-    def with_past(rows: DataFrame, summarise: _FrameMoments) -> DataFrame:
-        # A row's echo comes one window later, and is in the past of the rows up to itself there.
-        timeline = rows.repartition(*keys).withColumn("echo", F.explode(F.lit([False, True])))
-        place = F.col("at") + F.when(F.col("echo"), length).otherwise(0)
-        placed = timeline.withColumns({"place": place, "window": place - F.pmod(place, length)})
-        window = Window.partitionBy(*keys, "window")
-        earlier = window.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
-        sides = F.struct(
-            F.struct(*summarise(~F.col("echo"), earlier)).alias("start"),
-            F.struct(*summarise(F.col("echo"), window.orderBy(F.desc("place")))).alias("end"),
-        )
-        past = F.struct(*joint_moments(F.col("sides.start"), F.col("sides.end")))
-        return (
-            placed.withColumn("sides", sides)
-            .where(~F.col("echo"))
-            .withColumn("sides", evaluated_once(F.col("sides")))
-            .withColumn("past", evaluated_once(past))
-            .select(*rows.drop(*MOMENTS).columns, "past.*")
-        )
+    past = {"measure": rules.measure, "length": rules.window_seconds * MICROS}
+    blocks = usable_readings(readings, rules.measure).withColumn(
+        "block", one_or_both(own_block, reached_block)
+    )
+    compared = within_groups(
+        blocks, _BLOCK, partial(_past_by_readings, **past), partial(_past_by_instants, **past)
+    )
+    own = compared.where(F.col("block") == own_block).drop("block")
+    return only_alerts(with_severity(own, rules))
+
+
+def _past_by_readings(rows: DataFrame, measure: str, length: int) -> DataFrame:
+    """Sort each block once. A reading's past is then a range of rows that ends at its instant."""
+    # Sensor ids share long prefixes, so the hash settles most comparisons much sooner.
+    placed = rows.withColumns({"_hash": F.xxhash64(*_BLOCK), "at": F.unix_micros("event_time")})
+    in_order = Window.partitionBy("_hash", *_BLOCK).orderBy("at")
+    earlier, expired = (
+        F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, -1 - age))
+        for age in (0, length)
+    )
+    counted = placed.select(*rows.columns, (earlier - expired).alias("reading_count"))
 
-    def over_readings(rows: DataFrame) -> DataFrame:
-        measure = F.col(rules.measure)
-        return with_past(rows, lambda counts, frame: moments(F.when(counts, measure), frame))
+    def add_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in whole_groups(batches, _BLOCK):
+            opens_instant = opens_group(blocks, [*_BLOCK, "event_time"])
+            end = np.maximum.accumulate(np.arange(len(blocks)) * opens_instant)
+            values, count = blocks[measure].to_numpy(), blocks["reading_count"].to_numpy()
+            for name, column in range_moments(values.astype(float), end - count, count).items():
+                blocks = blocks.append_column(name, column)
+            yield from blocks.to_batches()
 
-    def over_instants(rows: DataFrame) -> DataFrame:
-        instants = rows.groupBy(*keys, "at").agg(*moments(rules.measure))
-        baselines = with_past(instants, lambda counts, frame: merged_moments(frame, counts))
-        return join_summary(rows, baselines, [*keys, "at"])
+    return counted.mapInArrow(add_moments, _with_doubles(counted, "mean", "stddev", "low", "high"))
 
-    blocks = (
-        usable_readings(readings, rules.measure)
-        .withColumn("at", F.unix_micros("event_time"))
-        .withColumn("block", one_or_both(own_block, reached_block))
+
+def _past_by_instants(rows: DataFrame, measure: str, length: int) -> DataFrame:
+    """Shrink each block to its instants, whose pasts are joined back to the readings.
+
+    A past is the end of one tumbling window and the start of the next. Running moments give both.
+    """
+    rows = rows.withColumn("at", F.unix_micros("event_time"))
+    # An instant's echo comes one window later, and is in the past of those up to itself there.
+    place = F.col("at") + F.when(F.col("echo"), length).otherwise(0)
+    window = Window.partitionBy(*_BLOCK, "window")
+    earlier = window.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    sides = F.struct(
+        F.struct(*merged_moments(earlier, ~F.col("echo"))).alias("start"),
+        F.struct(*merged_moments(window.orderBy(F.desc("place")), F.col("echo"))).alias("end"),
     )
-    compared = by_group_size(blocks, keys, over_readings, over_instants)
-    own = compared.where(F.col("block") == own_block).drop("at", "block")
-    return only_alerts(with_severity(own, rules))
+    past = F.struct(*joint_moments(F.col("sides.start"), F.col("sides.end")))
+    baselines = (
+        rows.groupBy(*_INSTANT)
+        .agg(*moments(measure))
+        .repartition(*_BLOCK)
+        .withColumn("echo", F.explode(F.lit([False, True])))
+        .withColumns({"place": place, "window": place - F.pmod(place, length)})
+        .withColumn("sides", sides)
+        .where(~F.col("echo"))
+        .withColumn("sides", evaluated_once(F.col("sides")))
+        .withColumn("past", evaluated_once(past))
+        .select(*_INSTANT, "past.*")
+    )
+    return join_summary(rows, baselines, _INSTANT).drop("at")
+
+
+def _with_doubles(rows: DataFrame, *names: str) -> StructType:
+    return StructType([*rows.schema, *(StructField(name, DoubleType()) for name in names)])
 
 
 def detect_robust(

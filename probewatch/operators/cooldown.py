@@ -19,11 +19,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from probewatch.functions.batches import opens_group, whole_groups
 from probewatch.functions.severity import SEVERITIES, severity_name, severity_rank
 from probewatch.functions.times import MICROS, add_seconds, floor_time, micros
 from probewatch.operators.skew import crowded_rows, join_summary
@@ -164,7 +164,7 @@ class _Blocks:
         self.rows = rows
         self.index = np.arange(len(rows))
         self.at, self.rank, self.cooldown = (rows[c].to_numpy() for c in ("at", "rank", "cooldown"))
-        self.is_first = _opens_block(rows)
+        self.is_first = opens_group(rows, _BLOCK)
         self.block = np.cumsum(self.is_first)
         # An alert from before the remembered one that opens its block counts as simultaneous.
         self.at = np.maximum(self.at, self.at[self.is_first][self.block - 1])
@@ -181,22 +181,8 @@ class _Blocks:
             self.following[own] = np.minimum(self.following[own], escalation)
 
 
-def _opens_block(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    differs = [np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in _BLOCK]
-    return np.concatenate([[True], np.any(differs, axis=0)])
-
-
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Blocks]:
-    """Regroup sorted batches so that none ends inside a block."""
-    unfinished: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        cut = np.flatnonzero(_opens_block(batch))[-1]
-        if cut:
-            yield _Blocks(pa.Table.from_batches([*unfinished, batch[:cut]]))
-            unfinished = []
-        unfinished.append(batch[cut:])
-    if unfinished:
-        yield _Blocks(pa.Table.from_batches(unfinished))
+    return map(_Blocks, whole_groups(batches, _BLOCK))
 
 
 def _find_entrances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from probewatch.operators import health
+from probewatch.operators.baselines import detect_rolling
 from probewatch.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING
+from tests.builders import readings
 from tests.comparison import as_tuples, assert_rows
 
 TASK_ROWS = 250
@@ -57,3 +59,22 @@ def test_stuck_runs_of_a_growing_fleet(spark, assert_small_tasks):
 
 def test_stuck_runs_of_one_hour_with_many_instants(spark, assert_small_tasks):
     assert_small_tasks(health.stuck_runs, fleet(spark, 1, each=2_000, millis=700))
+
+
+def test_rolling_scores_of_a_growing_fleet(spark, assert_small_tasks):
+    assert_small_tasks(detect_rolling, fleet(spark, 20), fleet(spark, 60))
+
+
+def test_rolling_scores_sort_each_reading_once(spark):
+    plan = plan_of(detect_rolling(fleet(spark, 2)))
+    assert (plan.count("Sort ["), plan.count("Generate ")) == (1, 1)
+
+
+def test_an_extreme_reading_blurs_no_past_that_it_has_left(spark, small_pieces):
+    steady = [("a", second, 0.1) for second in range(1, 31)]
+    table = readings(spark, [("a", 0, 1e300), *steady, ("a", 31, 0.4), ("a", 32, 0.7)])
+    alerts = detect_rolling(table).where("temperature > 0.1")
+    assert_rows(
+        alerts.select("temperature", "reading_count", "mean", "stddev", "low", "high"),
+        [(0.7, 30, 0.11, 0.003**0.5, 0.1, 0.4)],
+    )
