@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from probewatch.models.sequences import summarise_stretches
 from probewatch.operators import health
 from probewatch.operators.baselines import detect_rolling
 from probewatch.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING
@@ -78,3 +79,7 @@ def test_an_extreme_reading_blurs_no_past_that_it_has_left(spark, small_pieces):
         alerts.select("temperature", "reading_count", "mean", "stddev", "low", "high"),
         [(0.7, 30, 0.11, 0.003**0.5, 0.1, 0.4)],
     )
+
+
+def test_stretches_of_a_growing_fleet(spark, assert_small_tasks):
+    assert_small_tasks(summarise_stretches, fleet(spark, 20), fleet(spark, 60))
