@@ -166,7 +166,7 @@ def health_report(readings: DataFrame, outage_seconds: int = 60) -> DataFrame:
             .agg(*totals, F.count("*").alias("times"), F.max("event_time").alias("latest"))
         )
 
-    gaps_by_hour = within_groups(_with_hour(readings), _SENSOR_HOUR, count_gaps)
+    gaps_by_hour = _hour_by_hour(readings, count_gaps)
     # The one instant of an hour that has no gap yet is its first: it follows the earlier hours.
     by_hour = Window.partitionBy("sensor_id").orderBy("hour")
     earlier = by_hour.rangeBetween(Window.unboundedPreceding, -1)

@@ -83,3 +83,11 @@ def test_an_extreme_reading_blurs_no_past_that_it_has_left(spark, small_pieces):
 
 def test_stretches_of_a_growing_fleet(spark, assert_small_tasks):
     assert_small_tasks(summarise_stretches, fleet(spark, 20), fleet(spark, 60))
+
+
+def test_the_health_of_a_growing_fleet(spark, assert_small_tasks):
+    assert_small_tasks(health.health_report, fleet(spark, 20), fleet(spark, 60))
+
+
+def test_the_health_of_one_hour_with_many_instants(spark, assert_small_tasks):
+    assert_small_tasks(health.health_report, fleet(spark, 1, each=2_000, millis=700))
