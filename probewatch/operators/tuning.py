@@ -23,10 +23,12 @@ from probewatch.operators.scoring import (
     windows_touching,
     with_severity,
 )
-from probewatch.operators.skew import join_summary
+from probewatch.operators.skew import join_summary, within_groups
 from probewatch.sources.scratch import stage
 
 _MERGE_GROUPS = 32
+# In seconds; no timestamp is this far from the epoch, at which windows of all lengths begin.
+_LONGEST_PERIOD = 2**62
 
 
 def sweep_thresholds(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame:
@@ -55,8 +57,9 @@ def sweep_window_sizes(
 ) -> DataFrame:
     """Per window length in seconds and severity: the scores and their distinct sensors.
 
-    The moments of the lengths' common divisor are merged upwards, and gathered per span of the
-    longest. Each reading is then shuffled once, and looks all its windows up in its span.
+    The moments of the lengths' common divisor are merged upwards within periods of their common
+    multiple, which no window crosses, and gathered per span of the longest. However many lengths
+    there are, each reading is then joined once, and looks all its windows up in its span.
     """
     size, sizes = F.col("window_seconds"), sorted(set(sizes))
     each_size = F.explode(F.lit(sizes))
@@ -64,12 +67,20 @@ def sweep_window_sizes(
     ends = [floor_time(add_seconds("window_start", offset), sizes[-1]) for offset in (0, size)]
     usable = usable_readings(readings, rules.measure)
     entries = F.collect_list(F.struct(window_key, F.struct("mean", "stddev")))
+    second, keys = F.unix_seconds("event_time"), ["sensor_id", "period"]
+    period = second - F.pmod(second, min(math.lcm(*sizes), _LONGEST_PERIOD))
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*keys, floor_time("event_time", math.gcd(*sizes)).alias("part"))
+            .agg(*moments(rules.measure))
+            .withColumn("window_seconds", each_size)
+            .groupBy(*keys, size, floor_time("part", size).alias("window_start"))
+            .agg(*merged_moments())
+        )
+
     spans = (
-        usable.groupBy("sensor_id", floor_time("event_time", math.gcd(*sizes)).alias("part"))
-        .agg(*moments(rules.measure))
-        .withColumn("window_seconds", each_size)
-        .groupBy("sensor_id", size, floor_time("part", size).alias("window_start"))
-        .agg(*merged_moments())
+        within_groups(usable.withColumn("period", period), keys, summarise)
         .withColumn("span", one_or_both(*ends))
         .groupBy("sensor_id", "span")
         .agg(F.map_from_entries(entries).alias("windows"))

@@ -11,6 +11,7 @@ from probewatch.models.sequences import summarise_stretches
 from probewatch.operators import health
 from probewatch.operators.baselines import detect_rolling
 from probewatch.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING
+from probewatch.operators.tuning import sweep_window_sizes
 from tests.builders import readings
 from tests.comparison import as_tuples, assert_rows
 
@@ -91,3 +92,9 @@ def test_the_health_of_a_growing_fleet(spark, assert_small_tasks):
 
 def test_the_health_of_one_hour_with_many_instants(spark, assert_small_tasks):
     assert_small_tasks(health.health_report, fleet(spark, 1, each=2_000, millis=700))
+
+
+@pytest.mark.parametrize("sizes", [(10, 30, 60, 300), range(40, 60)])
+def test_a_window_sweep_of_a_growing_fleet(spark, assert_small_tasks, sizes):
+    tables = fleet(spark, 20), fleet(spark, 60)
+    assert_small_tasks(lambda table: sweep_window_sizes(table, sizes), *tables)
