@@ -62,3 +62,12 @@ def range_moments(values: np.ndarray, start: np.ndarray, count: np.ndarray) -> d
         "low": pa.array(low, mask=count < 1),
         "high": pa.array(high, mask=count < 1),
     }
+
+
+def group_medians(values: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    """For each value the exact median of its group, whose first value ``is_first`` marks."""
+    group, starts = np.cumsum(is_first) - 1, np.flatnonzero(is_first)
+    sizes = np.diff(starts, append=len(values))
+    ranked = values[np.lexsort((values, group))]
+    below, above = ranked[starts + (sizes - 1) // 2], ranked[starts + sizes // 2]
+    return np.where(below == above, below, below / 2 + above / 2)[group]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from probewatch.functions.batches import opens_group, range_moments, whole_groups
+from probewatch.functions.batches import group_medians, opens_group, range_moments, whole_groups
 from probewatch.functions.columns import TOLERANCE, evaluated_once, exceeds, is_finite, one_or_both
 from probewatch.functions.moments import joint_moments, merged_moments, moments
 from probewatch.functions.times import MICROS, add_seconds, floor_time
@@ -124,9 +124,8 @@ def detect_robust(
     distance = F.abs(F.col("temperature") - F.col("median_temp"))
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*WINDOW_KEYS)
-        centred = rows.withColumn("median_temp", F.median("temperature").over(window))
-        return centred.withColumn("mad", F.median(distance).over(window))
+        windows = rows.sortWithinPartitions(F.xxhash64(*WINDOW_KEYS), *WINDOW_KEYS)
+        return windows.mapInArrow(_add_medians, _with_doubles(rows, "median_temp", "mad"))
 
     def median_of(rows: DataFrame, value: Column, name: str, *more_keys: str) -> DataFrame:
         keys = [*WINDOW_KEYS, *more_keys]
@@ -147,13 +146,23 @@ def detect_robust(
     )
     robust_z = F.try_divide(_NORMAL_MAD * (F.col("temperature") - F.col("median_temp")), "mad")
     return (
-        by_group_size(windowed, WINDOW_KEYS, in_one_task, across_tasks)
+        within_groups(windowed, WINDOW_KEYS, in_one_task, across_tasks)
         .withColumn("robust_z", robust_z)
         .where(exceeds(F.abs("robust_z"), threshold))
         .drop("window_start")
     )
 
 
+def _add_medians(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for windows in whole_groups(batches, WINDOW_KEYS):
+        is_first = opens_group(windows, WINDOW_KEYS)
+        values = windows["temperature"].to_numpy().astype(float)
+        median = group_medians(values, is_first)
+        mad = group_medians(np.abs(values - median), is_first)
+        centred = windows.append_column("median_temp", pa.array(median))
+        yield from centred.append_column("mad", pa.array(mad)).to_batches()
+
+
 def clip_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per sensor, the mean and deviation left after removing far readings again and again.
 

@@ -17,6 +17,7 @@ from probewatch.sources.scratch import stage
 Detector = Callable[[DataFrame], DataFrame]
 
 _SMALLEST_SPIKE, _SPIKE_SIZES = 8, 5
+_SLOTS_PER_WORD = 64
 
 
 def standard_detectors(model: Forest) -> dict[str, Detector]:
@@ -43,15 +44,21 @@ def spike_trial(readings: DataFrame, detectors: Mapping[str, Detector], one_in:
         .select("sensor_id", "event_time", "temperature", _is_planted(one_in).alias("planted"))
         .withColumn("temperature", raised)
     )
-    planted = F.lit(_slots(spiked.where("planted")).count()).cast("long")
+    planted = stage(_slots(spiked.where("planted"), "planted"))
+    marks = {"planted": F.bit_or("planted"), "flagged": F.bit_or("flagged")}
+    marks["hits"] = marks["planted"].bitwiseAND(marks["flagged"])
 
     def measured(name: str, detector: Detector) -> DataFrame:
-        return _slots(detector(spiked)).select(
-            F.lit(one_in).alias("one_in"),
-            F.lit(name).alias("detector"),
-            planted.alias("planted"),
-            F.count("*").alias("flagged"),
-            F.count_if(_is_planted(one_in)).alias("hits"),
+        return (
+            _slots(detector(spiked), "flagged")
+            .unionByName(planted, allowMissingColumns=True)
+            .groupBy("sensor_id", "word")
+            .agg(*(bits.alias(mark) for mark, bits in marks.items()))
+            .select(
+                F.lit(one_in).alias("one_in"),
+                F.lit(name).alias("detector"),
+                *(F.zeroifnull(F.sum(F.bit_count(mark))).alias(mark) for mark in marks),
+            )
         )
 
     counts = reduce(DataFrame.union, map(measured, detectors, detectors.values()))
@@ -59,9 +66,12 @@ def spike_trial(readings: DataFrame, detectors: Mapping[str, Detector], one_in:
     return counts.withColumns({name: F.try_divide("hits", of) for name, of in shares.items()})
 
 
-def _slots(readings: DataFrame) -> DataFrame:
-    second = F.timestamp_seconds(F.unix_seconds("event_time")).alias("event_time")
-    return readings.select("sensor_id", second).distinct()
+def _slots(readings: DataFrame, name: str) -> DataFrame:
+    """Each reading's slot as one bit of a ``word``, so that a set of slots takes few rows."""
+    second = F.unix_seconds("event_time")
+    place = F.pmod(second, _SLOTS_PER_WORD)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    return readings.select("sensor_id", (second - place).alias("word"), bit.alias(name))
 
 
 def _slot_hash() -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from probewatch.models.sequences import summarise_stretches
 from probewatch.operators import health
-from probewatch.operators.baselines import detect_rolling
+from probewatch.operators.baselines import detect_robust, detect_rolling
 from probewatch.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING
+from probewatch.operators.spike_trials import spike_trial
 from probewatch.operators.tuning import sweep_window_sizes
 from tests.builders import readings
 from tests.comparison import as_tuples, assert_rows
@@ -98,3 +99,28 @@ def test_the_health_of_one_hour_with_many_instants(spark, assert_small_tasks):
 def test_a_window_sweep_of_a_growing_fleet(spark, assert_small_tasks, sizes):
     tables = fleet(spark, 20), fleet(spark, 60)
     assert_small_tasks(lambda table: sweep_window_sizes(table, sizes), *tables)
+
+
+def test_robust_scores_of_a_growing_fleet(spark, assert_small_tasks):
+    tables = fleet(spark, 20), fleet(spark, 60)
+    assert_small_tasks(lambda table: detect_robust(table, threshold=0.5), *tables)
+
+
+def test_a_trial_counts_each_flagged_slot_once_without_hashing_it_again(spark):
+    before_and_after_1970 = F.col("event_time") - F.expr("INTERVAL 70 SECONDS")
+    table = fleet(spark, 2, each=280, millis=500).withColumn("event_time", before_and_after_1970)
+    detectors = {
+        "all": lambda rows: rows,
+        "early": lambda rows: rows.where(F.unix_micros("event_time") < 0),
+        "none": lambda rows: rows.limit(0),
+    }
+    trial = spike_trial(table, detectors, 1)
+    assert "md5" not in trial._jdf.queryExecution().optimizedPlan().toString()
+    assert_rows(
+        trial,
+        [
+            (1, "all", 280, 280, 280, 1.0, 1.0),
+            (1, "early", 280, 140, 140, 1.0, 0.5),
+            (1, "none", 280, 0, 0, None, 0.0),
+        ],
+    )
