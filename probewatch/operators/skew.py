@@ -26,6 +26,10 @@ SUMMARY_JOIN_SETTING = "spark.probewatch.summaryJoin"
 _PROBES_PER_CROWDED_GROUP = 200
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# A task streams its rows into a shuffle of up to this many partitions. For more, it holds them all.
+_STREAMED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+_DEFAULT_STREAMED_PARTITIONS = 200
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -116,7 +120,27 @@ def _in_sized_tasks(rows: DataFrame, keys: Sequence[str], row_count: float) -> D
     if tasks <= 1:
         return rows.repartition(*keys)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(math.ceil(tasks / cores) * cores, *keys)
+    partitions = math.ceil(tasks / cores) * cores
+    return _in_small_senders(rows, keys, partitions).repartition(partitions, *keys)
+
+
+def _in_small_senders(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """The same rows, in tasks that can hold them for a shuffle by the keys into ``partitions``.
+
+    One split of a Parquet file unpacks to gigabytes of readings. If its task would have to hold
+    them, they are first streamed into smaller tasks, provided that this halves the largest.
+    """
+    settings = rows.sparkSession.conf
+    senders = int(settings.get(_STREAMED_PARTITIONS_SETTING, str(_DEFAULT_STREAMED_PARTITIONS)))
+    if partitions <= senders:
+        return rows
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    if not sizes.agg(F.max("count") * senders > 2 * F.sum("count")).first()[0]:
+        return rows
+    # Dealt by their final partition, the rows of a sender leave it in a few large blocks. Dropping
+    # the column also keeps Spark from merging the two shuffles into one.
+    addressed = rows.withColumn("_partition", F.pmod(F.hash(*keys), F.lit(partitions)))
+    return addressed.repartitionById(senders, "_partition").drop("_partition")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

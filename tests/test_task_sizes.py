@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from probewatch.models.sequences import summarise_stretches
 from probewatch.operators import health
 from probewatch.operators.baselines import detect_robust, detect_rolling
-from probewatch.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING
+from probewatch.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, within_groups
 from probewatch.operators.spike_trials import spike_trial
 from probewatch.operators.tuning import sweep_window_sizes
 from tests.builders import readings
@@ -28,6 +28,11 @@ def sized_tasks(rows):
     return sum(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows))))
 
 
+def fixed_shuffles(rows):
+    """The partitions of each shuffle that Spark may not merge, in the order in which they run."""
+    return [int(n) for n in reversed(re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows)))]
+
+
 def fleet(spark, sensors, each=50, millis=7_000):
     """Sensors that report at a steady pace, and whose temperature changes every twelve readings."""
     turn = F.col("id") % each
@@ -87,6 +92,29 @@ def test_stretches_of_a_growing_fleet(spark, assert_small_tasks):
     assert_small_tasks(summarise_stretches, fleet(spark, 20), fleet(spark, 60))
 
 
+def test_no_large_task_holds_its_readings_for_a_wide_shuffle_of_stretches(spark, configure):
+    table = fleet(spark, 48)
+    expected = as_tuples(summarise_stretches(table))
+    configure(CROWDED_ROWS_SETTING, 200)
+    configure(TASK_ROWS_SETTING, 10)
+    stretches = summarise_stretches(table)
+    assert fixed_shuffles(stretches) == [200, 240]
+    assert_rows(stretches, expected)
+
+
+@pytest.mark.parametrize(("tasks", "shuffles"), [(2, [200, 240]), (120, [240])])
+def test_a_wide_shuffle_keeps_every_row_and_splits_only_large_tasks(
+    spark, configure, tasks, shuffles
+):
+    configure(CROWDED_ROWS_SETTING, 200)
+    configure(TASK_ROWS_SETTING, 10)
+    null_repeated_or_crowded = F.expr("IF(id % 5 = 0, -1, NULLIF(id DIV 10, 0)) AS key")
+    table = spark.range(3_000, numPartitions=tasks).select(null_repeated_or_crowded)
+    counts = within_groups(table, ["key"], lambda rows: rows.groupBy("key").count())
+    assert fixed_shuffles(counts) == shuffles
+    assert_rows(counts, [(None, 8), (-1, 600), *((key, 8) for key in range(1, 300))])
+
+
 def test_the_health_of_a_growing_fleet(spark, assert_small_tasks):
     assert_small_tasks(health.health_report, fleet(spark, 20), fleet(spark, 60))
 
